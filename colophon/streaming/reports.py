@@ -1,0 +1,97 @@
+"""Standard reports kept current while conference papers are inserted, replaced and deleted.
+
+A batch takes back what the papers it touches used to contribute and adds what they contribute
+now. The other papers are never counted again.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from colophon.functions.areas import DATABASE, area_of
+from colophon.operators.counting import count_by
+from colophon.operators.ranking import top_k
+from colophon.operators.updates import latest_per_key
+from colophon.plans.feed import DELETE, EVENT_ORDER
+from colophon.plans.papers import credits_of, read_labelled
+from colophon.plans.reports import papers_per_area
+from colophon.sources.catalog import Source, stream_table
+from colophon.sources.output import Destination, Output
+from colophon.sources.schemas import INPROCEEDINGS
+from colophon.streaming.tables import KeyedTable, consume
+
+
+def _paper_events(spark: SparkSession, source: Source) -> DataFrame:
+    """The feed as successive states of conference papers. A deleted paper has a null area."""
+    feed = stream_table(spark, source, "paper_feed").where(F.col("kind") == INPROCEEDINGS)
+    area = F.when(F.col("op") != DELETE, area_of(F.col("doc.venue")))
+    return feed.select(
+        F.col("paper_id").alias("_id"), area.alias("area"), "doc.authors", *EVENT_ORDER
+    )
+
+
+def _latest_states(events: DataFrame) -> DataFrame:
+    """A stream of the current state of each paper that an event touches, however late it is."""
+    return latest_per_key(events, ["_id"], EVENT_ORDER).drop(*EVENT_ORDER)
+
+
+def _exchange(papers: KeyedTable, states: DataFrame, version: int) -> DataFrame:
+    """Store new states. Returns them with `n_papers` 1, and the states they replace with -1."""
+    replaced = papers.read(version - 1, matching=states.select("_id"))
+    papers.write(states, version)
+    return states.withColumn("n_papers", F.lit(1)).unionByName(
+        replaced.withColumn("n_papers", F.lit(-1))
+    )
+
+
+def _net(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.sum("n_papers").alias("n_papers"))
+
+
+def run_stream_papers_per_area(
+    spark: SparkSession, source: Source, output: Destination = None
+) -> DataFrame:
+    """Keep the number of conference papers per area current from the change log."""
+    store = Output(spark, output, source)
+    start = read_labelled(spark, source).select("_id", "area")
+    papers = KeyedTable(store.table("paper_areas"), ["_id"], start)
+    report = store.table("papers_per_area")
+    report.publish(papers_per_area(papers.read(0)), version=0)
+
+    def refresh(states: DataFrame, version: int) -> None:
+        moves = _exchange(papers, states, version).where(F.col("area").isNotNull()).drop("_id")
+        report.publish(_net(report.read(version - 1).unionByName(moves), "area"), version=version)
+
+    consume(_latest_states(_paper_events(spark, source).drop("authors")), store, refresh)
+    return report.read()
+
+
+def run_stream_top_area_authors(
+    spark: SparkSession,
+    source: Source,
+    output: Destination = None,
+    area: str = DATABASE,
+    k: int = 20,
+) -> DataFrame:
+    """Keep the ranking of an area's authors current, taking back the credits of changed papers."""
+    store = Output(spark, output, source)
+    in_area = F.col("area") == area
+    start = read_labelled(spark, source).where(in_area).select("_id", "authors")
+    papers = KeyedTable(store.table("area_papers"), ["_id"], start)
+    start_totals = count_by(credits_of(papers.read(0)), ["author"], "n_papers")
+    totals = KeyedTable(store.table("author_totals"), ["author"], start_totals)
+    ranking = store.table("top_authors")
+
+    def rank(version: int) -> None:
+        ranking.publish(top_k(totals.read(version), "n_papers", k, "author"), version=version)
+
+    def refresh(states: DataFrame, version: int) -> None:
+        deltas = _net(credits_of(_exchange(papers, states, version)), "author")
+        before = totals.read(version - 1, matching=deltas.select("author"))
+        after = _net(before.unionByName(deltas), "author")
+        totals.write(after, version, deleted=F.col("n_papers") == 0)
+        rank(version)
+
+    rank(0)
+    events = _paper_events(spark, source).withColumn("authors", F.when(in_area, F.col("authors")))
+    consume(_latest_states(events.drop("area")), store, refresh)
+    return top_k(ranking.read(), "n_papers", k, "author")

@@ -1,0 +1,133 @@
+"""Tables that a stream adds to, one micro-batch at a time.
+
+Version 0 of a table is its starting content and micro-batch `n` writes version `n + 1`. A step
+reads only the versions before its own, and each version is written at most once, so a batch that
+Spark replays after a failure computes the same rows and changes nothing.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from colophon.functions.times import utc_day
+from colophon.operators.updates import latest_per_key, replace_by_key
+from colophon.sources.output import Output
+from colophon.sources.scratch import Checkpoint
+from colophon.sources.versioned import COMMIT, VersionedTable
+
+DAY_COLUMN = "day"
+DELETED = "_deleted"
+
+
+def consume(stream: DataFrame, store: Output, step: Callable[[DataFrame, int], None]) -> None:
+    """Call `step(batch, version)` for every micro-batch of `stream` that is available now.
+
+    The batch is stored first. A step can then read it repeatedly, and Spark knows its size and
+    broadcasts a small one instead of shuffling the stored table that it is joined to.
+    """
+
+    def run_step(batch: DataFrame, batch_id: int) -> None:
+        stored = Checkpoint(batch)
+        try:
+            step(stored.rows_in(store.spark), batch_id + 1)
+        finally:
+            stored.release()
+
+    query = (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{store.folder}/_checkpoint")
+        .trigger(availableNow=True)
+        .foreachBatch(run_step)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def with_day(rows: DataFrame) -> DataFrame:
+    """Add the column by which a `Ledger` is laid out: the UTC day of `changed_at`."""
+    return rows.withColumn(DAY_COLUMN, utc_day(F.col("changed_at")))
+
+
+class Ledger:
+    """An append-only table in folders by day. It remembers rows for as long as they can matter."""
+
+    def __init__(self, table: VersionedTable, like: DataFrame):
+        self._table = table
+        table.start_empty(like.schema)
+
+    def append(self, rows: DataFrame, version: int) -> DataFrame:
+        """Store a batch's rows and return them."""
+        return self._table.publish(rows, [DAY_COLUMN], version)
+
+    def append_unseen(self, batch: DataFrame, keys: list[str], version: int) -> DataFrame:
+        """Store and return the rows of `batch` that are delivered for the first time."""
+        seen = self.around(batch, version - 1).join(batch.select(*keys).distinct(), keys, "semi")
+        return self.append(batch.distinct().join(seen.select(*keys), keys, "anti"), version)
+
+    def around(self, batch: DataFrame, version: int, margin_days: int = 0) -> DataFrame:
+        """The rows up to `version` from the days of `batch`. Other days' folders are not read."""
+        day = F.col(DAY_COLUMN)
+        nearby = F.explode(F.sequence(day - margin_days, day + margin_days))
+        days = batch.select(day).distinct().select(nearby).collect()
+        return self.read(version).where(day.isin(*{row[0] for row in days}))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        end = self._table.next_version() if version is None else version + 1
+        return self._table.read_range(range(end)).drop(COMMIT)
+
+
+class KeyedTable:
+    """A table with one row per key, of which a batch writes only the rows that it changes.
+
+    Every `snapshot_every` versions the whole table is written, which bounds the work of a read.
+    """
+
+    def __init__(
+        self,
+        table: VersionedTable,
+        keys: Sequence[str],
+        start: DataFrame | str,
+        snapshot_every: int = 50,
+    ):
+        """`start` is the first content, or the columns in DDL of a table that starts empty."""
+        self._table = table
+        self._keys = list(keys)
+        self._snapshot_every = snapshot_every
+        if isinstance(start, str):
+            table.start_empty(StructType.fromDDL(f"{start}, {DELETED} boolean"))
+        else:
+            table.publish(_flagged(start), version=0)
+
+    def write(self, rows: DataFrame, version: int, deleted: Column | None = None) -> None:
+        """Insert or replace `rows`; those for which `deleted` holds are removed instead."""
+        changes = _flagged(rows, deleted)
+        if version % self._snapshot_every == 0:
+            changes = _flagged(replace_by_key(self.read(version - 1), changes, self._keys, DELETED))
+        self._table.publish(changes, version=version)
+
+    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as of `version`, by default the latest.
+
+        `matching` holds some of the key columns and restricts the result to those values.
+        """
+        version = self._table.next_version() - 1 if version is None else version
+        snapshot = version - version % self._snapshot_every
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else rows.join(matching, matching.columns, "semi")
+
+        rows = wanted(self._table.read(snapshot)).drop(DELETED)
+        if version == snapshot:
+            return rows
+        since = wanted(self._table.read_range(range(snapshot + 1, version + 1)))
+        changes = latest_per_key(since, self._keys, [COMMIT]).drop(COMMIT)
+        return replace_by_key(rows, changes, self._keys, DELETED)
+
+
+def _flagged(rows: DataFrame, deleted: Column | None = None) -> DataFrame:
+    return rows.withColumn(DELETED, F.lit(False) if deleted is None else deleted)

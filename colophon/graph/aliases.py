@@ -1,0 +1,56 @@
+"""From claims that two spellings are one person to a canonical name for each spelling."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from colophon.operators.components import connected_components
+from colophon.operators.counting import count_by
+from colophon.operators.ordering import with_ordered_ids
+from colophon.operators.skew import lookup_join
+from colophon.plans.papers import PAPER_KEY, authorships, read_papers
+from colophon.sources.catalog import Source, read_table
+from colophon.sources.output import Destination, Output
+from colophon.sources.scratch import materialize
+
+
+def linked_spellings(claims: DataFrame) -> DataFrame:
+    """Each `author` that a claim links to another name, with a label for the `person`."""
+    links = claims.where(F.col("author") != F.col("same_as")).select("author", "same_as").distinct()
+    spellings = links.select(F.explode(F.array("author", "same_as")).alias("author")).distinct()
+    names = with_ordered_ids(spellings, "author")
+    for end in ("author", "same_as"):
+        links = lookup_join(links, names.toDF(end, f"{end}_id"), [end]).drop(end)
+    persons = connected_components(links).toDF("id", "person")
+    return materialize(names.join(persons, "id").drop("id"))
+
+
+def resolve_author_aliases(papers: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each name with its person's `canonical` name, its own papers and the person's papers.
+
+    The canonical name is the one on most papers, the smallest on ties. A paper that lists two
+    spellings of one person counts once for that person.
+    """
+    signed = authorships(papers).select(*PAPER_KEY, "author")
+    linked = linked_spellings(claims)
+    names = materialize(count_by(signed, ["author"], "n_papers").join(linked, "author", "left"))
+    known = names.where(F.col("person").isNotNull())
+
+    commonest = F.min_by("author", F.struct(-F.col("n_papers"), "author"))
+    canonical = known.groupBy("person").agg(commonest.alias("canonical"))
+    written = lookup_join(signed, linked, ["author"]).drop("author").distinct()
+    persons = materialize(canonical.join(count_by(written, ["person"], "person_papers"), "person"))
+
+    merged = lookup_join(known, persons, ["person"])
+    unlinked = names.where(F.col("person").isNull())
+    return merged.select("author", "canonical", "n_papers", "person_papers").union(
+        unlinked.select("author", "author", "n_papers", "n_papers")
+    )
+
+
+def run_resolve_author_aliases(
+    spark: SparkSession, source: Source, output: Destination = None
+) -> DataFrame:
+    """Merge spellings linked by alias claims into persons, and store the mapping."""
+    table = Output(spark, output, source).table("canonical_names")
+    claims = read_table(spark, source, "author_aliases")
+    return table.publish(resolve_author_aliases(read_papers(spark, source), claims))

@@ -27,15 +27,14 @@ def _h_index(heard: DataFrame) -> DataFrame:
 def coauthor_core_numbers(papers: DataFrame) -> DataFrame:
     """Every author's collaborators and exact core number."""
     with CoauthorNetwork(papers) as network:
-        fell = F.count_if("fell")
         start = network.degrees.withColumns({"core": F.col("n_collab"), "fell": F.lit(True)})
-        state = Checkpoint(start, fell=fell)
-        while state.metrics["fell"]:
+        state = Checkpoint(start)
+        while not state.rows.where("fell").isEmpty():
             heard = network.send(state.rows.select("id", "core"))
             updated = state.rows.join(_h_index(heard), "id", "left").withColumns(
                 {"core": F.least("core", "h"), "fell": F.col("h") < F.col("core")}
             )
-            state = state.replace(updated.drop("h"), fell=fell)
+            state = state.replace(updated.drop("h"))
         cores = state.rows.select("id", "n_collab", F.col("core").cast("int"))
         return join_zero_fill(network.authors, cores, ["id"], "left").drop("id")
 

@@ -29,7 +29,6 @@ def solve_neighbour_means(
     inflow = F.when(F.col("fixed"), 0.0).otherwise(damping / F.col("n_collab"))
     target = {s: F.col(f"base_{s}") + inflow * F.col(f"heard_{s}") for s in scores}
     residual = F.array_max(F.array(*(F.abs(target[s] - F.col(s)) for s in scores)))
-    unsettled = F.count_if("unsettled")
     sums = [F.sum(s).alias(f"heard_{s}") for s in scores]
     previous = {f"previous_{s}": F.col(s) for s in scores}
 
@@ -40,8 +39,8 @@ def solve_neighbour_means(
         updated = state.rows.join(heard, "id").withColumns(
             {**stepped, **previous, "unsettled": residual > F.col("tolerance")}
         )
-        state = state.replace(updated.drop(*heard.columns[1:]), unsettled=unsettled)
-        if not state.metrics["unsettled"]:
+        state = state.replace(updated.drop(*heard.columns[1:]))
+        if state.rows.where("unsettled").isEmpty():
             return state.rows.select("id", *previous).toDF("id", *scores)
 
 

@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = Checkpoint(_simplified(links.toDF("a", "b")))
     passes: list[Checkpoint] = []
-    while not passes or edges.count:
+    while not passes or not edges.rows.isEmpty():
         passes.append(Checkpoint(_moves(edges.rows)))
         edges = edges.replace(_contracted(edges.rows, passes[-1].rows))
     components = materialize(_followed([moves.rows for moves in passes]))

@@ -8,8 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from colophon.sources.files import Files, glob_literal
 
@@ -34,26 +33,15 @@ def unused_folder(spark: SparkSession, label: str) -> str:
 
 
 class Checkpoint:
-    """A frame computed once and written out. It lasts until released or the application ends.
+    """A frame computed once and written out. Its `rows` last until released, or the run ends."""
 
-    Attributes:
-        rows: The stored rows.
-        count: Their number.
-        metrics: The value of each aggregate passed by keyword, taken during the write.
-    """
-
-    def __init__(self, frame: DataFrame, **metrics: Column):
+    def __init__(self, frame: DataFrame):
         spark = frame.sparkSession
+        self._schema = frame.schema
         self._folder = unused_folder(spark, "scratch")
         self._files = Files(spark, self._folder)
-        observation = Observation()
-        aggregates = [value.alias(name) for name, value in metrics.items()]
-        observed = frame.observe(observation, F.count("*").alias("_count"), *aggregates)
-        observed.write.parquet(self._folder)
+        frame.write.parquet(self._folder)
         self._files.delete_on_exit(self._folder)
-        self.metrics = observation.get
-        self.count: int = self.metrics.pop("_count")
-        self._schema = frame.schema
         self.rows = self.rows_in(spark)
 
     def __enter__(self) -> DataFrame:
@@ -76,9 +64,9 @@ class Checkpoint:
         """Free the storage. `rows`, and frames built on it, cannot be read afterwards."""
         self._files.delete(self._folder)
 
-    def replace(self, frame: DataFrame, **metrics: Column) -> "Checkpoint":
+    def replace(self, frame: DataFrame) -> "Checkpoint":
         """Store the next state of an iteration and release this one."""
-        following = Checkpoint(frame, **metrics)
+        following = Checkpoint(frame)
         self.release()
         return following
 

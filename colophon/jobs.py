@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
@@ -27,3 +28,17 @@ def all_jobs() -> dict[str, Job]:
                 if name.startswith(_PREFIX) and job.__module__ == found.name:
                     jobs[job_name(job)] = job
     return jobs
+
+
+def sql_definition(job: Job) -> str | None:
+    """What a job returns with its default arguments, as plain DuckDB SQL over the input tables.
+
+    The definitions document the jobs and check them; no job runs through them. Estimates, models
+    and most iterative jobs have none.
+    """
+    package = job.__module__.rpartition(".")[0]
+    query = files(package) / "sql" / f"{job_name(job)}.sql"
+    if not query.is_file():
+        return None
+    views = files("colophon.plans") / "sql" / "common_views.sql"
+    return f"WITH\n{views.read_text()}SELECT * FROM (\n{query.read_text()})"

@@ -20,7 +20,8 @@ from colophon.sources.schemas import INPROCEEDINGS
 from colophon.sources.scratch import materialize
 
 
-def _with_venue(papers: DataFrame) -> DataFrame:
+def with_venue(papers: DataFrame) -> DataFrame:
+    """The papers whose journal or conference is known."""
     return papers.where(F.col("venue").isNotNull())
 
 
@@ -29,7 +30,7 @@ def venue_profiles(papers: DataFrame) -> DataFrame:
     year = F.when(in_period(F.col("yr")), F.col("yr"))
     named = F.col("author").isNotNull()
     per_author = (
-        authorships_or_paper(_with_venue(papers).withColumn("yr", year))
+        authorships_or_paper(with_venue(papers).withColumn("yr", year))
         .groupBy("kind", "venue", "author")
         .agg(
             F.count("*").alias("n_written"),
@@ -61,7 +62,7 @@ def venue_overlaps(papers: DataFrame) -> DataFrame:
     Authors with the same list are counted together before it is expanded into pairs.
     """
     lists = materialize(
-        credits_of(_with_venue(papers))
+        credits_of(with_venue(papers))
         .groupBy("author")
         .agg(F.sort_array(F.collect_set("venue")).alias("venues"))
         .groupBy("venues")
@@ -122,7 +123,7 @@ def fit_venue_growth(papers: DataFrame, min_years: int = 5) -> DataFrame:
     The fit is the least-squares line through the logarithm of its papers in each active year.
     """
     horizon = LAST_YEAR + 1
-    yearly = count_by(_with_venue(papers), ["kind", "venue", "yr"], "n")
+    yearly = count_by(with_venue(papers), ["kind", "venue", "yr"], "n")
     # With years counted from the horizon, the forecast is the line's intercept.
     point = F.log("n"), F.col("yr") - horizon
     return (

@@ -108,7 +108,7 @@ def spread_areas_to_venues(
         .groupBy("booktitle")
         .agg(F.count("*").alias("n_authors"), *(F.avg(area).alias(area) for area in NAMED_AREAS))
         .unpivot(["booktitle", "n_authors"], list(NAMED_AREAS), "area", "score")
-        .withColumn("score", F.greatest("score", F.lit(0.0)))
+        .select("booktitle", "area", "n_authors", F.greatest("score", F.lit(0.0)).alias("score"))
     )
 
 

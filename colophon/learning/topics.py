@@ -1,10 +1,11 @@
 """Research fields discovered from the words of titles, beyond the built-in areas."""
 
-from functools import partial
+from itertools import combinations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, VectorAssembler
+from pyspark.ml.feature import HashingTF, StandardScaler, StopWordsRemover, VectorAssembler
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,14 +18,15 @@ from colophon.plans.papers import read_conference_papers, read_papers
 from colophon.plans.trends import NONE
 from colophon.plans.venues import with_venue
 from colophon.sources.catalog import Source
-from colophon.sources.output import concurrently
 from colophon.sources.scratch import materialize
 
 _VENUE = ["kind", "venue"]
 # Words are hashed, so models keep their size however large the vocabulary grows.
 _VENUE_FEATURES = 2**11
 _TITLE_FEATURES = 2**16
-_RESTARTS = 4
+_CENTRES_PER_CLUSTER = 4
+# With fewer titles than this, a venue's word frequencies are mostly noise.
+_MIN_TITLES = 5
 
 
 def _with_terms(papers: DataFrame) -> DataFrame:
@@ -38,33 +40,65 @@ def _hashed(titles: DataFrame, features: int) -> DataFrame:
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=features).transform(titles)
 
 
-def _venue_clusters(titles: DataFrame, k: int, min_papers: int) -> DataFrame:
-    """Spherical k-means over each venue's mean TF-IDF vector; the best of a few restarts."""
-    profiles = materialize(
+def _venue_profiles(titles: DataFrame) -> DataFrame:
+    """Each venue's `n_papers` and its `mean` vector of word counts."""
+    return materialize(
         _hashed(titles, _VENUE_FEATURES)
         .groupBy(*_VENUE)
         .agg(F.count("*").alias("n_papers"), Summarizer.mean(F.col("features")).alias("mean"))
-        .where(F.col("n_papers") >= min_papers)
         .sortWithinPartitions(*_VENUE)
     )
-    if profiles.isEmpty():
-        return profiles.select(*_VENUE, "n_papers", F.lit(0).alias("cluster"))
 
-    # The tiny constant gives a direction even to a venue without a single telling word.
-    weighted = IDF(inputCol="mean", outputCol="tfidf").fit(profiles).transform(profiles)
-    weighted = weighted.withColumns({"constant": F.lit(1e-6), "weight": F.sqrt("n_papers")})
-    vectors = VectorAssembler(inputCols=["tfidf", "constant"], outputCol="features").transform(
-        weighted
+
+def _nearest_centres(profiles: DataFrame, k: int) -> DataFrame:
+    """Spherical k-means over the directions in which venues depart from the average venue."""
+    centring = StandardScaler(inputCol="mean", outputCol="offset", withMean=True, withStd=False)
+    # The tiny constant gives a direction even to a venue that is exactly average.
+    stages = [
+        centring,
+        VectorAssembler(inputCols=["offset", "constant"], outputCol="features"),
+        KMeans(k=k, distanceMeasure="cosine", weightCol="n_papers", predictionCol="centre", seed=0),
+    ]
+    points = profiles.withColumn("constant", F.lit(1e-6))
+    return Pipeline(stages=stages).fit(points).transform(points).select(*profiles.columns, "centre")
+
+
+def _merge_centres(placed: DataFrame, k: int) -> dict[int, int]:
+    """The cluster of each centre once Ward's method has merged them down to `k`."""
+    pooled = placed.groupBy("centre").agg(
+        Summarizer.mean(F.col("mean"), F.col("n_papers").cast("double")), F.sum("n_papers")
     )
-    settings = {"distanceMeasure": "cosine", "weightCol": "weight", "predictionCol": "cluster"}
-    fits = [partial(KMeans(k=k, seed=seed, **settings).fit, vectors) for seed in range(_RESTARTS)]
-    best = min(concurrently(titles.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
-    return materialize(best.transform(vectors).select(*_VENUE, "n_papers", "cluster"))
+    groups = {(centre,): (mean.toArray(), n) for centre, mean, n in sorted(pooled.collect())}
+
+    def added_variance(pair: tuple) -> float:
+        (x, m), (y, n) = groups[pair[0]], groups[pair[1]]
+        return m * n / (m + n) * (x - y).dot(x - y)
+
+    while len(groups) > k:
+        first, second = min(combinations(groups, 2), key=added_variance)
+        (x, m), (y, n) = groups.pop(first), groups.pop(second)
+        groups[first + second] = ((m * x + n * y) / (m + n), m + n)
+    return {centre: cluster for cluster, group in enumerate(groups) for centre in group}
+
+
+def _clusters(profiles: DataFrame, k: int) -> DataFrame:
+    """Each venue with its `n_papers` and one of `k` clusters.
+
+    With just `k` centres, k-means spends some on odd little venues and leaves whole fields joined.
+    It is therefore run with more, and the closest centres are merged afterwards.
+    """
+    if profiles.isEmpty():
+        return profiles.select(*_VENUE, "n_papers", F.lit(0).alias("cluster"))
+    placed = materialize(_nearest_centres(profiles, _CENTRES_PER_CLUSTER * k))
+    merged = _merge_centres(placed, k)
+    cluster = F.map_from_arrays(F.lit(list(merged)), F.lit(list(merged.values())))[F.col("centre")]
+    return placed.select(*_VENUE, "n_papers", cluster.alias("cluster"))
 
 
-def cluster_venues(papers: DataFrame, k: int = 10, min_papers: int = 5) -> DataFrame:
-    """One of `k` clusters for each conference with `min_papers` titles, learned from titles alone."""
-    clusters = _venue_clusters(_with_terms(with_venue(papers)), k, min_papers)
+def cluster_venues(papers: DataFrame, k: int = 10) -> DataFrame:
+    """One of `k` clusters for each conference with five titles or more, from the titles alone."""
+    profiles = _venue_profiles(_with_terms(with_venue(papers)))
+    clusters = _clusters(profiles.where(F.col("n_papers") >= _MIN_TITLES), k)
     return clusters.select(F.col("venue").alias("booktitle"), "n_papers", "cluster")
 
 
@@ -73,7 +107,7 @@ def run_cluster_venues(spark: SparkSession, source: Source, k: int = 10) -> Data
     return cluster_venues(read_conference_papers(spark, source), k)
 
 
-def assign_topics(papers: DataFrame, k: int = 12, refinements: int = 2) -> DataFrame:
+def assign_topics(papers: DataFrame, k: int = 10, refinements: int = 2) -> DataFrame:
     """`_id`, `kind`, `area`, `decade`, `terms` and one of `k` topics for each title with a word.
 
     A title is too short to mix topics or to be clustered on its own. So titles are pooled by
@@ -86,7 +120,10 @@ def assign_topics(papers: DataFrame, k: int = 12, refinements: int = 2) -> DataF
     if titles.isEmpty():
         return titles.withColumn("topic", F.lit(0))
 
-    seeds = _venue_clusters(titles, k, min_papers=1).select(*_VENUE, F.col("cluster").alias("topic"))
+    profiles = _venue_profiles(titles)
+    telling = profiles.where(F.col("n_papers") >= _MIN_TITLES)
+    clusters = _clusters(telling if telling.count() >= k else profiles, k)
+    seeds = clusters.select(*_VENUE, F.col("cluster").alias("topic"))
     vectors = _hashed(titles, _TITLE_FEATURES)
     assigned = _hashed(lookup_join(titles, seeds, _VENUE), _TITLE_FEATURES)
     learner = NaiveBayes(labelCol="topic", smoothing=0.05, probabilityCol="", rawPredictionCol="")
@@ -109,7 +146,7 @@ def topic_terms(assigned: DataFrame, n_terms: int = 8) -> DataFrame:
     )
 
 
-def title_topics(papers: DataFrame, k: int = 12) -> DataFrame:
+def title_topics(papers: DataFrame, k: int = 10) -> DataFrame:
     """Each topic's papers and `share` per decade and area; `none` stands for a missing one."""
     assigned = assign_topics(papers, k)
     cell = ["decade", "area"]
@@ -118,6 +155,6 @@ def title_topics(papers: DataFrame, k: int = 12) -> DataFrame:
     return topic_terms(assigned).join(counts.withColumn("share", share), "topic")
 
 
-def run_title_topics(spark: SparkSession, source: Source, k: int = 12) -> DataFrame:
+def run_title_topics(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """Discover research topics in all titles and trace their shares by decade and area."""
     return title_topics(read_papers(spark, source), k)

@@ -40,12 +40,13 @@ def update_by_key(
         raise DuplicateKeyError(f"{repeated['count']} changes for {key} {repeated[key]!r}")
 
     columns = [column for column in changes.columns if column != key]
-    joined = target.join(changes.select(key, F.struct(*columns).alias("_change")), key, "left")
+    packed = changes.select(F.col(key).alias("_key"), F.struct(*columns).alias("_change"))
+    joined = target.join(packed, F.col(key) == F.col("_key"), "left")
     change = F.col("_change")
     values = {c: F.when(change.isNotNull(), change[c]).otherwise(F.col(c)) for c in columns}
     if matched:
         values[matched] = change.isNotNull()
-    return joined.withColumns(values).drop("_change")
+    return joined.withColumns(values).drop("_key", "_change")
 
 
 def replace_by_key(
@@ -55,6 +56,6 @@ def replace_by_key(
 
     `changes` holds at most one row per key. Columns that it lacks are null in the new rows.
     """
-    untouched = target.join(changes.select(*keys), list(keys), "anti")
+    untouched = target.alias("old").join(changes.select(*keys), list(keys), "anti").select("old.*")
     written = changes.where(~F.col(deleted)).drop(deleted)
     return untouched.unionByName(written, allowMissingColumns=True)

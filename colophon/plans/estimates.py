@@ -138,8 +138,9 @@ def approx_frequent_authors(
         credits_of(papers)
         .groupBy(group)
         .agg(summary.alias("summary"), F.count("*").alias("n_credits"))
+        # Unlike a global aggregate, a constant key gives no row when there is nothing to merge.
+        .groupBy(F.lit(ALL))
         .agg(merged.alias("summary"), F.sum("n_credits").alias("total_credits"))
-        .where(F.col("total_credits") > 0)
         .select(
             F.inline(F.call_function("approx_top_k_estimate", F.col("summary"), most)),
             "total_credits",

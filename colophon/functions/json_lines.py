@@ -1,6 +1,6 @@
 """Strict reading of JSON text through Spark's variant type.
 
-`from_json` alone is too forgiving to judge a line: it turns any value into a string, lets a
+`from_json` alone is too forgiving to vet a line: it turns any value into a string, lets a
 repeated field win, and ignores whatever follows the first value.
 """
 

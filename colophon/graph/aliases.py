@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from colophon.operators.components import connected_components
 from colophon.operators.counting import count_by
 from colophon.operators.ordering import with_ordered_ids
-from colophon.operators.skew import lookup_join
+from colophon.operators.skew import lookup_ends, lookup_join
 from colophon.plans.papers import PAPER_KEY, authorships, read_papers
 from colophon.sources.catalog import Source, read_table
 from colophon.sources.output import Destination, Output
@@ -15,12 +15,12 @@ from colophon.sources.scratch import materialize
 
 def linked_spellings(claims: DataFrame) -> DataFrame:
     """Each `author` that a claim links to another name, with a label for the `person`."""
-    links = claims.where(F.col("author") != F.col("same_as")).select("author", "same_as").distinct()
-    spellings = links.select(F.explode(F.array("author", "same_as")).alias("author")).distinct()
+    ends = ["author", "same_as"]
+    links = claims.where(F.col("author") != F.col("same_as")).select(*ends).distinct()
+    spellings = links.select(F.explode(F.array(*ends)).alias("author")).distinct()
     names = with_ordered_ids(spellings, "author")
-    for end in ("author", "same_as"):
-        links = lookup_join(links, names.toDF(end, f"{end}_id"), [end]).drop(end)
-    persons = connected_components(links).toDF("id", "person")
+    numbered = lookup_ends(links, ends, names, "author").select("author_id", "same_as_id")
+    persons = connected_components(numbered).toDF("id", "person")
     return materialize(names.join(persons, "id").drop("id"))
 
 

@@ -10,32 +10,45 @@ from colophon.sources.catalog import Source
 from colophon.sources.scratch import Checkpoint
 
 
-def _h_index(heard: DataFrame) -> DataFrame:
-    """Per `id`, the largest h such that h of its rows have a `core` of at least h.
+def _lowered(bounds: DataFrame, heard: DataFrame) -> DataFrame:
+    """Each bound lowered to the largest h such that h of the bounds heard are at least h.
 
     The window runs over a histogram, so a hub has one row per distinct value, not per link.
     """
     at_least = F.sum("n").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    return (
+    indexes = (
         count_by(heard, ["id", "core"], "n")
         .withColumn("h", F.least("core", at_least))
         .groupBy("id")
         .agg(F.max("h").alias("h"))
     )
+    return bounds.join(indexes, "id", "left").select(
+        "id", F.least("core", "h").alias("core"), F.col("core").alias("before")
+    )
+
+
+def _shaken(network: CoauthorNetwork, fallen: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The authors who may have counted on a collaborator whose bound has just fallen."""
+    news = network.send(fallen).groupBy("id").agg(F.min("core"), F.max("before"))
+    crossed = (F.col("low") < F.col("core")) & (F.col("core") <= F.col("high"))
+    return news.toDF("id", "low", "high").join(bounds, "id").where(crossed)
 
 
 def coauthor_core_numbers(papers: DataFrame) -> DataFrame:
-    """Every author's collaborators and exact core number."""
+    """Every author's number of collaborators and exact core number.
+
+    Each author holds an upper bound, at first their degree, and lowers it to the h-index of their
+    collaborators' bounds until none falls (Montresor, De Pellegrini and Miorandi, 2013). Only the
+    authors next to a fallen bound are looked at again.
+    """
     with CoauthorNetwork(papers) as network:
-        start = network.degrees.withColumns({"core": F.col("n_collab"), "fell": F.lit(True)})
-        state = Checkpoint(start)
-        while not state.rows.where("fell").isEmpty():
-            heard = network.send(state.rows.select("id", "core"))
-            updated = state.rows.join(_h_index(heard), "id", "left").withColumns(
-                {"core": F.least("core", "h"), "fell": F.col("h") < F.col("core")}
-            )
-            state = state.replace(updated.drop("h"))
-        cores = state.rows.select("id", "n_collab", F.col("core").cast("int"))
+        bounds = network.degrees.toDF("id", "core")
+        state = Checkpoint(_lowered(bounds, network.send(bounds)))
+        while not (fallen := state.rows.where(F.col("core") < F.col("before"))).isEmpty():
+            bounds = state.rows.drop("before")
+            heard = network.fetch(_shaken(network, fallen, bounds), bounds)
+            state = state.replace(_lowered(bounds, heard))
+        cores = network.degrees.join(state.rows.select("id", F.col("core").cast("int")), "id")
         return join_zero_fill(network.authors, cores, ["id"], "left").drop("id")
 
 

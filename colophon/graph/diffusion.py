@@ -52,18 +52,19 @@ def _chebyshev_weights(radius: float) -> Iterator[float]:
         yield weight
 
 
-def author_pagerank(papers: DataFrame, damping: float = 0.85, max_error: float = 0.009) -> DataFrame:
-    """The PageRank of every linked author, with a mean of 1 and a relative error of `max_error`."""
+def author_pagerank(
+    papers: DataFrame, damping: float = 0.85, max_error: float = 0.009
+) -> DataFrame:
+    """The PageRank of every linked author, with a mean of 1, each within `max_error` of itself."""
+    # What an author passes along each link, their score per collaborator, is a damped mean.
+    share = 1 / F.col("n_collab")
+    base = (1 - damping) * share
     with CoauthorNetwork(papers) as network:
-        # What an author passes along each link, their score per collaborator, is a damped mean.
-        share = 1 / F.col("n_collab")
-        base = (1 - damping) * share
-        terms = network.degrees.withColumns(
-            {"fixed": F.lit(False), "tolerance": max_error * base, "base_share": base, "share": share}
-        )
+        terms = network.degrees.withColumns({"share": share, "base_share": base})
+        terms = terms.withColumns({"fixed": F.lit(False), "tolerance": max_error * base})
         shares = solve_neighbour_means(network, terms, ["share"], damping)
         scored = network.authors.join(network.degrees, "id").join(shares, "id")
-        return scored.select("author", "n_collab", (F.col("share") * F.col("n_collab")).alias("score"))
+    return scored.select("author", "n_collab", (F.col("share") * F.col("n_collab")).alias("score"))
 
 
 def run_author_pagerank(spark: SparkSession, source: Source, damping: float = 0.85) -> DataFrame:

@@ -19,7 +19,7 @@ from colophon.operators.counting import count_by
 from colophon.operators.ordering import sequence_rows, with_ordered_ids
 from colophon.operators.ranking import top_k_per_group
 from colophon.operators.skew import lookup_join, with_group_totals
-from colophon.operators.unnest import explode_entries, explode_pairs
+from colophon.operators.unnest import explode_pairs
 from colophon.plans.papers import PAPER_KEY, authorships, read_papers
 from colophon.sources.catalog import Source
 from colophon.sources.scratch import materialize
@@ -27,7 +27,6 @@ from colophon.sources.scratch import materialize
 # Per facet, how many observations a cluster needs before they outweigh the general background.
 # People keep to a decade or two and to some dozen venues, but use hundreds of words.
 _SMOOTHING = {"word": 400.0, "venue": 20.0, "decade": 2.0}
-_TOKEN = ["facet", "token"]
 
 
 def _coauthor_links(mentions: DataFrame) -> DataFrame:
@@ -58,27 +57,30 @@ def _clustered_mentions(papers: DataFrame) -> DataFrame:
     return materialize(joined.select(*key, F.coalesce("cluster", "id").alias("cluster")))
 
 
-def _profiles(mentions: DataFrame, papers: DataFrame) -> DataFrame:
-    """How often (`n`) each cluster has each token, and the token's `rate` among all papers."""
+def _tokens(papers: DataFrame) -> DataFrame:
+    """One row per title word, venue and decade of a row: a hashed `token` and its `smoothing`."""
     facets = {
-        "word": words(F.col("title")),
+        "word": F.array_distinct(words(F.col("title"))),
         "venue": F.array("venue"),
         "decade": F.array(F.floor(F.col("yr") / 10).cast("string")),
     }
-    lists = papers.withColumns(facets).unpivot(PAPER_KEY, list(facets), "facet", "tokens")
-    tokens = materialize(explode_entries(lists, "tokens", "token", distinct=True))
-    uses = with_group_totals(count_by(tokens, _TOKEN, "uses"), ["facet"], total=F.sum("uses"))
-    rates = materialize(uses.select(*_TOKEN, (F.col("uses") / F.col("total")).alias("rate")))
-    counts = count_by(mentions.join(tokens, PAPER_KEY), ["cluster", *_TOKEN], "n")
-    return materialize(lookup_join(counts, rates, _TOKEN))
+    lists = [
+        F.struct(F.lit(_SMOOTHING[facet]).alias("smoothing"), values.alias("values"))
+        for facet, values in facets.items()
+    ]
+    return (
+        papers.select("*", F.posexplode(F.array(*lists)).alias("facet", "list"))
+        .select("*", "list.smoothing", F.explode("list.values").alias("value"))
+        .where(F.col("value").isNotNull())
+        .withColumn("token", F.xxhash64("facet", "value"))
+    )
 
 
-def _best_hosts(clusters: DataFrame, profiles: DataFrame, hosts: int, odds: float) -> DataFrame:
-    """The larger cluster, `host`, that each `cluster` should join, if there is one.
+def _trials(clusters: DataFrame, hosts: int, odds: float) -> DataFrame:
+    """Each `cluster` with every established, larger `host` of its name, and the log `prior`.
 
-    The evidence is a Bayes factor: the cluster's tokens under the host's smoothed frequencies
-    against the general ones. The prior falls with the host's share of the name's papers, so a
-    name that is scattered over hundreds of small clusters is taken for many people.
+    The prior falls with the host's share of the name's papers, so a name that is scattered over
+    hundreds of small clusters is taken for many people.
     """
     largest = top_k_per_group(clusters, ["author"], [F.desc("size"), "cluster"], hosts)
     name_sizes = clusters.groupBy("author").agg(F.sum("size").alias("name_size"))
@@ -89,21 +91,50 @@ def _best_hosts(clusters: DataFrame, profiles: DataFrame, hosts: int, odds: floa
         F.log(odds * F.col("size") / F.col("name_size")).alias("prior"),
     )
     outranked = F.array(-F.col("host_size"), "host") < F.array(-F.col("size"), "cluster")
-    trials = lookup_join(clusters, materialize(established), ["author"]).where(outranked)
-    observed = profiles.groupBy(F.col("cluster").alias("host")).pivot("facet", list(_SMOOTHING))
-    trials = materialize(lookup_join(trials, observed.sum("n"), ["host"], "left").drop("author"))
-
-    in_host = profiles.select(F.col("cluster").alias("host"), *_TOKEN, F.col("n").alias("n_host"))
-    weighed = lookup_join(
-        lookup_join(profiles, trials, ["cluster"]), in_host, ["host", *_TOKEN], "left"
-    ).fillna(0)
-    lifts = [
-        F.when(F.col("facet") == facet, (F.col("n_host") / F.col("rate") + mu) / (F.col(facet) + mu))
-        for facet, mu in _SMOOTHING.items()
-    ]
-    terms = weighed.select("cluster", "host", (F.col("n") * F.log(F.coalesce(*lifts))).alias("term"))
+    trials = lookup_join(clusters, established, ["author"]).where(outranked)
+    return materialize(trials.select("cluster", "host", "prior"))
+
+
+def _profiles(mentions: DataFrame, papers: DataFrame) -> DataFrame:
+    """How often, `n`, each cluster has each token."""
+    described = mentions.join(papers.select(*PAPER_KEY, "title", "venue", "yr"), PAPER_KEY)
+    key = ["cluster", "facet", "smoothing", "token"]
+    return materialize(count_by(_tokens(described), key, "n"))
+
+
+def _token_rates(papers: DataFrame) -> DataFrame:
+    """Each token's share of its facet's tokens in the whole bibliography."""
+    uses = materialize(count_by(_tokens(papers), ["facet", "token"], "uses"))
+    totalled = with_group_totals(uses, ["facet"], total=F.sum("uses"))
+    return materialize(totalled.select("token", (F.col("uses") / F.col("total")).alias("rate")))
+
+
+def _evidence(trials: DataFrame, profiles: DataFrame, rates: DataFrame) -> DataFrame:
+    """The terms of each trial's log Bayes factor.
+
+    The factor compares the smoothed frequencies of the cluster's tokens in the host with their
+    general rates. Every token costs the more, the more the host has shown without it. A token
+    that the host does have earns the more, the rarer it is.
+    """
+    smoothing = F.col("smoothing")
+    sizes = profiles.groupBy("cluster", "facet", smoothing).agg(F.count("*"), F.sum("n"))
+    sizes = materialize(sizes.toDF("cluster", "facet", "smoothing", "tokens", "shown"))
+    shown = sizes.select(F.col("cluster").alias("host"), "facet", "shown")
+    costs = lookup_join(trials, shown, ["host"]).join(sizes.drop("shown"), ["cluster", "facet"])
+    cost = -F.col("tokens") * F.log1p(F.col("shown") / smoothing)
+
+    asked = lookup_join(profiles.select("cluster", "token"), trials, ["cluster"])
+    in_host = profiles.withColumnRenamed("cluster", "host")
+    shared = materialize(lookup_join(asked, in_host, ["host", "token"]).drop("prior", "facet"))
+    gain = F.log1p(F.col("n") / (smoothing * F.col("rate")))
+    gains = lookup_join(shared, rates, ["token"]).select("cluster", "host", gain)
+    return costs.select("cluster", "host", cost.alias("term")).union(gains)
+
+
+def _best_hosts(trials: DataFrame, evidence: DataFrame) -> DataFrame:
+    """The likeliest `host` of each `cluster` that has one with better than even odds."""
     plausible = (
-        terms.union(trials.select("cluster", "host", "prior"))
+        evidence.union(trials)
         .groupBy("cluster", "host")
         .agg(F.round(F.sum("term"), 6).alias("log_odds"))
         .where(F.col("log_odds") > 0)
@@ -124,7 +155,9 @@ def split_shared_names(papers: DataFrame, hosts: int = 3, odds: float = 12.0) ->
     """
     mentions = _clustered_mentions(papers)
     clusters = materialize(count_by(mentions, ["author", "cluster"], "size"))
-    joins = _best_hosts(clusters, _profiles(mentions, papers), hosts, odds).toDF("root", "host")
+    trials = _trials(clusters, hosts, odds)
+    evidence = _evidence(trials, _profiles(mentions, papers), _token_rates(papers))
+    joins = _best_hosts(trials, evidence).toDF("root", "host")
 
     # A host may itself have joined a larger one.
     rooted = clusters.withColumn("root", F.col("cluster"))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from colophon.functions.lists import distinct_entries
 from colophon.learning.evaluation import LAST_TRAINING_YEAR, report_quality
-from colophon.operators.counting import count_by
-from colophon.operators.skew import lookup_join
+from colophon.operators.skew import lookup_ends
 from colophon.plans.papers import PAIR, authorships, coauthor_pairs, read_papers
 from colophon.sources.catalog import Source
 from colophon.sources.output import Destination, Output
@@ -45,13 +44,15 @@ def pair_examples(papers: DataFrame, cutoffs: list[int], span: int) -> DataFrame
         .where(F.col("recent") > 0)
     )
     active = authorships(papers.withColumn("cutoff", cutoff).where(recent))
-    activity = count_by(active, ["author", "cutoff"], "n_papers")
-    for end in PAIR:
-        pairs = lookup_join(pairs, activity.toDF(end, "cutoff", f"{end}_papers"), [end, "cutoff"])
-    outputs = [f"{end}_papers" for end in PAIR]
-    return pairs.withColumns(
-        {"less_active": F.least(*outputs), "more_active": F.greatest(*outputs)}
-    ).select(*PAIR, "cutoff", "repeated", *_FEATURES)
+    counts = F.array(*(F.count_if(F.col("cutoff") == year) for year in cutoffs))
+    output = F.map_from_arrays(F.lit(cutoffs), counts)
+    activity = active.groupBy("author").agg(output.alias("output"))
+    both = [F.col(f"{end}_output")[F.col("cutoff")] for end in PAIR]
+    return (
+        lookup_ends(materialize(pairs), PAIR, activity, "author")
+        .withColumns({"less_active": F.least(*both), "more_active": F.greatest(*both)})
+        .select(*PAIR, "cutoff", "repeated", *_FEATURES)
+    )
 
 
 def predict_repeat_collaboration(

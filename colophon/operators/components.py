@@ -9,7 +9,7 @@ neighbours in one task. `xxhash64` is a bijection on 64-bit integers: nodes neve
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.operators.skew import lookup_join
+from colophon.operators.skew import lookup_ends, lookup_join
 from colophon.operators.unnest import both_directions
 from colophon.sources.scratch import Checkpoint, materialize
 
@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has two columns of 64-bit node ids, in any direction and with any repeats. Labels are
     equal exactly for the nodes that a chain of links connects, and mean nothing otherwise.
     """
-    edges = Checkpoint(_simplified(links.toDF("a", "b")))
+    edges = Checkpoint(_simplified(links))
     passes: list[Checkpoint] = []
     while not passes or not edges.rows.isEmpty():
         passes.append(Checkpoint(_moves(edges.rows)))
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _simplified(links: DataFrame) -> DataFrame:
     ends = F.col("a").cast("long"), F.col("b").cast("long")
-    ordered = links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    ordered = links.toDF("a", "b").select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
@@ -43,10 +43,8 @@ def _moves(edges: DataFrame) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        moved = lookup_join(edges, moves.toDF(end, "place"), [end])
-        edges = moved.drop(end).withColumnRenamed("place", end)
-    return _simplified(edges)
+    moved = lookup_ends(edges, ["a", "b"], moves, "id")
+    return _simplified(moved.select("a_place", "b_place"))
 
 
 def _followed(passes: list[DataFrame]) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from colophon.operators.skew import shuffle_width
 from colophon.sources.scratch import materialize
 
 
@@ -34,15 +35,18 @@ def sequence_rows(
     * `previous` and `next`, if `carry` names any columns: those columns of the neighbouring row
       with the same `keys`, as a struct that is null at either end of the group.
     """
+    width = shuffle_width(frame.sparkSession)
     sliced = frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    rows = materialize(sliced).withColumn("_group", F.struct(*keys))
+    rows = materialize(sliced)
+    group = F.struct(*keys)
     payload = F.struct(*carry) if carry else F.lit(0)
 
-    slices = F.broadcast(_slice_bounds(rows))
-    carried = F.broadcast(_carried_over(rows, slices, F.struct(*order), payload))
+    grouped = rows.withColumn("_group", group)
+    slices = F.broadcast(_slice_bounds(grouped))
+    carried = F.broadcast(_carried_over(grouped, slices, F.struct(*order), payload))
 
-    in_slice = Window.partitionBy("_slice").orderBy("_group", *order)
-    in_group = Window.partitionBy("_slice", "_group").orderBy(*order)
+    in_slice = Window.partitionBy("_slice").orderBy(*keys, *order)
+    in_group = Window.partitionBy("_slice", *keys).orderBy(*order)
     added = {
         "overall_no": F.col("_slice_offset") + F.row_number().over(in_slice),
         "row_no": F.coalesce("_group_offset", F.lit(0)) + F.row_number().over(in_group),
@@ -51,7 +55,8 @@ def sequence_rows(
         added["previous"] = F.coalesce(F.lag(payload).over(in_group), "_before")
         added["next"] = F.coalesce(F.lead(payload).over(in_group), "_after")
     return (
-        rows.repartitionByRange("_slice")
+        rows.repartitionById(width, "_slice")
+        .withColumn("_group", group)
         .join(slices, "_slice")
         .join(carried, ["_slice", "_group"], "left")
         .select(*frame.columns, *(value.alias(name) for name, value in added.items()))

@@ -66,6 +66,10 @@ class HotKeys:
             return frame
         return frame.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts_of_row() - 1)))
 
+    def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join on `keys`, scattering `facts` and replicating `lookup`."""
+        return self.scatter(facts).join(self.replicate(lookup), self.join_keys, how).drop(SALT)
+
     def _parts_of_row(self) -> Column:
         key = F.xxhash64(*self.keys)
         table = F.map_from_arrays(F.lit(list(self.parts)), F.lit(list(self.parts.values())))
@@ -77,15 +81,21 @@ def lookup_join(
 ) -> DataFrame:
     """Join `facts`, in which a key may be very frequent, to a table with few rows per key.
 
-    A lookup table within the session's broadcast threshold is left to Spark to broadcast. Beyond
+    If either side is within the session's broadcast threshold, the join is left to Spark. Beyond
     that, hot keys are salted, which needs the rows of a key to differ in some other column.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if _fits_broadcast(lookup):
-        return facts.join(lookup, list(keys), how)
-    hot = HotKeys.of(facts, keys)
-    return hot.scatter(facts).join(hot.replicate(lookup), hot.join_keys, how).drop(SALT)
+    return _keys_to_salt(facts, lookup, keys).join(facts, lookup, how)
+
+
+def lookup_ends(pairs: DataFrame, ends: Sequence[str], lookup: DataFrame, key: str) -> DataFrame:
+    """`lookup_join` of `key` with each column in `ends`. A column `x` arrives as `<end>_x`."""
+    joined = pairs
+    for end in ends:
+        renamed = lookup.toDF(*(end if name == key else f"{end}_{name}" for name in lookup.columns))
+        joined = _keys_to_salt(pairs, lookup, [end]).join(joined, renamed)
+    return joined
 
 
 def with_group_totals(frame: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -98,7 +108,11 @@ def with_group_totals(frame: DataFrame, keys: Sequence[str], **totals: Column) -
     return lookup_join(frame, groups, keys)
 
 
-def _fits_broadcast(frame: DataFrame) -> bool:
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+def _keys_to_salt(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> HotKeys:
+    return HotKeys(keys, {}) if _is_small(lookup) or _is_small(facts) else HotKeys.of(facts, keys)
+
+
+def _is_small(frame: DataFrame) -> bool:
+    """Whether Spark's estimate of the frame's size is within the broadcast threshold."""
+    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -1,6 +1,6 @@
 """From a list column to rows: one per entry, or one per pair of entries."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.lists import distinct_entries
@@ -31,10 +31,10 @@ def explode_pairs(
     evenly over the cluster. A task's output is thus at most `strip_width` times its input.
     """
     entries, size = F.col(items), F.size(items)
+    starts = F.when(size > 1, F.sequence(F.lit(1), size - 1, F.lit(strip_width)))
     strips = (
-        frame.where(size > 1)
-        .withColumn(items, F.sort_array(entries))
-        .withColumn("_start", F.explode(_strip_starts(size, strip_width)))
+        frame.withColumn(items, F.sort_array(entries))
+        .withColumn("_start", F.explode(starts))
         .withColumn(items, F.slice(entries, F.col("_start"), size))
         .drop("_start")
         .repartition(shuffle_width(frame.sparkSession))
@@ -51,7 +51,3 @@ def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
     mirrored = F.struct(F.col(second).alias(first), F.col(first).alias(second))
     others = [column for column in pairs.columns if column not in (first, second)]
     return pairs.select(F.inline(F.array(F.struct(first, second), mirrored)), *others)
-
-
-def _strip_starts(size: Column, strip_width: int) -> Column:
-    return F.sequence(F.lit(1), F.greatest(size - 1, F.lit(1)), F.lit(strip_width))

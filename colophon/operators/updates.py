@@ -56,6 +56,6 @@ def replace_by_key(
 
     `changes` holds at most one row per key. Columns that it lacks are null in the new rows.
     """
-    untouched = target.alias("old").join(changes.select(*keys), list(keys), "anti").select("old.*")
+    untouched = target.join(changes.select(*keys), list(keys), "anti").select(target["*"])
     written = changes.where(~F.col(deleted)).drop(deleted)
     return untouched.unionByName(written, allowMissingColumns=True)

@@ -31,7 +31,7 @@ def top_authors_per_area_decade(papers: DataFrame, k: int = 20) -> DataFrame:
 
 def run_top_authors_per_area_decade(spark: SparkSession, source: Source, k: int = 20) -> DataFrame:
     """Rank the leading authors of every area in every decade."""
-    return top_authors_per_area_decade(read_conference_papers(spark, source), k)
+    return top_authors_per_area_decade(read_conference_papers(spark, source, NAMED_AREAS), k)
 
 
 def two_area_authors(papers: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def two_area_authors(papers: DataFrame) -> DataFrame:
 
 def run_two_area_authors(spark: SparkSession, source: Source) -> DataFrame:
     """Name the authors who published in exactly two areas, and the two areas."""
-    return two_area_authors(read_labelled(spark, source))
+    return two_area_authors(read_labelled(spark, source, NAMED_AREAS))
 
 
 def area_overlap(papers: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def area_overlap(papers: DataFrame) -> DataFrame:
 
 def run_area_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how many authors each two research areas share."""
-    return area_overlap(read_labelled(spark, source))
+    return area_overlap(read_labelled(spark, source, NAMED_AREAS))
 
 
 def main_areas(papers: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def area_migration(papers: DataFrame) -> DataFrame:
 
 def run_area_migration(spark: SparkSession, source: Source) -> DataFrame:
     """Trace how authors stay in, change or leave their area from one decade to the next."""
-    return area_migration(read_conference_papers(spark, source))
+    return area_migration(read_conference_papers(spark, source, NAMED_AREAS))
 
 
 def output_concentration(papers: DataFrame) -> DataFrame:

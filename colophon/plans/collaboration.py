@@ -19,6 +19,7 @@ from colophon.plans.papers import (
     PAPER_KEY,
     authorships,
     coauthor_pairs,
+    cowritten,
     credits_of,
     dated,
     in_an_area,
@@ -148,7 +149,7 @@ def run_new_and_repeat_collaborations(spark: SparkSession, source: Source) -> Da
 def cross_area_collaboration(papers: DataFrame) -> DataFrame:
     """Distinct pairs of collaborators per decade and the two main areas they come from."""
     # Dropping people without a main area before pairing takes one join instead of two.
-    signed = authorships(dated(papers).where(F.size("authors") > 1))
+    signed = authorships(cowritten(dated(papers)))
     placed = lookup_join(
         signed.select(*PAPER_KEY, "decade", "author"), main_areas(papers), ["author", "decade"]
     )

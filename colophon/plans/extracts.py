@@ -64,7 +64,7 @@ def run_all_papers(spark: SparkSession, source: Source) -> DataFrame:
 
 def run_papers_of_area(spark: SparkSession, source: Source, area: str = DATABASE) -> DataFrame:
     """List the conference papers of one area."""
-    return _citations(read_conference_papers(spark, source).where(F.col("area") == area))
+    return _citations(read_conference_papers(spark, source, [area]))
 
 
 def run_classified_papers(spark: SparkSession, source: Source) -> DataFrame:

@@ -50,14 +50,24 @@ def unify(articles: DataFrame, labelled: DataFrame) -> DataFrame:
     )
 
 
-def read_labelled(spark: SparkSession, source: Source) -> DataFrame:
-    """The conference collection under its own field names, labelled by the built-in rule."""
-    return assign_area(read_table(spark, source, INPROCEEDINGS))
+def read_labelled(spark: SparkSession, source: Source, areas: Sequence[str] = ()) -> DataFrame:
+    """The conference collection under its own field names, labelled by the built-in rule.
+
+    If `areas` are given, only their papers are read. A filter on the computed label cannot reach
+    the source, so it is stated as a filter on the venue, which can.
+    """
+    labelled = assign_area(read_table(spark, source, INPROCEEDINGS))
+    if areas and UNKNOWN not in areas:
+        venues = [venue for area in areas for venue in AREA_RULE.get(area, ())]
+        return labelled.where(F.col("booktitle").isin(venues))
+    return labelled.where(F.col("area").isin(*areas)) if areas else labelled
 
 
-def read_conference_papers(spark: SparkSession, source: Source) -> DataFrame:
-    """The labelled conference collection as a table of papers."""
-    return as_papers(read_labelled(spark, source), INPROCEEDINGS)
+def read_conference_papers(
+    spark: SparkSession, source: Source, areas: Sequence[str] = ()
+) -> DataFrame:
+    """`read_labelled` as a table of papers."""
+    return as_papers(read_labelled(spark, source, areas), INPROCEEDINGS)
 
 
 def read_papers(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,6 +85,11 @@ def in_an_area(papers: DataFrame) -> DataFrame:
     return dated(papers.where(F.col("area") != UNKNOWN))
 
 
+def cowritten(papers: DataFrame) -> DataFrame:
+    """The papers whose author list has more than one entry."""
+    return papers.where(F.size("authors") > 1)
+
+
 def credits_of(papers: DataFrame) -> DataFrame:
     """One row per credit, with the name in `author` and the paper's other columns."""
     return explode_entries(papers, "authors", "author")
@@ -100,7 +115,8 @@ def authorships_or_paper(papers: DataFrame) -> DataFrame:
 
 def coauthor_pairs(papers: DataFrame, *context: str | Column) -> DataFrame:
     """One row per paper and two different names on it, `author_a < author_b`, with `context`."""
-    teams = papers.select(distinct_entries(F.col("authors")).alias("authors"), *context)
+    names = distinct_entries(F.col("authors")).alias("authors")
+    teams = cowritten(papers).select(names, *context)
     return explode_pairs(teams, "authors", *PAIR)
 
 

@@ -54,7 +54,7 @@ def run_top_area_authors(
     spark: SparkSession, source: Source, area: str = DATABASE, k: int = 20
 ) -> DataFrame:
     """Find the authors with the most conference papers in one area."""
-    return top_area_authors(read_labelled(spark, source), area, k)
+    return top_area_authors(read_labelled(spark, source, [area]), area, k)
 
 
 def authors_in_areas(
@@ -68,7 +68,7 @@ def authors_in_areas(
 
 def run_authors_in_areas(spark: SparkSession, source: Source, exactly: int = 2) -> DataFrame:
     """Count the authors who published in exactly two, or another number, of the named areas."""
-    return authors_in_areas(read_labelled(spark, source), exactly)
+    return authors_in_areas(read_labelled(spark, source, NAMED_AREAS), exactly)
 
 
 def journal_heavy_authors(papers: DataFrame) -> DataFrame:

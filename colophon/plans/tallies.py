@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.functions.areas import AREA_RULE, DATABASE, AreaRule, area_of
+from colophon.functions.areas import AREA_RULE, DATABASE, NAMED_AREAS, AreaRule, area_of
 from colophon.functions.years import FIRST_YEAR, LAST_YEAR, parse_year
 from colophon.operators.counting import (
     count_by,
@@ -116,7 +116,7 @@ def run_journal_and_area_credits(
 ) -> DataFrame:
     """Line up journal credits with credits in one area, for authors who have either."""
     journal = _credits_per_author(read_table(spark, source, ARTICLE), "n_journal")
-    in_area = read_labelled(spark, source).where(F.col("area") == area)
+    in_area = read_labelled(spark, source, [area])
     return join_zero_fill(journal, _credits_per_author(in_area, "n_in_area"), ["author"], "full")
 
 
@@ -124,7 +124,7 @@ def run_cohort_journal_output(
     spark: SparkSession, source: Source, area: str = DATABASE
 ) -> DataFrame:
     """Give the journal credits of everyone who published in one area, 0 if they have none."""
-    in_area = read_labelled(spark, source).where(F.col("area") == area)
+    in_area = read_labelled(spark, source, [area])
     cohort = credits_of(in_area).select("author").distinct()
     journal = _credits_per_author(read_table(spark, source, ARTICLE), "n_journal")
     return join_zero_fill(cohort, journal, ["author"], "left")
@@ -132,7 +132,7 @@ def run_cohort_journal_output(
 
 def run_areas_per_author(spark: SparkSession, source: Source) -> DataFrame:
     """Count the distinct named areas in which each author has published."""
-    per_area = count_per_area(credits_of(read_labelled(spark, source)), ["author"])
+    per_area = count_per_area(credits_of(read_labelled(spark, source, NAMED_AREAS)), ["author"])
     return per_area.select("author", number_of_areas().alias("n_areas"))
 
 

@@ -1,15 +1,18 @@
 """The bibliography over time: yearly output, subtotals for dashboards and team sizes."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colophon.functions.areas import ALL_AREAS
 from colophon.functions.lists import author_list, distinct_entries
 from colophon.functions.years import FIRST_YEAR, LAST_YEAR
-from colophon.operators.counting import count_by, count_over_domain, domain_cells, join_zero_fill
+from colophon.operators.counting import count_by, count_over_domain, domain_cells
 from colophon.plans.papers import (
     PAPER_KEY,
-    authorships_or_paper,
+    cowritten,
+    credits_of,
     dated,
     read_conference_papers,
     read_papers,
@@ -41,22 +44,39 @@ def run_area_yearly_trend(spark: SparkSession, source: Source) -> DataFrame:
 def paper_count_cube(papers: DataFrame) -> DataFrame:
     """Papers and distinct authors by kind, area and decade, with every subtotal.
 
-    `none` stands for a missing value and `all` for any value.
+    `none` stands for a missing value and `all` for any value. `DataFrame.cube` would shuffle
+    every name once per subtotal. Here authors with the same set of cells are counted together
+    first, and only those sets are rolled up.
     """
     dimensions = ["kind", "area", "decade"]
-    # The cube repeats its input eight times, so it is fed one row per author and cell.
-    per_author = (
-        authorships_or_paper(papers.fillna(NONE, ["area", "decade"]))
-        .groupBy(*dimensions, "author")
-        .agg(F.count_if("stands_for_paper").alias("n_papers"))
+    placed = papers.fillna(NONE, dimensions).select("authors", F.array(*dimensions).alias("cell"))
+    of_papers = placed.groupBy(F.array("cell").alias("cells")).count()
+    of_authors = (
+        credits_of(placed)
+        .groupBy("author")
+        .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+        .groupBy("cells")
+        .count()
+    )
+
+    def subtotals(cell: Column) -> Column:
+        choices = [(cell[place], F.lit(ALL)) for place in range(len(dimensions))]
+        return F.array(*(F.array(*choice) for choice in product(*choices)))
+
+    covering = F.explode(F.array_distinct(F.flatten(F.transform("cells", subtotals))))
+    counts = (
+        of_papers.toDF("cells", "n_papers")
+        .unionByName(of_authors.toDF("cells", "n_authors"), allowMissingColumns=True)
+        .withColumn("cell", covering)
+        .withColumns({name: F.col("cell")[place] for place, name in enumerate(dimensions)})
     )
-    cube = (
-        per_author.cube(*dimensions)
-        .agg(F.sum("n_papers").alias("n_papers"), F.count_distinct("author").alias("n_authors"))
-        .fillna(ALL, dimensions)
+    grand_total = domain_cells(papers.sparkSession, dict.fromkeys(dimensions, [ALL]))
+    return (
+        counts.unionByName(grand_total, allowMissingColumns=True)
+        .groupBy(*dimensions)
+        .agg(F.sum("n_papers").alias("n_papers"), F.sum("n_authors").alias("n_authors"))
+        .fillna(0)
     )
-    grand_total = domain_cells(papers.sparkSession, {name: [ALL] for name in dimensions})
-    return join_zero_fill(grand_total, cube, dimensions, "full")
 
 
 def run_paper_count_cube(spark: SparkSession, source: Source) -> DataFrame:
@@ -93,8 +113,8 @@ def run_team_size_by_decade(spark: SparkSession, source: Source) -> DataFrame:
 
 def team_papers(papers: DataFrame, first: int, last: int) -> DataFrame:
     """The papers from the years `first` to `last` whose author list has more than one entry."""
-    wanted = (F.size("authors") > 1) & F.col("yr").between(first, last)
-    return papers.where(wanted).select(*PAPER_KEY, "yr", "venue", "title", author_list())
+    wanted = cowritten(papers).where(F.col("yr").between(first, last))
+    return wanted.select(*PAPER_KEY, "yr", "venue", "title", author_list())
 
 
 def run_team_papers_in_year_range(

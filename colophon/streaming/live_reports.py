@@ -75,7 +75,7 @@ def run_stream_top_area_authors(
     """Keep the ranking of an area's authors current, taking back the credits of changed papers."""
     store = Output(spark, output, source)
     in_area = F.col("area") == area
-    start = read_labelled(spark, source).where(in_area).select("_id", "authors")
+    start = read_labelled(spark, source, [area]).select("_id", "authors")
     papers = KeyedTable(store.table("area_papers"), ["_id"], start)
     start_totals = count_by(credits_of(papers.read(0)), ["author"], "n_papers")
     totals = KeyedTable(store.table("author_totals"), ["author"], start_totals)

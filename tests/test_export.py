@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from tests.samples import read_rows, write_tables
 
 TRICKY_LINES = [
-    *["", " \t\r\n", "\f", "null", "7", '"text"', "[]", '[{"_id": "a"}]', "{}", "exported 3 records"],
+    *["", " \t\r\n", "\f", "null", "7", '"text"', "[]", '[{"_id": "a"}]', "{}", "3 records"],
     *['{"_id": "a"} x', '{"_id": "a"}]', '{"_id": "a"},{"_id": "b"}', '{"_id": "a"}{"_id": "b"}'],
     *['{"_id": "a",}', "{'_id': 'a'}", '{_id: "a"}', '{"_id": "a"} // note', '{"_id": "a\tb"}'],
     *['{"_id": "a", "_id": "a"}', '{"_id": "a", "\\u005fid": "b"}', '{"_id": "a", "x": NaN}'],

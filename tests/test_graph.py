@@ -7,7 +7,7 @@ import pytest
 
 from colophon.functions.areas import NAMED_AREAS
 from colophon.functions.years import DECADES
-from colophon.graph import cores, diffusion, groups, paths, triangles
+from colophon.graph import cores, diffusion, groups, paths, separation, triangles
 from tests import models
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.samples import teams_as_tables
@@ -118,7 +118,7 @@ def test_spread_areas_are_within_half_a_percent(spark, folder, papers, graph):
 
 def test_degrees_of_separation_are_within_ten_percent(spark, folder, graph):
     apart = Counter(d for name in graph for d in models.shortest_chains(graph, name)[0].values())
-    rows = sorted(rows_of(paths.run_approx_degrees_of_separation(spark, folder)))
+    rows = sorted(rows_of(separation.run_approx_degrees_of_separation(spark, folder)))
     within = np.cumsum([apart[hops] for hops in range(1, 9)])
     assert rows == [(h + 1, len(graph), pytest.approx(n, rel=0.1)) for h, n in enumerate(within)]
     assert [row[2] for row in rows] == sorted(row[2] for row in rows)

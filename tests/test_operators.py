@@ -73,8 +73,8 @@ def test_sequenced_rows_equal_a_window_but_spread_large_groups(skewed, as_if_lar
 
 
 def test_keyed_update_stores_nulls_and_never_inserts(spark):
-    target = spark.createDataFrame([("x", 1, 1), ("y", 2, 2), ("z", 3, 3)], "v string, k int, w int")
-    changes = spark.createDataFrame([(1, None), (2, "new"), (9, "no"), (None, "no")], "k int, v string")
+    target = spark.createDataFrame([("x", 1, 1), ("y", 2, 2), ("z", 3, 3)], ["v", "k", "w"])
+    changes = spark.createDataFrame([(1, None), (2, "new"), (9, "no"), (None, "no")], ["k", "v"])
     expected = [(None, 1, 1, True), ("new", 2, 2, True), ("z", 3, 3, False)]
     assert_same_rows(update_by_key(target, changes, "k", matched="hit"), expected)
     with pytest.raises(DuplicateKeyError):

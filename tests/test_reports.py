@@ -95,7 +95,8 @@ def test_thresholds_are_arguments(spark, folder):
 
 
 def test_foreign_and_cleared_labels(spark, folder):
-    papers = read_papers(spark, folder).replace({"Theory": "Graphics", "ML-AI": None}, subset="area")
+    corrections = {"Theory": "Graphics", "ML-AI": None}
+    papers = read_papers(spark, folder).replace(corrections, subset="area")
     assert_same_rows(reports.papers_per_area(papers), {**PER_AREA, "Theory": 0, "ML-AI": 0}.items())
     assert rows_of(reports.authors_in_areas(papers)) == [(1,)]
     assert rows_of(reports.avg_collaborators(papers))[2:] == [("2000s", "Graphics", 3.0)]
@@ -118,7 +119,7 @@ def test_the_full_run_on_empty_collections_keeps_its_zeros(spark, data):
     assert [row[2] for row in rows] == [0] * (2 + 5 + 1 + 1 + 14)
 
 
-def test_a_restarted_run_finishes_with_the_input_it_began_with(spark, folder, tmp_path, monkeypatch):
+def test_a_restarted_run_keeps_the_input_it_began_with(spark, folder, tmp_path, monkeypatch):
     output, create = tmp_path / "out", Files.create
 
     def fail_on_one_report(files, path, text=""):

@@ -50,7 +50,8 @@ def test_output_must_lie_apart_from_the_input(spark, data, name):
 )
 def test_labelling_replaces_the_area_and_keeps_all_else(spark, data, tmp_path, job):
     collection = read_table(spark, data["awkward"], "inproceedings")
-    extended = collection.withColumns({"area": F.lit("Stale"), "links": F.create_map("_id", "title")})
+    further = {"area": F.lit("Stale"), "links": F.create_map("_id", "title")}
+    extended = collection.withColumns(further)
     extended.write.parquet(f"{tmp_path}/in")
     source = Catalog(data["awkward"], locations={"inproceedings": f"{tmp_path}/in"})
     job(spark, source, tmp_path / "first")
@@ -59,7 +60,7 @@ def test_labelling_replaces_the_area_and_keeps_all_else(spark, data, tmp_path, j
     again = Catalog(data["awkward"], locations={"inproceedings": f"{tmp_path}/first/inproceedings"})
     assert_matches_definition(job(spark, again, tmp_path / "second"), job, data["awkward"])
     others = extended.drop("area")
-    stored = pq.read_table(_stored(spark, tmp_path / "second/inproceedings"), columns=others.columns)
+    stored = pq.read_table(_stored(spark, tmp_path / "second/inproceedings")).select(others.columns)
     assert _by_id(stored.to_pylist()) == _by_id(others.toArrow().to_pylist())
 
 

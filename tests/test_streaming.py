@@ -47,7 +47,7 @@ def test_batch_boundaries_and_arrival_order_do_not_matter(spark, data, tmp_path,
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_resumes_after_a_stop_behind_every_commit(spark, data, tmp_path, monkeypatch, name):
+def test_a_stream_survives_a_stop_after_every_commit(spark, data, tmp_path, monkeypatch, name):
     logs = Deliveries(data["awkward"], tmp_path / "inbox")
     job, output = STREAMS[name], tmp_path / "out"
     job(spark, logs.catalog, output)

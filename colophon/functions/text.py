@@ -34,5 +34,6 @@ def name_key(name: Column) -> Column:
     def decompose(names: pd.Series) -> pd.Series:
         return names.map(lambda text: unicodedata.normalize("NFKD", text), na_action="ignore")
 
-    unaccented = F.regexp_replace(decompose(name), _COMBINING_MARKS, "")
-    return F.array_join(F.sort_array(words(unaccented)), " ")
+    beyond_ascii = F.when(F.octet_length(name) > F.length(name), name)
+    unaccented = F.regexp_replace(decompose(beyond_ascii), _COMBINING_MARKS, "")
+    return F.array_join(F.sort_array(words(F.coalesce(unaccented, name))), " ")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from colophon.operators.skew import shuffle_width
+from colophon.operators.sizing import task_count
 from colophon.sources.scratch import materialize
 
 
@@ -35,9 +35,9 @@ def sequence_rows(
     * `previous` and `next`, if `carry` names any columns: those columns of the neighbouring row
       with the same `keys`, as a struct that is null at either end of the group.
     """
-    width = shuffle_width(frame.sparkSession)
-    sliced = frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    rows = materialize(sliced)
+    width = task_count(frame)
+    sliced = frame.repartitionByRange(width, *keys, *order)
+    rows = materialize(sliced.withColumn("_slice", F.spark_partition_id()))
     group = F.struct(*keys)
     payload = F.struct(*carry) if carry else F.lit(0)
 

@@ -4,8 +4,11 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
+
+from colophon.operators.sizing import is_small, shuffle_partitions
 
 SALT = "_salt"
 
@@ -16,11 +19,6 @@ _MAX_HOT_KEYS = 256
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The heaviest values of `keys` in a table: each one's hash, and in how many parts to cut it.
@@ -46,7 +44,7 @@ class HotKeys:
             .orderBy(F.desc("load"))
             .take(_MAX_HOT_KEYS)
         )
-        most = 4 * shuffle_width(spark)
+        most = 4 * shuffle_partitions(frame)
         return cls(keys, {key: min(math.ceil(load), most) for key, load in heaviest})
 
     @property
@@ -58,7 +56,10 @@ class HotKeys:
         """Give each row of a hot key one of the key's salts, the same one on every retry."""
         if not self.parts:
             return frame
-        return frame.withColumn(SALT, F.pmod(F.hash(*frame.columns), self._parts_of_row()))
+        # Sums of floats and collected lists can come out differently when a task is run again.
+        stable = [f.name for f in frame.schema if isinstance(f.dataType, IntegralType | StringType)]
+        spread = F.hash(F.lit(0), *(F.col(f"`{name}`") for name in stable))
+        return frame.withColumn(SALT, F.pmod(spread, self._parts_of_row()))
 
     def replicate(self, frame: DataFrame) -> DataFrame:
         """Repeat each row of a hot key once for each of the key's salts."""
@@ -82,7 +83,7 @@ def lookup_join(
     """Join `facts`, in which a key may be very frequent, to a table with few rows per key.
 
     If either side is within the session's broadcast threshold, the join is left to Spark. Beyond
-    that, hot keys are salted, which needs the rows of a key to differ in some other column.
+    that, hot keys are salted, which needs the rows of a key to differ in a text or integer.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
@@ -109,10 +110,4 @@ def with_group_totals(frame: DataFrame, keys: Sequence[str], **totals: Column) -
 
 
 def _keys_to_salt(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> HotKeys:
-    return HotKeys(keys, {}) if _is_small(lookup) or _is_small(facts) else HotKeys.of(facts, keys)
-
-
-def _is_small(frame: DataFrame) -> bool:
-    """Whether Spark's estimate of the frame's size is within the broadcast threshold."""
-    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return HotKeys(keys, {}) if is_small(lookup) or is_small(facts) else HotKeys.of(facts, keys)

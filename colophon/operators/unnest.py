@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.lists import distinct_entries
-from colophon.operators.skew import shuffle_width
+from colophon.operators.sizing import task_count
 
 STRIP_WIDTH = 64
 
@@ -37,7 +37,7 @@ def explode_pairs(
         .withColumn("_start", F.explode(starts))
         .withColumn(items, F.slice(entries, F.col("_start"), size))
         .drop("_start")
-        .repartition(shuffle_width(frame.sparkSession))
+        .repartition(task_count(frame))
     )
     return (
         strips.select("*", F.posexplode(F.slice(entries, 1, strip_width)).alias("_place", first))

@@ -38,7 +38,13 @@ def update_by_key(
     repeated = changes.groupBy(key).count().where(F.col("count") > 1).first()
     if repeated:
         raise DuplicateKeyError(f"{repeated['count']} changes for {key} {repeated[key]!r}")
+    return overlay(target, changes, key, matched)
 
+
+def overlay(
+    target: DataFrame, changes: DataFrame, key: str, matched: str | None = None
+) -> DataFrame:
+    """`update_by_key` without its check, for changes that are unique by construction."""
     columns = [column for column in changes.columns if column != key]
     packed = changes.select(F.col(key).alias("_key"), F.struct(*columns).alias("_change"))
     joined = target.join(packed, F.col(key) == F.col("_key"), "left")

@@ -1,6 +1,6 @@
 """Loading a raw JSON-lines export from a document store, without stopping at bad lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.functions.json_lines import (
@@ -13,7 +13,7 @@ from colophon.functions.json_lines import (
     text_or_integer,
 )
 from colophon.functions.lists import author_list
-from colophon.operators.skew import lookup_join
+from colophon.operators.skew import lookup_join, with_group_totals
 from colophon.plans.papers import PAPER_KEY, as_papers
 from colophon.sources.catalog import Source, read_table
 from colophon.sources.output import Destination, Output
@@ -115,11 +115,10 @@ def export_field_profile(export: DataFrame) -> DataFrame:
         .groupBy("kind", F.col("key").alias("field"), json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("n_lines"), F.count_if(stands_for_line).alias("n_first"))
     )
-    lines_of_kind = F.sum("n_first").over(Window.partitionBy("kind"))
-    return (
-        counted.withColumn("share", F.try_divide("n_lines", lines_of_kind))
-        .where(F.col("field").isNotNull())
-        .drop("n_first")
+    totalled = with_group_totals(materialize(counted), ["kind"], n_of_kind=F.sum("n_first"))
+    share = (F.col("n_lines") / F.col("n_of_kind")).alias("share")
+    return totalled.where(F.col("field").isNotNull()).select(
+        "kind", "field", "json_type", "n_lines", share
     )
 
 

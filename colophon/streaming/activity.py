@@ -54,8 +54,8 @@ def run_stream_hourly_activity(
     def tally(delivered: DataFrame) -> DataFrame:
         return count_by(delivered, rows.columns, "n_rows")
 
-    deliveries = Ledger(store.table("deliveries"), like=tally(rows))
-    hours = KeyedTable(store.table("hourly_activity"), _HOUR_KEY, _HOURS)
+    deliveries = Ledger(store.table("deliveries")).start_like(tally(rows))
+    hours = KeyedTable(store.table("hourly_activity"), _HOUR_KEY).start_empty(_HOURS)
 
     def recount(batch: DataFrame, version: int) -> None:
         deliveries.append(tally(batch), version)
@@ -63,5 +63,5 @@ def run_stream_hourly_activity(
         affected = lookup_join(deliveries.around(batch, version), touched, _HOUR_KEY, "semi")
         hours.write(hourly_activity(affected), version)
 
-    consume(rows, store, recount)
+    consume(rows, store, "hourly_activity", recount)
     return hours.read()

@@ -27,7 +27,7 @@ def run_stream_first_collaborations(
     store = Output(spark, output, source)
     stored_pairs = coauthor_pairs(read_papers(spark, source)).distinct()
     known = store.table("known_pairs").publish(stored_pairs, version=0)
-    new_pairs = KeyedTable(store.table("new_pairs"), PAIR, _NEW_PAIRS)
+    new_pairs = KeyedTable(store.table("new_pairs"), PAIR).start_empty(_NEW_PAIRS)
 
     def detect(events: DataFrame, version: int) -> None:
         earliest = coauthor_pairs(events, "first").groupBy(*PAIR).agg(F.min("first").alias("first"))
@@ -41,7 +41,7 @@ def run_stream_first_collaborations(
 
     feed = stream_table(spark, source, "paper_feed").where(F.col("op") != DELETE)
     origin = F.struct(*EVENT_ORDER, "paper_id").alias("first")
-    consume(feed.select("doc.authors", origin), store, detect)
+    consume(feed.select("doc.authors", origin), store, "first_collaborations", detect)
     return new_pairs.read().select(
         *PAIR,
         F.col("first.changed_at").alias("first_seen"),

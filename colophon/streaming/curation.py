@@ -63,8 +63,8 @@ def run_stream_correction_sessions(
     store = Output(spark, output, source)
     log = stream_table(spark, source, "area_changes").where(F.col("curator_id").isNotNull())
     log = with_day(log.select("change_id", "curator_id", "changed_at", "new_area"))
-    changes = Ledger(store.table("changes"), like=log)
-    sessions = KeyedTable(store.table("sessions"), _SESSION_KEY, _SESSIONS)
+    changes = Ledger(store.table("changes")).start_like(log)
+    sessions = KeyedTable(store.table("sessions"), _SESSION_KEY).start_empty(_SESSIONS)
 
     def extend(batch: DataFrame, version: int) -> None:
         added = bursts(changes.append_unseen(batch, ["change_id"], version), gap)
@@ -81,7 +81,7 @@ def run_stream_correction_sessions(
         outcome = merged.join(reopened.select(*_SESSION_KEY), _SESSION_KEY, "full")
         sessions.write(outcome, version, deleted=F.col("n_changes").isNull())
 
-    consume(log, store, extend)
+    consume(log, store, "correction_sessions", extend)
     return sessions.read()
 
 
@@ -135,13 +135,13 @@ def run_stream_early_corrections(
     def match(left: DataFrame, right: DataFrame) -> DataFrame:
         return early_corrections(left.where("is_insert"), right.where(~F.col("is_insert")))
 
-    entries = Ledger(store.table("entries"), like=log)
-    matches = Ledger(store.table("early_corrections"), like=match(entries.read(0), entries.read(0)))
+    entries = Ledger(store.table("entries")).start_like(log)
+    matches = Ledger(store.table("early_corrections")).start_like(match(log, log))
 
     def join_batch(batch: DataFrame, version: int) -> None:
         old = entries.around(batch, version - 1, margin_days=1)
         new = entries.append_unseen(batch, ["is_insert", "number"], version)
         matches.append(match(new, new.unionByName(old)).union(match(old, new)), version)
 
-    consume(log, store, join_batch)
+    consume(log, store, "early_corrections", join_batch)
     return matches.read().drop(DAY_COLUMN)

@@ -12,7 +12,7 @@ from colophon.plans.papers import read_labelled
 from colophon.sources.catalog import Source, stream_table
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import INPROCEEDINGS
-from colophon.streaming.tables import KeyedTable, Ledger, consume, with_day
+from colophon.streaming.tables import Ledger, PatchedTable, consume, with_day
 
 
 def label_events(feed: DataFrame) -> DataFrame:
@@ -32,12 +32,12 @@ def run_stream_label_papers(
     """Label conference papers as they arrive, and append each version exactly once."""
     store = Output(spark, output, source)
     events = with_day(label_events(stream_table(spark, source, "paper_feed")))
-    labelled = Ledger(store.table("labelled_papers"), like=events)
+    labelled = Ledger(store.table("labelled_papers")).start_like(events)
 
     def append(batch: DataFrame, version: int) -> None:
         labelled.append_unseen(batch, ["event_id"], version)
 
-    consume(events, store, append)
+    consume(events, store, "label_papers", append)
     return labelled.read().select(
         "event_id", "paper_id", "changed_at", "booktitle", "area", "decade"
     )
@@ -56,14 +56,10 @@ def run_stream_apply_area_changes(
         "last_changed_at": F.lit(None).cast("timestamp"),
     }
     start = read_labelled(spark, source).withColumns(last_change)
-    papers = KeyedTable(store.table(INPROCEEDINGS), ["_id"], start)
+    papers = PatchedTable(store.table("corrected_papers"), ["_id"]).start_with(start)
 
     log = stream_table(spark, source, "area_changes").select("paper_id", "new_area", *CHANGE_ORDER)
     latest = latest_per_key(log.where(F.col("paper_id").isNotNull()), ["paper_id"], CHANGE_ORDER)
-
-    def apply(changes: DataFrame, version: int) -> None:
-        unchanging = papers.read(0).drop("area", *last_change)
-        papers.write(unchanging.join(changes, "_id").select(*start.columns), version)
-
-    consume(latest.toDF("_id", "area", "last_changed_at", "last_change_id"), store, apply)
+    patches = latest.toDF("_id", "area", "last_changed_at", "last_change_id")
+    consume(patches, store, "apply_area_changes", papers.write)
     return papers.read().select("_id", "area", *last_change)

@@ -17,6 +17,7 @@ from colophon.plans.reports import papers_per_area
 from colophon.sources.catalog import Source, stream_table
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import INPROCEEDINGS
+from colophon.sources.scratch import Checkpoint
 from colophon.streaming.tables import KeyedTable, consume
 
 
@@ -36,7 +37,7 @@ def _latest_states(events: DataFrame) -> DataFrame:
 
 def _exchange(papers: KeyedTable, states: DataFrame, version: int) -> DataFrame:
     """Store new states. Returns them with `n_papers` 1, and the states they replace with -1."""
-    replaced = papers.read(version - 1, matching=states.select("_id"))
+    replaced = papers.read(version - 1, matching=states)
     papers.write(states, version)
     return states.withColumn("n_papers", F.lit(1)).unionByName(
         replaced.withColumn("n_papers", F.lit(-1))
@@ -53,7 +54,7 @@ def run_stream_papers_per_area(
     """Keep the number of conference papers per area current from the change log."""
     store = Output(spark, output, source)
     start = read_labelled(spark, source).select("_id", "area")
-    papers = KeyedTable(store.table("paper_areas"), ["_id"], start)
+    papers = KeyedTable(store.table("paper_areas"), ["_id"]).start_with(start)
     report = store.table("papers_per_area")
     report.publish(papers_per_area(papers.read(0)), version=0)
 
@@ -61,7 +62,8 @@ def run_stream_papers_per_area(
         moves = _exchange(papers, states, version).where(F.col("area").isNotNull()).drop("_id")
         report.publish(_net(report.read(version - 1).unionByName(moves), "area"), version=version)
 
-    consume(_latest_states(_paper_events(spark, source).drop("authors")), store, refresh)
+    events = _paper_events(spark, source).drop("authors")
+    consume(_latest_states(events), store, "papers_per_area", refresh)
     return report.read()
 
 
@@ -76,22 +78,22 @@ def run_stream_top_area_authors(
     store = Output(spark, output, source)
     in_area = F.col("area") == area
     start = read_labelled(spark, source, [area]).select("_id", "authors")
-    papers = KeyedTable(store.table("area_papers"), ["_id"], start)
+    papers = KeyedTable(store.table("area_papers"), ["_id"]).start_with(start)
     start_totals = count_by(credits_of(papers.read(0)), ["author"], "n_papers")
-    totals = KeyedTable(store.table("author_totals"), ["author"], start_totals)
+    totals = KeyedTable(store.table("area_credits"), ["author"]).start_with(start_totals)
     ranking = store.table("top_authors")
 
     def rank(version: int) -> None:
         ranking.publish(top_k(totals.read(version), "n_papers", k, "author"), version=version)
 
     def refresh(states: DataFrame, version: int) -> None:
-        deltas = _net(credits_of(_exchange(papers, states, version)), "author")
-        before = totals.read(version - 1, matching=deltas.select("author"))
-        after = _net(before.unionByName(deltas), "author")
-        totals.write(after, version, deleted=F.col("n_papers") == 0)
+        with Checkpoint(_net(credits_of(_exchange(papers, states, version)), "author")) as deltas:
+            before = totals.read(version - 1, matching=deltas)
+            after = _net(before.unionByName(deltas), "author")
+            totals.write(after, version, deleted=F.col("n_papers") == 0)
         rank(version)
 
     rank(0)
     events = _paper_events(spark, source).withColumn("authors", F.when(in_area, F.col("authors")))
-    consume(_latest_states(events.drop("area")), store, refresh)
+    consume(_latest_states(events.drop("area")), store, "top_area_authors", refresh)
     return top_k(ranking.read(), "n_papers", k, "author")

@@ -6,22 +6,25 @@ Spark replays after a failure computes the same rows and changes nothing.
 """
 
 from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from colophon.functions.times import utc_day
-from colophon.operators.updates import latest_per_key, replace_by_key
+from colophon.operators.updates import latest_per_key, overlay, replace_by_key
 from colophon.sources.output import Output
 from colophon.sources.scratch import Checkpoint
 from colophon.sources.versioned import COMMIT, VersionedTable
 
 DAY_COLUMN = "day"
-DELETED = "_deleted"
+_DELETED = "_deleted"
 
 
-def consume(stream: DataFrame, store: Output, step: Callable[[DataFrame, int], None]) -> None:
+def consume(
+    stream: DataFrame, store: Output, name: str, step: Callable[[DataFrame, int], None]
+) -> None:
     """Call `step(batch, version)` for every micro-batch of `stream` that is available now.
 
     The batch is stored first. A step can then read it repeatedly, and Spark knows its size and
@@ -37,7 +40,7 @@ def consume(stream: DataFrame, store: Output, step: Callable[[DataFrame, int], N
 
     query = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.folder}/_checkpoint")
+        .option("checkpointLocation", f"{store.folder}/_checkpoints/{name}")
         .trigger(availableNow=True)
         .foreachBatch(run_step)
         .start()
@@ -54,11 +57,15 @@ def with_day(rows: DataFrame) -> DataFrame:
 
 
 class Ledger:
-    """An append-only table in folders by day. It remembers rows for as long as they can matter."""
+    """An append-only table in folders by day. Copies of a row always share a folder."""
 
-    def __init__(self, table: VersionedTable, like: DataFrame):
+    def __init__(self, table: VersionedTable):
         self._table = table
-        table.start_empty(like.schema)
+
+    def start_like(self, rows: DataFrame) -> Self:
+        """Create the table, empty and with the columns of `rows`, unless it exists."""
+        self._table.start_empty(rows.schema)
+        return self
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Store a batch's rows and return them."""
@@ -87,47 +94,52 @@ class KeyedTable:
     Every `snapshot_every` versions the whole table is written, which bounds the work of a read.
     """
 
-    def __init__(
-        self,
-        table: VersionedTable,
-        keys: Sequence[str],
-        start: DataFrame | str,
-        snapshot_every: int = 50,
-    ):
-        """`start` is the first content, or the columns in DDL of a table that starts empty."""
+    def __init__(self, table: VersionedTable, keys: Sequence[str], snapshot_every: int = 50):
         self._table = table
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
-        if isinstance(start, str):
-            table.start_empty(StructType.fromDDL(f"{start}, {DELETED} boolean"))
-        else:
-            table.publish(_flagged(start), version=0)
+
+    def start_with(self, rows: DataFrame) -> Self:
+        """Create the table with `rows`, unless it exists."""
+        self._table.publish(rows, version=0)
+        return self
+
+    def start_empty(self, columns: str) -> Self:
+        """Create the table with `columns`, given in DDL, unless it exists."""
+        self._table.start_empty(StructType.fromDDL(columns))
+        return self
 
     def write(self, rows: DataFrame, version: int, deleted: Column | None = None) -> None:
         """Insert or replace `rows`; those for which `deleted` holds are removed instead."""
-        changes = _flagged(rows, deleted)
+        content = rows.withColumn(_DELETED, F.lit(False) if deleted is None else deleted)
         if version % self._snapshot_every == 0:
-            changes = _flagged(replace_by_key(self.read(version - 1), changes, self._keys, DELETED))
-        self._table.publish(changes, version=version)
+            content = self._apply(self.read(version - 1), content)
+        self._table.publish(content, version=version)
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as of `version`, by default the latest.
-
-        `matching` holds some of the key columns and restricts the result to those values.
-        """
+        """The table as of `version`, by default the latest, or just its keys in `matching`."""
         version = self._table.next_version() - 1 if version is None else version
         snapshot = version - version % self._snapshot_every
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "semi")
+            return rows if matching is None else rows.join(matching, self._keys, "semi")
 
-        rows = wanted(self._table.read(snapshot)).drop(DELETED)
+        rows = wanted(self._table.read(snapshot))
         if version == snapshot:
             return rows
         since = wanted(self._table.read_range(range(snapshot + 1, version + 1)))
-        changes = latest_per_key(since, self._keys, [COMMIT]).drop(COMMIT)
-        return replace_by_key(rows, changes, self._keys, DELETED)
+        return self._apply(rows, latest_per_key(since, self._keys, [COMMIT]).drop(COMMIT))
 
+    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return replace_by_key(rows, changes, self._keys, _DELETED)
+
+
+class PatchedTable(KeyedTable):
+    """A keyed table whose batches set some columns of existing rows, and never insert or delete.
+
+    A batch is written without reading the table at all.
+    """
 
-def _flagged(rows: DataFrame, deleted: Column | None = None) -> DataFrame:
-    return rows.withColumn(DELETED, F.lit(False) if deleted is None else deleted)
+    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        (key,) = self._keys
+        return overlay(rows, changes.drop(_DELETED), key)

@@ -92,7 +92,8 @@ def test_a_late_change_joins_two_sessions(spark, tmp_path):
 
 
 def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
-    table = KeyedTable(VersionedTable(spark, str(tmp_path)), ["id"], "id bigint, v int", 3)
+    table = KeyedTable(VersionedTable(spark, str(tmp_path)), ["id"], snapshot_every=3)
+    table.start_empty("id bigint, v int")
     expected = {}
     for version in range(1, 8):
         rows = spark.range(version, version + 3).withColumn("v", F.lit(version))

@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--table", metavar="NAME=LOCATION", help="a table elsewhere", **repeated)
     common.add_argument("--option", metavar="KEY=VALUE", help="a reader option", **repeated)
     common.add_argument("--location-option", default="path", help="a connector's name for 'path'")
+    common.add_argument("--stored-areas", action="store_true", help="use the areas in the input")
     common.add_argument("--output", help="the folder to store the job's tables in")
     common.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
 
@@ -68,7 +69,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("colophon").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"colophon {args.name}").getOrCreate()
     source = Catalog(
-        args.input, args.format, dict(args.option), dict(args.table), args.location_option
+        folder=args.input,
+        format=args.format,
+        options=dict(args.option),
+        locations=dict(args.table),
+        location_option=args.location_option,
+        stored_areas=args.stored_areas,
     )
     settings = {p.name: getattr(args, p.name) for p in _own_parameters(args.job)}
 

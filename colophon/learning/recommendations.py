@@ -1,6 +1,6 @@
 """Recommending conferences from who publishes where."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colophon.learning.evaluation import LAST_TRAINING_YEAR, report_quality
@@ -8,7 +8,7 @@ from colophon.operators.counting import count_by
 from colophon.operators.ordering import sequence_rows
 from colophon.operators.ranking import top_k_per_group
 from colophon.operators.skew import lookup_join
-from colophon.plans.papers import credits_of, read_conference_papers
+from colophon.plans.papers import authorships, read_conference_papers
 from colophon.plans.venues import venue_overlaps, with_venue
 from colophon.sources.catalog import Source
 from colophon.sources.output import Destination, Output
@@ -16,56 +16,55 @@ from colophon.sources.scratch import materialize
 
 # Added to a venue's number of authors, so that a chance overlap of a tiny venue counts little.
 _SHRINKAGE = 10
-# Affinities are whole millionths, so their sums do not depend on the order of rows.
-_SCALE = 1_000_000
 
 
 def _visits(papers: DataFrame) -> DataFrame:
-    return credits_of(with_venue(papers)).select("author", "venue").distinct()
+    return count_by(authorships(with_venue(papers)), ["author", "venue"], "n_papers")
 
 
-def venue_affinities(history: DataFrame, neighbours: int) -> DataFrame:
-    """The nearest-neighbour model: where else the authors of each `venue` most often publish."""
-    affinity = F.floor(_SCALE * F.col("n_shared") / (F.col("n_venue") + _SHRINKAGE))
-    scored = venue_overlaps(history).select("venue", "related", affinity.alias("affinity"))
-    nearest = top_k_per_group(scored, ["venue"], [F.desc("affinity"), "related"], neighbours)
-    return nearest.drop("rank")
+def venue_affinities(history: DataFrame) -> DataFrame:
+    """The model: what share of each `venue`'s authors publish in a `related` one, by `place`."""
+    affinity = F.col("n_shared") / (F.col("n_venue") + _SHRINKAGE)
+    place = F.row_number().over(Window.partitionBy("venue").orderBy(F.desc("n_shared"), "related"))
+    return venue_overlaps(history).select(
+        "venue", place.cast("long").alias("place"), "related", affinity.alias("affinity")
+    )
 
 
-def _popular_choices(history: DataFrame, visits: DataFrame, k: int) -> DataFrame:
-    """For each author, enough of the largest venues that `k` are new to them if so many exist."""
+def _largest_venues(history: DataFrame) -> DataFrame:
+    """All venues by `place`, with a `score` below any that an affinity gives."""
     sizes = with_venue(history).groupBy("venue").agg((-F.count("*")).alias("smallness"))
-    places = sequence_rows(sizes, ["smallness"], ["venue"]).select("venue", "overall_no")
-    wanted = count_by(visits, ["author"], "n").select(
-        "author", F.explode(F.sequence(F.lit(1), F.col("n") + k)).alias("place")
-    )
-    return lookup_join(wanted, materialize(places.toDF("venue", "place")), ["place"])
+    place = F.col("overall_no")
+    ranked = sequence_rows(sizes, ["smallness"], ["venue"])
+    return ranked.select(place, "venue", -place).toDF("place", "related", "score")
 
 
-def recommend_venues(history: DataFrame, k: int = 5, neighbours: int = 10) -> DataFrame:
+def recommend_venues(history: DataFrame, k: int = 5) -> DataFrame:
     """For every author of `history`, the `k` best venues where they have not published.
 
-    A venue scores the sum of its affinities to the author's own venues (Deshpande and Karypis,
-    2004). Venues without any affinity follow in order of size, so every list is filled.
+    A venue's score is its strongest affinity from one of the author's own venues, times their
+    papers there. Venues without any follow in order of size, so every list is filled.
+
+    This is the exact best of all venues, although few are looked at: for an author with n venues,
+    any ranked list has `k` new ones among its first n + `k`, and these outrank the rest of it.
     """
-    visits = materialize(_visits(history))
-    model = materialize(venue_affinities(history, neighbours))
-    kindred = lookup_join(visits, model, ["venue"]).select("author", "related", "affinity")
+    n_venues = F.count("*").over(Window.partitionBy("author"))
+    visits = materialize(_visits(history).withColumn("depth", n_venues + k))
+    places = F.explode(F.sequence(F.lit(1), "depth"))
+
+    model = materialize(venue_affinities(history))
+    kindred = lookup_join(visits.withColumn("place", places), model, ["venue", "place"])
+    kindred = kindred.withColumn("score", F.col("n_papers") * F.col("affinity"))
+    authors = visits.select("author", "depth").distinct().withColumn("place", places)
+    large = lookup_join(authors, materialize(_largest_venues(history)), ["place"])
     candidates = (
-        kindred.withColumnRenamed("related", "venue")
-        .unionByName(_popular_choices(history, visits, k), allowMissingColumns=True)
-        .unionByName(visits.withColumn("visited", F.lit(True)), allowMissingColumns=True)
-        .groupBy("author", F.col("venue").alias("booktitle"))
-        .agg(
-            F.sum("affinity").alias("score"),
-            F.min("place").alias("place"),
-            F.count("visited").alias("visits"),
-        )
-        .where(F.col("visits") == 0)
+        kindred.unionByName(large, allowMissingColumns=True)
+        .groupBy("author", F.col("related").alias("venue"))
+        .agg(F.max("score").alias("score"))
+        .join(visits, ["author", "venue"], "anti")
     )
-    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "booktitle"]
-    best = top_k_per_group(candidates, ["author"], best_first, k)
-    return best.select("author", "rank", "booktitle")
+    best = top_k_per_group(candidates, ["author"], [F.desc("score"), "venue"], k)
+    return best.select("author", "rank", F.col("venue").alias("booktitle"))
 
 
 def hit_rate(recommendations: DataFrame, history: DataFrame, later: DataFrame) -> DataFrame:

@@ -29,14 +29,15 @@ def pair_examples(papers: DataFrame, cutoffs: list[int], span: int) -> DataFrame
     known, recent = age >= 0, age.between(0, span - 1)
     cutoff = F.explode(F.lit(cutoffs))
     team_size = F.size(distinct_entries(F.col("authors"))).alias("team_size")
+    relevant = papers.where(F.col("yr") <= max(cutoffs) + span)
     pairs = (
-        coauthor_pairs(papers.where(F.col("yr") <= max(cutoffs) + span), "yr", team_size)
+        coauthor_pairs(relevant, "yr", team_size, copies="n_papers")
         .withColumn("cutoff", cutoff)
         .where(age >= -span)
         .groupBy(*PAIR, "cutoff")
         .agg(
-            F.count_if(recent).alias("recent"),
-            F.count_if(age >= span).alias("earlier"),
+            F.sum(F.col("n_papers") * recent.cast("int")).alias("recent"),
+            F.sum(F.col("n_papers") * (age >= span).cast("int")).alias("earlier"),
             F.min(F.when(known, age)).alias("idle_years"),
             F.min(F.when(known, F.col("team_size"))).alias("smallest_team"),
             F.bool_or(~known).alias("repeated"),

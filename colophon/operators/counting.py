@@ -30,9 +30,15 @@ def count_where(
 
 def count_over_domain(frame: DataFrame, domain: Mapping[str, Sequence], name: str) -> DataFrame:
     """The number of rows in each cell of `domain`: empty cells give 0, other values nothing."""
-    keys = list(domain)
-    cells = domain_cells(frame.sparkSession, domain)
-    return join_zero_fill(cells, count_by(frame, keys, name), keys, "left")
+    # Each cell joins in with a weight of 0, which both keeps it and marks it as wanted.
+    cells = domain_cells(frame.sparkSession, domain).withColumn(name, F.lit(0))
+    return (
+        cells.union(frame.select(*domain, F.lit(1)))
+        .groupBy(*domain)
+        .agg(F.sum(name).alias(name), F.min(name).alias("_least"))
+        .where(F.col("_least") == 0)
+        .drop("_least")
+    )
 
 
 def histogram(
@@ -43,9 +49,9 @@ def histogram(
     `bins` gives the lower bounds, which the result holds as `bin_start`, and the width.
     """
     value = F.col(column).cast("long")
-    binned = frame.withColumn("bin_start", value - F.pmod(value - bins.start, F.lit(bins.step)))
-    covered = binned.where(F.col("bin_start").between(bins[0], bins[-1]))
-    return count_over_domain(covered, {**groups, "bin_start": bins}, name)
+    start = (value - F.pmod(value - bins.start, F.lit(bins.step))).try_cast("int")
+    domain = {**groups, "bin_start": bins}
+    return count_over_domain(frame.withColumn("bin_start", start), domain, name)
 
 
 def join_zero_fill(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

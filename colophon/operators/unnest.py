@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colophon.functions.lists import distinct_entries
-from colophon.operators.sizing import task_count
+from colophon.operators.counting import count_by
 
-STRIP_WIDTH = 64
+STRIP_WIDTH = 32
 
 
 def explode_entries(frame: DataFrame, items: str, name: str, distinct: bool = False) -> DataFrame:
@@ -19,16 +19,21 @@ def explode_entries(frame: DataFrame, items: str, name: str, distinct: bool = Fa
 
 
 def explode_pairs(
-    frame: DataFrame, items: str, first: str, second: str, strip_width: int = STRIP_WIDTH
+    frame: DataFrame,
+    items: str,
+    first: str,
+    second: str,
+    copies: str | None = None,
+    strip_width: int = STRIP_WIDTH,
 ) -> DataFrame:
     """Replace the list `items` by one row per pair of its entries, with `first < second`.
 
-    The lists must be free of nulls and repeats; see `distinct_entries`.
+    The lists must be free of nulls and repeats; see `distinct_entries`. Pairs never reach across
+    rows, and no list is cut short.
 
-    Pairs never reach across rows, and no list is cut short. So that one very long list does not
-    become one very long task, lists are split into strips before they are expanded: a strip
-    pairs at most `strip_width` entries with those after them, and the strips are dealt out
-    evenly over the cluster. A task's output is thus at most `strip_width` times its input.
+    Lists are first split into strips, each pairing at most `strip_width` entries with those after
+    them, and equal strips are merged. A very long list is thus spread over many tasks, and any
+    number of copies of a row are expanded once. To count pairs, name a column `copies` and sum it.
     """
     entries, size = F.col(items), F.size(items)
     starts = F.when(size > 1, F.sequence(F.lit(1), size - 1, F.lit(strip_width)))
@@ -37,8 +42,8 @@ def explode_pairs(
         .withColumn("_start", F.explode(starts))
         .withColumn(items, F.slice(entries, F.col("_start"), size))
         .drop("_start")
-        .repartition(task_count(frame))
     )
+    strips = count_by(strips, frame.columns, copies) if copies else strips.distinct()
     return (
         strips.select("*", F.posexplode(F.slice(entries, 1, strip_width)).alias("_place", first))
         .withColumn(second, F.explode(F.slice(entries, F.col("_place") + 2, size)))

@@ -105,11 +105,12 @@ def run_area_collaboration_totals(spark: SparkSession, source: Source) -> DataFr
 
 def closest_collaborators(papers: DataFrame, k: int = 3) -> DataFrame:
     """Each author's `k` most frequent co-authors, with their first and last joint year."""
+    year = F.when(in_period(F.col("yr")), F.col("yr")).alias("yr")
     joint = (
-        coauthor_pairs(papers, F.when(in_period(F.col("yr")), F.col("yr")).alias("yr"))
+        coauthor_pairs(papers, year, copies="n_papers")
         .groupBy(F.col("author_a").alias("author"), F.col("author_b").alias("coauthor"))
         .agg(
-            F.count("*").alias("n_papers"),
+            F.sum("n_papers").alias("n_papers"),
             F.min("yr").alias("first_year"),
             F.max("yr").alias("last_year"),
         )

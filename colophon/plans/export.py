@@ -13,13 +13,36 @@ from colophon.functions.json_lines import (
     text_or_integer,
 )
 from colophon.functions.lists import author_list
+from colophon.operators.ordering import with_ordered_ids
 from colophon.operators.skew import lookup_join, with_group_totals
 from colophon.plans.papers import PAPER_KEY, as_papers
-from colophon.sources.catalog import Source, read_table
+from colophon.sources.catalog import Source, as_catalog, read_table
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import ARTICLE, INPROCEEDINGS, KINDS, SCHEMAS
 from colophon.sources.scratch import materialize
 
+EXPORT = "paper_export"
+
+
+def read_export(spark: SparkSession, source: Source) -> DataFrame:
+    """The export under its declared schema: `line_id`, `kind` and `raw_line`.
+
+    In the format `text` it is a folder of plain JSON-lines files, in subfolders `kind=article` and
+    `kind=inproceedings`. Their lines are numbered in the order of file names and positions.
+    """
+    catalog = as_catalog(source)
+    if catalog.format != "text":
+        return read_table(spark, catalog, EXPORT).to(SCHEMAS[EXPORT])
+    reader = spark.read.options(**catalog.options).schema("value string, kind string")
+    lines = reader.text(catalog.location(EXPORT)).select(
+        "*",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+    )
+    numbered = with_ordered_ids(lines, "file_path", "file_block_start", "place")
+    return numbered.select("id", "kind", "value").toDF(*SCHEMAS[EXPORT].names)
+
 
 def _with_document(export: DataFrame) -> DataFrame:
     return export.withColumn("document", parse_object(F.col("raw_line")))
@@ -84,7 +107,7 @@ def run_load_paper_export(
 ) -> DataFrame:
     """Load a JSON-lines export into the two typed collections and quarantine the other lines."""
     store = Output(spark, output, source)
-    export = read_table(spark, source, "paper_export")
+    export = read_export(spark, source)
     faults = materialize(line_faults(export))
     tables = {kind: loaded_records(export, faults, kind) for kind in KINDS}
     stored = store.publish_together({**tables, "quarantine": refused_lines(export, faults)})
@@ -100,7 +123,7 @@ def run_quarantine_export_lines(
 ) -> DataFrame:
     """Store every export line that cannot be loaded or is superseded, with the reason."""
     table = Output(spark, output, source).table("quarantine")
-    export = read_table(spark, source, "paper_export")
+    export = read_export(spark, source)
     return table.publish(refused_lines(export, line_faults(export)))
 
 
@@ -124,4 +147,4 @@ def export_field_profile(export: DataFrame) -> DataFrame:
 
 def run_export_field_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Discover which fields and value types the schemaless records of an export hold."""
-    return export_field_profile(read_table(spark, source, "paper_export"))
+    return export_field_profile(read_export(spark, source))

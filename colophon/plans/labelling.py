@@ -8,17 +8,26 @@ from colophon.functions.lists import author_list
 from colophon.operators.ranking import top_k_per_group
 from colophon.operators.skew import lookup_join
 from colophon.plans.papers import assign_area, read_labelled, read_papers
-from colophon.sources.catalog import Source, read_table
+from colophon.sources.catalog import Source, read_table, send_updates
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import ARTICLE, INPROCEEDINGS, SCHEMAS, require_columns
 
 
 def run_assign_area(
-    spark: SparkSession, source: Source, output: Destination = None, rule: AreaRule = AREA_RULE
+    spark: SparkSession,
+    source: Source,
+    output: Destination = None,
+    rule: AreaRule = AREA_RULE,
+    write_back: bool = False,
 ) -> DataFrame:
-    """Store every conference paper with its research area."""
+    """Store every conference paper with its research area.
+
+    With `write_back`, the areas are then also set by key in the database the papers came from.
+    """
     table = Output(spark, output, source).table(INPROCEEDINGS)
     stored = table.publish(assign_area(read_table(spark, source, INPROCEEDINGS), rule))
+    if write_back:
+        send_updates(stored.select("_id", "area"), source, INPROCEEDINGS)
     return stored.select("_id", "booktitle", "area")
 
 

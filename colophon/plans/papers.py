@@ -15,7 +15,7 @@ from colophon.functions.lists import distinct_entries
 from colophon.functions.years import decade_label, parse_year
 from colophon.operators.counting import count_where
 from colophon.operators.unnest import explode_entries, explode_pairs
-from colophon.sources.catalog import Source, read_table
+from colophon.sources.catalog import Source, as_catalog, read_table
 from colophon.sources.schemas import ARTICLE, INPROCEEDINGS, SCHEMAS, VENUE_FIELD, require_columns
 
 PAPER_KEY = ["kind", "_id"]
@@ -51,16 +51,17 @@ def unify(articles: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def read_labelled(spark: SparkSession, source: Source, areas: Sequence[str] = ()) -> DataFrame:
-    """The conference collection under its own field names, labelled by the built-in rule.
-
-    If `areas` are given, only their papers are read. A filter on the computed label cannot reach
-    the source, so it is stated as a filter on the venue, which can.
-    """
-    labelled = assign_area(read_table(spark, source, INPROCEEDINGS))
-    if areas and UNKNOWN not in areas:
+    """The labelled conference collection under its own field names, or just some `areas` of it."""
+    collection = read_table(spark, source, INPROCEEDINGS)
+    if as_catalog(source).stored_areas:
+        require_columns(collection, ["area"], INPROCEEDINGS)
+    elif areas and UNKNOWN not in areas:
+        # A filter on the venue reaches the source, which one on the computed label cannot.
         venues = [venue for area in areas for venue in AREA_RULE.get(area, ())]
-        return labelled.where(F.col("booktitle").isin(venues))
-    return labelled.where(F.col("area").isin(*areas)) if areas else labelled
+        return assign_area(collection.where(F.col("booktitle").isin(venues)))
+    else:
+        collection = assign_area(collection)
+    return collection.where(F.col("area").isin(*areas)) if areas else collection
 
 
 def read_conference_papers(
@@ -113,11 +114,16 @@ def authorships_or_paper(papers: DataFrame) -> DataFrame:
     )
 
 
-def coauthor_pairs(papers: DataFrame, *context: str | Column) -> DataFrame:
-    """One row per paper and two different names on it, `author_a < author_b`, with `context`."""
+def coauthor_pairs(
+    papers: DataFrame, *context: str | Column, copies: str | None = None
+) -> DataFrame:
+    """The pairs of different names on each paper, `author_a < author_b`, with its `context`.
+
+    One row may stand for several papers; their number is in the column `copies`, if one is named.
+    """
     names = distinct_entries(F.col("authors")).alias("authors")
     teams = cowritten(papers).select(names, *context)
-    return explode_pairs(teams, "authors", *PAIR)
+    return explode_pairs(teams, "authors", *PAIR, copies)
 
 
 def count_per_area(

@@ -74,9 +74,9 @@ def venue_overlaps(papers: DataFrame) -> DataFrame:
         .agg(F.sum("n_authors"))
     )
     shared = (
-        explode_pairs(lists, "venues", "venue", "related")
+        explode_pairs(lists, "venues", "venue", "related", "copies")
         .groupBy("venue", "related")
-        .agg(F.sum("n_authors").alias("n_shared"))
+        .agg(F.sum(F.col("n_authors") * F.col("copies")).alias("n_shared"))
     )
     return (
         both_directions(shared, "venue", "related")

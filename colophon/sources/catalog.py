@@ -23,6 +23,8 @@ class Catalog:
         locations: Tables that lie elsewhere, such as one that an earlier job published.
         location_option: The reader option that takes a table's location. Database connectors
             call it `collection` or `dbtable`, say, rather than `path`.
+        stored_areas: Use the `area` stored with the conference papers, say after corrections,
+            instead of labelling them by the built-in rule.
     """
 
     folder: str = "."
@@ -30,6 +32,7 @@ class Catalog:
     options: Mapping[str, str] = field(default_factory=dict)
     locations: Mapping[str, str] = field(default_factory=dict)
     location_option: str = "path"
+    stored_areas: bool = False
 
     @property
     def holds_files(self) -> bool:
@@ -65,6 +68,18 @@ def stream_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     return reader.schema(SCHEMAS[table]).load(location)
 
 
+def send_updates(updates: DataFrame, source: Source, table: str) -> None:
+    """Hand rows of a key and changed fields back to the database that `table` was read from.
+
+    The catalog's options must make the connector update by key, which also makes a retry harmless.
+    """
+    catalog = as_catalog(source)
+    if catalog.holds_files:
+        raise ValueError("files cannot be updated in place; use the table in the output folder")
+    writer = updates.write.format(catalog.format).options(**catalog.options)
+    writer.option(catalog.location_option, catalog.location(table)).mode("append").save()
+
+
 def _load(spark: SparkSession, catalog: Catalog, table: str) -> DataFrame:
     location = catalog.location(table)
     if catalog.holds_files:

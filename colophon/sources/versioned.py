@@ -83,10 +83,8 @@ class VersionedTable:
         """
         if version is not None and version in self.versions():
             return self.read(version)
-        # Rebalancing avoids a file per task and folder, and splits a folder that is too large.
-        rows = frame.hint("rebalance", *partition_by) if partition_by else frame
         with self.new_version(frame.schema, version) as folder:
-            rows.write.save(folder, self.format, partitionBy=list(partition_by))
+            frame.write.save(folder, self.format, partitionBy=list(partition_by))
         return self._reader(frame.schema).load(glob_literal(folder))
 
     def start_empty(self, schema: StructType) -> None:

@@ -30,8 +30,9 @@ def run_stream_first_collaborations(
     new_pairs = KeyedTable(store.table("new_pairs"), PAIR).start_empty(_NEW_PAIRS)
 
     def detect(events: DataFrame, version: int) -> None:
-        earliest = coauthor_pairs(events, "first").groupBy(*PAIR).agg(F.min("first").alias("first"))
-        with Checkpoint(earliest) as arrived:
+        earliest = F.min("first").alias("first")
+        teams = events.groupBy("authors").agg(earliest)
+        with Checkpoint(coauthor_pairs(teams, "first").groupBy(*PAIR).agg(earliest)) as arrived:
             pairs = arrived.select(*PAIR)
             unknown = arrived.join(known.join(pairs, PAIR, "semi"), PAIR, "anti")
             recorded = new_pairs.read(version - 1, matching=pairs).toDF(*PAIR, "recorded")

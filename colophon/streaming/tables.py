@@ -69,7 +69,8 @@ class Ledger:
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Store a batch's rows and return them."""
-        return self._table.publish(rows, [DAY_COLUMN], version)
+        # Rebalancing avoids a small file per task and day, and splits a day that is too large.
+        return self._table.publish(rows.hint("rebalance", DAY_COLUMN), [DAY_COLUMN], version)
 
     def append_unseen(self, batch: DataFrame, keys: list[str], version: int) -> DataFrame:
         """Store and return the rows of `batch` that are delivered for the first time."""

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from colophon.plans import export
+from colophon.sources.catalog import Catalog
 from colophon.sources.schemas import SCHEMAS, VENUE_FIELD
 from colophon.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows
@@ -98,6 +99,16 @@ def test_load(spark, folder, tmp_path):
         assert VersionedTable(spark, f"{tmp_path}/out/{kind}").read().schema == SCHEMAS[kind]
 
 
+def test_plain_files_are_read_in_the_order_of_names_and_lines(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "500"})
+    files = tmp_path / "paper_export.text" / "kind=article"
+    files.mkdir(parents=True)
+    for name, years in (("a.json", range(1900, 1950)), ("b.json", range(1950, 2020))):
+        (files / name).write_text("".join(f'{{"_id": "x", "year": {year}}}\n' for year in years))
+    loaded = export.run_load_paper_export(spark, Catalog(str(tmp_path), "text"))
+    assert_same_rows(loaded.select("kind", "_id", "year"), [("article", "x", "2019")])
+
+
 def test_quarantine(spark, folder):
     assert_same_rows(export.run_quarantine_export_lines(spark, folder), _load(folder)[1])
 

@@ -34,10 +34,15 @@ def test_pairs_are_complete_at_every_strip_width(spark, strip_width):
     lists = [(n, list(range(n, 0, -1))) for n in (0, 1, 2, 3, 4, 6, 7, 65)]
     frame = spark.createDataFrame([*lists, (-1, None)], "n int, items array<int>")
     expected = [(n, *pair) for n, items in lists for pair in combinations(sorted(items), 2)]
-    assert_same_rows(explode_pairs(frame, "items", "a", "b", strip_width), expected)
+    assert_same_rows(explode_pairs(frame, "items", "a", "b", strip_width=strip_width), expected)
 
 
-def test_one_long_list_is_expanded_by_many_tasks(spark):
+def test_copies_of_a_list_are_expanded_once_and_counted(spark):
+    pairs = explode_pairs(spark.range(500).selectExpr("array(3, 1, 2) AS x"), "x", "a", "b", "n")
+    assert_same_rows(pairs, [(500, 1, 2), (500, 1, 3), (500, 2, 3)])
+
+
+def test_one_long_list_is_expanded_by_many_tasks(spark, as_if_large):
     pairs = explode_pairs(spark.sql("SELECT sequence(1, 2000) AS items"), "items", "a", "b")
     assert pairs.count() == 2000 * 1999 // 2
     assert _largest_task_share(pairs) < 0.25

@@ -8,7 +8,12 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    WriterCommitMessage,
+)
 
 from colophon.jobs import all_jobs
 from colophon.plans import authors, collaboration, corrections, feed, labelling, quality, reports
@@ -100,22 +105,45 @@ def test_json_input_keeps_numeric_years_and_further_fields(spark, tmp_path):
     assert (row.year, row.authors, row.volume) == ("2000", None, 4)
 
 
-def test_a_connector_is_told_the_collection_through_its_own_option(spark):
-    class Shelf(DataSource, DataSourceReader):
+def test_reading_from_and_writing_back_to_a_connector(spark, tmp_path):
+    class Shelf(DataSource, DataSourceReader, DataSourceWriter):
         def schema(self):
             return "_id string, year int, authors array<string>, booktitle string"
 
         def reader(self, schema):
             return self
 
+        def writer(self, schema, overwrite):
+            return self
+
         def read(self, partition):
-            yield "1", 2001, [self.options["collection"], self.options["database"]], "VLDB"
+            yield "1", 2001, [self.options["collection"], "Ann"], "VLDB"
+
+        def write(self, rows):
+            received = Path(self.options["database"], self.options["collection"])
+            received.write_text(json.dumps([row.asDict() for row in rows]))
+            return WriterCommitMessage()
 
     spark.dataSource.register(Shelf)
     names = {"article": "Journal", "inproceedings": "Conference"}
-    source = Catalog("", "Shelf", {"database": "Library"}, names, location_option="collection")
-    ranking = reports.run_top_cohort_authors(spark, source)
-    assert rows_of(ranking) == [("Library", 2), ("Conference", 1)]
+    source = Catalog("", "Shelf", {"database": str(tmp_path)}, names, location_option="collection")
+    assert rows_of(reports.run_top_cohort_authors(spark, source)) == [("Ann", 2), ("Conference", 1)]
+    labelling.run_assign_area(spark, source, write_back=True)
+    assert json.loads((tmp_path / "Conference").read_text()) == [{"_id": "1", "area": "Database"}]
+
+
+def test_files_are_never_written_back_to(spark, data):
+    with pytest.raises(ValueError, match="in place"):
+        labelling.run_assign_area(spark, data["awkward"], write_back=True)
+
+
+def test_any_report_can_run_on_stored_areas(spark, data, tmp_path):
+    corrections.run_update_area_by_key(spark, data["awkward"], tmp_path)
+    source = Catalog(locations={"inproceedings": f"{tmp_path}/inproceedings"}, stored_areas=True)
+    result = reports.run_papers_per_area(spark, source)
+    assert_matches_definition(result, corrections.run_corrected_papers_per_area, data["awkward"])
+    with pytest.raises(SchemaError, match="area"):
+        reports.run_papers_per_area(spark, Catalog(data["awkward"], stored_areas=True))
 
 
 def test_validation_splits_each_collection_without_altering_it(spark, data, tmp_path):

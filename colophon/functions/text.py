@@ -16,6 +16,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
 
+def has_word(text: Column) -> Column:
+    """Whether a text holds any letter or digit."""
+    return text.rlike(_WORD)
+
+
 def lead_word(text: Column) -> Column:
     """The first run of ASCII letters and digits, in upper case: usually a venue's acronym."""
     return F.upper(F.regexp_extract(text, "[A-Za-z0-9]+", 0))

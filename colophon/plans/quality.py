@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.functions.lists import distinct_entries
-from colophon.functions.text import name_key, title_key
+from colophon.functions.text import has_word, name_key, title_key
 from colophon.functions.years import in_period, parse_year
 from colophon.operators.counting import count_by
 from colophon.operators.skew import lookup_join
 from colophon.plans.papers import PAPER_KEY, as_papers, authorships, credits_of, read_papers
 from colophon.sources.catalog import Source, read_table
 from colophon.sources.output import Destination, Output
-from colophon.sources.schemas import ARTICLE, INPROCEEDINGS, KINDS, VENUE_FIELD, require_columns
+from colophon.sources.schemas import ARTICLE, KINDS, VENUE_FIELD, require_columns
 from colophon.sources.scratch import materialize
 
 
@@ -112,24 +112,24 @@ def journal_versions(papers: DataFrame, max_lag: int = 5) -> DataFrame:
     A version has the same title apart from case and punctuation, shares an author, and appeared
     0 to `max_lag` years later. Of equally early versions the smallest key is taken.
     """
-    titled = papers.where(F.col("yr").isNotNull()).select(
-        *PAPER_KEY, "yr", "authors", title_key(F.col("title")).alias("title")
-    )
-    signed = authorships(titled.where(F.col("title") != ""))
+    titled = papers.where(F.col("yr").isNotNull() & has_word(F.col("title")))
+    keyed = titled.select(*PAPER_KEY, "yr", "authors", title_key(F.col("title")).alias("title"))
+    signed = authorships(keyed)
+
+    def block(yr: Column) -> Column:
+        return F.floor(yr / (max_lag + 1))
 
     # Only the smallest key per title, author and year can win, and years are matched in blocks.
     # A conference paper thus meets a bounded number of articles, however generic its title.
-    span = max_lag + 1
-    block = F.floor(F.col("yr") / span)
+    published = F.col("article_yr")
     articles = (
         signed.where(F.col("kind") == ARTICLE)
-        .groupBy("title", "author", block.alias("block"), F.col("yr").alias("article_yr"))
+        .groupBy("title", "author", F.col("yr").alias("article_yr"))
         .agg(F.min("_id").alias("article_id"))
+        .withColumn("block", F.explode(F.sequence(block(published - max_lag), block(published))))
     )
-    conference = signed.where(F.col("kind") == INPROCEEDINGS).withColumn(
-        "block", F.explode(F.sequence(block, F.floor((F.col("yr") + max_lag) / span)))
-    )
-    lag = F.col("article_yr") - F.col("yr")
+    conference = signed.where(F.col("kind") != ARTICLE).withColumn("block", block(F.col("yr")))
+    lag = published - F.col("yr")
     # The winning article is the smallest key for every author it shares, so its count is whole.
     candidates = (
         lookup_join(conference, articles, ["title", "author", "block"])

@@ -4,15 +4,16 @@ Overwriting a folder first destroys the old rows and then shows half of the new
 write goes to a new subfolder and ends by creating a marker file; readers only see marked
 subfolders. Nothing is renamed or deleted, so this also holds on object stores::
 
-    inproceedings/commit=0000000000-5f1c09aa/part-*.parquet, _schema.json, _COMMITTED
-    inproceedings/commit=0000000001-b07e44d2/part-*.parquet      (stopped: never read)
+    inproceedings/_committed/commit=0000000000-5f1c09aa
+    inproceedings/commit=0000000000-5f1c09aa/part-*.parquet, _schema.json
+    inproceedings/commit=0000000001-b07e44d2/part-*.parquet     (stopped, so never read)
 """
 
 import json
-import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from posixpath import basename
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
@@ -20,10 +21,15 @@ from pyspark.sql.types import StructType
 from colophon.sources.files import Files, glob_literal
 
 COMMIT = "commit"
-_MARKER = "_COMMITTED"
+_MARKERS = "_committed"
 _SCHEMA = "_schema.json"
 
 
+def version_of(path: str) -> int:
+    """The version number in the name of a commit's folder or marker."""
+    return int(basename(path).removeprefix(f"{COMMIT}=").partition("-")[0])
+
+
 class VersionedTable:
     """A folder that holds numbered versions of one table."""
 
@@ -33,18 +39,18 @@ class VersionedTable:
         self.format = format
         self._files = Files(spark, location)
 
-    def versions(self) -> dict[int, str]:
-        """The folder of each committed version."""
-        markers = self._files.glob(f"{glob_literal(self.location)}/{COMMIT}=*/{_MARKER}")
-        folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
-        return {int(re.search(r"=(\d+)-\w+$", folder)[1]): folder for folder in folders}
+    def versions(self, among: Iterable[int] | None = None) -> dict[int, str]:
+        """The folder of each committed version, or of those `among` the given ones."""
+        numbers = "*" if among is None else "{" + ",".join(f"{n:010d}" for n in among) + "}-*"
+        markers = self._files.glob(f"{glob_literal(self.location)}/{_MARKERS}/{COMMIT}={numbers}")
+        return {version_of(marker): f"{self.location}/{basename(marker)}" for marker in markers}
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
     def folder(self, version: int | None = None) -> str:
         """The folder of a version, by default the latest: a plain table for any other tool."""
-        versions = self.versions()
+        versions = self.versions(None if version is None else [version])
         wanted = max(versions, default=0) if version is None else version
         if wanted not in versions:
             raise FileNotFoundError(f"{self.location} has no committed version {wanted}")
@@ -57,7 +63,7 @@ class VersionedTable:
 
     def read_range(self, versions: range) -> DataFrame:
         """The rows of several versions, with a `commit` column that sorts as the versions do."""
-        committed = self.versions()
+        committed = self.versions(versions)
         folders = [committed[version] for version in versions]
         reader = self._reader(self._schema_of(folders[-1]).add(COMMIT, "string"))
         return reader.option("basePath", self.location).load([glob_literal(f) for f in folders])
@@ -72,7 +78,7 @@ class VersionedTable:
         yield folder
         if schema is not None:
             self._files.create(f"{folder}/{_SCHEMA}", schema.json())
-        self._files.create(f"{folder}/{_MARKER}")
+        self._files.create(f"{self.location}/{_MARKERS}/{basename(folder)}")
 
     def publish(
         self, frame: DataFrame, partition_by: Sequence[str] = (), version: int | None = None
@@ -81,7 +87,7 @@ class VersionedTable:
 
         With an explicit `version` the write happens at most once, which makes restarts safe.
         """
-        if version is not None and version in self.versions():
+        if version is not None and self.versions([version]):
             return self.read(version)
         with self.new_version(frame.schema, version) as folder:
             frame.write.save(folder, self.format, partitionBy=list(partition_by))
@@ -89,7 +95,7 @@ class VersionedTable:
 
     def start_empty(self, schema: StructType) -> None:
         """Commit a version 0 without rows, unless the table already has one."""
-        if 0 not in self.versions():
+        if not self.versions([0]):
             with self.new_version(schema, 0):
                 pass
 

@@ -8,7 +8,9 @@ from colophon.operators.counting import count_by
 from colophon.operators.skew import lookup_join
 from colophon.sources.catalog import Source, stream_table
 from colophon.sources.output import Destination, Output
-from colophon.streaming.tables import KeyedTable, Ledger, consume, with_day
+from colophon.streaming.batches import consume
+from colophon.streaming.keyed import KeyedTable
+from colophon.streaming.ledger import Ledger, with_day
 
 _HOUR_KEY = ["hour_start", "kind", "op"]
 _HOURS = (
@@ -54,7 +56,7 @@ def run_stream_hourly_activity(
     def tally(delivered: DataFrame) -> DataFrame:
         return count_by(delivered, rows.columns, "n_rows")
 
-    deliveries = Ledger(store.table("deliveries")).start_like(tally(rows))
+    deliveries = Ledger(store.table("deliveries"), tally(rows).schema)
     hours = KeyedTable(store.table("hourly_activity"), _HOUR_KEY).start_empty(_HOURS)
 
     def recount(batch: DataFrame, version: int) -> None:

@@ -8,7 +8,8 @@ from colophon.plans.papers import PAIR, coauthor_pairs, read_papers
 from colophon.sources.catalog import Source, stream_table
 from colophon.sources.output import Destination, Output
 from colophon.sources.scratch import Checkpoint
-from colophon.streaming.tables import KeyedTable, consume
+from colophon.streaming.batches import consume
+from colophon.streaming.keyed import KeyedTable
 
 _NEW_PAIRS = (
     "author_a string, author_b string, "

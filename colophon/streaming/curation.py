@@ -2,19 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from colophon.functions.areas import area_of
 from colophon.functions.times import DAY, MICROS_PER_SECOND, micros_between, time_bucket
+from colophon.operators.skew import lookup_join
 from colophon.sources.catalog import Source, stream_table
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import INPROCEEDINGS
-from colophon.streaming.tables import DAY_COLUMN, KeyedTable, Ledger, consume, with_day
+from colophon.sources.scratch import Checkpoint
+from colophon.streaming.batches import consume
+from colophon.streaming.keyed import KeyedTable
+from colophon.streaming.ledger import DAY_COLUMN, Ledger, with_day
 
 _SESSION_KEY = ["curator_id", "session_start"]
 _SESSIONS = (
     "curator_id bigint, session_start timestamp, session_end timestamp, "
     "n_changes bigint, n_cleared bigint"
 )
+_MATCHES = (
+    "event_id bigint, change_id bigint, paper_id string, rule_area string, new_area string, "
+    "overruled boolean, delay_seconds bigint, day date"
+)
 
 
 def bursts(changes: DataFrame, gap: int) -> DataFrame:
@@ -63,20 +72,21 @@ def run_stream_correction_sessions(
     store = Output(spark, output, source)
     log = stream_table(spark, source, "area_changes").where(F.col("curator_id").isNotNull())
     log = with_day(log.select("change_id", "curator_id", "changed_at", "new_area"))
-    changes = Ledger(store.table("changes")).start_like(log)
+    changes = Ledger(store.table("changes"), log.schema)
     sessions = KeyedTable(store.table("sessions"), _SESSION_KEY).start_empty(_SESSIONS)
 
     def extend(batch: DataFrame, version: int) -> None:
-        added = bursts(changes.append_unseen(batch, ["change_id"], version), gap)
+        new = changes.unseen(batch, ["change_id"], version)
+        changes.append(new, version)
         earliest = batch.groupBy("curator_id").agg(F.min("changed_at").alias("earliest"))
         pause = micros_between(F.col("session_end"), F.col("earliest"))
         reopened = (
-            sessions.read(version - 1)
+            sessions.read(version - 1, matching=earliest)
             .join(earliest, "curator_id")
             .where(pause <= gap * MICROS_PER_SECOND)
             .drop("earliest")
         )
-        merged = merge_sessions(reopened.unionByName(added), gap)
+        merged = merge_sessions(reopened.unionByName(bursts(new, gap)), gap)
         # A reopened session that now starts earlier, or was swallowed, finds no partner here.
         outcome = merged.join(reopened.select(*_SESSION_KEY), _SESSION_KEY, "full")
         sessions.write(outcome, version, deleted=F.col("n_changes").isNull())
@@ -101,7 +111,7 @@ def early_corrections(inserts: DataFrame, changes: DataFrame) -> DataFrame:
     )
     delay = micros_between(F.col("inserted_at"), F.col("changed_at"))
     return (
-        changes.join(inserted, ["paper_id", DAY_COLUMN])
+        lookup_join(changes, inserted, ["paper_id", DAY_COLUMN])
         .where(delay.between(0, DAY * MICROS_PER_SECOND))
         .select(
             "event_id",
@@ -135,13 +145,14 @@ def run_stream_early_corrections(
     def match(left: DataFrame, right: DataFrame) -> DataFrame:
         return early_corrections(left.where("is_insert"), right.where(~F.col("is_insert")))
 
-    entries = Ledger(store.table("entries")).start_like(log)
-    matches = Ledger(store.table("early_corrections")).start_like(match(log, log))
+    entries = Ledger(store.table("entries"), log.schema)
+    matches = Ledger(store.table("early_corrections"), StructType.fromDDL(_MATCHES))
 
     def join_batch(batch: DataFrame, version: int) -> None:
         old = entries.around(batch, version - 1, margin_days=1)
-        new = entries.append_unseen(batch, ["is_insert", "number"], version)
-        matches.append(match(new, new.unionByName(old)).union(match(old, new)), version)
+        with Checkpoint(entries.unseen(batch, ["is_insert", "number"], version)) as new:
+            entries.append(new, version)
+            matches.append(match(new, new.unionByName(old)).union(match(old, new)), version)
 
     consume(log, store, "early_corrections", join_batch)
     return matches.read().drop(DAY_COLUMN)

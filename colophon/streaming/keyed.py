@@ -1,0 +1,75 @@
+"""Tables with one row per key, which a stream updates without rewriting them in every batch."""
+
+from collections.abc import Sequence
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from colophon.operators.updates import latest_per_key, overlay, replace_by_key
+from colophon.sources.versioned import COMMIT, VersionedTable
+
+_DELETED = "_deleted"
+
+
+class KeyedTable:
+    """A table of which a batch writes only the rows that it changes.
+
+    Every `snapshot_every` versions the whole table is written, which bounds the work of a read.
+    """
+
+    def __init__(self, table: VersionedTable, keys: Sequence[str], snapshot_every: int = 50):
+        self._table = table
+        self._keys = list(keys)
+        self._snapshot_every = snapshot_every
+
+    def start_with(self, rows: DataFrame) -> Self:
+        """Create the table with `rows`, unless it exists."""
+        self._table.publish(rows, version=0)
+        return self
+
+    def start_empty(self, columns: str) -> Self:
+        """Create the table with `columns`, given in DDL, unless it exists."""
+        self._table.start_empty(StructType.fromDDL(columns))
+        return self
+
+    def write(self, rows: DataFrame, version: int, deleted: Column | None = None) -> None:
+        """Insert or replace `rows`; those for which `deleted` holds are removed instead."""
+        content = rows.withColumn(_DELETED, F.lit(False) if deleted is None else deleted)
+        if version % self._snapshot_every == 0:
+            content = self._apply(self.read(version - 1), content)
+        self._table.publish(content, version=version)
+
+    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as of `version`, by default the latest.
+
+        With `matching`, only the rows that agree with one of its rows in the key columns it has.
+        """
+        version = self._table.next_version() - 1 if version is None else version
+        snapshot = version - version % self._snapshot_every
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            return rows.join(matching, [k for k in self._keys if k in matching.columns], "semi")
+
+        rows = wanted(self._table.read(snapshot))
+        if version == snapshot:
+            return rows
+        since = wanted(self._table.read_range(range(snapshot + 1, version + 1)))
+        return self._apply(rows, latest_per_key(since, self._keys, [COMMIT]).drop(COMMIT))
+
+    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return replace_by_key(rows, changes, self._keys, _DELETED)
+
+
+class PatchedTable(KeyedTable):
+    """A keyed table whose batches set some columns of existing rows, and never insert or delete.
+
+    A batch is written without reading the table at all.
+    """
+
+    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        (key,) = self._keys
+        return overlay(rows, changes.drop(_DELETED), key)

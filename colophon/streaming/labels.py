@@ -12,7 +12,9 @@ from colophon.plans.papers import read_labelled
 from colophon.sources.catalog import Source, stream_table
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import INPROCEEDINGS
-from colophon.streaming.tables import Ledger, PatchedTable, consume, with_day
+from colophon.streaming.batches import consume
+from colophon.streaming.keyed import PatchedTable
+from colophon.streaming.ledger import Ledger, with_day
 
 
 def label_events(feed: DataFrame) -> DataFrame:
@@ -32,10 +34,10 @@ def run_stream_label_papers(
     """Label conference papers as they arrive, and append each version exactly once."""
     store = Output(spark, output, source)
     events = with_day(label_events(stream_table(spark, source, "paper_feed")))
-    labelled = Ledger(store.table("labelled_papers")).start_like(events)
+    labelled = Ledger(store.table("labelled_papers"), events.schema)
 
     def append(batch: DataFrame, version: int) -> None:
-        labelled.append_unseen(batch, ["event_id"], version)
+        labelled.append(labelled.unseen(batch, ["event_id"], version), version)
 
     consume(events, store, "label_papers", append)
     return labelled.read().select(

@@ -18,7 +18,8 @@ from colophon.sources.catalog import Source, stream_table
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import INPROCEEDINGS
 from colophon.sources.scratch import Checkpoint
-from colophon.streaming.tables import KeyedTable, consume
+from colophon.streaming.batches import consume
+from colophon.streaming.keyed import KeyedTable
 
 
 def _paper_events(spark: SparkSession, source: Source) -> DataFrame:

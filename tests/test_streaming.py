@@ -1,6 +1,7 @@
 """The streams give the same tables however the logs are cut up, delayed or interrupted."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from colophon.sources.catalog import Catalog
 from colophon.sources.files import Files
 from colophon.sources.versioned import VersionedTable
 from colophon.streaming.curation import run_stream_correction_sessions
-from colophon.streaming.tables import KeyedTable
+from colophon.streaming.keyed import KeyedTable
 from tests.compare import assert_matches_definition, assert_same_rows
 from tests.samples import at, read_rows, write_table
 
@@ -47,31 +48,33 @@ def test_batch_boundaries_and_arrival_order_do_not_matter(spark, data, tmp_path,
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_survives_a_stop_after_every_commit(spark, data, tmp_path, monkeypatch, name):
+def test_a_stream_survives_stops_around_every_commit(spark, data, tmp_path, monkeypatch, name):
     logs = Deliveries(data["awkward"], tmp_path / "inbox")
     job, output = STREAMS[name], tmp_path / "out"
     job(spark, logs.catalog, output)
     logs.deliver(0)
     job(spark, logs.catalog, output)
 
-    create, stops = Files.create, []
+    create, attempts = Files.create, Counter()
 
-    def create_then_stop(files, path, text=""):
-        create(files, path, text)
-        if path.endswith("_COMMITTED"):
-            stops.append(path)
+    def stop_before_and_then_after(files, path, text=""):
+        table, is_marker, _ = path.partition("/_committed/")
+        if not is_marker or attempts[table]:
+            create(files, path, text)
+        if is_marker:
+            attempts[table] += 1
             raise OSError("stopped by the test")
 
     logs.deliver(1)
     with monkeypatch.context() as patch:
-        patch.setattr(Files, "create", create_then_stop)
-        for _ in range(5):
+        patch.setattr(Files, "create", stop_before_and_then_after)
+        for _ in range(10):
             try:
                 job(spark, logs.catalog, output)
                 break
             except StreamingQueryException as error:
                 assert "stopped by the test" in str(error)
-    assert 0 < len(stops) < 5
+    assert set(attempts.values()) == {2}
 
     logs.deliver(2)
     assert_matches_definition(job(spark, logs.catalog, output), job, data["awkward"])

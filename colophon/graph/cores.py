@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from colophon.graph.network import CoauthorNetwork
 from colophon.operators.counting import count_by, join_zero_fill
+from colophon.operators.messaging import Routes
 from colophon.plans.papers import read_papers
 from colophon.sources.catalog import Source
 from colophon.sources.scratch import Checkpoint
@@ -27,9 +28,9 @@ def _lowered(bounds: DataFrame, heard: DataFrame) -> DataFrame:
     )
 
 
-def _shaken(network: CoauthorNetwork, fallen: DataFrame, bounds: DataFrame) -> DataFrame:
+def _shaken(links: Routes, fallen: DataFrame, bounds: DataFrame) -> DataFrame:
     """The authors who may have counted on a collaborator whose bound has just fallen."""
-    news = network.send(fallen).groupBy("id").agg(F.min("core"), F.max("before"))
+    news = links.send(fallen).groupBy("id").agg(F.min("core"), F.max("before"))
     crossed = (F.col("low") < F.col("core")) & (F.col("core") <= F.col("high"))
     return news.toDF("id", "low", "high").join(bounds, "id").where(crossed)
 
@@ -42,11 +43,11 @@ def coauthor_core_numbers(papers: DataFrame) -> DataFrame:
     authors next to a fallen bound are looked at again.
     """
     with CoauthorNetwork(papers) as network:
-        bounds = network.degrees.toDF("id", "core")
-        state = Checkpoint(_lowered(bounds, network.send(bounds)))
+        links, bounds = network.to_collaborators, network.degrees.toDF("id", "core")
+        state = Checkpoint(_lowered(bounds, links.send(bounds)))
         while not (fallen := state.rows.where(F.col("core") < F.col("before"))).isEmpty():
             bounds = state.rows.drop("before")
-            heard = network.fetch(_shaken(network, fallen, bounds), bounds)
+            heard = links.fetch(_shaken(links, fallen, bounds), bounds)
             state = state.replace(_lowered(bounds, heard))
         cores = network.degrees.join(state.rows.select("id", F.col("core").cast("int")), "id")
         return join_zero_fill(network.authors, cores, ["id"], "left").drop("id")

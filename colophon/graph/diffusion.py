@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from colophon.functions.areas import NAMED_AREAS, UNKNOWN
 from colophon.graph.network import CoauthorNetwork
+from colophon.operators.messaging import Routes
 from colophon.plans.papers import authorships, count_per_area, credits_of, read_papers
 from colophon.sources.catalog import Source
 from colophon.sources.scratch import Checkpoint, materialize
 
 
 def solve_neighbour_means(
-    network: CoauthorNetwork, terms: DataFrame, scores: Sequence[str], damping: float
+    links: Routes, terms: DataFrame, scores: Sequence[str], damping: float
 ) -> DataFrame:
     """Solve `score = base + damping * mean(collaborators' scores)` for all linked authors.
 
@@ -34,7 +35,7 @@ def solve_neighbour_means(
 
     state = Checkpoint(terms.withColumns(previous))
     for weight in _chebyshev_weights(damping):
-        heard = network.send(state.rows.select("id", *scores)).groupBy("id").agg(*sums)
+        heard = links.send(state.rows.select("id", *scores)).groupBy("id").agg(*sums)
         stepped = {s: weight * target[s] + (1 - weight) * F.col(f"previous_{s}") for s in scores}
         updated = state.rows.join(heard, "id").withColumns(
             {**stepped, **previous, "unsettled": residual > F.col("tolerance")}
@@ -62,7 +63,7 @@ def author_pagerank(
     with CoauthorNetwork(papers) as network:
         terms = network.degrees.withColumns({"share": share, "base_share": base})
         terms = terms.withColumns({"fixed": F.lit(False), "tolerance": max_error * base})
-        shares = solve_neighbour_means(network, terms, ["share"], damping)
+        shares = solve_neighbour_means(network.to_collaborators, terms, ["share"], damping)
         scored = network.authors.join(network.degrees, "id").join(shares, "id")
     return scored.select("author", "n_collab", (F.col("share") * F.col("n_collab")).alias("score"))
 
@@ -92,7 +93,7 @@ def author_area_scores(papers: DataFrame, damping: float, max_error: float) -> D
         bases = {f"base_{area}": F.col(area) for area in NAMED_AREAS}
         terms = start.where(F.col("n_collab") > 0).drop("author")
         terms = terms.withColumns({**bases, "tolerance": F.lit(max_error * (1 - damping))})
-        solved = solve_neighbour_means(network, terms, NAMED_AREAS, damping)
+        solved = solve_neighbour_means(network.to_collaborators, terms, NAMED_AREAS, damping)
         alone = start.where(F.col("n_collab") == 0).select("author", *NAMED_AREAS)
         return network.authors.join(solved, "id").drop("id").unionByName(alone)
 

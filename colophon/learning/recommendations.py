@@ -8,8 +8,8 @@ from colophon.operators.counting import count_by
 from colophon.operators.ordering import sequence_rows
 from colophon.operators.ranking import top_k_per_group
 from colophon.operators.skew import lookup_join
-from colophon.plans.papers import authorships, read_conference_papers
-from colophon.plans.venues import venue_overlaps, with_venue
+from colophon.plans.papers import authorships, read_conference_papers, with_venue
+from colophon.plans.venues import venue_overlaps
 from colophon.sources.catalog import Source
 from colophon.sources.output import Destination, Output
 from colophon.sources.scratch import materialize

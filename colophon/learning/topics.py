@@ -14,9 +14,7 @@ from colophon.functions.text import words
 from colophon.operators.counting import count_by
 from colophon.operators.ranking import top_k_per_group
 from colophon.operators.skew import lookup_join
-from colophon.plans.papers import read_conference_papers, read_papers
-from colophon.plans.trends import NONE
-from colophon.plans.venues import with_venue
+from colophon.plans.papers import NONE, read_conference_papers, read_papers, with_venue
 from colophon.sources.catalog import Source
 from colophon.sources.scratch import materialize
 

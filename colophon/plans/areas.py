@@ -10,6 +10,7 @@ from colophon.functions.years import DECADES, decade_start
 from colophon.operators.counting import count_by
 from colophon.operators.ranking import top_k_per_group
 from colophon.plans.papers import (
+    NONE,
     authorships,
     count_per_area,
     credits_of,
@@ -93,7 +94,7 @@ def area_migration(papers: DataFrame) -> DataFrame:
     career = Window.partitionBy("author").orderBy("decade")
     start = decade_start(F.col("decade"))
     stays_active = F.lead(start).over(career) == start + 10
-    to_area = F.when(stays_active, F.lead("main_area").over(career)).otherwise("none")
+    to_area = F.when(stays_active, F.lead("main_area").over(career)).otherwise(NONE)
     moves = (
         main_areas(papers)
         .select("decade", F.col("main_area").alias("from_area"), to_area.alias("to_area"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from colophon.functions.lists import distinct_entries
 from colophon.plans.collaboration import decade_links, memberships
 from colophon.plans.papers import (
+    ALL,
     PAIR,
     PAPER_KEY,
     authorships_or_paper,
@@ -16,7 +17,6 @@ from colophon.plans.papers import (
     read_conference_papers,
     read_papers,
 )
-from colophon.plans.trends import ALL
 from colophon.sources.catalog import Source
 from colophon.sources.output import Destination, Output
 

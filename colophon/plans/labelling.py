@@ -10,7 +10,7 @@ from colophon.operators.skew import lookup_join
 from colophon.plans.papers import assign_area, read_labelled, read_papers
 from colophon.sources.catalog import Source, read_table, send_updates
 from colophon.sources.output import Destination, Output
-from colophon.sources.schemas import ARTICLE, INPROCEEDINGS, SCHEMAS, require_columns
+from colophon.sources.schemas import ARTICLE, INPROCEEDINGS, SCHEMAS, VENUE_FIELD, require_columns
 
 
 def run_assign_area(
@@ -61,7 +61,10 @@ def run_store_unified_papers(
 ) -> DataFrame:
     """Store both collections as one typed, labelled table in folders by kind and decade."""
     table = Output(spark, output, source).table("papers")
-    stored = table.publish(read_papers(spark, source), partition_by=["kind", "decade"])
+    kind, venue = F.col("kind"), F.col("venue")
+    own_venue_fields = {field: F.when(kind == name, venue) for name, field in VENUE_FIELD.items()}
+    papers = read_papers(spark, source).withColumns(own_venue_fields)
+    stored = table.publish(papers, partition_by=["kind", "decade"])
     n_credits = F.coalesce(F.array_size(F.array_compact("authors")), F.lit(0))
     return stored.select(
         "kind", "_id", "yr", "decade", "venue", "area", "title", n_credits.alias("n_credits")

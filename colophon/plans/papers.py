@@ -21,6 +21,10 @@ from colophon.sources.schemas import ARTICLE, INPROCEEDINGS, SCHEMAS, VENUE_FIEL
 PAPER_KEY = ["kind", "_id"]
 PAIR = ["author_a", "author_b"]
 
+# How results write "any value" in a subtotal, and "no value" in a key column.
+ALL = "all"
+NONE = "none"
+
 
 def assign_area(inproceedings: DataFrame, rule: AreaRule = AREA_RULE) -> DataFrame:
     """The conference papers with `area` set from `booktitle`, replacing any area they had."""
@@ -86,6 +90,11 @@ def in_an_area(papers: DataFrame) -> DataFrame:
     return dated(papers.where(F.col("area") != UNKNOWN))
 
 
+def with_venue(papers: DataFrame) -> DataFrame:
+    """The papers whose journal or conference is known."""
+    return papers.where(F.col("venue").isNotNull())
+
+
 def cowritten(papers: DataFrame) -> DataFrame:
     """The papers whose author list has more than one entry."""
     return papers.where(F.size("authors") > 1)

@@ -10,6 +10,8 @@ from colophon.functions.lists import author_list, distinct_entries
 from colophon.functions.years import FIRST_YEAR, LAST_YEAR
 from colophon.operators.counting import count_by, count_over_domain, domain_cells
 from colophon.plans.papers import (
+    ALL,
+    NONE,
     PAPER_KEY,
     cowritten,
     credits_of,
@@ -19,9 +21,6 @@ from colophon.plans.papers import (
 )
 from colophon.sources.catalog import Source
 
-ALL = "all"
-NONE = "none"
-
 
 def area_yearly_trend(papers: DataFrame) -> DataFrame:
     """Papers per area and year without gaps, with running total, five-year mean and share."""

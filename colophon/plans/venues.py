@@ -14,17 +14,13 @@ from colophon.plans.papers import (
     credits_of,
     read_conference_papers,
     read_papers,
+    with_venue,
 )
 from colophon.sources.catalog import Source, read_table
 from colophon.sources.schemas import INPROCEEDINGS
 from colophon.sources.scratch import materialize
 
 
-def with_venue(papers: DataFrame) -> DataFrame:
-    """The papers whose journal or conference is known."""
-    return papers.where(F.col("venue").isNotNull())
-
-
 def venue_profiles(papers: DataFrame) -> DataFrame:
     """Each venue's size, years, number of authors and of returning ones, and leading author."""
     year = F.when(in_period(F.col("yr")), F.col("yr"))

@@ -1,6 +1,7 @@
 """The few file operations that Spark's reader and writer lack, on any Hadoop file system."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -14,8 +15,7 @@ class Files:
     """The file system that holds `location`, as configured in the session."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(location).getFileSystem(settings)
 
@@ -45,10 +45,17 @@ class Files:
         finally:
             stream.close()
 
-    def delete_on_exit(self, path: str) -> None:
-        """Have `path` removed when the application ends."""
-        self._system.deleteOnExit(self._path(path))
 
-    def delete(self, path: str) -> None:
-        self._system.delete(self._path(path), True)
-        self._system.cancelDeleteOnExit(self._path(path))
+class TemporaryFolder(Files):
+    """A new folder within `parent`, which lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/colophon-scratch-{uuid.uuid4().hex}"
+        self._own = self._path(self.path)
+        self._system.mkdirs(self._own)
+        self._system.deleteOnExit(self._own)
+
+    def remove(self) -> None:
+        self._system.delete(self._own, True)
+        self._system.cancelDeleteOnExit(self._own)

@@ -1,6 +1,7 @@
 """The folder that a job stores its tables in."""
 
 import os
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from colophon.sources.catalog import Source, as_catalog
 from colophon.sources.files import Files
 from colophon.sources.schemas import SCHEMAS
-from colophon.sources.scratch import unused_folder
+from colophon.sources.scratch import shared_folder
 from colophon.sources.versioned import VersionedTable
 
 Destination = str | os.PathLike | None
@@ -30,7 +31,7 @@ class Output:
     def __init__(self, spark: SparkSession, folder: Destination, source: Source):
         self.spark = spark
         if folder is None:
-            self.folder = unused_folder(spark, "output")
+            self.folder = f"{shared_folder(spark)}/colophon-output-{uuid.uuid4().hex}"
         else:
             self.folder = os.fspath(folder).rstrip("/")
             self._refuse_overlap(source)

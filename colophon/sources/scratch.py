@@ -5,12 +5,11 @@ size, so that the next join is broadcast only if it really is small.
 """
 
 import tempfile
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from colophon.sources.files import Files, glob_literal
+from colophon.sources.files import TemporaryFolder, glob_literal
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -27,21 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def unused_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nobody has used."""
-    return f"{shared_folder(spark)}/colophon-{label}-{uuid.uuid4().hex}"
-
-
 class Checkpoint:
     """A frame computed once and written out. Its `rows` last until released, or the run ends."""
 
     def __init__(self, frame: DataFrame):
         spark = frame.sparkSession
         self._schema = frame.schema
-        self._folder = unused_folder(spark, "scratch")
-        self._files = Files(spark, self._folder)
-        frame.write.parquet(self._folder)
-        self._files.delete_on_exit(self._folder)
+        self._folder = TemporaryFolder(spark, shared_folder(spark))
+        frame.write.parquet(self._folder.path, mode="append")
         self.rows = self.rows_in(spark)
 
     def __enter__(self) -> DataFrame:
@@ -52,17 +44,17 @@ class Checkpoint:
 
     def rows_in(self, spark: SparkSession) -> DataFrame:
         """The stored rows, read in another session than the one that wrote them."""
-        return spark.read.schema(self._schema).parquet(glob_literal(self._folder))
+        return spark.read.schema(self._schema).parquet(glob_literal(self._folder.path))
 
     @staticmethod
     def union(parts: Sequence["Checkpoint"]) -> DataFrame:
         """The rows of any number of checkpoints with one schema, as a single scan."""
         reader = parts[0].rows.sparkSession.read.schema(parts[0]._schema)
-        return reader.parquet(*(glob_literal(part._folder) for part in parts))
+        return reader.parquet(*(glob_literal(part._folder.path) for part in parts))
 
     def release(self) -> None:
         """Free the storage. `rows`, and frames built on it, cannot be read afterwards."""
-        self._files.delete(self._folder)
+        self._folder.remove()
 
     def replace(self, frame: DataFrame) -> "Checkpoint":
         """Store the next state of an iteration and release this one."""

@@ -10,7 +10,7 @@ from colophon.sources.catalog import Source, stream_table
 from colophon.sources.output import Destination, Output
 from colophon.streaming.batches import consume
 from colophon.streaming.keyed import KeyedTable
-from colophon.streaming.ledger import Ledger, with_day
+from colophon.streaming.ledger import DAY_COLUMN, Ledger, with_day
 
 _HOUR_KEY = ["hour_start", "kind", "op"]
 _HOURS = (
@@ -50,7 +50,7 @@ def run_stream_hourly_activity(
         "paper_id",
         "event_id",
         (delay > late_after * MICROS_PER_SECOND).alias("late"),
-        "day",
+        DAY_COLUMN,
     )
 
     def tally(delivered: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def label_events(feed: DataFrame) -> DataFrame:
     """The conference papers that a feed stores, one row per event, with `area` and `decade`."""
     return (
         feed.where((F.col("kind") == INPROCEEDINGS) & (F.col("op") != DELETE))
-        .select("event_id", "op", "paper_id", "changed_at", "logged_at", "doc.*")
+        .select("*", "doc.*")
+        .drop("doc")
         .withColumnRenamed("venue", "booktitle")
         .withColumn("area", area_of(F.col("booktitle")))
         .withColumn("decade", decade_label(parse_year(F.col("year"))))

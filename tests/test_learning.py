@@ -44,19 +44,27 @@ def test_identical_papers_are_no_obstacle(spark, tmp_path, name):
     assert rows_of(LEARNERS[name](spark, write_tables(tmp_path, inproceedings=copies + wordless)))
 
 
-def test_predicted_areas_beat_the_commonest_area(spark, data, tmp_path):
-    rows = rows_of(paper_areas.run_predict_paper_area(spark, data["small"], tmp_path))
-    papers = [p for p in models.papers_in(data["small"]) if p["area"]]
+def _checked_predictions(spark, folder, output) -> list[tuple]:
+    rows = rows_of(paper_areas.run_predict_paper_area(spark, folder, output))
+    papers = [p for p in models.papers_in(folder) if p["area"]]
     unseen = {p["_id"]: p["area"] for p in papers if p["area"] == "Unknown" or not _is_history(p)}
     assert sorted(row[:2] for row in rows) == sorted(unseen.items())
     assert all(guess in NAMED_AREAS and 0.25 <= sure <= 1 for _, _, guess, sure in rows)
+    return rows
+
 
+def test_predicted_areas_beat_the_commonest_area(spark, data, tmp_path):
+    rows = _checked_predictions(spark, data["small"], tmp_path)
     held_out = [(area, guess) for _, area, guess, _ in rows if area != "Unknown"]
     accuracy = mean(area == guess for area, guess in held_out)
     assert accuracy >= max(Counter(area for area, _ in held_out).values()) / len(held_out) + 0.3
     assert _reported(spark, tmp_path)["accuracy"] == pytest.approx(accuracy)
 
 
+def test_awkward_papers_all_get_an_area(spark, data):
+    _checked_predictions(spark, data["awkward"], None)
+
+
 @pytest.mark.parametrize("venue, outcome", [("STOC", ("Theory", 1.0)), ("X", (None, None))])
 def test_areas_from_one_class_or_none(spark, tmp_path, venue, outcome):
     folder = write_tables(tmp_path, inproceedings=[("a", "2000", ["Ann"], venue, "Trees"), ("b",)])
@@ -68,19 +76,28 @@ def _pairs_of(papers: list[dict], first: int, last: int) -> set[tuple[str, str]]
     return {c for p in papers if p["yr"] in years for c in combinations(sorted(p["names"]), 2)}
 
 
-def test_repeating_pairs_are_ranked_above_the_others(spark, data, tmp_path):
-    rows = rows_of(repeat_pairs.run_predict_repeat_collaboration(spark, data["small"], tmp_path))
-    papers = models.papers_in(data["small"])
+def _checked_pairs(spark, folder, output) -> list[tuple]:
+    rows = rows_of(repeat_pairs.run_predict_repeat_collaboration(spark, folder, output))
+    papers = models.papers_in(folder)
     later = _pairs_of(papers, 2015, 2019)
     expected = [(*pair, pair in later) for pair in sorted(_pairs_of(papers, 2010, 2014))]
     assert sorted((a, b, repeated) for a, b, _, repeated in rows) == expected
+    assert all(0 <= row[2] <= 1 for row in rows)
+    return rows
 
+
+def test_repeating_pairs_are_ranked_above_the_others(spark, data, tmp_path):
+    rows = _checked_pairs(spark, data["small"], tmp_path)
     yes, no = ([row[2] for row in rows if row[3] == outcome] for outcome in (True, False))
     auc = (np.sign(np.subtract.outer(yes, no)).mean() + 1) / 2
     assert auc >= 0.66
     assert _reported(spark, tmp_path)["auc"] == pytest.approx(auc)
 
 
+def test_awkward_pairs_all_get_a_probability(spark, data, as_if_large):
+    _checked_pairs(spark, data["awkward"], None)
+
+
 def test_repeat_probabilities_know_nothing_of_later_papers(spark, data, tmp_path):
     history = _rewritten(tmp_path, list(filter(_is_history, models.papers_in(data["tiny"]))))
     informed, blind = (
@@ -129,14 +146,17 @@ def test_recommendations_beat_the_largest_venues(spark, data, tmp_path):
     assert (reported["n_authors"], reported["n_hits"]) == (sum(map(bool, ventures.values())), hits)
 
 
-def test_venue_clusters_recover_the_areas(spark, data):
-    rows = rows_of(topics.run_cluster_venues(spark, data["small"]))
-    titled = [p for p in models.papers_in(data["small"]) if p["title"] is not None]
+def _checked_clusters(spark, folder) -> dict[str, int]:
+    rows = rows_of(topics.run_cluster_venues(spark, folder))
+    titled = [p for p in models.papers_in(folder) if p["title"] is not None]
     sizes = Counter(p["booktitle"] for p in titled if p.get("booktitle") is not None)
     assert sorted(row[:2] for row in rows) == sorted(i for i in sizes.items() if i[1] >= 5)
+    assert {row[2] for row in rows} <= set(range(10))
+    return {venue: number for venue, _, number in rows}
 
-    cluster = {venue: number for venue, _, number in rows}
-    assert set(cluster.values()) <= set(range(10))
+
+def test_venue_clusters_recover_the_areas(spark, data):
+    cluster = _checked_clusters(spark, data["small"])
     area = {venue: name for name, venues in AREA_RULE.items() for venue in venues}
     together = defaultdict(list)
     for a, b in combinations(area, 2):
@@ -144,6 +164,20 @@ def test_venue_clusters_recover_the_areas(spark, data):
     assert mean(together[True]) - mean(together[False]) >= 0.6
 
 
+def test_awkward_venues_all_get_a_cluster(spark, data, tmp_path):
+    _checked_clusters(spark, data["awkward"])
+    lone_venue = [(f"p{n}", None, None, "Forum", "") for n in range(5)]
+    assert _checked_clusters(spark, write_tables(tmp_path, inproceedings=lone_venue))
+
+
+def test_every_title_with_a_word_counts_under_one_topic(spark, data, as_if_large):
+    counted = Counter()
+    for _, _, decade, area, n, _ in rows_of(topics.run_title_topics(spark, data["awkward"])):
+        counted[decade, area] += n
+    worded = [p for p in models.papers_in(data["awkward"]) if p["title"] not in (None, "", "...")]
+    assert counted == Counter((p["decade"] or "none", p["area"] or "none") for p in worded)
+
+
 def test_each_area_has_a_topic_of_its_own(spark, data):
     rows = rows_of(topics.run_title_topics(spark, data["small"]))
     by_area, shares = defaultdict(Counter), Counter()

@@ -11,7 +11,7 @@ from colophon.sources.catalog import read_table
 from colophon.sources.files import Files
 from colophon.sources.schemas import SchemaError
 from colophon.sources.versioned import VersionedTable
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, run_definition
 from tests.samples import write_tables
 
 CONFERENCE_PAPERS = [
@@ -66,11 +66,11 @@ def folder(tmp_path) -> str:
     return write_tables(tmp_path / "in", article=ARTICLES, inproceedings=CONFERENCE_PAPERS)
 
 
-def _summary() -> list[tuple]:
+def _summary(answers=ANSWERS) -> list[tuple]:
     return [
         (name, "/".join(item) or "all", *((None, value) if report.mean else (value, None)))
         for name, report in REPORTS.items()
-        for *item, value in ANSWERS[report.build]
+        for *item, value in answers[report.build]
     ]
 
 
@@ -114,6 +114,12 @@ def test_the_full_run_stores_every_report(spark, folder, tmp_path):
         assert_same_rows(stored, ANSWERS[report.build])
 
 
+def test_the_full_run_agrees_with_each_reports_definition(spark, data):
+    jobs = {report: getattr(reports, f"run_{report.__name__}") for report in ANSWERS}
+    answers = {r: run_definition(job, data["awkward"]).fetchall() for r, job in jobs.items()}
+    assert_same_rows(run_bibliography_report(spark, data["awkward"]), _summary(answers))
+
+
 def test_the_full_run_on_empty_collections_keeps_its_zeros(spark, data):
     rows = rows_of(run_bibliography_report(spark, data["empty"]))
     assert [row[2] for row in rows] == [0] * (2 + 5 + 1 + 1 + 14)

@@ -1,6 +1,6 @@
 """Scores that authors pass on to their collaborators: standing, and research areas."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,25 +32,19 @@ def solve_neighbour_means(
     residual = F.array_max(F.array(*(F.abs(target[s] - F.col(s)) for s in scores)))
     sums = [F.sum(s).alias(f"heard_{s}") for s in scores]
     previous = {f"previous_{s}": F.col(s) for s in scores}
-
-    state = Checkpoint(terms.withColumns(previous))
-    for weight in _chebyshev_weights(damping):
+    # The step's weight is a column, not a literal, so that all passes run the same compiled code.
+    weight = F.col("weight")
+    step = {s: weight * target[s] + (1 - weight) * F.col(f"previous_{s}") for s in scores}
+    step["weight"] = 1 / (1 - damping**2 * F.when(weight == 1, 2).otherwise(weight) / 4)
+    step["unsettled"] = residual > F.col("tolerance")
+
+    start = {**previous, "weight": F.lit(1.0), "unsettled": F.lit(True)}
+    state = Checkpoint(terms.withColumns(start))
+    while not state.rows.where("unsettled").isEmpty():
         heard = links.send(state.rows.select("id", *scores)).groupBy("id").agg(*sums)
-        stepped = {s: weight * target[s] + (1 - weight) * F.col(f"previous_{s}") for s in scores}
-        updated = state.rows.join(heard, "id").withColumns(
-            {**stepped, **previous, "unsettled": residual > F.col("tolerance")}
-        )
-        state = state.replace(updated.drop(*heard.columns[1:]))
-        if state.rows.where("unsettled").isEmpty():
-            return state.rows.select("id", *previous).toDF("id", *scores)
-
-
-def _chebyshev_weights(radius: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - radius**2 * weight / 4)
-        yield weight
+        updated = state.rows.join(heard, "id").withColumns(step | previous)
+        state = state.replace(updated.select(*state.rows.columns))
+    return state.rows.select("id", *previous).toDF("id", *scores)
 
 
 def author_pagerank(

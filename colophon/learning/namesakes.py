@@ -4,8 +4,9 @@ A *mention* is a name on a paper. The work has two stages:
 
 1. Mentions of a name that have a co-author in common are one person. Chains of such links form
    *clusters*, which are reliable but leave a career in many pieces.
-2. Each cluster is weighed against its name's largest ones. It joins the one that best explains
-   its venues, years and title words, unless the bibliography at large explains them much better.
+2. Each title word, venue and decade of a cluster points to the largest cluster of the same name
+   that has it too. The cluster joins the one that explains it best, unless the bibliography at
+   large explains it much better.
 
 Neither stage compares all mentions, or all clusters, of a name with each other.
 """
@@ -26,7 +27,7 @@ from colophon.sources.scratch import materialize
 
 # Per facet, how many observations a cluster needs before they outweigh the general background.
 # People keep to a decade or two and to some dozen venues, but use hundreds of words.
-_SMOOTHING = {"word": 400.0, "venue": 20.0, "decade": 2.0}
+_SMOOTHING = {"word": 400.0, "venue": 20.0, "decade": 2.0, "name": 1.0}
 
 
 def _coauthor_links(mentions: DataFrame) -> DataFrame:
@@ -47,14 +48,11 @@ def _coauthor_links(mentions: DataFrame) -> DataFrame:
     return lookup_join(pairs, firsts, names).select(both_links)
 
 
-def _clustered_mentions(papers: DataFrame) -> DataFrame:
-    """Every mention with its `cluster`, a number that sorts as the cluster's first paper does."""
-    key = [*PAPER_KEY, "author"]
-    mentions = with_ordered_ids(authorships(papers).select(*key), *key)
-    components = connected_components(_coauthor_links(mentions))
-    linked = with_group_totals(components, ["component"], cluster=F.min("id"))
-    joined = mentions.join(linked, "id", "left")
-    return materialize(joined.select(*key, F.coalesce("cluster", "id").alias("cluster")))
+def _merged(nodes: DataFrame, key: str, links: DataFrame, name: str) -> DataFrame:
+    """`nodes` with the smallest `key` that `links` connect each one to, as the column `name`."""
+    smallest = with_group_totals(connected_components(links), ["component"], first=F.min("id"))
+    joined = nodes.join(smallest.select("id", "first").toDF(key, name), key, "left")
+    return materialize(joined.withColumn(name, F.coalesce(name, key)))
 
 
 def _tokens(papers: DataFrame) -> DataFrame:
@@ -63,6 +61,8 @@ def _tokens(papers: DataFrame) -> DataFrame:
         "word": F.array_distinct(words(F.col("title"))),
         "venue": F.array("venue"),
         "decade": F.array(F.floor(F.col("yr") / 10).cast("string")),
+        # Proves nothing, but makes sure that every cluster is weighed against its name's largest.
+        "name": F.array(F.lit("")),
     }
     lists = [
         F.struct(F.lit(_SMOOTHING[facet]).alias("smoothing"), values.alias("values"))
@@ -76,29 +76,11 @@ def _tokens(papers: DataFrame) -> DataFrame:
     )
 
 
-def _trials(clusters: DataFrame, hosts: int, odds: float) -> DataFrame:
-    """Each `cluster` with every established, larger `host` of its name, and the log `prior`.
-
-    The prior falls with the host's share of the name's papers, so a name that is scattered over
-    hundreds of small clusters is taken for many people.
-    """
-    largest = top_k_per_group(clusters, ["author"], [F.desc("size"), "cluster"], hosts)
-    name_sizes = clusters.groupBy("author").agg(F.sum("size").alias("name_size"))
-    established = largest.join(name_sizes, "author").select(
-        "author",
-        F.col("cluster").alias("host"),
-        F.col("size").alias("host_size"),
-        F.log(odds * F.col("size") / F.col("name_size")).alias("prior"),
-    )
-    outranked = F.array(-F.col("host_size"), "host") < F.array(-F.col("size"), "cluster")
-    trials = lookup_join(clusters, established, ["author"]).where(outranked)
-    return materialize(trials.select("cluster", "host", "prior"))
-
-
-def _profiles(mentions: DataFrame, papers: DataFrame) -> DataFrame:
+def _profiles(mentions: DataFrame, clusters: DataFrame, papers: DataFrame) -> DataFrame:
     """How often, `n`, each cluster has each token."""
-    described = mentions.join(papers.select(*PAPER_KEY, "title", "venue", "yr"), PAPER_KEY)
-    key = ["cluster", "facet", "smoothing", "token"]
+    sized = lookup_join(mentions, clusters.drop("author"), ["cluster"])
+    described = sized.join(papers.select(*PAPER_KEY, "title", "venue", "yr"), PAPER_KEY)
+    key = ["author", "cluster", "size", "facet", "smoothing", "token"]
     return materialize(count_by(_tokens(described), key, "n"))
 
 
@@ -109,73 +91,82 @@ def _token_rates(papers: DataFrame) -> DataFrame:
     return materialize(totalled.select("token", (F.col("uses") / F.col("total")).alias("rate")))
 
 
-def _evidence(trials: DataFrame, profiles: DataFrame, rates: DataFrame) -> DataFrame:
-    """The terms of each trial's log Bayes factor.
+def _trials(profiles: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each `cluster` and every larger `host` that its tokens point to, with their summed `gain`.
 
-    The factor compares the smoothed frequencies of the cluster's tokens in the host with their
-    general rates. Every token costs the more, the more the host has shown without it. A token
-    that the host does have earns the more, the rarer it is.
+    A token gains the more, the more often the host has it and the rarer it is in general.
     """
-    smoothing = F.col("smoothing")
-    sizes = profiles.groupBy("cluster", "facet", smoothing).agg(F.count("*"), F.sum("n"))
-    sizes = materialize(sizes.toDF("cluster", "facet", "smoothing", "tokens", "shown"))
-    shown = sizes.select(F.col("cluster").alias("host"), "facet", "shown")
-    costs = lookup_join(trials, shown, ["host"]).join(sizes.drop("shown"), ["cluster", "facet"])
-    cost = -F.col("tokens") * F.log1p(F.col("shown") / smoothing)
+    largest = F.min(F.struct(-F.col("size"), "cluster", "size", "n"))
+    holders = materialize(
+        profiles.groupBy("author", "token")
+        .agg(largest.alias("holder"), F.count("*").alias("n_clusters"))
+        .where(F.col("n_clusters") > 1)
+    )
+    gain = F.log1p(F.col("holder.n") / (F.col("smoothing") * F.col("rate")))
+    return materialize(
+        lookup_join(profiles, lookup_join(holders, rates, ["token"]), ["author", "token"])
+        .where(F.col("cluster") != F.col("holder.cluster"))
+        .groupBy("author", "cluster", F.col("holder.cluster").alias("host"))
+        .agg(F.max("holder.size").alias("host_size"), F.sum(gain).alias("gain"))
+    )
 
-    asked = lookup_join(profiles.select("cluster", "token"), trials, ["cluster"])
-    in_host = profiles.withColumnRenamed("cluster", "host")
-    shared = materialize(lookup_join(asked, in_host, ["host", "token"]).drop("prior", "facet"))
-    gain = F.log1p(F.col("n") / (smoothing * F.col("rate")))
-    gains = lookup_join(shared, rates, ["token"]).select("cluster", "host", gain)
-    return costs.select("cluster", "host", cost.alias("term")).union(gains)
 
+def _likely_hosts(
+    trials: DataFrame, profiles: DataFrame, names: DataFrame, odds: float
+) -> DataFrame:
+    """The likeliest `host` of each `cluster` that has one with better than even odds.
 
-def _best_hosts(trials: DataFrame, evidence: DataFrame) -> DataFrame:
-    """The likeliest `host` of each `cluster` that has one with better than even odds."""
+    Against the gain stands a cost for every token, which grows with how much the host has shown.
+    Together they are the log Bayes factor of the host's smoothed frequencies over the general
+    ones. The prior falls with the host's share of the name's papers, so a name that is scattered
+    over hundreds of small clusters is taken for many people.
+    """
+    sizes = profiles.groupBy("cluster", "facet", "smoothing").agg(F.count("*"), F.sum("n"))
+    sizes = materialize(sizes.toDF("cluster", "facet", "smoothing", "tokens", "shown"))
+    shown = sizes.select(F.col("cluster").alias("host"), "facet", "shown")
+    costs = lookup_join(trials, shown, ["host"]).join(sizes.drop("shown"), ["cluster", "facet"])
+    cost = F.col("tokens") * F.log1p(F.col("shown") / F.col("smoothing"))
+    prior = F.log(odds * F.col("host_size") / F.col("name_size"))
     plausible = (
-        evidence.union(trials)
+        lookup_join(trials, names, ["author"])
+        .select("cluster", "host", (prior + F.col("gain")).alias("term"))
+        .union(costs.select("cluster", "host", -cost))
         .groupBy("cluster", "host")
         .agg(F.round(F.sum("term"), 6).alias("log_odds"))
         .where(F.col("log_odds") > 0)
     )
     best = top_k_per_group(plausible, ["cluster"], [F.desc("log_odds"), "host"], 1)
-    return materialize(best.select("cluster", "host"))
+    return best.select("cluster", "host")
 
 
-def split_shared_names(papers: DataFrame, hosts: int = 3, odds: float = 12.0) -> DataFrame:
+def _numbered_persons(careers: DataFrame) -> DataFrame:
+    """Each `cluster` with the number of its `career` within the name, the largest first."""
+    sizes = careers.groupBy("author", "career").agg((-F.sum("size")).alias("smallness"))
+    ranked = sequence_rows(sizes, ["author"], ["smallness", "career"])
+    persons = materialize(ranked.select("author", "career", F.col("row_no").alias("person")))
+    counted = with_group_totals(persons, ["author"], n_persons=F.count("*"))
+    return materialize(lookup_join(careers, counted, ["career"]).drop("author"))
+
+
+def split_shared_names(papers: DataFrame, odds: float = 12.0) -> DataFrame:
     """Every paper and name on it, with a `person` from 1 to the name's `n_persons`.
 
-    Args:
-        papers: The table of papers.
-        hosts: How many of a name's largest clusters count as established careers, which the
-            smaller ones may join. A cluster that joins none is a person of its own.
-        odds: The prior odds that a stray paper belongs to the dominant bearer of its name.
-            Higher odds split fewer names.
+    `odds` are the prior odds that a stray paper belongs to the dominant bearer of its name.
+    Higher odds split fewer names.
     """
-    mentions = _clustered_mentions(papers)
+    key = [*PAPER_KEY, "author"]
+    numbered = with_ordered_ids(authorships(papers).select(*key), *key)
+    mentions = _merged(numbered, "id", _coauthor_links(numbered), "cluster")
     clusters = materialize(count_by(mentions, ["author", "cluster"], "size"))
-    trials = _trials(clusters, hosts, odds)
-    evidence = _evidence(trials, _profiles(mentions, papers), _token_rates(papers))
-    joins = _best_hosts(trials, evidence).toDF("root", "host")
-
-    # A host may itself have joined a larger one.
-    rooted = clusters.withColumn("root", F.col("cluster"))
-    for _ in range(hosts):
-        moved = lookup_join(rooted, joins, ["root"], "left")
-        rooted = moved.withColumn("root", F.coalesce("host", "root")).drop("host")
-    rooted = materialize(rooted)
-
-    persons = rooted.groupBy("author", "root").agg((-F.sum("size")).alias("smallness"))
-    numbered = sequence_rows(persons, ["author"], ["smallness", "root"])
-    numbered = materialize(numbered.select("author", "root", F.col("row_no").alias("person")))
-    counted = with_group_totals(numbered, ["author"], n_persons=F.count("*")).drop("author")
-    by_cluster = materialize(lookup_join(rooted, counted, ["root"]).drop("author"))
-    return lookup_join(mentions, by_cluster, ["cluster"]).select(
-        *PAPER_KEY, "author", "person", "n_persons"
-    )
+
+    profiles = _profiles(mentions, clusters, papers)
+    trials = _trials(profiles, _token_rates(papers))
+    names = count_by(mentions, ["author"], "name_size")
+    careers = _merged(clusters, "cluster", _likely_hosts(trials, profiles, names, odds), "career")
+    persons = lookup_join(mentions, _numbered_persons(careers), ["cluster"])
+    return persons.select(*key, "person", "n_persons")
 
 
 def run_split_shared_names(spark: SparkSession, source: Source, odds: float = 12.0) -> DataFrame:
     """Split names that several people share, by co-authors, venues, years and titles."""
-    return split_shared_names(read_papers(spark, source), odds=odds)
+    return split_shared_names(read_papers(spark, source), odds)

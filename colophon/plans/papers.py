@@ -16,9 +16,10 @@ from colophon.functions.years import decade_label, parse_year
 from colophon.operators.counting import count_where
 from colophon.operators.unnest import explode_entries, explode_pairs
 from colophon.sources.catalog import Source, as_catalog, read_table
-from colophon.sources.schemas import ARTICLE, INPROCEEDINGS, SCHEMAS, VENUE_FIELD, require_columns
+from colophon.sources.schemas import ARTICLE, INPROCEEDINGS, VENUE_FIELD, require_columns
 
 PAPER_KEY = ["kind", "_id"]
+PAPER_COLUMNS = [*PAPER_KEY, *"year yr decade authors venue title page_range area".split()]
 PAIR = ["author_a", "author_b"]
 
 # How results write "any value" in a subtotal, and "no value" in a key column.
@@ -32,26 +33,32 @@ def assign_area(inproceedings: DataFrame, rule: AreaRule = AREA_RULE) -> DataFra
     return inproceedings.withColumn("area", area_of(F.col("booktitle"), rule))
 
 
-def as_papers(collection: DataFrame, kind: str) -> DataFrame:
-    """A collection with `kind`, the integer `yr`, `decade`, and its venue field named `venue`."""
+def with_paper_columns(collection: DataFrame, kind: str) -> DataFrame:
+    """A collection with all its fields, and `kind`, `venue`, the integer `yr` and `decade`.
+
+    Optional fields that it lacks are null, and so is the `area` of every article.
+    """
     present = set(collection.columns)
-    absent = {f.name: F.lit(None).cast(f.dataType) for f in SCHEMAS[kind] if f.name not in present}
-    year = F.col("year")
-    return (
-        collection.withColumns(
-            {**absent, "year": year.cast("string"), "kind": F.lit(kind), "yr": parse_year(year)}
-        )
-        .withColumn("decade", decade_label(F.col("yr")))
-        .withColumnRenamed(VENUE_FIELD[kind], "venue")
-    )
+    texts = {
+        name: (F.col(name) if name in present else F.lit(None)).cast("string")
+        for name in ("year", VENUE_FIELD[kind], "title", "page_range", "area")
+    }
+    if kind == ARTICLE:
+        texts["area"] = F.lit(None).cast("string")
+    yr = parse_year(F.col("year"))
+    derived = {"kind": F.lit(kind), "venue": texts[VENUE_FIELD[kind]], "yr": yr}
+    return collection.withColumns(texts | derived).withColumn("decade", decade_label(F.col("yr")))
+
+
+def as_papers(collection: DataFrame, kind: str) -> DataFrame:
+    """A collection in just the `PAPER_COLUMNS`, so that its further fields cannot clash."""
+    return with_paper_columns(collection, kind).select(*PAPER_COLUMNS)
 
 
 def unify(articles: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Both collections as one table of papers. Only conference papers have an `area`."""
+    """Both collections as one table of papers."""
     require_columns(labelled, ["area"], "the conference collection")
-    return as_papers(articles.drop("area"), ARTICLE).unionByName(
-        as_papers(labelled, INPROCEEDINGS), allowMissingColumns=True
-    )
+    return as_papers(articles, ARTICLE).union(as_papers(labelled, INPROCEEDINGS))
 
 
 def read_labelled(spark: SparkSession, source: Source, areas: Sequence[str] = ()) -> DataFrame:

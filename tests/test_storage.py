@@ -99,6 +99,24 @@ def test_other_file_formats(spark, data, tmp_path, format):
     assert_matches_definition(result, reports.run_avg_collaborators, data["awkward"])
 
 
+def test_further_fields_do_not_disturb_the_reports(spark, data, tmp_path):
+    for kind, links in zip(KINDS, (F.array("_id"), F.struct("_id"))):
+        further = {"links": links, "venue": F.lit(1), "author": F.lit("Editor")}
+        collection = read_table(spark, data["awkward"], kind).withColumns(further)
+        collection.drop("title", "journal").write.parquet(f"{tmp_path}/{kind}.parquet")
+    result = reports.run_avg_collaborators(spark, tmp_path)
+    assert_matches_definition(result, reports.run_avg_collaborators, data["awkward"])
+
+
+def test_the_unified_table_keeps_every_source_field(spark, data, tmp_path):
+    labelling.run_store_unified_papers(spark, data["awkward"], tmp_path)
+    stored = VersionedTable(spark, f"{tmp_path}/papers").read()
+    for kind in KINDS:
+        collection = read_table(spark, data["awkward"], kind)
+        own = stored.where(F.col("kind") == kind).select(collection.columns)
+        assert_same_rows(own, rows_of(collection))
+
+
 def test_json_input_keeps_numeric_years_and_further_fields(spark, tmp_path):
     (tmp_path / "article.json").write_text('{"_id": "a", "year": 2000, "volume": 4}\n')
     row = read_table(spark, Catalog(str(tmp_path), "json"), "article").first()

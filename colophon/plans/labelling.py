@@ -7,7 +7,7 @@ from colophon.functions.areas import AREA_RULE, UNKNOWN, AreaRule, area_of
 from colophon.functions.lists import author_list
 from colophon.operators.ranking import top_k_per_group
 from colophon.operators.skew import lookup_join
-from colophon.plans.papers import assign_area, read_labelled, with_paper_columns
+from colophon.plans.papers import assign_area, paper_columns, read_labelled
 from colophon.sources.catalog import Source, read_table, send_updates
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import ARTICLE, INPROCEEDINGS, SCHEMAS, require_columns
@@ -61,9 +61,10 @@ def run_store_unified_papers(
 ) -> DataFrame:
     """Store both collections as one typed, labelled table in folders by kind and decade."""
     table = Output(spark, output, source).table("papers")
-    articles = with_paper_columns(read_table(spark, source, ARTICLE), ARTICLE)
-    conference_papers = with_paper_columns(read_labelled(spark, source), INPROCEEDINGS)
-    papers = articles.unionByName(conference_papers, allowMissingColumns=True)
+    articles, labelled = read_table(spark, source, ARTICLE), read_labelled(spark, source)
+    papers = articles.withColumns(paper_columns(articles, ARTICLE)).unionByName(
+        labelled.withColumns(paper_columns(labelled, INPROCEEDINGS)), allowMissingColumns=True
+    )
     stored = table.publish(papers, partition_by=["kind", "decade"])
     n_credits = F.coalesce(F.array_size(F.array_compact("authors")), F.lit(0))
     return stored.select(

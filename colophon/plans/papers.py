@@ -19,7 +19,6 @@ from colophon.sources.catalog import Source, as_catalog, read_table
 from colophon.sources.schemas import ARTICLE, INPROCEEDINGS, VENUE_FIELD, require_columns
 
 PAPER_KEY = ["kind", "_id"]
-PAPER_COLUMNS = [*PAPER_KEY, *"year yr decade authors venue title page_range area".split()]
 PAIR = ["author_a", "author_b"]
 
 # How results write "any value" in a subtotal, and "no value" in a key column.
@@ -33,26 +32,35 @@ def assign_area(inproceedings: DataFrame, rule: AreaRule = AREA_RULE) -> DataFra
     return inproceedings.withColumn("area", area_of(F.col("booktitle"), rule))
 
 
-def with_paper_columns(collection: DataFrame, kind: str) -> DataFrame:
-    """A collection with all its fields, and `kind`, `venue`, the integer `yr` and `decade`.
+def paper_columns(collection: DataFrame, kind: str) -> dict[str, Column]:
+    """The columns of a table of papers, in terms of one collection's fields.
 
-    Optional fields that it lacks are null, and so is the `area` of every article.
+    Optional fields that the collection lacks are null, and so is the `area` of every article.
     """
-    present = set(collection.columns)
-    texts = {
-        name: (F.col(name) if name in present else F.lit(None)).cast("string")
-        for name in ("year", VENUE_FIELD[kind], "title", "page_range", "area")
-    }
-    if kind == ARTICLE:
-        texts["area"] = F.lit(None).cast("string")
+    present = set(collection.columns) - ({"area"} if kind == ARTICLE else set())
+
+    def text(field: str) -> Column:
+        return (F.col(field) if field in present else F.lit(None)).cast("string")
+
     yr = parse_year(F.col("year"))
-    derived = {"kind": F.lit(kind), "venue": texts[VENUE_FIELD[kind]], "yr": yr}
-    return collection.withColumns(texts | derived).withColumn("decade", decade_label(F.col("yr")))
+    return {
+        "kind": F.lit(kind),
+        "_id": F.col("_id"),
+        "year": text("year"),
+        "yr": yr,
+        "decade": decade_label(yr),
+        "authors": F.col("authors"),
+        "venue": text(VENUE_FIELD[kind]),
+        "title": text("title"),
+        "page_range": text("page_range"),
+        "area": text("area"),
+    }
 
 
 def as_papers(collection: DataFrame, kind: str) -> DataFrame:
-    """A collection in just the `PAPER_COLUMNS`, so that its further fields cannot clash."""
-    return with_paper_columns(collection, kind).select(*PAPER_COLUMNS)
+    """A collection as a table of papers. Further fields are left out, so they cannot clash."""
+    columns = paper_columns(collection, kind)
+    return collection.select(*columns.values()).toDF(*columns)
 
 
 def unify(articles: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -9,30 +9,47 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from colophon.sources.files import Files
 from colophon.sources.output import Output
 from colophon.sources.scratch import Checkpoint
 
+# Set to a duration such as "1 minute", this keeps a stream running instead of catching up once.
+INTERVAL_SETTING = "spark.colophon.stream.interval"
+
+
+class LostCheckpointError(RuntimeError):
+    """A stream's tables are there, but its checkpoint is not."""
+
 
 def consume(
     stream: DataFrame, store: Output, name: str, step: Callable[[DataFrame, int], None]
 ) -> None:
-    """Call `step(batch, version)` for every micro-batch of `stream` that is available now.
+    """Call `step(batch, version)` for every micro-batch of `stream`, resuming the query `name`.
 
     The batch is stored first. A step can then read it repeatedly, and Spark knows its size and
     broadcasts a small one instead of shuffling the stored table that it is joined to.
     """
+    files = Files(store.spark, store.folder)
+    checkpoint, started = f"{store.folder}/_checkpoints/{name}", f"{store.folder}/_started_{name}"
+    if files.is_file(started) and not files.is_file(f"{checkpoint}/metadata"):
+        # Batches would be numbered from 0 again, and new rows be skipped as already written.
+        raise LostCheckpointError(f"restore {checkpoint}, or start over in a new output folder")
 
     def run_step(batch: DataFrame, batch_id: int) -> None:
+        if not files.is_file(started):
+            files.create(started)
         stored = Checkpoint(batch)
         try:
             step(stored.rows_in(store.spark), batch_id + 1)
         finally:
             stored.release()
 
+    interval = store.spark.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.folder}/_checkpoints/{name}")
-        .trigger(availableNow=True)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
         .foreachBatch(run_step)
         .start()
     )

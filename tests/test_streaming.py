@@ -1,7 +1,10 @@
 """The streams give the same tables however the logs are cut up, delayed or interrupted."""
 
 import random
+import shutil
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,6 +15,7 @@ from colophon.jobs import all_jobs
 from colophon.sources.catalog import Catalog
 from colophon.sources.files import Files
 from colophon.sources.versioned import VersionedTable
+from colophon.streaming.batches import INTERVAL_SETTING, LostCheckpointError
 from colophon.streaming.curation import run_stream_correction_sessions
 from colophon.streaming.keyed import KeyedTable
 from tests.compare import assert_matches_definition, assert_same_rows
@@ -36,7 +40,10 @@ class Deliveries:
     def deliver(self, *parts: int) -> None:
         for log, rows in self._rows.items():
             for part in parts:
-                write_table(self._inbox / log / f"part-{part}.parquet", log, rows[part::3])
+                # A running stream must not see a half-written file.
+                staged = self._inbox / f"part-{part}.parquet"
+                write_table(staged, log, rows[part::3])
+                staged.rename(self._inbox / log / staged.name)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -94,6 +101,33 @@ def test_a_late_change_joins_two_sessions(spark, tmp_path):
     assert_same_rows(sessions_after((3, 1800), (1, 0)), [(1, at(0), at(3600), 3, 3)])
 
 
+def test_a_stream_without_its_checkpoint_refuses_to_run(spark, data, tmp_path):
+    job = STREAMS["stream_label_papers"]
+    job(spark, data["tiny"], tmp_path / "out")
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=lambda *_: ["_checkpoints"])
+    with pytest.raises(LostCheckpointError):
+        job(spark, data["tiny"], tmp_path / "copy")
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, data, tmp_path, settings):
+    settings({INTERVAL_SETTING: "100 milliseconds"})
+    job, logs = STREAMS["stream_papers_per_area"], Deliveries(data["tiny"], tmp_path / "inbox")
+    report = VersionedTable(spark, f"{tmp_path}/out/papers_per_area")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, logs.catalog, tmp_path / "out")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for part in range(3):
+                logs.deliver(part)
+                while query.isActive and not report.versions([part + 1]):
+                    query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_definition(running.result(), job, data["tiny"])
+
+
 def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
     table = KeyedTable(VersionedTable(spark, str(tmp_path)), ["id"], snapshot_every=3)
     table.start_empty("id bigint, v int")

@@ -55,8 +55,8 @@ def _record_id(document: Column) -> Column:
 def line_faults(export: DataFrame) -> DataFrame:
     """The `line_id` of every line that gives no record, with the first `reason` that applies.
 
-    Of several sound lines for one record the last wins, and the others are `superseded`. The
-    lines' text stays where it is: only ids and verdicts are shuffled.
+    Of several sound lines for one record the last wins, and the others are `superseded`. That is
+    settled on ids alone, so a record with very many lines never gathers their text in one place.
     """
     document = F.col("document")
     authors = field(document, "authors")

@@ -1,56 +1,93 @@
-"""How deep in the densely linked core of the network each author sits."""
+"""How deep in the densely linked core of the network each author sits.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+An author's core number is at least their `floor`, the size of their largest team less one, and at
+most their degree. Two methods close the gap, and the result is exact:
+
+1. Everyone lowers their bound to the h-index of their collaborators' bounds (Montresor,
+   De Pellegrini and Miorandi, 2013). That takes long strides, but sends along every link.
+2. Once the strides are short, all cores are peeled at the same time. An author holds one *claim*
+   per level between floor and bound, and loses it when too few collaborators are left on that
+   level. Only lost claims are sent, and authors who are down to their floor drop out.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colophon.graph.network import CoauthorNetwork
-from colophon.operators.counting import count_by, join_zero_fill
-from colophon.operators.messaging import Routes
+from colophon.operators.counting import join_zero_fill
+from colophon.operators.messaging import Neighbours
 from colophon.plans.papers import read_papers
 from colophon.sources.catalog import Source
 from colophon.sources.scratch import Checkpoint
 
 
-def _lowered(bounds: DataFrame, heard: DataFrame) -> DataFrame:
-    """Each bound lowered to the largest h such that h of the bounds heard are at least h.
+def _levels(above: Column, up_to: Column) -> Column:
+    return F.explode(F.when(above < up_to, F.sequence(above + 1, up_to))).alias("level")
+
 
-    The window runs over a histogram, so a hub has one row per distinct value, not per link.
+def _support(links: Neighbours, bounds: DataFrame) -> DataFrame:
+    """Per `id`, the runs of levels from above `low` to `high` that `n` neighbours reach.
+
+    `high` is at most `n`. The window runs over a histogram, so a hub has one row per distinct
+    bound, not per link.
     """
-    at_least = F.sum("n").over(Window.partitionBy("id").orderBy(F.desc("core")))
-    indexes = (
-        count_by(heard, ["id", "core"], "n")
-        .withColumn("h", F.least("core", at_least))
-        .groupBy("id")
-        .agg(F.max("h").alias("h"))
-    )
-    return bounds.join(indexes, "id", "left").select(
-        "id", F.least("core", "h").alias("core"), F.col("core").alias("before")
-    )
+    heard = links.totals(bounds.toDF("id", "bound").withColumn("n", F.lit(1)), ["n"])
+    downward = Window.partitionBy("id").orderBy(F.desc("bound"))
+    n = F.sum("n").over(downward)
+    low = F.lead("bound", default=0).over(downward)
+    return heard.select("id", n.alias("n"), low.alias("low"), F.least("bound", n).alias("high"))
 
 
-def _shaken(links: Routes, fallen: DataFrame, bounds: DataFrame) -> DataFrame:
-    """The authors who may have counted on a collaborator whose bound has just fallen."""
-    news = links.send(fallen).groupBy("id").agg(F.min("core"), F.max("before"))
-    crossed = (F.col("low") < F.col("core")) & (F.col("core") <= F.col("high"))
-    return news.toDF("id", "low", "high").join(bounds, "id").where(crossed)
+def _narrowed(links: Neighbours, authors: DataFrame) -> Checkpoint:
+    """Each author's `bound` and the one `before`, once bounds fall by less than 1 per link."""
+    state = Checkpoint(authors.withColumn("bound", F.col("n_collab")))
+    fall = (F.col("before") - F.col("bound")).cast("double")
+    while True:
+        indexes = _support(links, state.rows.select("id", "bound")).groupBy("id").max("high")
+        earlier = state.rows.withColumn("before", F.col("bound")).drop("bound")
+        state = state.replace(earlier.join(indexes.toDF("id", "bound"), "id"))
+        if not state.rows.agg(F.sum(F.col("n_collab") * (fall - 1)) >= 0).first()[0]:
+            return state
 
 
-def coauthor_core_numbers(papers: DataFrame) -> DataFrame:
-    """Every author's number of collaborators and exact core number.
+def _claims(links: Neighbours, narrowed: DataFrame) -> DataFrame:
+    """Each `id` and `level` with the supporters it can `spare`; negative if it was just lost."""
+    floor = F.col("floor")
+    runs = _support(links, narrowed.select("id", "before")).join(narrowed, "id")
+    held = runs.select("id", "n", _levels(F.greatest("low", floor), F.col("high")))
+    lost = narrowed.select("id", _levels(F.col("bound"), F.col("before")), F.lit(-1))
+    return held.select("id", "level", (F.col("n") - F.col("level")).alias("spare")).union(lost)
 
-    Each author holds an upper bound, at first their degree, and lowers it to the h-index of their
-    collaborators' bounds until none falls (Montresor, De Pellegrini and Miorandi, 2013). Only the
-    authors next to a fallen bound are looked at again.
-    """
+
+def _peeled(links: Neighbours, claims: DataFrame) -> DataFrame:
+    """The claims that are left when no more are lost."""
+    spare = F.col("spare")
+    state = Checkpoint(claims)
+    while not (lost := state.rows.where(spare < 0)).isEmpty():
+        losses = links.send(lost.withColumn("spare", F.lit(-1)), ["spare"])
+        state = state.replace(
+            state.rows.where(spare >= 0)
+            .withColumn("held", F.lit(True))
+            .unionByName(losses, allowMissingColumns=True)
+            .groupBy("id", "level")
+            .agg(F.sum(spare).alias("spare"), F.bool_or("held").alias("held"))
+            .where("held")
+            .drop("held")
+        )
+    return state.rows
+
+
+def coauthor_core_numbers(papers: DataFrame) -> DataFrame:
+    """Every author's number of collaborators and exact core number."""
     with CoauthorNetwork(papers) as network:
-        links, bounds = network.to_collaborators, network.degrees.toDF("id", "core")
-        state = Checkpoint(_lowered(bounds, links.send(bounds)))
-        while not (fallen := state.rows.where(F.col("core") < F.col("before"))).isEmpty():
-            bounds = state.rows.drop("before")
-            heard = links.fetch(_shaken(links, fallen, bounds), bounds)
-            state = state.replace(_lowered(bounds, heard))
-        cores = network.degrees.join(state.rows.select("id", F.col("core").cast("int")), "id")
-        return join_zero_fill(network.authors, cores, ["id"], "left").drop("id")
+        links = network.collaborators
+        linked = network.homes.select("id", "n_collab", (F.col("home_size") - 1).alias("floor"))
+        with _narrowed(links, linked) as narrowed:
+            kept = _peeled(links, _claims(links, narrowed))
+    highest = kept.groupBy("id").agg(F.max("level").alias("level"))
+    core = F.coalesce("level", "floor").cast("int").alias("core")
+    cores = linked.join(highest, "id", "left").select("id", "n_collab", core)
+    return join_zero_fill(network.authors, cores, ["id"], "left").drop("id")
 
 
 def run_coauthor_core_numbers(spark: SparkSession, source: Source) -> DataFrame:

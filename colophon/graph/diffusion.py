@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from colophon.functions.areas import NAMED_AREAS, UNKNOWN
 from colophon.graph.network import CoauthorNetwork
-from colophon.operators.messaging import Routes
+from colophon.operators.messaging import Neighbours
 from colophon.plans.papers import authorships, count_per_area, credits_of, read_papers
 from colophon.sources.catalog import Source
 from colophon.sources.scratch import Checkpoint, materialize
 
 
 def solve_neighbour_means(
-    links: Routes, terms: DataFrame, scores: Sequence[str], damping: float
+    links: Neighbours, terms: DataFrame, scores: Sequence[str], damping: float
 ) -> DataFrame:
     """Solve `score = base + damping * mean(collaborators' scores)` for all linked authors.
 
@@ -30,7 +30,6 @@ def solve_neighbour_means(
     inflow = F.when(F.col("fixed"), 0.0).otherwise(damping / F.col("n_collab"))
     target = {s: F.col(f"base_{s}") + inflow * F.col(f"heard_{s}") for s in scores}
     residual = F.array_max(F.array(*(F.abs(target[s] - F.col(s)) for s in scores)))
-    sums = [F.sum(s).alias(f"heard_{s}") for s in scores]
     previous = {f"previous_{s}": F.col(s) for s in scores}
     # The step's weight is a column, not a literal, so that all passes run the same compiled code.
     weight = F.col("weight")
@@ -41,7 +40,8 @@ def solve_neighbour_means(
     start = {**previous, "weight": F.lit(1.0), "unsettled": F.lit(True)}
     state = Checkpoint(terms.withColumns(start))
     while not state.rows.where("unsettled").isEmpty():
-        heard = links.send(state.rows.select("id", *scores)).groupBy("id").agg(*sums)
+        totals = links.totals(state.rows.select("id", *scores), scores)
+        heard = totals.withColumnsRenamed({s: f"heard_{s}" for s in scores})
         updated = state.rows.join(heard, "id").withColumns(step | previous)
         state = state.replace(updated.select(*state.rows.columns))
     return state.rows.select("id", *previous).toDF("id", *scores)
@@ -57,7 +57,7 @@ def author_pagerank(
     with CoauthorNetwork(papers) as network:
         terms = network.degrees.withColumns({"share": share, "base_share": base})
         terms = terms.withColumns({"fixed": F.lit(False), "tolerance": max_error * base})
-        shares = solve_neighbour_means(network.to_collaborators, terms, ["share"], damping)
+        shares = solve_neighbour_means(network.collaborators, terms, ["share"], damping)
         scored = network.authors.join(network.degrees, "id").join(shares, "id")
     return scored.select("author", "n_collab", (F.col("share") * F.col("n_collab")).alias("score"))
 
@@ -87,7 +87,7 @@ def author_area_scores(papers: DataFrame, damping: float, max_error: float) -> D
         bases = {f"base_{area}": F.col(area) for area in NAMED_AREAS}
         terms = start.where(F.col("n_collab") > 0).drop("author")
         terms = terms.withColumns({**bases, "tolerance": F.lit(max_error * (1 - damping))})
-        solved = solve_neighbour_means(network.to_collaborators, terms, NAMED_AREAS, damping)
+        solved = solve_neighbour_means(network.collaborators, terms, NAMED_AREAS, damping)
         alone = start.where(F.col("n_collab") == 0).select("author", *NAMED_AREAS)
         return network.authors.join(solved, "id").drop("id").unionByName(alone)
 

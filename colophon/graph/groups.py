@@ -105,10 +105,7 @@ def research_communities(papers: DataFrame, iterations: int = 10) -> DataFrame:
     with CoauthorNetwork(papers) as network:
         labels = Checkpoint(network.degrees.select("id", F.col("id").alias("label")))
         for _ in range(iterations):
-            heard = network.to_collaborators.send(labels.rows).drop("src").unionByName(labels.rows)
-            votes = count_by(heard, ["id", "label"], "votes")
-            winner = F.min_by("label", F.struct(-F.col("votes"), "label")).alias("label")
-            labels = labels.replace(votes.groupBy("id").agg(winner))
+            labels = labels.replace(network.collaborators.commonest(labels.rows))
         return _named_groups(network.authors.join(labels.rows, "id"), "community")
 
 

@@ -19,6 +19,11 @@ def count_by(frame: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return frame.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def sum_by(frame: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The total of each of `measures` per key, under the measure's own name."""
+    return frame.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def count_where(
     frame: DataFrame, keys: Sequence[str], conditions: Mapping[str, Column]
 ) -> DataFrame:

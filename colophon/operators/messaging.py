@@ -1,9 +1,16 @@
-"""Passing values along the arcs of a graph, again and again, without reshuffling the arcs."""
+"""Passing values along the links of a graph, again and again, without reshuffling the links."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from colophon.operators.blocs import Blocs
+from colophon.operators.counting import sum_by
 from colophon.operators.sizing import task_count
-from colophon.operators.skew import SALT, HotKeys
+from colophon.operators.skew import SALT, HotKeys, lookup_join
+from colophon.sources.scratch import materialize
 
 
 class Routes:
@@ -20,23 +27,67 @@ class Routes:
         self._arcs = spread.sortWithinPartitions(*keys).persist()
 
     def send(self, values: DataFrame) -> DataFrame:
-        """Copy each row of `values` along all arcs from its `id`.
+        """Copy each row of `values` along all arcs from its `id`, which becomes the receiver's.
 
-        In the result `id` is the receiver and `src` the sender. Only `values` is shuffled.
+        Only `values` is shuffled.
         """
         outgoing = self._hubs.replicate(values.withColumnRenamed("id", "src"))
         delivered = self._arcs.join(outgoing, self._hubs.join_keys)
-        return delivered.drop(SALT).withColumnRenamed("dst", "id")
-
-    def fetch(self, askers: DataFrame, values: DataFrame) -> DataFrame:
-        """For each `id` of `askers`, the `values` of its neighbours in an undirected graph.
-
-        This equals `send` for those receivers only, and is cheaper when they are few.
-        """
-        questions = self.send(askers.select("id"))
-        answers = HotKeys(["id"], self._hubs.parts).join(questions, values)
-        return answers.drop("id").withColumnRenamed("src", "id")
+        return delivered.drop(SALT, "src").withColumnRenamed("dst", "id")
 
     def close(self) -> None:
         """Free the executors' copy."""
         self._arcs.unpersist()
+
+
+@dataclass(frozen=True)
+class Neighbours:
+    """An undirected graph whose largest cliques are held as `blocs` and not as arcs.
+
+    `routes` has all other links, in both directions.
+    """
+
+    routes: Routes
+    blocs: Blocs | None
+
+    def send(self, values: DataFrame, sums: Sequence[str]) -> DataFrame:
+        """Rows that add up to what each `id` gets if every row of `values` goes to all neighbours.
+
+        Only the totals of `sums` per receiver and value of the other columns mean anything, and
+        they may be 0.
+        """
+        direct = self.routes.send(values)
+        if self.blocs is None:
+            return direct
+        pooled = self.blocs.handed_out(self.blocs.pooled(values, sums))
+        own = lookup_join(values, self.blocs.members, ["id"], "semi")
+        taken_back = own.withColumns({name: -F.col(name) for name in sums})
+        return direct.unionByName(pooled).unionByName(taken_back)
+
+    def totals(self, values: DataFrame, sums: Sequence[str]) -> DataFrame:
+        """Per `id` and value of the other columns, the `sums` over its neighbours' `values`."""
+        return sum_by(self.send(values, sums), values.drop(*sums).columns, sums)
+
+    def commonest(self, labels: DataFrame) -> DataFrame:
+        """The commonest `label` among each `id` and its neighbours, the smallest on ties."""
+        ballots = labels.withColumn("votes", F.lit(1))
+        if self.blocs is None:
+            return _winners(self._tally(ballots, own=ballots), "id").drop("votes")
+
+        # A member takes the label that leads around their bloc, or one that also comes by an arc.
+        members = self.blocs.members.select("id", "bloc")
+        pooled = materialize(self.blocs.pooled(ballots, ["votes"]))
+        direct = materialize(self._tally(ballots, own=ballots.join(members, "id", "anti")))
+        around = pooled.withColumnRenamed("votes", "around")
+        both = lookup_join(lookup_join(direct, members, ["id"]), around, ["bloc", "label"])
+        added = both.select("id", "label", F.col("votes") + F.col("around"))
+        leading = self.blocs.handed_out(_winners(pooled, "bloc"))
+        return _winners(direct.union(added).unionByName(leading), "id").drop("votes")
+
+    def _tally(self, ballots: DataFrame, own: DataFrame) -> DataFrame:
+        return sum_by(self.routes.send(ballots).unionByName(own), ["id", "label"], ["votes"])
+
+
+def _winners(tallies: DataFrame, key: str) -> DataFrame:
+    winner = F.min_by("label", F.struct(-F.col("votes"), "label"))
+    return tallies.groupBy(key).agg(winner.alias("label"), F.max("votes").alias("votes"))

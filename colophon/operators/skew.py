@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 from colophon.operators.sizing import is_small, shuffle_partitions
 
@@ -56,8 +56,7 @@ class HotKeys:
         """Give each row of a hot key one of the key's salts, the same one on every retry."""
         if not self.parts:
             return frame
-        # Sums of floats and collected lists can come out differently when a task is run again.
-        stable = [f.name for f in frame.schema if isinstance(f.dataType, IntegralType | StringType)]
+        stable = [field.name for field in frame.schema if _is_stable(field.dataType)]
         spread = F.hash(F.lit(0), *(F.col(f"`{name}`") for name in stable))
         return frame.withColumn(SALT, F.pmod(spread, self._parts_of_row()))
 
@@ -90,12 +89,18 @@ def lookup_join(
     return _keys_to_salt(facts, lookup, keys).join(facts, lookup, how)
 
 
-def lookup_ends(pairs: DataFrame, ends: Sequence[str], lookup: DataFrame, key: str) -> DataFrame:
-    """`lookup_join` of `key` with each column in `ends`. A column `x` arrives as `<end>_x`."""
+def lookup_ends(
+    pairs: DataFrame, ends: Sequence[str], lookup: DataFrame, key: str, shared: Sequence[str] = ()
+) -> DataFrame:
+    """`lookup_join` of `key` with each column in `ends`. A column `x` arrives as `<end>_x`.
+
+    `shared` are further join keys, which have the same name in both tables.
+    """
     joined = pairs
     for end in ends:
-        renamed = lookup.toDF(*(end if name == key else f"{end}_{name}" for name in lookup.columns))
-        joined = _keys_to_salt(pairs, lookup, [end]).join(joined, renamed)
+        names = {name: f"{end}_{name}" for name in lookup.columns if name not in shared}
+        renamed = lookup.withColumnsRenamed(names | {key: end})
+        joined = _keys_to_salt(pairs, lookup, [end, *shared]).join(joined, renamed)
     return joined
 
 
@@ -109,5 +114,12 @@ def with_group_totals(frame: DataFrame, keys: Sequence[str], **totals: Column) -
     return lookup_join(frame, groups, keys)
 
 
+def _is_stable(data_type: DataType) -> bool:
+    """Sums of floats and collected lists can come out differently when a task is run again."""
+    if isinstance(data_type, StructType):
+        return all(_is_stable(field.dataType) for field in data_type)
+    return isinstance(data_type, IntegralType | StringType)
+
+
 def _keys_to_salt(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(keys, {}) if is_small(lookup) or is_small(facts) else HotKeys.of(facts, keys)

@@ -1,8 +1,8 @@
 """Who writes with whom.
 
-Two different names are collaborators if some paper lists both. Every job here expands pairs
-within single author lists only and aggregates them before any shuffle, so a prolific author is
-spread over all tasks.
+Two different names are collaborators if some paper lists both. Pairs come from single author
+lists only and are aggregated before any shuffle, so a prolific author is spread over all tasks.
+Jobs that only count or rank pairs do not even form those of a huge team.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from colophon.functions.years import in_period
 from colophon.operators.counting import count_by, join_zero_fill
+from colophon.operators.partners import closest_pairs, count_partners, pair_groups
 from colophon.operators.ranking import top_k_per_group
 from colophon.operators.skew import lookup_join
-from colophon.operators.unnest import both_directions, explode_pairs
+from colophon.operators.unnest import both_directions
 from colophon.plans.areas import main_areas
 from colophon.plans.papers import (
     PAIR,
@@ -24,9 +25,11 @@ from colophon.plans.papers import (
     dated,
     in_an_area,
     read_papers,
+    teams_of,
 )
 from colophon.sources.catalog import Source
 from colophon.sources.output import Destination, Output
+from colophon.sources.scratch import materialize
 
 
 def decade_links(papers: DataFrame) -> DataFrame:
@@ -49,8 +52,7 @@ def run_coauthor_edges(
 
 def author_decade_degree(papers: DataFrame) -> DataFrame:
     """Each author's number of distinct collaborators per decade, where they have any."""
-    ends = decade_links(papers).select(F.explode(F.array(*PAIR)).alias("author"), "decade")
-    return count_by(ends, ["author", "decade"], "n_collab")
+    return count_partners(teams_of(dated(papers), "decade"), "authors", "author", "n_collab")
 
 
 def run_author_decade_degree(spark: SparkSession, source: Source) -> DataFrame:
@@ -107,10 +109,10 @@ def closest_collaborators(papers: DataFrame, k: int = 3) -> DataFrame:
     """Each author's `k` most frequent co-authors, with their first and last joint year."""
     year = F.when(in_period(F.col("yr")), F.col("yr")).alias("yr")
     joint = (
-        coauthor_pairs(papers, year, copies="n_papers")
-        .groupBy(F.col("author_a").alias("author"), F.col("author_b").alias("coauthor"))
+        closest_pairs(teams_of(papers, year), "authors", k)
+        .groupBy(F.col("a").alias("author"), F.col("b").alias("coauthor"))
         .agg(
-            F.sum("n_papers").alias("n_papers"),
+            F.sum("copies").alias("n_papers"),
             F.min("yr").alias("first_year"),
             F.max("yr").alias("last_year"),
         )
@@ -127,17 +129,19 @@ def run_closest_collaborators(spark: SparkSession, source: Source, k: int = 3) -
 
 def new_and_repeat_collaborations(papers: DataFrame) -> DataFrame:
     """Each year's pairs of collaborators, split into new and returning, and the mean pause."""
-    # A pair has at most one row per year of the period, so the window stays small.
-    active = coauthor_pairs(papers.where(in_period(F.col("yr"))), "yr").distinct()
-    gap = F.col("yr") - F.lag("yr").over(Window.partitionBy(*PAIR).orderBy("yr"))
+    # A group of pairs has at most one row per year of the period, so the window stays small.
+    active = pair_groups(teams_of(papers.where(in_period(F.col("yr"))), "yr"), "authors")
+    history = Window.partitionBy("a", "b", "pooled").orderBy("yr")
+    n, gap = F.col("n_pairs"), F.col("gap")
+    n_repeat = F.sum(F.when(gap.isNotNull(), n).otherwise(0))
     return (
-        active.withColumn("gap", gap)
+        active.withColumn("gap", F.col("yr") - F.lag("yr").over(history))
         .groupBy("yr")
         .agg(
-            F.count("*").alias("n_pairs"),
-            F.count_if(F.col("gap").isNull()).alias("n_new"),
-            F.count("gap").alias("n_repeat"),
-            F.avg("gap").alias("mean_gap"),
+            F.sum(n).alias("n_pairs"),
+            (F.sum(n) - n_repeat).alias("n_new"),
+            n_repeat.alias("n_repeat"),
+            F.try_divide(F.sum(n * gap), n_repeat).alias("mean_gap"),
         )
     )
 
@@ -157,10 +161,11 @@ def cross_area_collaboration(papers: DataFrame) -> DataFrame:
     teams = placed.groupBy(*PAPER_KEY, "decade").agg(
         F.collect_list(F.struct("main_area", "author")).alias("team")
     )
-    pairs = explode_pairs(teams.select("decade", "team"), "team", "a", "b").distinct()
+    teams = materialize(teams.select("decade", "team").where(F.size("team") > 1))
+    pairs = pair_groups(teams, "team", traits=[F.col("id.main_area")])
     return pairs.groupBy(
         "decade", F.col("a.main_area").alias("area_a"), F.col("b.main_area").alias("area_b")
-    ).agg(F.count("*").alias("n_pairs"))
+    ).agg(F.sum("n_pairs").alias("n_pairs"))
 
 
 def run_cross_area_collaboration(spark: SparkSession, source: Source) -> DataFrame:

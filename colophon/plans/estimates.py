@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.functions.lists import distinct_entries
-from colophon.plans.collaboration import decade_links, memberships
+from colophon.operators.counting import sum_by
+from colophon.plans.collaboration import author_decade_degree, memberships
 from colophon.plans.papers import (
     ALL,
-    PAIR,
     PAPER_KEY,
     authorships_or_paper,
     credits_of,
@@ -100,11 +100,8 @@ def approx_degree_quantiles(
     papers: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Quantiles of collaborators per author in each decade, counting lone authors with 0."""
-    ends = decade_links(papers).select(
-        "decade", F.explode(F.array(*PAIR)).alias("author"), F.lit(1).alias("links")
-    )
-    present = credits_of(dated(papers)).select("decade", "author", F.lit(0))
-    degrees = ends.union(present).groupBy("decade", "author").agg(F.sum("links").alias("degree"))
+    present = credits_of(dated(papers)).select("author", "decade", F.lit(0).alias("degree"))
+    degrees = sum_by(present.union(author_decade_degree(papers)), ["author", "decade"], ["degree"])
     quantiles = F.percentile_approx("degree", [p / 100 for p in percentiles], _QUANTILE_ACCURACY)
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "quantiles")
     return (

@@ -138,6 +138,11 @@ def authorships_or_paper(papers: DataFrame) -> DataFrame:
     )
 
 
+def teams_of(papers: DataFrame, *context: str | Column) -> DataFrame:
+    """The distinct names on each co-written paper, as the list `authors`, with its `context`."""
+    return cowritten(papers).select(distinct_entries(F.col("authors")).alias("authors"), *context)
+
+
 def coauthor_pairs(
     papers: DataFrame, *context: str | Column, copies: str | None = None
 ) -> DataFrame:
@@ -145,9 +150,7 @@ def coauthor_pairs(
 
     One row may stand for several papers; their number is in the column `copies`, if one is named.
     """
-    names = distinct_entries(F.col("authors")).alias("authors")
-    teams = cowritten(papers).select(names, *context)
-    return explode_pairs(teams, "authors", *PAIR, copies)
+    return explode_pairs(teams_of(papers, *context), "authors", *PAIR, copies)
 
 
 def count_per_area(

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.operators.counting import count_by, sum_by
+from colophon.operators.sizing import shuffle_partitions
 from colophon.operators.skew import lookup_ends, lookup_join, with_group_totals
-from colophon.operators.unnest import both_directions, explode_pairs
+from colophon.operators.unnest import STRIP_WIDTH, both_directions, explode_pairs
 from colophon.sources.scratch import materialize
 
 # How many pairs a table's lists may be expanded into, per entry that they hold.
@@ -78,6 +79,22 @@ class Blocs:
         ones = self.members.select("id", *self._within, F.lit(1).alias(name))
         return self.handed_out(self.pooled(ones, [name]).withColumn(name, F.col(name) - 1))
 
+    def expanded(self, links: DataFrame) -> DataFrame:
+        """The different entries `a` and `b` behind some `links`, for a job that needs each pair.
+
+        They meet in strips of `a_bloc`, so that two large blocs are expanded by many tasks.
+        """
+        keys = [*self._within, "a_bloc", "strip"]
+        n_strips = F.ceil(F.col("size") / STRIP_WIDTH)
+        members = self.members.withColumn("strip", F.pmod(F.xxhash64("id"), n_strips))
+        firsts = members.withColumnsRenamed({"id": "a", "bloc": "a_bloc"})
+        wanted = links.select(*self._within, "a_bloc", F.col("b_bloc").alias("bloc"))
+        strips = lookup_join(wanted, firsts.select(*keys).distinct(), [*self._within, "a_bloc"])
+        seconds = self.handed_out(strips).withColumnRenamed("id", "b")
+        spread = seconds.repartition(shuffle_partitions(links), *keys)
+        pairs = spread.join(firsts, keys).where(F.col("a") != F.col("b"))
+        return pairs.select(*self._within, "a", "b")
+
     def _find_members(self, seats: DataFrame, traits: Sequence[Column]) -> DataFrame:
         # An entry's set of lists is compared as a 128-bit digest, which tasks can build in parts.
         digest = [F.bit_xor(F.xxhash64("list", F.lit(half))) for half in (0, 1)]

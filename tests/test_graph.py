@@ -8,6 +8,7 @@ import pytest
 from colophon.functions.areas import NAMED_AREAS
 from colophon.functions.years import DECADES
 from colophon.graph import cores, diffusion, groups, paths, separation, triangles
+from colophon.operators.blocs import PAIRS_PER_ENTRY_SETTING
 from tests import models
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.samples import teams_as_tables
@@ -28,8 +29,10 @@ def _shapes() -> list[list[str]]:
     ]
 
 
-@pytest.fixture(params=["tiny", "awkward", "shapes", "empty"])
-def folder(request, data, tmp_path) -> str:
+@pytest.fixture(params=["tiny", "awkward", "shapes", "shapes_in_blocs", "empty"])
+def folder(request, data, settings, tmp_path) -> str:
+    if request.param == "shapes_in_blocs":
+        settings({PAIRS_PER_ENTRY_SETTING: "1"})
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
     return data.get(request.param) or teams_as_tables(tmp_path, _shapes())
@@ -141,6 +144,10 @@ def test_sampled_betweenness_finds_the_leading_brokers(spark, data):
 @pytest.mark.parametrize(
     "job", [triangles.run_coauthor_clustering, triangles.run_collaborator_suggestions]
 )
-def test_hubs_and_overlapping_cliques_are_counted_exactly(spark, tmp_path, as_if_large, job):
+@pytest.mark.parametrize("pairs_per_entry", ["1", "16"])
+def test_hubs_and_overlapping_cliques_are_counted_exactly(
+    spark, settings, tmp_path, as_if_large, job, pairs_per_entry
+):
+    settings({PAIRS_PER_ENTRY_SETTING: pairs_per_entry})
     folder = teams_as_tables(tmp_path, _shapes())
     assert_matches_definition(job(spark, folder), job, folder)

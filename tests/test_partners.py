@@ -88,6 +88,14 @@ def test_neighbours_hear_each_other_once(spark, lists):
         assert_same_rows(neighbours.commonest(labels), modes)
 
 
+def test_blocs_expand_into_the_pairs_of_their_lists(spark):
+    spans = [range(0, 100), range(60, 130)]
+    lists = spark.createDataFrame([(list(span),) for span in spans], "items array<int>")
+    _, blocs = split_lists(lists, "items")
+    expected = {pair for span in spans for pair in permutations(span, 2)}
+    assert_same_rows(blocs.expanded(blocs.links), expected)
+
+
 def test_ten_billion_pairs_are_counted_without_being_formed(spark):
     lists = spark.range(0, 80_000, 40_000).selectExpr("sequence(id, id + 99999) AS items")
     counts = count_partners(lists, "items", "entry", "n").groupBy("n").count()

@@ -7,13 +7,14 @@ holds for each pair of entries then follows by arithmetic from the pairs of bloc
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.operators.counting import count_by, sum_by
 from colophon.operators.sizing import shuffle_partitions
-from colophon.operators.skew import lookup_ends, lookup_join, with_group_totals
+from colophon.operators.skew import HotKeys, lookup_ends, lookup_join, with_group_totals
 from colophon.operators.unnest import STRIP_WIDTH, both_directions, explode_pairs
 from colophon.sources.scratch import materialize
 
@@ -61,18 +62,18 @@ class Blocs:
     def pooled(self, values: DataFrame, sums: Sequence[str]) -> DataFrame:
         """Per `bloc`, the `sums` over each `id` of `values` that shares a list with it.
 
-        That includes the bloc's own members. Further columns of `values` are kept as keys.
+        That includes the bloc's own members. Further columns of `values` are kept as keys; an
+        `id` should have few rows.
         """
         keys = ["bloc", *values.drop("id", *sums).columns]
-        placed = lookup_join(values, self.members.drop("size"), [*self._within, "id"])
+        placed = values.join(self.members.drop("size"), [*self._within, "id"])
         own = sum_by(placed, keys, sums).withColumnRenamed("bloc", "b_bloc")
-        links = self.links.select(*self._within, F.col("a_bloc").alias("bloc"), "b_bloc").distinct()
-        return sum_by(lookup_join(links, own, [*self._within, "b_bloc"]), keys, sums)
+        adjacent, hubs = self._adjacency
+        return sum_by(hubs.join(adjacent, own), keys, sums)
 
     def handed_out(self, per_bloc: DataFrame) -> DataFrame:
         """The rows of each `bloc`, repeated for the `id` of each of its members."""
-        members = self.members.drop("size")
-        return lookup_join(members, per_bloc, [*self._within, "bloc"]).drop("bloc")
+        return self._largest.join(self.members.drop("size"), per_bloc).drop("bloc")
 
     def partner_counts(self, name: str) -> DataFrame:
         """Each member's `id` and the number of other entries in its lists, as the column `name`."""
@@ -95,6 +96,17 @@ class Blocs:
         pairs = spread.join(firsts, keys).where(F.col("a") != F.col("b"))
         return pairs.select(*self._within, "a", "b")
 
+    @cached_property
+    def _largest(self) -> HotKeys:
+        return HotKeys.of(self.members, [*self._within, "bloc"])
+
+    @cached_property
+    def _adjacency(self) -> tuple[DataFrame, HotKeys]:
+        """Each `bloc` and linked `b_bloc` once, and the blocs with most links."""
+        ends = self.links.select(*self._within, F.col("a_bloc").alias("bloc"), "b_bloc")
+        adjacent = ends if self._context == self._within else materialize(ends.distinct())
+        return adjacent, HotKeys.of(adjacent, [*self._within, "b_bloc"])
+
     def _find_members(self, seats: DataFrame, traits: Sequence[Column]) -> DataFrame:
         # An entry's set of lists is compared as a 128-bit digest, which tasks can build in parts.
         digest = [F.bit_xor(F.xxhash64("list", F.lit(half))) for half in (0, 1)]

@@ -60,7 +60,7 @@ class Neighbours:
         if self.blocs is None:
             return direct
         pooled = self.blocs.handed_out(self.blocs.pooled(values, sums))
-        own = lookup_join(values, self.blocs.members, ["id"], "semi")
+        own = values.join(self.blocs.members, "id", "semi")
         taken_back = own.withColumns({name: -F.col(name) for name in sums})
         return direct.unionByName(pooled).unionByName(taken_back)
 

@@ -11,7 +11,8 @@ from colophon.functions.years import parse_year
 from colophon.plans import reports
 from colophon.plans.papers import read_labelled, unify
 from colophon.sources.catalog import Source, read_table
-from colophon.sources.output import Destination, Output, concurrently
+from colophon.sources.output import Destination, Output
+from colophon.sources.parallel import concurrently
 from colophon.sources.schemas import ARTICLE, INPROCEEDINGS
 
 

@@ -6,6 +6,7 @@ name on a paper. Names are compared exactly.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from colophon.functions.years import decade_label, parse_year
 from colophon.operators.counting import count_where
 from colophon.operators.unnest import explode_entries, explode_pairs
 from colophon.sources.catalog import Source, as_catalog, read_table
+from colophon.sources.parallel import concurrently
 from colophon.sources.schemas import ARTICLE, INPROCEEDINGS, VENUE_FIELD, require_columns
 
 PAPER_KEY = ["kind", "_id"]
@@ -40,7 +42,7 @@ def paper_columns(collection: DataFrame, kind: str) -> dict[str, Column]:
     present = set(collection.columns) - ({"area"} if kind == ARTICLE else set())
 
     def text(field: str) -> Column:
-        return (F.col(field) if field in present else F.lit(None)).cast("string")
+        return F.expr(f"CAST({field if field in present else 'NULL'} AS STRING)")
 
     yr = parse_year(F.col("year"))
     return {
@@ -90,9 +92,17 @@ def read_conference_papers(
     return as_papers(read_labelled(spark, source, areas), INPROCEEDINGS)
 
 
+def read_journal_papers(spark: SparkSession, source: Source) -> DataFrame:
+    """The journal collection as a table of papers."""
+    return as_papers(read_table(spark, source, ARTICLE), ARTICLE)
+
+
 def read_papers(spark: SparkSession, source: Source) -> DataFrame:
     """Both collections as one labelled table of papers."""
-    return unify(read_table(spark, source, ARTICLE), read_labelled(spark, source))
+    # Opening a table waits for a listing of its files and for a footer, so both open at once.
+    readers = read_journal_papers, read_conference_papers
+    journal, conference = concurrently(spark, [partial(read, spark, source) for read in readers])
+    return journal.union(conference)
 
 
 def dated(papers: DataFrame) -> DataFrame:

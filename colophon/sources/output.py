@@ -2,23 +2,20 @@
 
 import os
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from contextlib import ExitStack
 from functools import partial
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from colophon.sources.catalog import Source, as_catalog
 from colophon.sources.files import Files
+from colophon.sources.parallel import concurrently
 from colophon.sources.schemas import SCHEMAS
 from colophon.sources.scratch import shared_folder
 from colophon.sources.versioned import VersionedTable
 
 Destination = str | os.PathLike | None
-Result = TypeVar("Result")
 
 
 class OutputLocationError(ValueError):
@@ -63,10 +60,3 @@ class Output:
 
     def _as_prefix(self, path: str) -> str:
         return Files(self.spark, path).qualified(path) + "/"
-
-
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark actions together, so that one's last tasks don't idle the rest."""
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]

@@ -1,7 +1,7 @@
 """Exact figures about *partners*: different entries that share a list.
 
-Lists must be free of nulls and repeats; see `distinct_entries`. Short lists are expanded into
-pairs. Long ones count in full too, but through their blocs; see `colophon.operators.blocs`.
+Lists hold texts or integers, without nulls and repeats; see `distinct_entries`. Short lists are
+expanded into pairs. Long ones count in full too, but through `colophon.operators.blocs`.
 """
 
 from collections.abc import Sequence

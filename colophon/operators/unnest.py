@@ -29,7 +29,8 @@ def explode_pairs(
     """Replace the list `items` by one row per pair of its entries, with `first < second`.
 
     The lists must be free of nulls and repeats; see `distinct_entries`. Pairs never reach across
-    rows, and no list is cut short.
+    rows, and no list is cut short. Lists of structs must not come straight from a Parquet scan:
+    Spark sorts a long list in several threads, which the scan's decoder does not allow.
 
     Lists are first split into strips, each pairing at most `strip_width` entries with those after
     them, and equal strips are merged. A very long list is thus spread over many tasks, and any

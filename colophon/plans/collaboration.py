@@ -5,11 +5,11 @@ lists only and are aggregated before any shuffle, so a prolific author is spread
 Jobs that only count or rank pairs do not even form those of a huge team.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colophon.functions.years import in_period
-from colophon.operators.counting import count_by, join_zero_fill
+from colophon.operators.counting import count_by, join_zero_fill, sum_by
 from colophon.operators.partners import closest_pairs, count_partners, pair_groups
 from colophon.operators.ranking import top_k_per_group
 from colophon.operators.skew import lookup_join
@@ -158,14 +158,16 @@ def cross_area_collaboration(papers: DataFrame) -> DataFrame:
     placed = lookup_join(
         signed.select(*PAPER_KEY, "decade", "author"), main_areas(papers), ["author", "decade"]
     )
-    teams = placed.groupBy(*PAPER_KEY, "decade").agg(
-        F.collect_list(F.struct("main_area", "author")).alias("team")
-    )
-    teams = materialize(teams.select("decade", "team").where(F.size("team") > 1))
-    pairs = pair_groups(teams, "team", traits=[F.col("id.main_area")])
-    return pairs.groupBy(
-        "decade", F.col("a.main_area").alias("area_a"), F.col("b.main_area").alias("area_b")
-    ).agg(F.sum("n_pairs").alias("n_pairs"))
+    # Each name is prefixed with its area, so that pairs come ordered by area.
+    tagged = F.collect_list(F.concat_ws(":", "main_area", "author")).alias("team")
+    teams = placed.groupBy(*PAPER_KEY, "decade").agg(tagged).where(F.size("team") > 1)
+
+    def area(entry: str) -> Column:
+        return F.substring_index(entry, ":", 1)
+
+    pairs = pair_groups(materialize(teams.select("decade", "team")), "team", traits=[area("id")])
+    between = pairs.withColumns({"area_a": area("a"), "area_b": area("b")})
+    return sum_by(between, ["decade", "area_a", "area_b"], ["n_pairs"])
 
 
 def run_cross_area_collaboration(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,8 +12,10 @@ from colophon.operators.blocs import PAIRS_PER_ENTRY_SETTING, split_lists
 from colophon.operators.messaging import Neighbours, Routes
 from colophon.operators.partners import closest_pairs, count_partners, pair_groups
 from colophon.operators.unnest import both_directions, explode_pairs
+from colophon.plans.collaboration import run_cross_area_collaboration
 from tests import models
 from tests.compare import assert_same_rows, rows_of
+from tests.samples import write_tables
 
 
 def _lists() -> list[tuple[int, list[int]]]:
@@ -100,3 +102,15 @@ def test_ten_billion_pairs_are_counted_without_being_formed(spark):
     lists = spark.range(0, 80_000, 40_000).selectExpr("sequence(id, id + 99999) AS items")
     counts = count_partners(lists, "items", "entry", "n").groupBy("n").count()
     assert_same_rows(counts, [(99_999, 80_000), (139_999, 60_000)])
+
+
+def test_the_pairs_of_a_huge_team_are_counted_by_area(spark, tmp_path):
+    names = [f"N{n}" for n in range(30_000)]
+    halves = [("p1", "2011", names[:10_000], "VLDB"), ("p2", "2012", names[10_000:], "STOC")]
+    folder = write_tables(tmp_path, article=[("a1", "2013", names)], inproceedings=halves)
+    expected = [
+        ("2010s", "Database", "Database", 10_000 * 9_999 // 2),
+        ("2010s", "Database", "Theory", 10_000 * 20_000),
+        ("2010s", "Theory", "Theory", 20_000 * 19_999 // 2),
+    ]
+    assert_same_rows(run_cross_area_collaboration(spark, folder), expected)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from colophon.functions.years import DECADES
 from colophon.graph.network import CoauthorNetwork
 from colophon.operators.components import connected_components
-from colophon.operators.counting import count_by, domain_cells, join_zero_fill
+from colophon.operators.counting import domain_cells, join_zero_fill, sum_by
+from colophon.operators.partners import pair_groups
 from colophon.operators.skew import with_group_totals
-from colophon.operators.unnest import explode_pairs
 from colophon.plans.papers import credits_of, dated, read_papers
 from colophon.sources.catalog import Source
 from colophon.sources.scratch import Checkpoint, materialize
@@ -47,10 +47,10 @@ def _from_then_on(rows: DataFrame) -> DataFrame:
 
 
 def _count_so_far(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Per decade, the number of distinct `keys` that have occurred by its end."""
-    debuts = rows.groupBy(*keys).agg(F.min("decade").alias("decade"))
-    arrivals = _from_then_on(count_by(debuts, ["decade"], name))
-    return arrivals.groupBy("decade").agg(F.sum(name).alias(name))
+    """Per decade, the sum of `name` over the distinct `keys` that have occurred by its end."""
+    debuts = rows.groupBy(*keys, name).agg(F.min("decade").alias("decade"))
+    arrivals = _from_then_on(sum_by(debuts, ["decade"], [name]))
+    return sum_by(arrivals, ["decade"], [name])
 
 
 def network_growth(papers: DataFrame) -> DataFrame:
@@ -74,10 +74,12 @@ def network_growth(papers: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("count") - 1).alias("n_merged"), F.max("count").alias("largest"))
     )
 
+    authors = credits_of(period).withColumn("n_authors", F.lit(1))
+    pairs = pair_groups(teams, "members").withColumnRenamed("n_pairs", "n_links")
     figures = domain_cells(papers.sparkSession, {"decade": DECADES})
     for part in (
-        _count_so_far(credits_of(period), ["author"], "n_authors"),
-        _count_so_far(explode_pairs(teams, "members", "a", "b"), ["a", "b"], "n_links"),
+        _count_so_far(authors, ["author"], "n_authors"),
+        _count_so_far(pairs, ["a", "b", "pooled"], "n_links"),
         merged,
     ):
         figures = join_zero_fill(figures, part, ["decade"], "left")

@@ -1,9 +1,11 @@
 """Decisions that depend on how large Spark expects a frame to be."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Estimates count compressed bytes, and the tasks that ask for a width multiply their input.
 _BYTES_PER_TASK = 4 * 2**20
+_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -22,5 +24,10 @@ def is_small(frame: DataFrame) -> bool:
     return _estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a frame of a few numbers per row for broadcast, if its counted rows are few enough."""
+    return F.broadcast(frame) if n_rows <= _MAX_BROADCAST_ROWS else frame
+
+
 def _estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

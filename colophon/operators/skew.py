@@ -1,33 +1,35 @@
 """Joins that stay balanced when a few keys hold much of a table."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
-from colophon.operators.sizing import is_small, shuffle_partitions
+from colophon.operators.sizing import broadcast_if_few, is_small, shuffle_partitions
+from colophon.sources.scratch import Checkpoint
 
 SALT = "_salt"
+_HASH, _PARTS = "_key_hash", "_parts"
 
 # The number of rows of one key that a single task is expected to take.
 ROWS_PER_KEY_SETTING = "spark.colophon.skew.rowsPerKey"
 _DEFAULT_ROWS_PER_KEY = 100_000
-_MAX_HOT_KEYS = 256
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest values of `keys` in a table: each one's hash, and in how many parts to cut it.
+    """The heavy values of `keys` in a table, however many there are.
 
-    It only steers where rows go. A key that is missed, or wrongly included, joins all the same.
+    `parts` is a stored table of each one's hash and the number of parts to cut it in, or None if
+    no key is heavy. It only steers where rows go. A key that is missed, or wrongly included, joins
+    all the same.
     """
 
     keys: Sequence[str]
-    parts: Mapping[int, int]
+    parts: DataFrame | None = None
 
     @classmethod
     def of(cls, frame: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -35,46 +37,51 @@ class HotKeys:
         spark = frame.sparkSession
         rows_per_key = int(spark.conf.get(ROWS_PER_KEY_SETTING, str(_DEFAULT_ROWS_PER_KEY)))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / rows_per_key)
-        heaviest = (
-            frame.select(F.xxhash64(*keys).alias("key"))
+        load = F.ceil(F.count("*") / (fraction * rows_per_key))
+        heavy = Checkpoint(
+            frame.select(F.xxhash64(*keys).alias(_HASH))
             .sample(fraction, seed=0)
-            .groupBy("key")
-            .agg((F.count("*") / (fraction * rows_per_key)).alias("load"))
-            .where(F.col("load") > 1)
-            .orderBy(F.desc("load"))
-            .take(_MAX_HOT_KEYS)
+            .groupBy(_HASH)
+            .agg(F.least(load, F.lit(4 * shuffle_partitions(frame))).cast("int").alias(_PARTS))
+            .where(F.col(_PARTS) > 1)
         )
-        most = 4 * shuffle_partitions(frame)
-        return cls(keys, {key: min(math.ceil(load), most) for key, load in heaviest})
+        if heavy.rows.isEmpty():
+            heavy.release()
+            return cls(keys)
+        return cls(keys, broadcast_if_few(heavy.rows, heavy.rows.count()))
 
     @property
     def join_keys(self) -> list[str]:
         """The columns on which a scattered and a replicated table meet."""
-        return [*self.keys, SALT] if self.parts else list(self.keys)
+        return list(self.keys) if self.parts is None else [*self.keys, SALT]
 
     def scatter(self, frame: DataFrame) -> DataFrame:
         """Give each row of a hot key one of the key's salts, the same one on every retry."""
-        if not self.parts:
+        if self.parts is None:
             return frame
-        # Sums of floats and collected lists can come out differently when a task is run again.
-        stable = [f.name for f in frame.schema if isinstance(f.dataType, IntegralType | StringType)]
-        spread = F.hash(F.lit(0), *(F.col(f"`{name}`") for name in stable))
-        return frame.withColumn(SALT, F.pmod(spread, self._parts_of_row()))
+        stable = [F.col(f"`{field.name}`") for field in frame.schema if _is_stable(field.dataType)]
+        return self._salted(frame, F.pmod(F.hash(F.lit(0), *stable), F.col(_PARTS)))
 
     def replicate(self, frame: DataFrame) -> DataFrame:
         """Repeat each row of a hot key once for each of the key's salts."""
-        if not self.parts:
+        if self.parts is None:
             return frame
-        return frame.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._parts_of_row() - 1)))
+        return self._salted(frame, F.explode(F.sequence(F.lit(0), F.col(_PARTS) - 1)))
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join on `keys`, scattering `facts` and replicating `lookup`."""
         return self.scatter(facts).join(self.replicate(lookup), self.join_keys, how).drop(SALT)
 
-    def _parts_of_row(self) -> Column:
-        key = F.xxhash64(*self.keys)
-        table = F.map_from_arrays(F.lit(list(self.parts)), F.lit(list(self.parts.values())))
-        return F.when(key.isin(*self.parts), table[key]).otherwise(1)
+    def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
+        found = frame.withColumn(_HASH, F.xxhash64(*self.keys)).join(self.parts, _HASH, "left")
+        return found.fillna(1, [_PARTS]).withColumn(SALT, salt).drop(_HASH, _PARTS)
+
+
+def _is_stable(data_type: DataType) -> bool:
+    # Sums of floats and collected lists can come out differently when a task is run again.
+    if isinstance(data_type, StructType):
+        return all(_is_stable(field.dataType) for field in data_type)
+    return isinstance(data_type, IntegralType | StringType)
 
 
 def lookup_join(
@@ -116,4 +123,4 @@ def with_group_totals(frame: DataFrame, keys: Sequence[str], **totals: Column) -
 
 
 def _keys_to_salt(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> HotKeys:
-    return HotKeys(keys, {}) if is_small(lookup) or is_small(facts) else HotKeys.of(facts, keys)
+    return HotKeys(keys) if is_small(lookup) or is_small(facts) else HotKeys.of(facts, keys)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from colophon.operators import components
 from colophon.operators.counting import histogram, join_zero_fill
 from colophon.operators.ordering import sequence_rows
-from colophon.operators.skew import HotKeys, lookup_join
+from colophon.operators.skew import SALT, HotKeys, lookup_join
 from colophon.operators.unnest import explode_pairs
 from colophon.operators.updates import DuplicateKeyError, replace_by_key, update_by_key
 from colophon.sources.schemas import SchemaError
@@ -57,11 +57,18 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
 
 def test_a_salted_lookup_spreads_hot_keys(spark, skewed, as_if_large):
     lookup = spark.range(500).selectExpr("id AS key", "id AS found")
-    assert len(HotKeys.of(skewed, ["key"]).parts) == 2
+    assert HotKeys.of(skewed, ["key"]).parts.count() == 2
     assert _largest_task_share(skewed.join(lookup, "key", "left")) > 1 / 3
     assert _largest_task_share(lookup_join(skewed, lookup, ["key"], "left")) < 0.25
 
 
+def test_any_number_of_hot_keys_is_split(spark, as_if_large):
+    facts = spark.range(50_000).selectExpr("id", "id % 1000 AS key")
+    salted = HotKeys.of(facts, ["key"]).scatter(facts)
+    salts = salted.groupBy("key").agg(F.count_distinct(SALT).alias("n"))
+    assert salts.where("n > 1").count() == 1000
+
+
 def test_sequenced_rows_equal_a_window_but_spread_large_groups(skewed, as_if_large):
     group = Window.partitionBy("key").orderBy("value", "id")
     expected = skewed.select(

@@ -5,13 +5,22 @@ size, so that the next join is broadcast only if it really is small.
 """
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from posixpath import basename, dirname
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from colophon.sources.files import TemporaryFolder, glob_literal
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_Arguments = ParamSpec("_Arguments")
+_made: ContextVar[list["Checkpoint"]] = ContextVar("checkpoints of the running job")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,6 +35,22 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a query's shuffle files when it ends, not at some later garbage collection.
+
+    A session that has chosen a value for the setting keeps it.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 class Checkpoint:
     """A frame computed once and written out. Its `rows` last until released, or the run ends."""
 
@@ -33,7 +58,9 @@ class Checkpoint:
         spark = frame.sparkSession
         self._schema = frame.schema
         self._folder = TemporaryFolder(spark, shared_folder(spark))
-        frame.write.parquet(self._folder.path, mode="append")
+        _made.get([]).append(self)
+        with _short_lived_shuffles(spark):
+            frame.write.parquet(self._folder.path, mode="append")
         self.rows = self.rows_in(spark)
 
     def __enter__(self) -> DataFrame:
@@ -66,3 +93,27 @@ class Checkpoint:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, for a plan that reads it several times."""
     return Checkpoint(frame).rows
+
+
+def frees_scratch(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a job release the checkpoints that it made itself and that its result does not read."""
+
+    @wraps(job)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        made: list[Checkpoint] = []
+        needed: set[str] = set()
+        enclosing = _made.set(made)
+        try:
+            result = job(*args, **kwargs)
+            if made:
+                needed = {basename(dirname(file)) for file in result.inputFiles()}
+            return result
+        finally:
+            _made.reset(enclosing)
+            for checkpoint in made:
+                if basename(checkpoint._folder.path) in needed:
+                    _made.get([]).append(checkpoint)
+                else:
+                    checkpoint.release()
+
+    return run

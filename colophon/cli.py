@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -37,7 +37,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(flag, type=json.loads, default=default, metavar="JSON")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     repeated = {"type": _assignment, "action": "append", "default": []}
     common.add_argument("--input", required=True, help="the folder that holds the input tables")
@@ -49,9 +49,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--output", help="the folder to store the job's tables in")
     common.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
 
-    parser = argparse.ArgumentParser("colophon", description="Bibliography analytics on Spark.")
+    parser = argparse.ArgumentParser("colophon", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="name", required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted(jobs.items()):
         text = inspect.getdoc(job)
         command = commands.add_parser(
             name, parents=[common], help=text.splitlines()[0], description=text
@@ -62,9 +62,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job. A job that stores no tables of its own has its result stored under its name."""
-    args = _parser().parse_args(argv)
+    args = _parser(jobs or all_jobs()).parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("colophon").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"colophon {args.name}").getOrCreate()

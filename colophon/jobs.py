@@ -3,7 +3,7 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib.resources import files
 
 from pyspark.sql import DataFrame
@@ -18,10 +18,10 @@ def job_name(job: Job) -> str:
     return job.__name__.removeprefix(_PREFIX)
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(packages: Sequence[str] = _PACKAGES) -> dict[str, Job]:
     """Every job by name. Each takes `(spark, source)` and further optional arguments."""
     jobs = {}
-    for package in map(importlib.import_module, _PACKAGES):
+    for package in map(importlib.import_module, packages):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
             for name, job in inspect.getmembers(module, inspect.isfunction):

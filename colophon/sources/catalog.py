@@ -50,10 +50,12 @@ def as_catalog(source: Source) -> Catalog:
     return source if isinstance(source, Catalog) else Catalog(os.fspath(source))
 
 
-def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """All rows and columns of an input table, once its schema has passed the check."""
-    frame = _load(spark, as_catalog(source), table)
-    check_schema(frame, table)
+def read_table(
+    spark: SparkSession, source: Source, table: str, schemas: Mapping[str, StructType] = SCHEMAS
+) -> DataFrame:
+    """All rows and columns of an input table, once it has passed the check against `schemas`."""
+    frame = _load(spark, as_catalog(source), table, schemas[table])
+    check_schema(frame, table, schemas[table])
     return frame
 
 
@@ -80,7 +82,7 @@ def send_updates(updates: DataFrame, source: Source, table: str) -> None:
     writer.option(catalog.location_option, catalog.location(table)).mode("append").save()
 
 
-def _load(spark: SparkSession, catalog: Catalog, table: str) -> DataFrame:
+def _load(spark: SparkSession, catalog: Catalog, table: str, declared: StructType) -> DataFrame:
     location = catalog.location(table)
     if catalog.holds_files:
         published = VersionedTable(spark, location, catalog.format)
@@ -93,6 +95,5 @@ def _load(spark: SparkSession, catalog: Catalog, table: str) -> DataFrame:
     # Known fields get their declared types. The others are inferred, so a write-back keeps them.
     if "mode" not in catalog.options:
         reader = reader.option("mode", "FAILFAST")
-    declared = SCHEMAS[table]
     further = [found for found in reader.load().schema if found.name not in declared.names]
     return reader.schema(StructType([*declared, *further])).load()

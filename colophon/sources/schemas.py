@@ -73,9 +73,8 @@ def require_columns(frame: DataFrame, columns: Iterable[str], what: str) -> None
         raise SchemaError(f"{what} lacks the required column(s) {', '.join(missing)}")
 
 
-def check_schema(frame: DataFrame, table: str) -> None:
+def check_schema(frame: DataFrame, table: str, declared: StructType) -> None:
     """Raise `SchemaError` unless `frame` can serve as `table`. Further columns are welcome."""
-    declared = SCHEMAS[table]
     require_columns(frame, (name for name in declared.names if name not in _OPTIONAL), table)
     for field in frame.schema:
         if field.name in declared.names and not _fits(field, declared[field.name].dataType):

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from colophon.llm.batches import as_lists, bytes_of, map_columns, offsets_from, offsets_of
-from colophon.llm.documents import keyed_texts
+from colophon.llm.documents import keyed_texts, with_findings
 from colophon.llm.tables import read_corpus
 from colophon.operators.counting import count_by
 from colophon.sources.catalog import Source
@@ -134,7 +134,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 24 *
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).ids.alias("rare_ids"))
     )
-    complete = slotted.join(fetched, "doc", "left").select("doc.doc_id", "slots", "rare_ids")
+    complete = with_findings(slotted, fetched).select("doc.doc_id", "slots", "rare_ids")
     outputs = "n_tokens long, ids array<int>, packed binary"
     return map_columns(complete, ["slots", "rare_ids"], assemble, outputs)
 

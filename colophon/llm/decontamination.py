@@ -9,7 +9,7 @@ words themselves, which makes the result exact although the index holds only has
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.llm.documents import keyed_texts, without_documents
+from colophon.llm.documents import keyed_texts, keys_of, without_documents
 from colophon.llm.tables import read_corpus
 from colophon.llm.text import TERM, let, n_covered, span, terms
 from colophon.operators.counting import count_by
@@ -60,7 +60,6 @@ def find_matches(
     index = materialize(build_index(docs)) if index is None else index
     windows = materialize(_windows(benchmark, width))
     candidates = materialize(_intersect(index, windows, slop))
-    holders = materialize(candidates.select("holder"))
 
     def excerpts(padded: Column) -> Column:
         return F.transform(
@@ -74,8 +73,7 @@ def find_matches(
     found = materialize(
         keyed_texts(docs)
         .withColumn("holder", F.xxhash64("doc"))
-        # The bare keys are often few enough for Spark to broadcast, and then the texts stay put.
-        .join(holders, "holder", "semi")
+        .join(keys_of(candidates, "holder"), "holder", "semi")
         .join(candidates, "holder")
         .select("doc", F.inline(let(padded, excerpts)))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colophon.llm.text import let
+from colophon.operators.sizing import broadcast_if_few
 
 
 def document_key() -> Column:
@@ -30,9 +31,24 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def keys_of(stored: DataFrame, key: str = "doc") -> DataFrame:
+    """The `key` column of a stored table, to filter texts by.
+
+    If a count shows the keys to be few, they are broadcast and the texts stay where they lie.
+    Otherwise the join shuffles the texts once.
+    """
+    return broadcast_if_few(stored.select(key), stored.count())
+
+
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """`rows` with the columns of the one small row that `findings` may have for their `doc`."""
+    # The findings of a partition are hashed, so that its texts are neither sorted nor spilled.
+    return rows.join(findings.hint("shuffle_hash"), "doc", "left")
+
+
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs`, unchanged, whose key is no `doc` of `rejected`."""
-    return unpacked(keyed_rows(docs).join(rejected.select("doc"), "doc", "anti"))
+    """The rows of `docs`, unchanged, whose key is no `doc` of the stored table `rejected`."""
+    return unpacked(keyed_rows(docs).join(keys_of(rejected), "doc", "anti"))
 
 
 def without_lines(text: Column, numbers: Column) -> Column:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.llm.documents import keyed_rows, keyed_texts, unpacked, without_lines
+from colophon.llm.documents import keyed_rows, keyed_texts, unpacked, with_findings, without_lines
 from colophon.llm.tables import read_corpus
 from colophon.llm.text import WORD, let, trimmed
 from colophon.operators.skew import lookup_join
@@ -129,7 +129,7 @@ def delete_repeated_runs(
 
 
 def _cut(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    found = keyed_rows(docs).join(find_repeated_runs(docs, min_lines, min_words), "doc", "left")
+    found = with_findings(keyed_rows(docs), find_repeated_runs(docs, min_lines, min_words))
     cut = found.withColumn("text", without_lines(F.col("row.text"), F.col("numbers")))
     return cut.withColumn("kept", F.col("numbers").isNull() | F.col("text").rlike(WORD))
 

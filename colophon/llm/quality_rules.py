@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.llm.documents import keyed_rows, keyed_texts, unpacked, without_lines
+from colophon.llm.documents import keyed_rows, keyed_texts, unpacked, with_findings, without_lines
 from colophon.llm.tables import read_corpus
 from colophon.llm.text import WORD, let, n_covered, span, trimmed, words
 from colophon.operators.skew import lookup_join
@@ -128,7 +128,7 @@ def apply_quality_rules(docs: DataFrame, host: Column, limits: Limits = Limits()
     caller reads `text`.
     """
     measured = keyed_rows(docs, text_measures(F.col("text")).alias("measures"))
-    found = measured.join(find_boilerplate(docs, host, limits), "doc", "left")
+    found = with_findings(measured, find_boilerplate(docs, host, limits))
     measures, n_removed = F.col("measures"), F.zeroifnull("n_removed_words")
     repetitive = 100 * measures.n_repeat_words > limits.max_repeat_percent * measures.n_words
     base_failed = (measures.n_words < limits.min_words) | repetitive

@@ -21,16 +21,19 @@ def map_columns(
     `function` takes and returns one array per column. It gets a few megabytes at a time, measured
     on the first input, which holds texts or lists. No row is ever cut.
     """
-    carried = frame.drop(*inputs).schema
-    schema = StructType([*carried, *StructType.fromDDL(outputs)])
+    # Columns travel under their numbers, because Spark's Python calls trip over dots in names.
+    numbered = frame.toDF(*map(str, range(len(frame.columns))))
+    read = [str(frame.columns.index(name)) for name in inputs]
+    carried, added = numbered.drop(*read).schema, StructType.fromDDL(outputs)
+    schema = StructType([*carried, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _slices(batch, inputs[0]):
-                made = function(*rows.select(inputs).columns)
+            for rows in _slices(batch, read[0]):
+                made = function(*rows.select(read).columns)
                 yield pa.record_batch([*rows.select(carried.names).columns, *made], schema.names)
 
-    return frame.mapInArrow(run, schema)
+    return numbered.mapInArrow(run, schema).toDF(*frame.drop(*inputs).columns, *added.names)
 
 
 def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:

@@ -25,6 +25,8 @@ from colophon.sources.scratch import frees_scratch, materialize
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
+# Excerpts are whole words, as short texts are. Scripts without spaces are cut into pieces.
+_EXCERPT_WORD = r"\S{1,24}"
 _GRAM_BYTES = (2, 3, 4, 5)
 _BUCKET_BITS = 17
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -39,16 +41,16 @@ class Training:
     Attributes:
         max_rows: The bound on the sample of labelled texts. Languages are drawn by the square
             root of their size, so that rare ones are learned too.
-        excerpt_chars: Each sampled text gives one excerpt of each length, from anywhere in it.
+        excerpt_words: Each sampled text gives one excerpt of each length, from anywhere in it.
             They bound the sample's size, and teach the model how sure it may be of a short text.
         dimensions: The length of an embedding.
         steps: The updates of gradient descent, one excerpt each.
         learning_rate: Its first step size, which falls to 0 in a line.
-        precision: The share of accepted calibration excerpts that must be right.
+        precision: The share of the accepted calibration excerpts of each length that must be right.
     """
 
     max_rows: int = 6000
-    excerpt_chars: Sequence[int] = (12, 40, 150, 600)
+    excerpt_words: Sequence[int] = (1, 4, 20, 100)
     dimensions: int = 16
     steps: int = 40_000
     learning_rate: float = 1.0
@@ -142,13 +144,15 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     _descend(model, _Subwords(texts.filter(~held)).bags(), labels[~held], training, random)
     if not held.any():
         return model
-    return _calibrated(model, _Subwords(texts.filter(held)), labels[held], training.precision)
+    subwords, sizes = _Subwords(texts.filter(held)), sample["size"].to_numpy()[held]
+    return _calibrated(model, subwords, labels[held], sizes, training.precision)
 
 
 def _excerpts(labelled: DataFrame, training: Training) -> pa.Table:
     def excerpt(length: int) -> Column:
-        n_starts = F.greatest(F.length("text") - length + 1, F.lit(1))
-        return F.substring("text", F.pmod(F.hash("text", F.lit(length)), n_starts) + 1, length)
+        n_starts = F.greatest(F.size("words") - length + 1, F.lit(1))
+        start = F.pmod(F.hash("digest", F.lit(length)), n_starts) + 1
+        return F.array_join(F.slice("words", start, length), " ")
 
     usable = labelled.select("lang", "text", F.xxhash64("text").alias("digest")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
@@ -158,8 +162,12 @@ def _excerpts(labelled: DataFrame, training: Training) -> pa.Table:
     rank = (F.shiftrightunsigned("digest", 1) * F.sqrt("n")).alias("rank")
     ranked = lookup_join(keys, sizes, ["lang"]).select("lang", "digest", rank)
     chosen = materialize(ranked.orderBy("rank", "lang").limit(training.max_rows))
-    excerpts = F.explode(F.array(*map(excerpt, training.excerpt_chars))).alias("excerpt")
-    sample = usable.join(F.broadcast(chosen), ["lang", "digest"]).select("rank", "lang", excerpts)
+    excerpts = F.posexplode(F.array(*map(excerpt, training.excerpt_words))).alias("size", "excerpt")
+    sample = (
+        usable.join(F.broadcast(chosen), ["lang", "digest"])
+        .withColumn("words", F.regexp_extract_all("text", F.lit(_EXCERPT_WORD), 0))
+        .select("rank", "lang", excerpts)
+    )
     rows = sample.where(F.col("excerpt").rlike(_LETTER)).distinct().toArrow()
     return rows.sort_by([(name, "ascending") for name in rows.column_names])
 
@@ -193,9 +201,16 @@ def _descend(
 
 
 def _calibrated(
-    model: LanguageModel, subwords: _Subwords, labels: np.ndarray, precision: float
+    model: LanguageModel,
+    subwords: _Subwords,
+    labels: np.ndarray,
+    sizes: np.ndarray,
+    precision: float,
 ) -> LanguageModel:
-    """Scale the logits for the least log loss, then accept as much as `precision` allows."""
+    """Scale the logits for the least log loss, then accept as much as `precision` allows.
+
+    It must hold for each of the `sizes`, so that long, easy texts do not cover up for short ones.
+    """
     table, output = model.projection()
     logits = subwords.means(table) @ output
     # Platt's soft targets keep a sample without mistakes from making the model certain.
@@ -208,12 +223,16 @@ def _calibrated(
     grid = product(np.geomspace(0.02, 8, 27), np.linspace(0, 0.75, 7))
     model = min((replace(model, sharpness=s, growth=g) for s, g in grid), key=loss)
     probabilities = model.probabilities(logits, subwords.counts)
-    surest_first = np.argsort(-probabilities.max(axis=1), kind="stable")
-    right = (probabilities.argmax(axis=1) == labels)[surest_first]
-    precise = np.cumsum(right) >= precision * np.arange(1, len(right) + 1)
+    scores, right = probabilities.max(axis=1), probabilities.argmax(axis=1) == labels
+    least = [_least_score(scores[sizes == n], right[sizes == n], precision) for n in set(sizes)]
+    return replace(model, threshold=max(model.threshold, *least))
+
+
+def _least_score(scores: np.ndarray, right: np.ndarray, precision: float) -> float:
+    surest_first = np.argsort(-scores, kind="stable")
+    precise = np.cumsum(right[surest_first]) >= precision * np.arange(1, len(right) + 1)
     n_accepted = np.flatnonzero(precise).max(initial=-1) + 1
-    refused = probabilities[surest_first[n_accepted:]].max(initial=0)
-    return replace(model, threshold=max(model.threshold, np.nextafter(refused, 2)))
+    return np.nextafter(scores[surest_first[n_accepted:]].max(initial=0), 2)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

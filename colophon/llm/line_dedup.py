@@ -30,6 +30,11 @@ class _Winnowing:
     min_lines: int
     min_words: int
 
+    @property
+    def reach(self) -> int:
+        """The lines of the longest extension: a window, and enough to bridge blank lines."""
+        return max(self.min_lines, 2)
+
     def is_long(self, run: Column) -> Column:
         n_words = F.aggregate(run, F.lit(0), lambda total, line: total + line.n_words)
         return (F.size(run) >= self.min_lines) | (n_words >= self.min_words)
@@ -42,11 +47,11 @@ class _Winnowing:
             return F.array_min(F.get(F.filter(F.array(*runs), self.is_long), 0)).place
 
         def position(place: Column) -> Column:
-            centre = F.least(place, F.lit(self.min_lines - 1))
+            centre = F.least(place, F.lit(self.reach - 1))
             return F.struct(
                 lines[place].digest.alias("fingerprint"),
                 centre.alias("centre"),
-                F.slice(lines, place - centre + 1, centre + self.min_lines).alias("around"),
+                F.slice(lines, place - centre + 1, centre + self.reach).alias("around"),
             )
 
         selected = F.filter(F.transform(lines, minimum), lambda place: place.isNotNull())
@@ -59,8 +64,8 @@ class _Winnowing:
                 (centre >= back) & (centre + on < F.size(around)),
                 F.slice(around, centre - back + 1, back + on + 1),
             )
-            for back in range(self.min_lines)
-            for on in range(self.min_lines - back)
+            for back in range(self.reach)
+            for on in range(self.reach - back)
         ]
         return F.transform(
             F.filter(F.array(*runs), self.is_long),

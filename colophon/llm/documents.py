@@ -40,10 +40,10 @@ def keys_of(stored: DataFrame, key: str = "doc") -> DataFrame:
     return broadcast_if_few(stored.select(key), stored.count())
 
 
-def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+def with_findings(rows: DataFrame, findings: DataFrame, *further_keys: str) -> DataFrame:
     """`rows` with the columns of the one small row that `findings` may have for their `doc`."""
     # The findings of a partition are hashed, so that its texts are neither sorted nor spilled.
-    return rows.join(findings.hint("shuffle_hash"), "doc", "left")
+    return rows.join(findings.hint("shuffle_hash"), ["doc", *further_keys], "left")
 
 
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:

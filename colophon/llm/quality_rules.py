@@ -89,7 +89,7 @@ def _line_hash(line: Column) -> Column:
 
 @frees_scratch
 def find_boilerplate(docs: DataFrame, host: Column, limits: Limits = Limits()) -> DataFrame:
-    """Each `doc` with boilerplate, the `numbers` of those lines, and their `n_removed_words`."""
+    """Each `doc` and hashed `host` with boilerplate: the lines' `numbers` and `n_removed_words`."""
     texts = keyed_texts(docs, F.xxhash64(host).alias("host"))
     lines = materialize(
         texts.select("doc", "host", F.posexplode(F.split("text", "\n")).alias("number", "line"))
@@ -107,7 +107,7 @@ def find_boilerplate(docs: DataFrame, host: Column, limits: Limits = Limits()) -
     return materialize(
         lookup_join(lines, frequent, ["host", "line"], "semi")
         .distinct()
-        .groupBy("doc")
+        .groupBy("doc", "host")
         .agg(
             F.sort_array(F.collect_list("number")).alias("numbers"),
             F.sum("n_words").alias("n_removed_words"),
@@ -127,8 +127,8 @@ def apply_quality_rules(docs: DataFrame, host: Column, limits: Limits = Limits()
     A null or empty text stays as it is, has no words and fails. Texts are shuffled only if the
     caller reads `text`.
     """
-    measured = keyed_rows(docs, text_measures(F.col("text")).alias("measures"))
-    found = with_findings(measured, find_boilerplate(docs, host, limits))
+    further = F.xxhash64(host).alias("host"), text_measures(F.col("text")).alias("measures")
+    found = with_findings(keyed_rows(docs, *further), find_boilerplate(docs, host, limits), "host")
     measures, n_removed = F.col("measures"), F.zeroifnull("n_removed_words")
     repetitive = 100 * measures.n_repeat_words > limits.max_repeat_percent * measures.n_words
     base_failed = (measures.n_words < limits.min_words) | repetitive

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.llm.batches import map_columns
-from colophon.llm.documents import keyed_rows, keyed_texts, unpacked
+from colophon.llm.documents import keyed_rows, keyed_texts, keys_of, unpacked
 from colophon.llm.minhash import Similarity, merge_lists
 from colophon.llm.tables import read_corpus
 from colophon.operators.components import connected_components
@@ -49,7 +49,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     nodes = materialize(_nodes(sketches))
     prefixes = materialize(_prefixes(nodes, similarity))
     members = materialize(_members(prefixes))
-    sets = materialize(_sets(docs, nodes, prefixes.join(members, "node", "semi"), similarity))
+    sets = materialize(_sets(docs, prefixes, similarity))
 
     joined = materialize(_merged(_blocks(members), sets, similarity))
     tiles = materialize(_tiles(materialize(_unsettled(joined, sets, similarity))))
@@ -84,7 +84,7 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 
 
 def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `prefix` of each node that shares enough postings, and how `typical` those are."""
+    """Each node that shares enough postings, with its `prefix` and how `typical` those are."""
     postings = nodes.select("node", F.posexplode("signature").alias(*_POSTING))
     lists = materialize(count_by(postings, _POSTING, "length").where("length > 1"))
     # Postings that nobody shares are the rarest of all, and use up the rest of the prefix.
@@ -98,7 +98,7 @@ def _prefixes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .where(n_useful > 0)
         .select("node", "typical", F.slice("shared", 1, n_useful).alias("prefix"))
-        .join(nodes.select("node", "n_shingles"), "node")
+        .join(nodes.select("node", "doc", "n_shingles", "signature"), "node")
     )
 
 
@@ -111,17 +111,14 @@ def _members(prefixes: DataFrame) -> DataFrame:
     return listed.select("hub", "node", "n_shingles").distinct()
 
 
-def _sets(
-    docs: DataFrame, nodes: DataFrame, prefixes: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _sets(docs: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """All that a task needs of a node. Shingles outweigh their text, so they are made anew."""
-    wanted = nodes.join(prefixes.select("node", F.col("prefix.coordinate").alias("prefix")), "node")
-    keys = materialize(wanted.select("doc", "node"))
-    texts = keyed_texts(docs).join(keys, "doc").dropDuplicates(["doc"]).drop("doc")
-    shingled = map_columns(
-        texts, ["text"], lambda texts: [similarity.shingle_sets(texts)], "shingles array<long>"
+    texts = keyed_texts(docs).join(keys_of(prefixes), "doc", "semi").dropDuplicates(["doc"])
+    prefix = F.col("prefix.coordinate").alias("prefix")
+    wanted = texts.join(prefixes, "doc").select("node", "signature", prefix, "text")
+    return map_columns(
+        wanted, ["text"], lambda texts: [similarity.shingle_sets(texts)], "shingles array<long>"
     )
-    return shingled.join(wanted.select("node", "signature", "prefix"), "node")
 
 
 def _blocks(members: DataFrame) -> DataFrame:

@@ -110,6 +110,13 @@ def merge_lists(members: pa.Table, similarity: Similarity) -> np.ndarray:
     return families
 
 
+def differences(sets: pa.Array, member: int) -> pa.Array:
+    """Each of some sets without the shingles of the one at the place `member`."""
+    shingles, offsets = sets.flatten().to_numpy(), offsets_of(sets)
+    novel = ~np.isin(shingles, shingles[offsets[member] : offsets[member + 1]])
+    return as_lists(shingles[novel], offsets_from(novel)[offsets])
+
+
 class _PrefixLists:
     """The members of a block, posted under each coordinate and value of their prefixes."""
 

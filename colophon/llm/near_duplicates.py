@@ -7,8 +7,8 @@
    task, which counts collisions and confirms links on the full sets (`minhash.merge_lists`).
 4. A hub with many members is worked in small blocks that each hold the hub. This connects near
    copies in linear time, without their pairs.
-5. Members that do not reach their hub may still link across blocks. An exact bound on their
-   overlap rules most of them out, and the others meet all remaining members in bounded tiles.
+5. *Strays*, which do not reach their hub, may still link across blocks. That takes shared shingles
+   that the hub lacks, which rules most of them out. The others meet all members in bounded tiles.
 """
 
 from math import isqrt
@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from colophon.llm.batches import map_columns
 from colophon.llm.documents import keyed_rows, keyed_texts, keys_of, unpacked
-from colophon.llm.minhash import Similarity, merge_lists
+from colophon.llm.minhash import Similarity, differences, merge_lists
 from colophon.llm.tables import read_corpus
 from colophon.operators.components import connected_components
 from colophon.operators.counting import count_by
 from colophon.operators.sizing import shuffle_partitions, task_count
-from colophon.operators.skew import lookup_join
+from colophon.operators.skew import HotKeys, lookup_join
 from colophon.sources.catalog import Source
 from colophon.sources.scratch import frees_scratch, materialize
 
@@ -51,8 +51,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     members = materialize(_members(prefixes))
     sets = materialize(_sets(docs, prefixes, similarity))
 
-    joined = materialize(_merged(_blocks(members), sets, similarity))
-    tiles = materialize(_tiles(materialize(_unsettled(joined, sets, similarity))))
+    hubs = HotKeys.of(members, ["hub"])
+    joined = materialize(_merged(_blocks(members, hubs), sets, similarity))
+    tiles = materialize(_tiles(materialize(_unsettled(joined, hubs, similarity)), hubs))
     links = joined.unionByName(_merged(tiles, sets, similarity)).select("node", "family")
 
     keepers = materialize(_keepers(nodes, connected_components(links)))
@@ -121,64 +122,95 @@ def _sets(docs: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataF
     )
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """Each member in one `block` of its hub, and the hub in all of them."""
+def _blocks(members: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Seats for each member in one `block` of its hub, and for the hub in all of them."""
     by_number = F.ceil(F.count("*") / _BLOCK_MEMBERS)
     n_blocks = F.greatest(by_number, _n_blocks_to_fit(F.lit(True))).alias("n_blocks")
-    sized = lookup_join(members, materialize(members.groupBy("hub").agg(n_blocks)), ["hub"])
     every = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     own = F.array(F.pmod(F.xxhash64("node"), "n_blocks"))
-    block = F.explode(F.when(F.col("node") == F.col("hub"), every).otherwise(own))
-    family, probes = F.col("node").alias("family"), F.lit(True).alias("probes")
-    return sized.select("hub", block.alias("block"), "node", family, probes)
+    return hubs.join(members, members.groupBy("hub").agg(n_blocks)).select(
+        "hub",
+        F.explode(F.when(F.col("node") == F.col("hub"), every).otherwise(own)).alias("block"),
+        "node",
+        F.col("node").alias("family"),
+        F.lit(True).alias("probes"),
+        (F.col("n_blocks") > 1).alias("split"),
+    )
 
 
 def _merged(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `family` of each node in each block: a node that it reaches, if possible the hub."""
+    """The `family` of each node in each block: a node that it reaches, if possible the hub.
+
+    Where the hub is `split` into several blocks, `novel` holds the node's shingles that it lacks.
+    """
 
     def merge(members: pa.Table) -> pa.Table:
         families, hub = merge_lists(members, similarity), members["hub"][0].as_py()
-        for family in families[members["node"].to_numpy() == hub]:
+        is_hub, shingles = members["node"].to_numpy() == hub, members["shingles"].combine_chunks()
+        for family in families[is_hub]:
             families[families == family] = hub
-        return members.select(["hub", "block", "node"]).append_column("family", [families])
-
+        novel = pa.nulls(len(members), pa.list_(pa.int64()))
+        if members["split"][0].as_py():
+            novel = differences(shingles, is_hub.argmax())
+        found = {"family": families, "n_shingles": shingles.value_lengths().cast(pa.int64())}
+        seat = {name: members[name] for name in ("hub", "block", "node")}
+        return pa.table({**seat, **found, "novel": novel})
+
+    outputs = "hub long, block long, node long, family long, n_shingles long, novel array<long>"
     return (
         lookup_join(seats, sets, ["node"])
         .repartition(task_count(sets), "hub", "block")
         .groupBy("hub", "block")
-        .applyInArrow(merge, "hub long, block long, node long, family long")
+        .applyInArrow(merge, outputs)
     )
 
 
-def _unsettled(joined: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of hubs with several blocks that could have a link to another `family`."""
+def _unsettled(joined: DataFrame, hubs: HotKeys, similarity: Similarity) -> DataFrame:
+    """The members of split hubs with strays, less the strays that can link with no other family."""
+    members = materialize(_open_members(joined, hubs))
+    stray, seat = F.col("family") != F.col("hub"), ["hub", "node"]
+
+    def held(rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance").select(*seat, "family", F.explode("novel").alias("one"))
+
+    own, in_hub, in_strays = F.when(stray, F.col("family")), F.col("in_hub"), F.col("in_strays")
+    holders = F.bool_or(~stray).alias("in_hub"), (F.min(own) < F.max(own)).alias("in_strays")
+    spread = held(members).groupBy("hub", "one").agg(*holders)
+    common = materialize(spread.where(in_strays.isNotNull() & (in_hub | in_strays)))
+    shared = (
+        lookup_join(held(members.where(stray)), common, ["hub", "one"])
+        .groupBy(*seat)
+        .agg(F.count_if(in_hub).alias("in_hub"), F.count_if(in_strays).alias("in_strays"))
+    )
+    # Beside the hub's shingles, a stray can share the novel ones that the hub's family holds, as
+    # far as one member has room for them, or those that another family of strays holds.
+    beside = F.greatest(F.least(F.zeroifnull(in_hub), "most_novel"), in_strays)
+    at_most = F.col("n_shingles") - F.size("novel") + beside
+    hopeful = similarity.reached(at_most, F.col("n_shingles"), F.greatest("smallest", at_most))
+    bounded = members.join(shared, seat, "left")
+    return bounded.where(~stray | hopeful).select(*seat, "family", "n_shingles")
+
+
+def _open_members(joined: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Once, each member of a split hub with strays, and the extremes among that hub's members."""
     reached = F.col("family") == F.col("hub")
     totals = joined.groupBy("hub").agg(
         F.count_if(reached).alias("n_reached"),
+        F.min("n_shingles").alias("smallest"),
+        F.max(F.when(reached, F.size("novel"))).alias("most_novel"),
         ((F.max("block") > 0) & F.bool_or(~reached)).alias("open"),
     )
-    rated = materialize(lookup_join(joined, materialize(totals), ["hub"]))
+    rated = hubs.join(joined, totals)
     # A node that misses this hub counts to the largest family that it has found elsewhere.
     size = F.struct(F.when(reached, F.col("n_reached")), "family")
     homes = rated.groupBy("node").agg(F.max_by("family", size).alias("home"))
     family = F.when(reached, F.col("hub")).otherwise(F.col("home")).alias("family")
-    seated = rated.where("open").select("hub", "node", "family").distinct().join(homes, "node")
-    members = materialize(seated.join(sets, "node").select("hub", "node", family, "shingles"))
-
-    # A link between two families rests on shingles that more than one family holds.
-    n_shingles = F.size("shingles").cast("long").alias("n_shingles")
-    held = members.select("hub", "node", "family", n_shingles, F.explode("shingles").alias("one"))
-    spread = held.groupBy("hub", "one").agg((F.min("family") < F.max("family")).alias("common"))
-    common = lookup_join(held, materialize(spread.where("common")), ["hub", "one"], "semi")
-    bounds = materialize(count_by(common, ["hub", "node", "family", "n_shingles"], "n_common"))
-    smallest = materialize(bounds.groupBy("hub").agg(F.min("n_shingles").alias("smallest")))
-    partner = F.greatest("smallest", "n_common")
-    hopeful = similarity.reached(F.col("n_common"), F.col("n_shingles"), partner)
-    return lookup_join(bounds, smallest, ["hub"]).where(hopeful)
-
-
-def _tiles(members: DataFrame) -> DataFrame:
-    """Seats in which each member outside its hub's family probes all members of the hub."""
+    seated = rated.where("open AND (node != hub OR block = 0)").join(homes, "node")
+    return seated.select("hub", "node", family, "n_shingles", "novel", "smallest", "most_novel")
+
+
+def _tiles(members: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Seats in which each stray probes all members of its hub."""
     stray, side = F.col("family") != F.col("hub"), isqrt(shuffle_partitions(members))
 
     def n_strips(among: Column) -> Column:
@@ -189,13 +221,14 @@ def _tiles(members: DataFrame) -> DataFrame:
     shapes = members.groupBy("hub").agg(
         n_strips(stray).alias("n_rows"), n_strips(F.lit(True)).alias("n_columns")
     )
-    sized = lookup_join(members, materialize(shapes.where("n_rows > 0")), ["hub"])
+    sized = hubs.join(members, shapes.where("n_rows > 0"))
 
     def seats(frame: DataFrame, own: str, every: str, probes: bool) -> DataFrame:
         placed = frame.withColumn(own, F.pmod(F.xxhash64("node", "hub"), f"n_{own}s"))
         spread = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)))
         block = (F.col("row") * F.col("n_columns") + F.col("column")).alias("block")
-        return spread.select("hub", block, "node", "family", F.lit(probes).alias("probes"))
+        roles = F.lit(probes).alias("probes"), F.lit(False).alias("split")
+        return spread.select("hub", block, "node", "family", *roles)
 
     return seats(sized.where(stray), "row", "column", True).union(
         seats(sized, "column", "row", False)

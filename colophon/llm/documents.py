@@ -25,10 +25,9 @@ def keyed_rows(docs: DataFrame, *further: Column) -> DataFrame:
 
 def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     """The fields of `row`, in which `columns` replace those of the same name or are appended."""
-    row = F.col("row")
-    for name, value in columns.items():
-        row = row.withField(name, value)
-    return rows.select(row.alias("row")).select("row.*")
+    fields = {name.lower(): F.col("row")[name].alias(name) for name in rows.select("row.*").columns}
+    fields |= {name.lower(): value.alias(name) for name, value in columns.items()}
+    return rows.select(*fields.values())
 
 
 def keys_of(stored: DataFrame, key: str = "doc") -> DataFrame:

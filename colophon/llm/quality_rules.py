@@ -1,5 +1,6 @@
 """Rules on the words and lines of a text, and on the lines that a host repeats across texts."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,22 +64,38 @@ def text_measures(text: Column) -> Column:
 
 
 def _n_repeat_words(found: Column) -> Column:
-    # Sorting brings equal windows together, in n log n steps even if a text repeats one word.
-    def window(start: Column) -> Column:
-        joined = F.concat_ws(" ", *(found[start + step] for step in range(_REPEAT_WIDTH)))
-        return F.struct(joined.alias("words"), start.alias("start"))
+    """Sorting brings equal windows together, in n log n steps even if a text repeats one word.
 
-    def repeats(ordered: Column) -> Column:
+    Numbers sort much faster than strings, so words are compared only where a hash recurs.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [found[start + step] for step in range(_REPEAT_WIDTH)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
+
+    def spelt(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
+    entries = F.transform(F.sequence(F.lit(0), F.size(found) - _REPEAT_WIDTH), hashed)
+    suspects = _recurring(entries, lambda entry: F.shiftright(entry, 32))
+    repeated = _recurring(F.transform(suspects, spelt), lambda one: one.words)
+    spans = F.transform(repeated, lambda one: span(one.start, one.start + _REPEAT_WIDTH - 1))
+    return F.when(F.size(found) > _REPEAT_WIDTH, n_covered(spans)).otherwise(0)
+
+
+def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their `key`, which must lead their order, with another."""
+
+    def beside_an_equal(ordered: Column) -> Column:
         return F.filter(
             ordered,
-            lambda one, rank: (one.words == F.get(ordered, rank - 1).words)
-            | (one.words == F.get(ordered, rank + 1).words),
+            lambda one, rank: key(one).isin(*(key(F.get(ordered, rank + n)) for n in (-1, 1))),
         )
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(found) - _REPEAT_WIDTH), window)
-    repeated = let(F.sort_array(windows), repeats)
-    spans = F.transform(repeated, lambda one: span(one.start, one.start + _REPEAT_WIDTH - 1))
-    return F.when(F.size(found) > _REPEAT_WIDTH, n_covered(spans)).otherwise(0)
+    return let(F.sort_array(entries), beside_an_equal)
 
 
 def _line_hash(line: Column) -> Column:

@@ -29,14 +29,15 @@ def map_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _slices(batch, read[0]):
+            for rows in slices(batch, read[0]):
                 made = function(*rows.select(read).columns)
                 yield pa.record_batch([*rows.select(carried.names).columns, *made], schema.names)
 
     return numbered.mapInArrow(run, schema).toDF(*frame.drop(*inputs).columns, *added.names)
 
 
-def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows that hold a few megabytes of `column` each."""
     if pa.types.is_list(batch[column].type):
         sizes = 4 * np.diff(offsets_of(batch[column]))
     else:

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +22,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from colophon.llm.batches import as_lists, bytes_of, map_columns, offsets_from, offsets_of
+from colophon.llm.batches import as_lists, bytes_of, map_columns, offsets_from, offsets_of, slices
 from colophon.llm.documents import keyed_texts, with_findings
 from colophon.llm.tables import read_corpus
-from colophon.operators.counting import count_by
+from colophon.operators.counting import sum_by
 from colophon.sources.catalog import Source
 from colophon.sources.scratch import frees_scratch, materialize
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# A word takes the white space before it. It ends at the next, or at a stop that follows a letter.
-_SPACE = r"\p{IsWhite_Space}"
-_WORD = rf"{_SPACE}*+(?:[^{_SPACE}.,]++(?<=\p{{L}})|[^{_SPACE}]++)|{_SPACE}++"
+_SPACE, _STOP, _LETTER = (
+    np.isin(np.arange(256), list(members.encode())) for members in (whitespace, ".,", ascii_letters)
+)
+# The first two bytes of the white space characters beyond ASCII.
+_WIDE_SPACE = np.isin(np.arange(2**16), [0xC285, 0xC2A0, 0xE19A, 0xE1A0, 0xE280, 0xE281, 0xE380])
 _RARE = -1
 
 
@@ -77,6 +80,25 @@ class Vocabulary:
         return pa.table({"id": pa.array(list(tokens), pa.int32()), "piece": pieces})
 
 
+def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of some texts in a row, and each text's offsets among them.
+
+    A word takes the white space before it, and ends at the next or at a stop after a letter.
+    """
+    content, offsets = bytes_of(texts)
+    padded, marks = np.pad(content, (0, 3)), np.flatnonzero(content <= ord("."))
+    spaces, stops = (marks[kind.take(content[marks])] for kind in (_SPACE, _STOP))
+    third, second, last = (padded.take(spaces - back).astype(np.uint16) for back in (3, 2, 1))
+    after_wide = _WIDE_SPACE.take(third << 8 | second) | _WIDE_SPACE.take(second << 8 | last)
+    is_start = np.zeros(len(content) + 1, bool)
+    is_start[offsets] = True
+    is_start[spaces[~_SPACE.take(last) & ~after_wide]] = True
+    is_start[stops[_LETTER[padded[stops - 1]]]] = True
+    starts = np.flatnonzero(is_start).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, content)))
+    return words.dictionary_encode(), np.searchsorted(starts, offsets)
+
+
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct `word` of the texts, the number `n` of its occurrences, and its token `ids`."""
     definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition)
@@ -90,11 +112,18 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
             yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
-    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(_WORD), 0)).alias("word"))
-    counts = count_by(words, ["word"], "n")
+    counted = docs.select("text").mapInArrow(_count_words, "word string, n long")
+    counts = sum_by(counted, ["word"], ["n"])
     return counts.mapInArrow(encode_words, "word string, n long, ids array<int>")
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in slices(batch, "text"):
+            words, _ = _split(rows["text"])
+            yield pa.record_batch({"word": words.dictionary, "n": np.bincount(words.indices)})
+
+
 @frees_scratch
 def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 24 * 2**20) -> DataFrame:
     """The `doc_id`, `n_tokens` and token `ids` of each row, as the tokenizers library gives them.
@@ -107,14 +136,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 24 *
     table = materialize(word_table(docs, vocabulary))
     is_common = F.col("n") > _count_of_rare_words(table, broadcast_bytes)
     common = docs.sparkSession.sparkContext.broadcast(
-        table.where(is_common).select("word", "ids").toArrow().combine_chunks()
+        table.where(is_common).toArrow().sort_by([("n", "descending")]).drop("n").combine_chunks()
     )
 
     def look_up(texts: pa.Array) -> list[pa.Array]:
-        words, offsets = texts.flatten().cast(pa.string()), offsets_of(texts)
-        slots = pc.index_in(words, common.value["word"]).fill_null(_RARE).to_numpy()
-        rare = slots == _RARE
-        return [as_lists(slots, offsets), as_lists(words.filter(rare), offsets_from(rare)[offsets])]
+        words, offsets = _split(texts)
+        codes = pc.index_in(common.value["word"], words.dictionary).combine_chunks()
+        slot_of = np.full(len(words.dictionary), _RARE, np.int32)
+        slot_of[codes.drop_null().to_numpy()] = np.flatnonzero(codes.is_valid())
+        slots = slot_of.take(words.indices)
+        rare = np.flatnonzero(slots == _RARE)
+        spelt = words.take(rare).dictionary_decode()
+        return [as_lists(slots, offsets), as_lists(spelt, np.searchsorted(rare, offsets))]
 
     def assemble(texts: pa.Array, rare_ids: pa.Array) -> list[pa.Array | np.ndarray]:
         known, slots = common.value["ids"], texts.flatten().to_numpy().copy()
@@ -125,12 +158,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_bytes: int = 24 *
         packed = [part.tobytes() for part in np.split(ids.astype("<u4"), offsets[1:-1])]
         return [np.diff(offsets), as_lists(ids, offsets), pa.array(packed, pa.binary())]
 
-    split = keyed_texts(docs).withColumn("text", F.regexp_extract_all("text", F.lit(_WORD), 0))
     # This is computed twice, which costs less than storing a second copy of the corpus.
-    slotted = map_columns(split, ["text"], look_up, "slots array<int>, rare array<string>")
+    looked_up = "slots array<int>, rare array<string>"
+    slotted = map_columns(keyed_texts(docs), ["text"], look_up, looked_up)
     fetched = materialize(
         slotted.select("doc", F.posexplode("rare").alias("position", "word"))
         .join(table.where(~is_common), "word")
+        # The words of a text come from all tasks, so there is nothing to combine before they meet.
+        .repartition("doc")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).ids.alias("rare_ids"))
     )

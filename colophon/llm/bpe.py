@@ -19,12 +19,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from colophon.llm.batches import as_lists, bytes_of, map_columns, offsets_from, offsets_of, slices
-from colophon.llm.documents import keyed_texts, with_findings
+from colophon.llm.documents import keyed_texts, unpacked, with_findings
 from colophon.llm.tables import read_corpus
+from colophon.llm.text import let
 from colophon.operators.counting import sum_by
 from colophon.sources.catalog import Source
 from colophon.sources.scratch import frees_scratch, materialize
@@ -189,44 +189,19 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the `ids` of each row by their `text`, special tokens included.
 
     Null and unknown ids are skipped, so a null list gives an empty text. Bytes that are no UTF-8
-    become U+FFFD. The vocabulary has a fixed size and is broadcast; the join then keeps each row's
-    pieces together and in order, and they are put together again without a shuffle.
-    """
-    pieces = F.broadcast(encoded.sparkSession.createDataFrame(vocabulary.pieces()))
-    rows = encoded.withColumn("text", F.lit("")).select(
-        "ids", F.struct("*").dropFields("ids").alias("row")
-    )
-    joined = (
-        rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-        .join(pieces, "id", "left")
-        .select(F.when(F.zeroifnull("position") == 0, F.col("row")).alias("row"), "piece")
-    )
-    schema = StructType([joined.schema["row"]]).add("text", "string")
-    texts = joined.mapInArrow(_concatenated, schema)
-    return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
-
+    become U+FFFD, and each repeated row is returned.
 
-def _concatenated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the `piece`s from each filled `row` up to the next, which may come batches later."""
-
-    def finished(rows: pa.Array, texts: list[bytearray]) -> pa.RecordBatch:
-        decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
-        return pa.record_batch([rows, decoded], ["row", "text"])
-
-    rows: list[pa.Array] = []
-    texts: list[bytearray] = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["row"].is_valid())
-        content, offsets = bytes_of(batch["piece"])
-        continued, *begun = map(bytearray, np.split(content, offsets[starts]))
-        if texts:
-            texts[-1] += continued
-        if begun:
-            if texts:
-                yield finished(rows.pop(), texts)
-            rows, texts = [batch["row"].take(starts)], begun
-    if texts:
-        yield finished(rows.pop(), texts)
+    The ids are joined to the table of pieces on the map side. That table has a fixed size and goes
+    to every task as an array by id, so a row's ids keep their order and never become rows.
+    """
+    spark, table = encoded.sparkSession, vocabulary.pieces()
+    every_id = spark.range(pc.max(table["id"]).as_py() + 1)
+    entries = every_id.join(F.broadcast(spark.createDataFrame(table)), "id", "left")
+    by_id = F.sort_array(F.collect_list(F.struct("id", "piece"))).piece.cast("array<string>")
+    row = F.struct("*").withField("text", F.lit("")).dropFields("ids").alias("row")
+    rows = encoded.select(row, "ids", entries.agg(by_id).scalar().alias("pieces"))
+    joined = let(F.col("pieces"), lambda pieces: F.transform("ids", lambda n: F.get(pieces, n)))
+    return unpacked(rows, text=F.make_valid_utf8(F.concat_ws("", joined)))
 
 
 def run_token_round_trip(spark: SparkSession, source: Source, tokenizer: str = "") -> DataFrame:

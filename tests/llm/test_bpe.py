@@ -58,7 +58,8 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, library, settings):
     pick = random.Random(0)
     lists = [pick.choices(range(300), k=pick.randrange(12)) for _ in range(300)]
     lists += [list(range(50_300)), [], [64, None, 65], None]
-    frame = table(spark, [(n, ids, n) for n, ids in enumerate(lists)], "id int, ids array<int>, row int")
+    rows = [(n, ids, n) for n, ids in enumerate(lists)]
+    frame = table(spark, rows, "id int, ids array<int>, row int")
     known = [[number for number in ids or () if number is not None] for ids in lists]
     texts = library.decode_batch(known, skip_special_tokens=False)
     assert_same_rows(decode(frame, vocabulary), [(n, n, text) for n, text in enumerate(texts)])

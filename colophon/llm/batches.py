@@ -32,6 +32,8 @@ def map_columns(
             for rows in slices(batch, read[0]):
                 made = function(*rows.select(read).columns)
                 yield pa.record_batch([*rows.select(carried.names).columns, *made], schema.names)
+        # The worker outlives its task, and would sit on this memory while the JVM needs its own.
+        pa.default_memory_pool().release_unused()
 
     return numbered.mapInArrow(run, schema).toDF(*frame.drop(*inputs).columns, *added.names)
 

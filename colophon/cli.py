@@ -12,7 +12,7 @@ from colophon.jobs import Job, all_jobs
 from colophon.sources.catalog import Catalog
 from colophon.sources.output import Output
 
-_COMMON_PARAMETERS = ("spark", "source", "output")
+_COMMON_PARAMETERS = ("spark", "source", "output", "strict_years")
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -46,6 +46,7 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     common.add_argument("--option", metavar="KEY=VALUE", help="a reader option", **repeated)
     common.add_argument("--location-option", default="path", help="a connector's name for 'path'")
     common.add_argument("--stored-areas", action="store_true", help="use the areas in the input")
+    common.add_argument("--strict-years", action="store_true", help="stop at unreadable years")
     common.add_argument("--output", help="the folder to store the job's tables in")
     common.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
 
@@ -75,6 +76,7 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = Non
         locations=dict(args.table),
         location_option=args.location_option,
         stored_areas=args.stored_areas,
+        strict_years=args.strict_years,
     )
     settings = {p.name: getattr(args, p.name) for p in _own_parameters(args.job)}
 

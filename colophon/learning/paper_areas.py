@@ -13,6 +13,7 @@ from colophon.learning.evaluation import LAST_TRAINING_YEAR, report_quality
 from colophon.plans.papers import read_conference_papers
 from colophon.sources.catalog import Source
 from colophon.sources.output import Destination, Output
+from colophon.sources.scratch import frees_scratch
 
 
 def _with_tokens(papers: DataFrame) -> DataFrame:
@@ -52,6 +53,7 @@ def predict_areas(model: PipelineModel | None, papers: DataFrame) -> DataFrame:
     return scored.select("_id", "area", "predicted_area", "confidence")
 
 
+@frees_scratch
 def run_predict_paper_area(
     spark: SparkSession,
     source: Source,
@@ -66,9 +68,11 @@ def run_predict_paper_area(
 
     model = fit_area_model(papers.where(trains))
     if model is not None:
-        with store.table("model").new_version() as folder:
+        models = store.table("model")
+        with models.new_version() as folder:
             model.save(folder)
-        model = PipelineModel.load(folder)
+        models.show()
+        model = PipelineModel.load(models.folder())
     predictions = store.table("predictions").publish(predict_areas(model, papers.where(~trains)))
 
     correct = (F.col("predicted_area") == F.col("area")).cast("int")

@@ -42,12 +42,22 @@ def update_by_key(
 
 
 def overlay(
-    target: DataFrame, changes: DataFrame, key: str, matched: str | None = None
+    target: DataFrame,
+    changes: DataFrame,
+    key: str,
+    matched: str | None = None,
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """`update_by_key` without its check, for changes that are unique by construction."""
+    """`update_by_key` without its check, for changes that are unique by construction.
+
+    With `order`, a change applies only if it is later in those columns than the row itself.
+    """
     columns = [column for column in changes.columns if column != key]
     packed = changes.select(F.col(key).alias("_key"), F.struct(*columns).alias("_change"))
-    joined = target.join(packed, F.col(key) == F.col("_key"), "left")
+    applies = F.col(key).try_cast(changes.schema[key].dataType) == F.col("_key")
+    if order:
+        applies &= F.struct(*(f"_change.{column}" for column in order)) > F.struct(*order)
+    joined = target.join(packed, applies, "left")
     change = F.col("_change")
     values = {c: F.when(change.isNotNull(), change[c]).otherwise(F.col(c)) for c in columns}
     if matched:

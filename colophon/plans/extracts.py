@@ -1,6 +1,7 @@
 """Record-level listings, for looking at the papers behind a report or handing them on.
 
-None of them aggregates, and their filters and column choices reach the scan.
+None of them aggregates, and they scan only the columns that they need. Filters on venues and areas
+reach the scan. Years are stored as text, so a range of them prunes only the unified table.
 """
 
 from collections.abc import Sequence
@@ -8,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.functions.areas import AREA_RULE, DATABASE, UNKNOWN, AreaRule
+from colophon.functions.areas import AREA_RULE, DATABASE, NAMED_AREAS, UNKNOWN, AreaRule
 from colophon.functions.lists import author_list
 from colophon.functions.years import FIRST_YEAR, LAST_YEAR, decade_label
 from colophon.operators.unnest import both_directions
@@ -20,11 +21,12 @@ from colophon.plans.papers import (
     credits_of,
     dated,
     in_an_area,
+    published_between,
     read_conference_papers,
     read_labelled,
     read_papers,
 )
-from colophon.sources.catalog import Source, read_table
+from colophon.sources.catalog import Source, as_catalog, read_table
 from colophon.sources.schemas import ARTICLE, INPROCEEDINGS
 
 
@@ -69,7 +71,8 @@ def run_papers_of_area(spark: SparkSession, source: Source, area: str = DATABASE
 
 def run_classified_papers(spark: SparkSession, source: Source) -> DataFrame:
     """List the conference papers whose area is known."""
-    return _citations(read_conference_papers(spark, source).where(F.col("area") != UNKNOWN))
+    areas = () if as_catalog(source).stored_areas else NAMED_AREAS
+    return _citations(read_conference_papers(spark, source, areas).where(F.col("area") != UNKNOWN))
 
 
 def run_papers_at_venues(
@@ -93,7 +96,7 @@ def run_papers_between(
     spark: SparkSession, source: Source, first: int = 1950, last: int = 1959
 ) -> DataFrame:
     """List the papers of a range of years, both ends included."""
-    return _citations(read_papers(spark, source).where(F.col("yr").between(first, last)))
+    return _citations(published_between(read_papers(spark, source), first, last))
 
 
 def run_cowritten_papers(spark: SparkSession, source: Source, min_entries: int = 2) -> DataFrame:

@@ -1,19 +1,20 @@
 """The whole application as one restartable run: label the papers, then store every report."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colophon.functions.years import parse_year
 from colophon.plans import reports
-from colophon.plans.papers import read_labelled, unify
-from colophon.sources.catalog import Source, read_table
+from colophon.plans.papers import UnreadableYearError, read_labelled, require_integer_years, unify
+from colophon.sources.catalog import Source, as_catalog, read_table
 from colophon.sources.output import Destination, Output
 from colophon.sources.parallel import concurrently
 from colophon.sources.schemas import ARTICLE, INPROCEEDINGS
+from colophon.sources.scratch import frees_scratch
 
 
 class Report(NamedTuple):
@@ -38,20 +39,7 @@ REPORTS = {
 }
 
 
-class UnreadableYearError(ValueError):
-    """A paper has a year that is neither null nor an integer."""
-
-
-def require_integer_years(papers: DataFrame) -> None:
-    """Raise `UnreadableYearError`, naming one culprit, if any year cannot be read."""
-    year = F.col("year")
-    unreadable = papers.where(year.isNotNull() & parse_year(year).isNull())
-    culprit = unreadable.select("kind", "_id", "year").first()
-    if culprit:
-        kind, key, text = culprit
-        raise UnreadableYearError(f"year of {kind} {key} is not an integer: {text!r}")
-
-
+@frees_scratch
 def run_bibliography_report(
     spark: SparkSession, source: Source, output: Destination = None, strict_years: bool = False
 ) -> DataFrame:
@@ -64,7 +52,7 @@ def run_bibliography_report(
     store = Output(spark, output, source)
     articles = read_table(spark, source, ARTICLE).select("_id", "year", "authors")
     labelled = read_labelled(spark, source)
-    if strict_years:
+    if strict_years or as_catalog(source).strict_years:
         require_integer_years(unify(articles, labelled))
     version = store.table("summary").next_version()
 
@@ -81,6 +69,31 @@ def run_bibliography_report(
     return publish("summary", reduce(DataFrame.unionByName, parts))
 
 
+def run_year_checked_reports(
+    spark: SparkSession, source: Source, output: Destination = None
+) -> DataFrame:
+    """Run each standard report so that it stops at an unreadable year, and say how it ended.
+
+    A finished report is stored and gives its `n_rows`. A stopped one names the record to repair,
+    and does not hinder the others.
+    """
+    store, strict = Output(spark, output, source), replace(as_catalog(source), strict_years=True)
+
+    def outcome(name: str) -> DataFrame:
+        job = getattr(reports, f"run_{REPORTS[name].build.__name__}")
+        try:
+            counted = store.table(name).publish(job(spark, strict)).agg(F.count("*"))
+            status, culprit = "done", (None, None, None)
+        except UnreadableYearError as error:
+            counted = spark.range(1).select(F.lit(None).cast("long"))
+            status, culprit = "stopped", error.args
+        named = (F.lit(value).cast("string") for value in culprit)
+        row = counted.select(F.lit(name), F.lit(status), "*", *named)
+        return row.toDF("report", "status", "n_rows", "bad_kind", "bad_id", "bad_year")
+
+    return reduce(DataFrame.union, concurrently(spark, [partial(outcome, n) for n in REPORTS]))
+
+
 def _summary_rows(name: str, rows: DataFrame) -> DataFrame:
     report = REPORTS[name]
     return rows.select(

@@ -7,10 +7,11 @@ from colophon.functions.areas import AREA_RULE, UNKNOWN, AreaRule, area_of
 from colophon.functions.lists import author_list
 from colophon.operators.ranking import top_k_per_group
 from colophon.operators.skew import lookup_join
-from colophon.plans.papers import assign_area, paper_columns, read_labelled
+from colophon.plans.papers import UNIFIED, assign_area, paper_columns, read_labelled
 from colophon.sources.catalog import Source, read_table, send_updates
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import ARTICLE, INPROCEEDINGS, SCHEMAS, require_columns
+from colophon.sources.scratch import frees_scratch
 
 
 def run_assign_area(
@@ -32,13 +33,22 @@ def run_assign_area(
 
 
 def run_backfill_area(
-    spark: SparkSession, source: Source, output: Destination = None, area: str = UNKNOWN
+    spark: SparkSession,
+    source: Source,
+    output: Destination = None,
+    area: str = UNKNOWN,
+    write_back: bool = False,
 ) -> DataFrame:
-    """Reset the labels: store the same area on every conference paper."""
+    """Reset the labels: store the same area on every conference paper.
+
+    With `write_back`, it is then also set by key in the database the papers came from.
+    """
     table = Output(spark, output, source).table(INPROCEEDINGS)
     collection = read_table(spark, source, INPROCEEDINGS)
     require_columns(collection, SCHEMAS[INPROCEEDINGS].names, INPROCEEDINGS)
     stored = table.publish(collection.withColumn("area", F.lit(area)))
+    if write_back:
+        send_updates(stored.select("_id", "area"), source, INPROCEEDINGS)
     return stored.select("_id", "year", author_list(), "booktitle", "title", "page_range", "area")
 
 
@@ -49,10 +59,16 @@ def run_backfill_field(
     kind: str = ARTICLE,
     field: str = "area",
     value: str = UNKNOWN,
+    write_back: bool = False,
 ) -> DataFrame:
-    """Add or overwrite one field with a constant on every record of either collection."""
+    """Add or overwrite one field with a constant on every record of either collection.
+
+    With `write_back`, it is then also set by key in the database the records came from.
+    """
     table = Output(spark, output, source).table(kind)
     stored = table.publish(read_table(spark, source, kind).withColumn(field, F.lit(value)))
+    if write_back:
+        send_updates(stored.select("_id", field), source, kind)
     return stored.select("_id", field)
 
 
@@ -60,7 +76,7 @@ def run_store_unified_papers(
     spark: SparkSession, source: Source, output: Destination = None
 ) -> DataFrame:
     """Store both collections as one typed, labelled table in folders by kind and decade."""
-    table = Output(spark, output, source).table("papers")
+    table = Output(spark, output, source).table(UNIFIED)
     articles, labelled = read_table(spark, source, ARTICLE), read_labelled(spark, source)
     papers = articles.withColumns(paper_columns(articles, ARTICLE)).unionByName(
         labelled.withColumns(paper_columns(labelled, INPROCEEDINGS)), allowMissingColumns=True
@@ -84,6 +100,7 @@ def run_export_labelled_json(
     lines = labelled.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), "area")
     with table.new_version(labelled.schema) as folder:
         lines.write.partitionBy("area").text(folder)
+    table.show()
     n_entries = F.array_size("authors").alias("n_entries")
     return table.read().select(
         "_id", "year", author_list(), n_entries, "booktitle", "title", "page_range", "area"
@@ -98,13 +115,13 @@ def label_from_venue_list(inproceedings: DataFrame, venue_areas: DataFrame) -> D
     """
     precedence = [F.desc_nulls_last("listed_on"), F.asc_nulls_last("area")]
     entries = top_k_per_group(venue_areas, ["venue"], precedence, 1)
-    listed = entries.select(F.col("venue").alias("booktitle"), "area")
-    unlabelled = inproceedings.drop("area")
-    return lookup_join(unlabelled, listed, ["booktitle"], "left").select(
-        *unlabelled.columns, F.coalesce("area", F.lit(UNKNOWN)).alias("area")
-    )
+    listed = entries.select("venue", "area").toDF("booktitle", "_listed")
+    labelled = lookup_join(inproceedings, listed, ["booktitle"], "left")
+    fields = dict.fromkeys([*inproceedings.columns, "area"])
+    return labelled.withColumn("area", F.coalesce("_listed", F.lit(UNKNOWN))).select(*fields)
 
 
+@frees_scratch
 def run_relabel_by_venue_table(
     spark: SparkSession, source: Source, output: Destination = None
 ) -> DataFrame:

@@ -10,10 +10,11 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from colophon.functions.areas import AREA_RULE, NAMED_AREAS, UNKNOWN, AreaRule, area_of
 from colophon.functions.lists import distinct_entries
-from colophon.functions.years import decade_label, parse_year
+from colophon.functions.years import DECADES, FIRST_YEAR, LAST_YEAR, decade_label, parse_year
 from colophon.operators.counting import count_where
 from colophon.operators.unnest import explode_entries, explode_pairs
 from colophon.sources.catalog import Source, as_catalog, read_table
@@ -27,6 +28,20 @@ PAIR = ["author_a", "author_b"]
 ALL = "all"
 NONE = "none"
 
+# The stored table of both collections, which lies in folders by kind and decade.
+UNIFIED = "papers"
+_UNIFIED_COLUMNS = (
+    "kind string, _id string, year string, yr int, decade string, authors array<string>, "
+    "venue string, title string, page_range string, area string"
+)
+
+
+class UnreadableYearError(ValueError):
+    """A paper has a year that is neither null nor an integer. `args` are its kind, id and year."""
+
+    def __str__(self) -> str:
+        return "year of {} {} is not an integer: {!r}".format(*self.args)
+
 
 def assign_area(inproceedings: DataFrame, rule: AreaRule = AREA_RULE) -> DataFrame:
     """The conference papers with `area` set from `booktitle`, replacing any area they had."""
@@ -47,7 +62,7 @@ def paper_columns(collection: DataFrame, kind: str) -> dict[str, Column]:
     yr = parse_year(F.col("year"))
     return {
         "kind": F.lit(kind),
-        "_id": F.col("_id"),
+        "_id": text("_id"),
         "year": text("year"),
         "yr": yr,
         "decade": decade_label(yr),
@@ -99,12 +114,40 @@ def read_journal_papers(spark: SparkSession, source: Source) -> DataFrame:
 
 def read_papers(spark: SparkSession, source: Source) -> DataFrame:
     """Both collections as one labelled table of papers."""
+    if UNIFIED in as_catalog(source).locations:
+        declared = StructType.fromDDL(_UNIFIED_COLUMNS)
+        return read_table(spark, source, UNIFIED, {UNIFIED: declared}).select(*declared.names)
     # Opening a table waits for a listing of its files and for a footer, so both open at once.
     readers = read_journal_papers, read_conference_papers
     journal, conference = concurrently(spark, [partial(read, spark, source) for read in readers])
     return journal.union(conference)
 
 
+def require_integer_years(papers: DataFrame) -> None:
+    """Raise `UnreadableYearError` for the first paper, by kind and id, with an unreadable year."""
+    unreadable = papers.where(F.col("year").isNotNull() & F.col("yr").isNull())
+    if culprit := unreadable.agg(F.min(F.struct(*PAPER_KEY, "year"))).first()[0]:
+        raise UnreadableYearError(*culprit)
+
+
+def read_papers_by_year(spark: SparkSession, source: Source) -> DataFrame:
+    """`read_papers` for a report that goes by years, which are checked if the source says so."""
+    papers = read_papers(spark, source)
+    if as_catalog(source).strict_years:
+        require_integer_years(papers)
+    return papers
+
+
+def published_between(papers: DataFrame, first: int, last: int) -> DataFrame:
+    """The papers of a range of years. Of the unified table, only its decades' folders are read."""
+    starts = range(FIRST_YEAR, LAST_YEAR, 10)
+    decades = [label for start, label in zip(starts, DECADES) if first - 10 < start <= last]
+    folders = F.col("decade").isin(decades)
+    if first < FIRST_YEAR or last > LAST_YEAR:
+        folders |= F.col("decade").isNull()
+    return papers.where(F.col("yr").between(first, last) & folders)
+
+
 def dated(papers: DataFrame) -> DataFrame:
     """The papers that belong to a decade of the reporting period."""
     return papers.where(F.col("decade").isNotNull())

@@ -17,9 +17,11 @@ from colophon.plans.papers import (
     number_of_areas,
     read_labelled,
     read_papers,
+    read_papers_by_year,
 )
 from colophon.sources.catalog import Source
 from colophon.sources.schemas import KINDS, require_columns
+from colophon.sources.scratch import frees_scratch
 
 
 def collection_counts(papers: DataFrame) -> DataFrame:
@@ -100,7 +102,7 @@ def run_top_cohort_authors(
     spark: SparkSession, source: Source, area: str = DATABASE, since: int = 2000, k: int = 5
 ) -> DataFrame:
     """Find the authors of an area with the most recent papers at any venue."""
-    return top_cohort_authors(read_papers(spark, source), area, since, k)
+    return top_cohort_authors(read_papers_by_year(spark, source), area, since, k)
 
 
 def papers_per_decade(papers: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def papers_per_decade(papers: DataFrame) -> DataFrame:
 
 def run_papers_per_decade(spark: SparkSession, source: Source) -> DataFrame:
     """Count the journal and conference papers of each decade."""
-    return papers_per_decade(read_papers(spark, source))
+    return papers_per_decade(read_papers_by_year(spark, source))
 
 
 def avg_collaborators(papers: DataFrame) -> DataFrame:
@@ -127,6 +129,7 @@ def avg_collaborators(papers: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_avg_collaborators(spark: SparkSession, source: Source) -> DataFrame:
     """Give the mean number of distinct collaborators per author by decade and area."""
-    return avg_collaborators(read_papers(spark, source))
+    return avg_collaborators(read_papers_by_year(spark, source))

@@ -16,6 +16,7 @@ from colophon.plans.papers import (
     cowritten,
     credits_of,
     dated,
+    published_between,
     read_conference_papers,
     read_papers,
 )
@@ -112,7 +113,7 @@ def run_team_size_by_decade(spark: SparkSession, source: Source) -> DataFrame:
 
 def team_papers(papers: DataFrame, first: int, last: int) -> DataFrame:
     """The papers from the years `first` to `last` whose author list has more than one entry."""
-    wanted = cowritten(papers).where(F.col("yr").between(first, last))
+    wanted = published_between(cowritten(papers), first, last)
     return wanted.select(*PAPER_KEY, "yr", "venue", "title", author_list())
 
 

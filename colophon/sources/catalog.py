@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from colophon.sources.files import Files, glob_literal
+from colophon.sources.keyed import KeyedTable
 from colophon.sources.schemas import SCHEMAS, check_schema
 from colophon.sources.versioned import VersionedTable
 
@@ -20,11 +21,14 @@ class Catalog:
         folder: The folder that holds the tables.
         format: Any format that Spark can read.
         options: Reader options, such as `maxFilesPerTrigger` for streams.
-        locations: Tables that lie elsewhere, such as one that an earlier job published.
+        locations: Tables that lie elsewhere, such as one that an earlier job published. If it
+            names the unified table `papers`, jobs on both collections read that instead.
         location_option: The reader option that takes a table's location. Database connectors
             call it `collection` or `dbtable`, say, rather than `path`.
         stored_areas: Use the `area` stored with the conference papers, say after corrections,
             instead of labelling them by the built-in rule.
+        strict_years: Make the standard reports that read years stop at an unreadable one, instead
+            of counting it as missing.
     """
 
     folder: str = "."
@@ -33,6 +37,7 @@ class Catalog:
     locations: Mapping[str, str] = field(default_factory=dict)
     location_option: str = "path"
     stored_areas: bool = False
+    strict_years: bool = False
 
     @property
     def holds_files(self) -> bool:
@@ -87,7 +92,7 @@ def _load(spark: SparkSession, catalog: Catalog, table: str, declared: StructTyp
     if catalog.holds_files:
         published = VersionedTable(spark, location, catalog.format)
         if published.versions():
-            return published.read()
+            return (KeyedTable.found_in(published) or published).read()
     reader = spark.read.format(catalog.format).options(**catalog.options)
     reader = reader.option(catalog.location_option, location)
     if catalog.format != "json":

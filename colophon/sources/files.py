@@ -26,6 +26,14 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def rename(self, path: str, target: str) -> None:
+        """Give a folder a name that is not taken."""
+        if self.exists(target) or not self._system.rename(self._path(path), self._path(target)):
+            raise OSError(f"cannot rename {path} to {target}")
+
     def glob(self, pattern: str) -> list[str]:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)

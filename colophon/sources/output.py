@@ -3,7 +3,6 @@
 import os
 import uuid
 from collections.abc import Mapping
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,22 +36,19 @@ class Output:
         return VersionedTable(self.spark, f"{self.folder}/{name}", format)
 
     def publish_together(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write several tables at once and commit none before all are written."""
-        tables = {name: self.table(name) for name in frames}
-        with ExitStack() as commits:
-            writes = []
-            for name, frame in frames.items():
-                folder = commits.enter_context(tables[name].new_version(frame.schema))
-                writes.append(partial(frame.write.parquet, folder))
+        """Write several tables at once and commit them as one: all are new, or none is."""
+        tables, schemas = list(map(self.table, frames)), [one.schema for one in frames.values()]
+        with VersionedTable.new_versions(tables, schemas) as folders:
+            writes = [partial(one.write.parquet, to) for one, to in zip(frames.values(), folders)]
             concurrently(self.spark, writes)
-        return {name: table.read() for name, table in tables.items()}
+        return {name: table.read() for name, table in zip(frames, tables)}
 
     def _refuse_overlap(self, source: Source) -> None:
         catalog = as_catalog(source)
         if not catalog.holds_files:
             return
         target = self._as_prefix(self.folder)
-        for location in map(catalog.location, SCHEMAS):
+        for location in map(catalog.location, {*SCHEMAS, *catalog.locations}):
             held = self._as_prefix(location)
             overlaps = held.startswith(target) or target.startswith(held)
             if overlaps and Files(self.spark, location).glob(location):

@@ -86,6 +86,8 @@ def check_schema(frame: DataFrame, table: str, declared: StructType) -> None:
 
 def _fits(field: StructField, declared: DataType) -> bool:
     actual = field.dataType
+    if field.name == "_id":
+        return True
     if isinstance(actual, IntegralType):
         return field.name == "year" or isinstance(declared, IntegralType)
     if isinstance(actual, StructType) and isinstance(declared, StructType):

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from posixpath import basename, dirname
-from typing import ParamSpec
+from typing import ParamSpec, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _Arguments = ParamSpec("_Arguments")
+_Result = TypeVar("_Result", DataFrame, None)
 _made: ContextVar[list["Checkpoint"]] = ContextVar("checkpoints of the running job")
 
 
@@ -95,17 +96,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return Checkpoint(frame).rows
 
 
-def frees_scratch(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+def frees_scratch(job: Callable[_Arguments, _Result]) -> Callable[_Arguments, _Result]:
     """Make a job release the checkpoints that it made itself and that its result does not read."""
 
     @wraps(job)
-    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> _Result:
         made: list[Checkpoint] = []
         needed: set[str] = set()
         enclosing = _made.set(made)
         try:
             result = job(*args, **kwargs)
-            if made:
+            if made and result is not None:
                 needed = {basename(dirname(file)) for file in result.inputFiles()}
             return result
         finally:

@@ -1,28 +1,34 @@
 """Output tables that appear whole or not at all.
 
 Overwriting a folder first destroys the old rows and then shows half of the new ones. Here each
-write goes to a new subfolder and ends by creating a marker file; readers only see marked
-subfolders. Nothing is renamed or deleted, so this also holds on object stores::
+write goes to a new folder aside and is committed by a marker file. Only then does it change places
+with the table's folder, which is thus always one complete version that any tool can read::
 
-    inproceedings/_committed/commit=0000000000-5f1c09aa
-    inproceedings/commit=0000000000-5f1c09aa/part-*.parquet, _schema.json
-    inproceedings/commit=0000000001-b07e44d2/part-*.parquet     (stopped, so never read)
+    inproceedings/part-*.parquet                                    (version 1)
+    _versions/inproceedings/_committed/commit=0000000000-5f1c09aa, commit=0000000001-b07e44d2
+    _versions/inproceedings/commit=0000000000-5f1c09aa/part-*.parquet
+    _versions/inproceedings/commit=0000000002-77d0c3e1/part-*.parquet  (stopped, so never read)
+
+The readers here go by the markers, so they also find a version that a stop left on its way.
+Nothing is ever deleted.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from posixpath import basename
+from contextlib import ExitStack, contextmanager
+from posixpath import basename, dirname, join, relpath
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from colophon.sources.files import Files, glob_literal
 
 COMMIT = "commit"
-_MARKERS = "_committed"
-_SCHEMA = "_schema.json"
+_HISTORY, _MARKERS = "_versions", "_committed"
+_DESCRIPTION = "_version.json"
+# The marker of such a version names a second file, which commits a whole set of tables.
+_OF_A_SET = "-set"
 
 
 def version_of(path: str) -> int:
@@ -31,76 +37,118 @@ def version_of(path: str) -> int:
 
 
 class VersionedTable:
-    """A folder that holds numbered versions of one table."""
+    """The numbered versions of one table, of which the folder `location` shows the latest."""
 
     def __init__(self, spark: SparkSession, location: str, format: str = "parquet"):
         self.spark = spark
         self.location = location.rstrip("/")
         self.format = format
+        self._history = join(dirname(self.location), _HISTORY, basename(self.location))
         self._files = Files(spark, location)
 
     def versions(self, among: Iterable[int] | None = None) -> dict[int, str]:
-        """The folder of each committed version, or of those `among` the given ones."""
+        """The folder that each committed version, or each `among` the given ones, was written to."""
         numbers = "*" if among is None else "{" + ",".join(f"{n:010d}" for n in among) + "}-*"
-        markers = self._files.glob(f"{glob_literal(self.location)}/{_MARKERS}/{COMMIT}={numbers}")
-        return {version_of(marker): f"{self.location}/{basename(marker)}" for marker in markers}
+        markers = self._files.glob(f"{glob_literal(self._history)}/{_MARKERS}/{COMMIT}={numbers}")
+        valid = filter(self._is_valid, markers)
+        return {version_of(marker): f"{self._history}/{basename(marker)}" for marker in valid}
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
     def folder(self, version: int | None = None) -> str:
-        """The folder of a version, by default the latest: a plain table for any other tool."""
+        """Where a version, by default the latest, lies now."""
         versions = self.versions(None if version is None else [version])
         wanted = max(versions, default=0) if version is None else version
         if wanted not in versions:
             raise FileNotFoundError(f"{self.location} has no committed version {wanted}")
-        return versions[wanted]
+        return self.location if versions[wanted] == self._shown() else versions[wanted]
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the latest."""
+        """The rows of a version, by default the latest. Read them again once another is shown."""
         folder = self.folder(version)
-        return self._reader(self._schema_of(folder)).load(glob_literal(folder))
+        schema = StructType.fromJson(self._description(folder)["schema"])
+        return self.spark.read.format(self.format).schema(schema).load(glob_literal(folder))
 
-    def read_range(self, versions: range) -> DataFrame:
-        """The rows of several versions, with a `commit` column that sorts as the versions do."""
-        committed = self.versions(versions)
-        folders = [committed[version] for version in versions]
-        reader = self._reader(self._schema_of(folders[-1]).add(COMMIT, "string"))
-        return reader.option("basePath", self.location).load([glob_literal(f) for f in folders])
+    def notes(self, version: int | None = None) -> dict:
+        """The notes that a version, by default the latest, was stored with."""
+        return self._description(self.folder(version))["notes"]
 
     @contextmanager
     def new_version(
-        self, schema: StructType | None = None, version: int | None = None
+        self,
+        schema: StructType | None = None,
+        version: int | None = None,
+        notes: dict | None = None,
+        seal: str = "",
     ) -> Iterator[str]:
-        """Give a fresh folder to write to, and commit it if the block ends without an error."""
+        """Give a fresh folder to write to, and commit it if the block ends without an error.
+
+        With a `seal`, the commit counts only once that file exists. See also `show`.
+        """
         number = self.next_version() if version is None else version
-        folder = f"{self.location}/{COMMIT}={number:010d}-{uuid.uuid4().hex[:8]}"
-        yield folder
-        if schema is not None:
-            self._files.create(f"{folder}/{_SCHEMA}", schema.json())
-        self._files.create(f"{self.location}/{_MARKERS}/{basename(folder)}")
+        name = f"{COMMIT}={number:010d}-{uuid.uuid4().hex[:8]}{_OF_A_SET if seal else ''}"
+        yield f"{self._history}/{name}"
+        fields = None if schema is None else schema.jsonValue()
+        description = json.dumps({"name": name, "schema": fields, "notes": notes or {}})
+        self._files.create(f"{self._history}/{name}/{_DESCRIPTION}", description)
+        pointer = seal and relpath(seal, self._history)
+        self._files.create(f"{self._history}/{_MARKERS}/{name}", pointer)
 
     def publish(
-        self, frame: DataFrame, partition_by: Sequence[str] = (), version: int | None = None
+        self,
+        frame: DataFrame,
+        partition_by: Sequence[str] = (),
+        version: int | None = None,
+        notes: dict | None = None,
     ) -> DataFrame:
-        """Store `frame` as the table's next version and return the stored rows.
+        """Store `frame` as the table's next version, show it, and return the stored rows.
 
         With an explicit `version` the write happens at most once, which makes restarts safe.
         """
-        if version is not None and self.versions([version]):
-            return self.read(version)
-        with self.new_version(frame.schema, version) as folder:
-            frame.write.save(folder, self.format, partitionBy=list(partition_by))
-        return self._reader(frame.schema).load(glob_literal(folder))
-
-    def start_empty(self, schema: StructType) -> None:
-        """Commit a version 0 without rows, unless the table already has one."""
-        if not self.versions([0]):
-            with self.new_version(schema, 0):
-                pass
-
-    def _schema_of(self, folder: str) -> StructType:
-        return StructType.fromJson(json.loads(self._files.read_text(f"{folder}/{_SCHEMA}")))
-
-    def _reader(self, schema: StructType) -> DataFrameReader:
-        return self.spark.read.format(self.format).schema(schema)
+        if version is None or not self.versions([version]):
+            with self.new_version(frame.schema, version, notes) as folder:
+                frame.write.save(folder, self.format, partitionBy=list(partition_by))
+        self.show()
+        return self.read(version)
+
+    def show(self) -> None:
+        """Make the table's folder hold the latest committed version."""
+        latest = self.folder()
+        if latest != self.location:
+            self._withdraw()
+            self._files.rename(latest, self.location)
+
+    @staticmethod
+    @contextmanager
+    def new_versions(
+        tables: Sequence["VersionedTable"], schemas: Sequence[StructType]
+    ) -> Iterator[list[str]]:
+        """`new_version` for a set of tables, which one file commits and which are then shown."""
+        seal = f"{dirname(tables[0]._history)}/_set-{uuid.uuid4().hex}"
+        with ExitStack() as commits:
+            opened = (table.new_version(one, seal=seal) for table, one in zip(tables, schemas))
+            yield list(map(commits.enter_context, opened))
+        tables[0]._files.create(seal)
+        # All old folders go first, so that not even other tools can meet old and new together.
+        for table in tables:
+            table._withdraw()
+        for table in tables:
+            table.show()
+
+    def _withdraw(self) -> None:
+        if shown := self._shown():
+            self._files.rename(self.location, shown)
+
+    def _shown(self) -> str | None:
+        if not self._files.is_file(f"{self.location}/{_DESCRIPTION}"):
+            return None
+        return f"{self._history}/{self._description(self.location)['name']}"
+
+    def _is_valid(self, marker: str) -> bool:
+        if not marker.endswith(_OF_A_SET):
+            return True
+        return self._files.is_file(f"{self._history}/{self._files.read_text(marker)}")
+
+    def _description(self, folder: str) -> dict:
+        return json.loads(self._files.read_text(f"{folder}/{_DESCRIPTION}"))

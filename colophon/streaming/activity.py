@@ -7,9 +7,9 @@ from colophon.functions.times import HOUR, MICROS_PER_SECOND, micros_between, ut
 from colophon.operators.counting import count_by
 from colophon.operators.skew import lookup_join
 from colophon.sources.catalog import Source, stream_table
+from colophon.sources.keyed import KeyedTable
 from colophon.sources.output import Destination, Output
 from colophon.streaming.batches import consume
-from colophon.streaming.keyed import KeyedTable
 from colophon.streaming.ledger import DAY_COLUMN, Ledger, with_day
 
 _HOUR_KEY = ["hour_start", "kind", "op"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from colophon.sources.files import Files
 from colophon.sources.output import Output
-from colophon.sources.scratch import Checkpoint
+from colophon.sources.scratch import Checkpoint, frees_scratch
 
 # Set to a duration such as "1 minute", this keeps a stream running instead of catching up once.
 INTERVAL_SETTING = "spark.colophon.stream.interval"
@@ -35,14 +35,11 @@ def consume(
         # Batches would be numbered from 0 again, and new rows be skipped as already written.
         raise LostCheckpointError(f"restore {checkpoint}, or start over in a new output folder")
 
+    @frees_scratch
     def run_step(batch: DataFrame, batch_id: int) -> None:
         if not files.is_file(started):
             files.create(started)
-        stored = Checkpoint(batch)
-        try:
-            step(stored.rows_in(store.spark), batch_id + 1)
-        finally:
-            stored.release()
+        step(Checkpoint(batch).rows_in(store.spark), batch_id + 1)
 
     interval = store.spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

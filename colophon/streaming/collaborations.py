@@ -3,18 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colophon.operators.skew import lookup_join
+from colophon.operators.unnest import explode_pairs
 from colophon.plans.feed import DELETE, EVENT_ORDER
-from colophon.plans.papers import PAIR, coauthor_pairs, read_papers
+from colophon.plans.papers import PAIR, coauthor_pairs, credits_of, read_papers, teams_of
 from colophon.sources.catalog import Source, stream_table
+from colophon.sources.keyed import KeyedTable
 from colophon.sources.output import Destination, Output
-from colophon.sources.scratch import Checkpoint
+from colophon.sources.scratch import Checkpoint, materialize
 from colophon.streaming.batches import consume
-from colophon.streaming.keyed import KeyedTable
 
 _NEW_PAIRS = (
     "author_a string, author_b string, "
     "first struct<changed_at: timestamp, event_id: bigint, paper_id: string>"
 )
+# A larger stored team is kept as its members, not as its pairs.
+_LARGE_TEAM = 16
+
+
+def _teammates(pairs: DataFrame, seats: KeyedTable) -> DataFrame:
+    """Those of `pairs` whose two authors have `seats` in the same `team`."""
+    names = pairs.select(F.explode(F.array(*PAIR)).alias("author")).distinct()
+    theirs = materialize(seats.read(matching=names).select("author", "team"))
+    first, second = PAIR
+    of_first = lookup_join(pairs, theirs.toDF(first, "team"), [first])
+    both = lookup_join(of_first, theirs.toDF(second, "team"), [second, "team"], "semi")
+    return both.select(*PAIR).distinct()
 
 
 def run_stream_first_collaborations(
@@ -26,16 +40,21 @@ def run_stream_first_collaborations(
     remove a pair.
     """
     store = Output(spark, output, source)
-    stored_pairs = coauthor_pairs(read_papers(spark, source)).distinct()
-    known = store.table("known_pairs").publish(stored_pairs, version=0)
+    teams, is_large = teams_of(read_papers(spark, source)), F.size("authors") > _LARGE_TEAM
+    small = explode_pairs(teams.where(~is_large), "authors", *PAIR).distinct()
+    large = teams.where(is_large).withColumn("team", F.md5(F.to_json(F.sort_array("authors"))))
+    known = KeyedTable(store.table("known_pairs"), PAIR).start_with(small)
+    seats = KeyedTable(store.table("large_teams"), ["author", "team"])
+    seats.start_with(credits_of(large).distinct())
     new_pairs = KeyedTable(store.table("new_pairs"), PAIR).start_empty(_NEW_PAIRS)
 
     def detect(events: DataFrame, version: int) -> None:
         earliest = F.min("first").alias("first")
-        teams = events.groupBy("authors").agg(earliest)
-        with Checkpoint(coauthor_pairs(teams, "first").groupBy(*PAIR).agg(earliest)) as arrived:
+        listed = events.groupBy("authors").agg(earliest)
+        with Checkpoint(coauthor_pairs(listed, "first").groupBy(*PAIR).agg(earliest)) as arrived:
             pairs = arrived.select(*PAIR)
-            unknown = arrived.join(known.join(pairs, PAIR, "semi"), PAIR, "anti")
+            met = known.read(matching=pairs).union(_teammates(pairs, seats))
+            unknown = arrived.join(met, PAIR, "anti")
             recorded = new_pairs.read(version - 1, matching=pairs).toDF(*PAIR, "recorded")
             is_news = F.col("recorded").isNull() | (F.col("first") < F.col("recorded"))
             news = unknown.join(recorded, PAIR, "left").where(is_news).drop("recorded")

@@ -8,11 +8,11 @@ from colophon.functions.areas import area_of
 from colophon.functions.times import DAY, MICROS_PER_SECOND, micros_between, time_bucket
 from colophon.operators.skew import lookup_join
 from colophon.sources.catalog import Source, stream_table
+from colophon.sources.keyed import KeyedTable
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import INPROCEEDINGS
 from colophon.sources.scratch import Checkpoint
 from colophon.streaming.batches import consume
-from colophon.streaming.keyed import KeyedTable
 from colophon.streaming.ledger import DAY_COLUMN, Ledger, with_day
 
 _SESSION_KEY = ["curator_id", "session_start"]

@@ -10,10 +10,10 @@ from colophon.plans.corrections import CHANGE_ORDER
 from colophon.plans.feed import DELETE
 from colophon.plans.papers import read_labelled
 from colophon.sources.catalog import Source, stream_table
+from colophon.sources.keyed import PatchedTable
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import INPROCEEDINGS
 from colophon.streaming.batches import consume
-from colophon.streaming.keyed import PatchedTable
 from colophon.streaming.ledger import Ledger, with_day
 
 
@@ -51,7 +51,8 @@ def run_stream_apply_area_changes(
 ) -> DataFrame:
     """Keep the stored area of conference papers current from a stream of corrections.
 
-    The stream's state is the latest change of each paper, so a late, older change cannot win.
+    Each stored paper names its latest change, so a late, older one cannot win. Other jobs accept
+    the table `corrected_papers` as their conference collection.
     """
     store = Output(spark, output, source)
     last_change = {
@@ -59,10 +60,13 @@ def run_stream_apply_area_changes(
         "last_changed_at": F.lit(None).cast("timestamp"),
     }
     start = read_labelled(spark, source).withColumns(last_change)
-    papers = PatchedTable(store.table("corrected_papers"), ["_id"]).start_with(start)
+    order = ["last_changed_at", "last_change_id"]
+    papers = PatchedTable(store.table("corrected_papers"), "_id", order).start_with(start)
 
-    log = stream_table(spark, source, "area_changes").select("paper_id", "new_area", *CHANGE_ORDER)
-    latest = latest_per_key(log.where(F.col("paper_id").isNotNull()), ["paper_id"], CHANGE_ORDER)
-    patches = latest.toDF("_id", "area", "last_changed_at", "last_change_id")
-    consume(patches, store, "apply_area_changes", papers.write)
+    def patch(batch: DataFrame, version: int) -> None:
+        papers.write(latest_per_key(batch, ["_id"], order), version)
+
+    log = stream_table(spark, source, "area_changes").where(F.col("paper_id").isNotNull())
+    changes = log.select("paper_id", "new_area", *CHANGE_ORDER).toDF("_id", "area", *order)
+    consume(changes, store, "apply_area_changes", patch)
     return papers.read().select("_id", "area", *last_change)

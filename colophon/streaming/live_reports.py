@@ -1,7 +1,8 @@
 """Standard reports kept current while conference papers are inserted, replaced and deleted.
 
 A batch takes back what the papers it touches used to contribute and adds what they contribute
-now. The other papers are never counted again.
+now. The other papers are never counted again. Each stored paper names its latest event, so that a
+late, older one is recognised without any stream state.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,30 +16,33 @@ from colophon.plans.feed import DELETE, EVENT_ORDER
 from colophon.plans.papers import credits_of, read_labelled
 from colophon.plans.reports import papers_per_area
 from colophon.sources.catalog import Source, stream_table
+from colophon.sources.keyed import KeyedTable
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import INPROCEEDINGS
-from colophon.sources.scratch import Checkpoint
+from colophon.sources.scratch import Checkpoint, materialize
 from colophon.streaming.batches import consume
-from colophon.streaming.keyed import KeyedTable
 
 
 def _paper_events(spark: SparkSession, source: Source) -> DataFrame:
     """The feed as successive states of conference papers. A deleted paper has a null area."""
     feed = stream_table(spark, source, "paper_feed").where(F.col("kind") == INPROCEEDINGS)
     area = F.when(F.col("op") != DELETE, area_of(F.col("doc.venue")))
-    return feed.select(
-        F.col("paper_id").alias("_id"), area.alias("area"), "doc.authors", *EVENT_ORDER
-    )
+    event = F.struct(*EVENT_ORDER).alias("event")
+    return feed.select(F.col("paper_id").alias("_id"), area.alias("area"), "doc.authors", event)
 
 
-def _latest_states(events: DataFrame) -> DataFrame:
-    """A stream of the current state of each paper that an event touches, however late it is."""
-    return latest_per_key(events, ["_id"], EVENT_ORDER).drop(*EVENT_ORDER)
+def _before_any_event(labelled: DataFrame, field: str) -> DataFrame:
+    event = F.lit(None).cast("struct<changed_at: timestamp, event_id: bigint>").alias("event")
+    return labelled.select(F.col("_id").cast("string"), field, event)
 
 
-def _exchange(papers: KeyedTable, states: DataFrame, version: int) -> DataFrame:
-    """Store new states. Returns them with `n_papers` 1, and the states they replace with -1."""
-    replaced = papers.read(version - 1, matching=states)
+def _exchange(papers: KeyedTable, events: DataFrame, version: int) -> DataFrame:
+    """Store newer states. Returns them with `n_papers` 1, and the states they replace with -1."""
+    stored = materialize(papers.read(version - 1, matching=events.select("_id").distinct()))
+    known = stored.select("_id", F.col("event").alias("known"))
+    latest = latest_per_key(events, ["_id"], ["event"]).join(known, "_id", "left")
+    states = materialize(latest.where("known IS NULL OR event > known").drop("known"))
+    replaced = stored.join(states, "_id", "semi")
     papers.write(states, version)
     return states.withColumn("n_papers", F.lit(1)).unionByName(
         replaced.withColumn("n_papers", F.lit(-1))
@@ -54,17 +58,17 @@ def run_stream_papers_per_area(
 ) -> DataFrame:
     """Keep the number of conference papers per area current from the change log."""
     store = Output(spark, output, source)
-    start = read_labelled(spark, source).select("_id", "area")
+    start = _before_any_event(read_labelled(spark, source), "area")
     papers = KeyedTable(store.table("paper_areas"), ["_id"]).start_with(start)
     report = store.table("papers_per_area")
     report.publish(papers_per_area(papers.read(0)), version=0)
 
-    def refresh(states: DataFrame, version: int) -> None:
-        moves = _exchange(papers, states, version).where(F.col("area").isNotNull()).drop("_id")
+    def refresh(batch: DataFrame, version: int) -> None:
+        moves = _exchange(papers, batch, version).where(F.col("area").isNotNull()).drop("_id")
         report.publish(_net(report.read(version - 1).unionByName(moves), "area"), version=version)
 
     events = _paper_events(spark, source).drop("authors")
-    consume(_latest_states(events), store, "papers_per_area", refresh)
+    consume(events, store, "papers_per_area", refresh)
     return report.read()
 
 
@@ -78,7 +82,7 @@ def run_stream_top_area_authors(
     """Keep the ranking of an area's authors current, taking back the credits of changed papers."""
     store = Output(spark, output, source)
     in_area = F.col("area") == area
-    start = read_labelled(spark, source, [area]).select("_id", "authors")
+    start = _before_any_event(read_labelled(spark, source, [area]), "authors")
     papers = KeyedTable(store.table("area_papers"), ["_id"]).start_with(start)
     start_totals = count_by(credits_of(papers.read(0)), ["author"], "n_papers")
     totals = KeyedTable(store.table("area_credits"), ["author"]).start_with(start_totals)
@@ -87,8 +91,8 @@ def run_stream_top_area_authors(
     def rank(version: int) -> None:
         ranking.publish(top_k(totals.read(version), "n_papers", k, "author"), version=version)
 
-    def refresh(states: DataFrame, version: int) -> None:
-        with Checkpoint(_net(credits_of(_exchange(papers, states, version)), "author")) as deltas:
+    def refresh(batch: DataFrame, version: int) -> None:
+        with Checkpoint(_net(credits_of(_exchange(papers, batch, version)), "author")) as deltas:
             before = totals.read(version - 1, matching=deltas)
             after = _net(before.unionByName(deltas), "author")
             totals.write(after, version, deleted=F.col("n_papers") == 0)
@@ -96,5 +100,5 @@ def run_stream_top_area_authors(
 
     rank(0)
     events = _paper_events(spark, source).withColumn("authors", F.when(in_area, F.col("authors")))
-    consume(_latest_states(events.drop("area")), store, "top_area_authors", refresh)
+    consume(events.drop("area"), store, "top_area_authors", refresh)
     return top_k(ranking.read(), "n_papers", k, "author")

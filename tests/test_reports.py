@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from colophon.functions.years import DECADES
 from colophon.plans import reports
-from colophon.plans.full_report import REPORTS, UnreadableYearError, run_bibliography_report
-from colophon.plans.papers import read_papers
+from colophon.plans.full_report import REPORTS, run_bibliography_report, run_year_checked_reports
+from colophon.plans.papers import UnreadableYearError, read_papers
 from colophon.sources.catalog import read_table
 from colophon.sources.files import Files
 from colophon.sources.schemas import SchemaError
@@ -149,3 +149,17 @@ def test_strict_years_stop_the_run_before_any_write(spark, tmp_path):
     with pytest.raises(UnreadableYearError, match="a06"):
         run_bibliography_report(spark, folder, tmp_path / "out", strict_years=True)
     assert not (tmp_path / "out").exists()
+
+
+@pytest.mark.parametrize("year", ["-1", "1999.5"])
+def test_only_the_reports_that_read_years_stop_at_a_bad_one(spark, tmp_path, year):
+    added = [("z", year), ("y", year)]
+    folder = write_tables(tmp_path, article=ARTICLES + added, inproceedings=CONFERENCE_PAPERS + added)
+    by_year = (reports.top_cohort_authors, reports.papers_per_decade, reports.avg_collaborators)
+    expected = [
+        (name, "stopped", None, "article", "y", year)
+        if year == "1999.5" and report.build in by_year
+        else (name, "done", len(ANSWERS[report.build]), None, None, None)
+        for name, report in REPORTS.items()
+    ]
+    assert_same_rows(run_year_checked_reports(spark, folder), expected)

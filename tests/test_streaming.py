@@ -12,13 +12,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from colophon.jobs import all_jobs
-from colophon.sources.catalog import Catalog
+from colophon.plans import corrections, reports
+from colophon.sources.catalog import Catalog, read_table
 from colophon.sources.files import Files
+from colophon.sources.keyed import KeyedTable, PatchedTable
 from colophon.sources.versioned import VersionedTable
 from colophon.streaming.batches import INTERVAL_SETTING, LostCheckpointError
 from colophon.streaming.curation import run_stream_correction_sessions
-from colophon.streaming.keyed import KeyedTable
-from tests.compare import assert_matches_definition, assert_same_rows
+from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.samples import at, read_rows, write_table
 
 LOGS = ("paper_feed", "area_changes")
@@ -129,7 +130,7 @@ def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, data, tmp_pat
 
 
 def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
-    table = KeyedTable(VersionedTable(spark, str(tmp_path)), ["id"], snapshot_every=3)
+    table = KeyedTable(VersionedTable(spark, f"{tmp_path}/table"), ["id"], snapshot_every=3)
     table.start_empty("id bigint, v int")
     expected = {}
     for version in range(1, 8):
@@ -140,3 +141,41 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
             del expected[2 * version - 3]
         assert_same_rows(table.read(), expected.items())
     assert_same_rows(table.read(2, matching=spark.range(2)), [(1, 1)])
+
+
+def test_one_row_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(VersionedTable(spark, f"{tmp_path}/table"), ["id"], snapshot_every=2)
+    table.start_with(spark.range(1000).withColumn("v", F.lit(0)))
+    for version in range(1, 4):
+        table.write(spark.range(1).withColumn("v", F.lit(version)), version)
+    found = table.read(matching=spark.range(1))
+    (bucket,) = {Path(file).parent.name for file in found.inputFiles()}
+    assert {path.name for path in tmp_path.glob("*/table/commit=*[1-3]-*/*/_bucket=*")} == {bucket}
+    assert rows_of(found) == [(0, 3)] and table.read().count() == 1000
+
+
+def test_an_older_patch_loses_even_after_a_rewrite(spark, tmp_path):
+    table = PatchedTable(VersionedTable(spark, f"{tmp_path}/table"), "id", ["at"], snapshot_every=1)
+    table.start_with(spark.range(2).selectExpr("id", "CAST(NULL AS INT) AS at"))
+    for version, time in enumerate([5, 3], start=1):
+        table.write(spark.range(1, 3).withColumn("at", F.lit(time)), version)
+    assert_same_rows(table.read(), [(0, None), (1, 5)])
+
+
+def test_the_streamed_collection_keeps_its_fields_and_feeds_a_report(spark, data, tmp_path):
+    STREAMS["stream_apply_area_changes"](spark, data["awkward"], tmp_path)
+    source = Catalog(locations={"inproceedings": f"{tmp_path}/corrected_papers"}, stored_areas=True)
+    report = reports.run_papers_per_area(spark, source)
+    assert_matches_definition(report, corrections.run_corrected_papers_per_area, data["awkward"])
+    stored, original = (read_table(spark, s, "inproceedings") for s in (source, data["awkward"]))
+    assert stored.drop("area", "last_change_id", "last_changed_at").dtypes == original.dtypes
+    assert_same_rows(stored.select(original.columns), rows_of(original))
+
+
+def test_labelled_papers_are_stored_with_all_their_fields(spark, data, tmp_path):
+    STREAMS["stream_label_papers"](spark, data["awkward"], tmp_path)
+    stored = spark.read.parquet(f"{tmp_path}/labelled_papers/rows")
+    feed = read_table(spark, data["awkward"], "paper_feed")
+    given = feed.where("kind = 'inproceedings' AND op != 'delete'").select("event_id", "doc.*")
+    fields = given.withColumnRenamed("venue", "booktitle").columns
+    assert_same_rows(stored.select(fields), rows_of(given.distinct()))

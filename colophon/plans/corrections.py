@@ -15,18 +15,22 @@ from colophon.plans.reports import avg_collaborators, papers_per_area
 from colophon.sources.catalog import Source, read_table
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import ARTICLE, INPROCEEDINGS
-from colophon.sources.scratch import materialize
+from colophon.sources.scratch import frees_scratch, materialize
 
 CHANGE_ORDER = ["changed_at", "change_id"]
 
 
-def apply_area_changes(labelled: DataFrame, changes: DataFrame) -> DataFrame:
-    """The papers with their latest correction applied, and `updated` set where they have one."""
-    log = changes.select(
+def latest_areas(changes: DataFrame) -> DataFrame:
+    """Each `_id` that a correction names, with the `area` that its latest one gives it."""
+    log = changes.where(F.col("paper_id").isNotNull()).select(
         F.col("paper_id").alias("_id"), F.col("new_area").alias("area"), *CHANGE_ORDER
     )
-    latest = latest_per_key(log, ["_id"], CHANGE_ORDER).select("_id", "area")
-    return update_by_key(labelled, latest, "_id", matched="updated")
+    return latest_per_key(log, ["_id"], CHANGE_ORDER).select("_id", "area")
+
+
+def apply_area_changes(labelled: DataFrame, changes: DataFrame) -> DataFrame:
+    """The papers with their latest correction applied. Nothing but `area` changes."""
+    return update_by_key(labelled, latest_areas(changes), "_id")
 
 
 def _store_corrected(spark: SparkSession, source: Source, output: Destination) -> DataFrame:
@@ -36,10 +40,20 @@ def _store_corrected(spark: SparkSession, source: Source, output: Destination) -
 
 
 def run_update_area_by_key(
-    spark: SparkSession, source: Source, output: Destination = None
+    spark: SparkSession, source: Source, output: Destination = None, write_back: bool = False
 ) -> DataFrame:
-    """Store the labelled conference papers with the curators' corrections applied."""
-    return _store_corrected(spark, source, output).select("_id", "booktitle", "area", "updated")
+    """Store the labelled conference papers with the curators' corrections applied.
+
+    The returned rows also tell which papers were `updated`. With `write_back`, the areas of those
+    are then set by key in the database the papers came from.
+    """
+    stored = _store_corrected(spark, source, output).select("_id", "booktitle", "area")
+    named = read_table(spark, source, "area_changes").select("paper_id").distinct()
+    flagged = stored.join(named, F.col("_id").cast("string") == F.col("paper_id"), "left")
+    report = flagged.select(*stored.columns, F.col("paper_id").isNotNull().alias("updated"))
+    if write_back:
+        send_updates(report.where("updated").select("_id", "area"), source, INPROCEEDINGS)
+    return report
 
 
 def run_corrected_papers_per_area(
@@ -49,6 +63,7 @@ def run_corrected_papers_per_area(
     return papers_per_area(_store_corrected(spark, source, output))
 
 
+@frees_scratch
 def run_corrected_avg_collaborators(
     spark: SparkSession, source: Source, output: Destination = None
 ) -> DataFrame:
@@ -87,6 +102,7 @@ def area_change_audit(labelled: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_area_change_audit(
     spark: SparkSession, source: Source, output: Destination = None
 ) -> DataFrame:
@@ -126,6 +142,7 @@ def area_history(labelled: DataFrame, changes: DataFrame) -> DataFrame:
     return first.unionByName(later)
 
 
+@frees_scratch
 def run_area_history(spark: SparkSession, source: Source, output: Destination = None) -> DataFrame:
     """Store each conference paper's successive areas with the time spans in which they held."""
     table = Output(spark, output, source).table("area_history")

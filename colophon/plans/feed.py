@@ -17,6 +17,7 @@ from colophon.plans.papers import PAPER_KEY, assign_area, credits_of, read_paper
 from colophon.sources.catalog import Source, read_table
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import ARTICLE, INPROCEEDINGS, KINDS, VENUE_FIELD
+from colophon.sources.versioned import VersionedTable
 
 EVENT_ORDER = ["changed_at", "event_id"]
 DELETE = "delete"
@@ -44,8 +45,8 @@ def _collection_changes(feed: DataFrame, kind: str) -> DataFrame:
 
 
 def merge_feed(collection: DataFrame, kind: str, feed: DataFrame) -> DataFrame:
-    """One collection after all events of its `kind`."""
-    stored = collection.withColumn("year", F.col("year").cast("string"))
+    """One collection after all events of its `kind`, with ids and years as text like theirs."""
+    stored = collection.withColumns({name: F.col(name).cast("string") for name in ("_id", "year")})
     return replace_by_key(stored, _collection_changes(feed, kind), ["_id"], "deleted")
 
 
@@ -99,19 +100,28 @@ def credit_changes(papers: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def _counted_totals(table: VersionedTable, papers: DataFrame) -> DataFrame:
+    """The stored totals of `papers`, which are counted only if it holds those of other papers."""
+    digest = F.sum(F.xxhash64("kind", "authors").cast("decimal(20, 0)")).cast("string")
+    state = {"papers": list(papers.agg(F.count("*"), digest).first())}
+    if table.versions() and table.notes() == state:
+        return table.read()
+    return table.publish(author_kind_totals(papers).drop("journal_heavy"), notes=state)
+
+
 def run_refresh_author_totals(
     spark: SparkSession, source: Source, output: Destination = None
 ) -> DataFrame:
     """Update the stored totals per author from the change log, and list the authors who changed.
 
-    Version 0 of `author_totals` holds the totals of the collections and is computed only once
-    per output folder. Every refresh adds the net effect of the whole log to that version, so a
-    repeated or restarted refresh cannot apply an event twice.
+    `totals_before_feed` holds the totals of the collections, with a digest of the papers behind
+    them, and is counted anew only when those change, say by a merge. Every refresh adds the net
+    effect of the log on these very papers, so it can neither lose an event nor apply one twice.
     """
     store = Output(spark, output, source)
     papers, feed = read_papers(spark, source), read_table(spark, source, "paper_feed")
     totals = store.table("author_totals")
-    before = totals.publish(author_kind_totals(papers).drop("journal_heavy"), version=0)
+    before = _counted_totals(store.table("totals_before_feed"), papers)
 
     changed = store.table("changed_authors").publish(
         join_zero_fill(credit_changes(papers, feed), before, ["author"], "left").select(

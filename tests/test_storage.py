@@ -2,6 +2,8 @@
 
 import inspect
 import json
+import re
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -18,12 +20,13 @@ from pyspark.sql.datasource import (
 from colophon.jobs import all_jobs
 from colophon.plans import authors, collaboration, corrections, feed, labelling, quality, reports
 from colophon.sources.catalog import Catalog, read_table
+from colophon.sources.files import Files
 from colophon.sources.output import Output, OutputLocationError
 from colophon.sources.schemas import KINDS, SchemaError
 from colophon.sources.scratch import Checkpoint, shared_folder
 from colophon.sources.versioned import VersionedTable
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of
-from tests.samples import read_rows
+from tests.samples import at, read_rows, write_table, write_tables
 
 STORING = {n: job for n, job in all_jobs().items() if "output" in inspect.signature(job).parameters}
 
@@ -56,6 +59,7 @@ def test_output_must_lie_apart_from_the_input(spark, data, name):
 def test_labelling_replaces_the_area_and_keeps_all_else(spark, data, tmp_path, job):
     collection = read_table(spark, data["awkward"], "inproceedings")
     further = {"area": F.lit("Stale"), "links": F.create_map("_id", "title")}
+    further["updated"] = F.lit("2020-01-01")
     extended = collection.withColumns(further)
     extended.write.parquet(f"{tmp_path}/in")
     source = Catalog(data["awkward"], locations={"inproceedings": f"{tmp_path}/in"})
@@ -65,7 +69,8 @@ def test_labelling_replaces_the_area_and_keeps_all_else(spark, data, tmp_path, j
     again = Catalog(data["awkward"], locations={"inproceedings": f"{tmp_path}/first/inproceedings"})
     assert_matches_definition(job(spark, again, tmp_path / "second"), job, data["awkward"])
     others = extended.drop("area")
-    stored = pq.read_table(_stored(spark, tmp_path / "second/inproceedings")).select(others.columns)
+    assert spark.read.parquet(f"{tmp_path}/second/inproceedings").dtypes == extended.dtypes
+    stored = pq.read_table(tmp_path / "second/inproceedings").drop("area")
     assert _by_id(stored.to_pylist()) == _by_id(others.toArrow().to_pylist())
 
 
@@ -126,7 +131,10 @@ def test_json_input_keeps_numeric_years_and_further_fields(spark, tmp_path):
 def test_reading_from_and_writing_back_to_a_connector(spark, tmp_path):
     class Shelf(DataSource, DataSourceReader, DataSourceWriter):
         def schema(self):
-            return "_id string, year int, authors array<string>, booktitle string"
+            return (
+                "_id string, year int, authors array<string>, "
+                "booktitle string, title string, page_range string"
+            )
 
         def reader(self, schema):
             return self
@@ -135,7 +143,7 @@ def test_reading_from_and_writing_back_to_a_connector(spark, tmp_path):
             return self
 
         def read(self, partition):
-            yield "1", 2001, [self.options["collection"], "Ann"], "VLDB"
+            yield "1", 2001, [self.options["collection"], "Ann"], "VLDB", None, None
 
         def write(self, rows):
             received = Path(self.options["database"], self.options["collection"])
@@ -148,6 +156,8 @@ def test_reading_from_and_writing_back_to_a_connector(spark, tmp_path):
     assert rows_of(reports.run_top_cohort_authors(spark, source)) == [("Ann", 2), ("Conference", 1)]
     labelling.run_assign_area(spark, source, write_back=True)
     assert json.loads((tmp_path / "Conference").read_text()) == [{"_id": "1", "area": "Database"}]
+    labelling.run_backfill_area(spark, source, write_back=True)
+    assert json.loads((tmp_path / "Conference").read_text()) == [{"_id": "1", "area": "Unknown"}]
 
 
 def test_files_are_never_written_back_to(spark, data):
@@ -223,6 +233,101 @@ def test_a_repeated_refresh_stores_the_totals_of_the_merged_papers(spark, data,
     assert_same_rows(stored, rows_of(recounted))
 
 
+def test_totals_follow_the_daily_cycle_of_refreshing_and_merging(spark, data, tmp_path):
+    events, locations = read_rows(data["awkward"], "paper_feed"), {}
+    for day, log in enumerate([events[::2], events[::2], events[1::2]]):
+        write_table(tmp_path / f"log{day}", "paper_feed", log)
+        source = Catalog(data["awkward"], locations=locations | {"paper_feed": f"{tmp_path}/log{day}"})
+        feed.run_refresh_author_totals(spark, source, tmp_path / "totals")
+        feed.run_merge_paper_feed(spark, source, tmp_path / f"day{day}")
+        locations = {kind: f"{tmp_path}/day{day}/{kind}" for kind in KINDS}
+        recounted = authors.run_author_kind_totals(spark, Catalog(locations=locations))
+        stored = spark.read.parquet(f"{tmp_path}/totals/author_totals")
+        assert_same_rows(stored, rows_of(recounted.drop("journal_heavy")))
+
+
+def _stop_at_step(patch, last: int) -> None:
+    """Make the creation of a small file or a renaming fail, once so many have been done."""
+    steps = count()
+
+    def stopping(operation):
+        def run(*arguments):
+            if next(steps) >= last:
+                raise OSError("stopped by the test")
+            operation(*arguments)
+
+        return run
+
+    for name in ("create", "rename"):
+        patch.setattr(Files, name, stopping(getattr(Files, name)))
+
+
+@pytest.mark.parametrize(
+    "job, table, format",
+    [
+        (labelling.run_assign_area, "inproceedings", "parquet"),
+        (labelling.run_store_unified_papers, "papers", "parquet"),
+        (labelling.run_export_labelled_json, "inproceedings", "json"),
+    ],
+)
+def test_any_tool_finds_each_paper_once(spark, data, tmp_path, monkeypatch, job, table, format):
+    counts = {job(spark, data["awkward"], tmp_path).count() for _ in range(2)}
+    _stop_at_step(monkeypatch, 1)
+    with pytest.raises(OSError, match="stopped"):
+        job(spark, data["awkward"], tmp_path)
+    assert counts == {spark.read.load(f"{tmp_path}/{table}", format).count()}
+
+
+def test_a_set_of_tables_is_all_old_or_all_new_wherever_it_stops(spark, tmp_path, monkeypatch):
+    names, outcomes = ["a", "nested/b"], []
+    for step in range(9):
+        store = Output(spark, tmp_path / str(step), tmp_path / "in")
+        store.publish_together(dict.fromkeys(names, spark.range(1, numPartitions=1)))
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            _stop_at_step(patch, step)
+            store.publish_together(dict.fromkeys(names, spark.range(2, numPartitions=1)))
+        shown = filter(Path.exists, (Path(store.folder, name) for name in names))
+        assert len({pq.read_table(folder).num_rows for folder in shown}) <= 1
+        outcomes += {store.table(name).read().count() for name in names}
+    assert outcomes == [1] * 5 + [2] * 4
+
+
+def test_a_folder_made_by_others_is_never_replaced(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/theirs")
+    with pytest.raises(OSError, match="theirs"):
+        VersionedTable(spark, f"{tmp_path}/theirs").publish(spark.range(1))
+    assert pq.read_table(tmp_path / "theirs").num_rows == 3
+
+
+@pytest.mark.parametrize("name", ["papers_between", "team_papers_in_year_range"])
+def test_a_range_of_years_prunes_the_unified_table(spark, data, tmp_path, capsys, name):
+    labelling.run_store_unified_papers(spark, data["awkward"], tmp_path)
+    job = all_jobs()[name]
+    result = job(spark, Catalog(locations={"papers": f"{tmp_path}/papers"}))
+    result.explain("formatted")
+    assert re.search(r"PartitionFilters: .*decade#\d+ = \d+s", capsys.readouterr().out)
+    assert_matches_definition(result, job, data["awkward"])
+
+
+def test_an_id_may_have_any_type_and_keeps_it(spark, tmp_path):
+    changes = [(n, key, "Art", 1, at(0), at(0)) for n, key in enumerate(["1", "no number"])]
+    folder = write_tables(tmp_path / "in", area_changes=changes)
+    fields = ["id AS _id", "'2001' AS year", "array('Ann') AS authors", "'VLDB' AS booktitle"]
+    spark.range(2).selectExpr(fields).write.parquet(f"{tmp_path}/numbered")
+    source = Catalog(folder, locations={"inproceedings": f"{tmp_path}/numbered"})
+    expected = [(0, "VLDB", "Database", False), (1, "VLDB", "Art", True)]
+    assert_same_rows(corrections.run_update_area_by_key(spark, source), expected)
+    assert rows_of(reports.run_top_cohort_authors(spark, source)) == [("Ann", 2)]
+
+
+def test_a_job_leaves_only_the_scratch_tables_that_its_result_reads(spark, data):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    result = all_jobs()["coauthor_clustering"](spark, data["awkward"])
+    read = {Path(file.removeprefix("file://")).parent for file in result.inputFiles()}
+    assert set(shared.iterdir()) - before == read
+
+
 def test_checkpoints_live_in_the_shared_folder_until_released(spark):
     checkpoint = Checkpoint(spark.range(3))
     file = Path(checkpoint.rows.inputFiles()[0].removeprefix("file://"))

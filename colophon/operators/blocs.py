@@ -18,9 +18,9 @@ from colophon.operators.skew import HotKeys, lookup_ends, lookup_join, with_grou
 from colophon.operators.unnest import STRIP_WIDTH, both_directions, explode_pairs
 from colophon.sources.scratch import materialize
 
-# How many pairs a table's lists may be expanded into, per entry that they hold.
+# How many pairs a list may be expanded into, per entry that it holds.
 PAIRS_PER_ENTRY_SETTING = "spark.colophon.pairs.perEntry"
-_DEFAULT_PAIRS_PER_ENTRY = 16
+_DEFAULT_PAIRS_PER_ENTRY = 256
 
 
 class Blocs:
@@ -129,18 +129,17 @@ class Blocs:
         return sum_by(linked, [*self._context, *ends], ["copies"])
 
 
+def is_long(lists: DataFrame, items: str) -> Column:
+    """Whether a row's list has too many pairs to be expanded. Only its own length decides."""
+    budget = lists.sparkSession.conf.get(PAIRS_PER_ENTRY_SETTING, str(_DEFAULT_PAIRS_PER_ENTRY))
+    return F.array_size(items) > 2 * int(budget) + 1
+
+
 def split_lists(
     lists: DataFrame, items: str, within: Sequence[str] = (), traits: Sequence[Column] = ()
 ) -> tuple[DataFrame, Blocs | None]:
-    """The rows whose lists can be expanded into pairs, and the `Blocs` of all others.
-
-    One pass over the lists' lengths decides. If their pairs are within the budget per entry, which
-    is the usual case, all rows are returned. Otherwise only those that keep to it by themselves.
-    """
-    conf = lists.sparkSession.conf
-    budget = int(conf.get(PAIRS_PER_ENTRY_SETTING, str(_DEFAULT_PAIRS_PER_ENTRY)))
-    length = F.array_size(items)
-    excess = length * ((length - 1) / 2 - budget)
-    if not lists.agg(F.sum(excess) > 0).first()[0]:
+    """The rows whose lists can be expanded into pairs, and the `Blocs` of the others, if any."""
+    long = lists.where(is_long(lists, items))
+    if long.isEmpty():
         return lists, None
-    return lists.where(excess <= 0), Blocs(lists.where(excess > 0), items, within, traits)
+    return lists.where(~is_long(lists, items)), Blocs(long, items, within, traits)

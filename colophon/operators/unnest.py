@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from colophon.functions.lists import distinct_entries
 from colophon.operators.counting import count_by
+from colophon.operators.sizing import task_count
 
 STRIP_WIDTH = 32
 
@@ -32,23 +33,25 @@ def explode_pairs(
     rows, and no list is cut short. Lists of structs must not come straight from a Parquet scan:
     Spark sorts a long list in several threads, which the scan's decoder does not allow.
 
-    Lists are first split into strips, each pairing at most `strip_width` entries with those after
-    them, and equal strips are merged. A very long list is thus spread over many tasks, and any
-    number of copies of a row are expanded once. To count pairs, name a column `copies` and sum it.
+    Equal rows are merged first, so any number of copies is expanded once. To count pairs, name a
+    column `copies` and sum it. A list is then cut into strips, each pairing some entries with those
+    after them, and the strips are dealt over a fixed number of tasks. A list of k entries has
+    strips of √k, or `strip_width` if that is more: cutting it then costs no more than one strip.
     """
     entries, size = F.col(items), F.size(items)
-    starts = F.when(size > 1, F.sequence(F.lit(1), size - 1, F.lit(strip_width)))
+    lists = frame.where(size > 1).withColumn(items, F.sort_array(entries))
+    lists = count_by(lists, frame.columns, copies) if copies else lists.distinct()
+    width = F.col("_width")
     strips = (
-        frame.withColumn(items, F.sort_array(entries))
-        .withColumn("_start", F.explode(starts))
+        lists.withColumn("_width", F.greatest(F.sqrt(size).cast("int"), F.lit(strip_width)))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.greatest(size - 1, F.lit(1)), width)))
         .withColumn(items, F.slice(entries, F.col("_start"), size))
-        .drop("_start")
+        .repartition(task_count(frame), *frame.columns)
     )
-    strips = count_by(strips, frame.columns, copies) if copies else strips.distinct()
     return (
-        strips.select("*", F.posexplode(F.slice(entries, 1, strip_width)).alias("_place", first))
+        strips.select("*", F.posexplode(F.slice(entries, 1, width)).alias("_place", first))
         .withColumn(second, F.explode(F.slice(entries, F.col("_place") + 2, size)))
-        .drop(items, "_place")
+        .drop(items, "_width", "_start", "_place")
     )
 
 

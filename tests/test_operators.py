@@ -42,7 +42,8 @@ def test_copies_of_a_list_are_expanded_once_and_counted(spark):
     assert_same_rows(pairs, [(500, 1, 2), (500, 1, 3), (500, 2, 3)])
 
 
-def test_one_long_list_is_expanded_by_many_tasks(spark, as_if_large):
+def test_one_long_list_is_expanded_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
     pairs = explode_pairs(spark.sql("SELECT sequence(1, 2000) AS items"), "items", "a", "b")
     assert pairs.count() == 2000 * 1999 // 2
     assert _largest_task_share(pairs) < 0.25

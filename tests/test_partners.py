@@ -36,13 +36,14 @@ def lists(spark, settings, as_if_large):
     return spark.createDataFrame([*LISTS, (0, None)], "year int, items array<int>")
 
 
-def test_lists_are_split_only_if_their_pairs_exceed_the_budget(lists, settings):
-    short, blocs = split_lists(lists, "items")
+def test_only_its_own_length_sets_a_list_apart(spark, lists, settings):
+    crowd = spark.range(100_000).selectExpr("0", "array(1, 2)")
+    short, blocs = split_lists(lists.union(crowd), "items")
     assert short.agg(F.max(F.size("items"))).first()[0] == 3
     assert {row.id for row in blocs.members.collect()} == {
         entry for _, items in LISTS if len(items) > 3 for entry in items
     }
-    settings({PAIRS_PER_ENTRY_SETTING: "8"})
+    settings({PAIRS_PER_ENTRY_SETTING: "15"})
     assert split_lists(lists, "items") == (lists, None)
 
 
@@ -90,7 +91,8 @@ def test_neighbours_hear_each_other_once(spark, lists):
         assert_same_rows(neighbours.commonest(labels), modes)
 
 
-def test_blocs_expand_into_the_pairs_of_their_lists(spark):
+def test_blocs_expand_into_the_pairs_of_their_lists(spark, settings):
+    settings({PAIRS_PER_ENTRY_SETTING: "16"})
     spans = [range(0, 100), range(60, 130)]
     lists = spark.createDataFrame([(list(span),) for span in spans], "items array<int>")
     _, blocs = split_lists(lists, "items")

@@ -11,10 +11,11 @@ A *mention* is a name on a paper. The work has two stages:
 Neither stage compares all mentions, or all clusters, of a name with each other.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.functions.text import words
+from colophon.operators.blocs import is_long
 from colophon.operators.components import connected_components
 from colophon.operators.counting import count_by
 from colophon.operators.ordering import sequence_rows, with_ordered_ids
@@ -23,29 +24,58 @@ from colophon.operators.skew import lookup_join, with_group_totals
 from colophon.operators.unnest import explode_pairs
 from colophon.plans.papers import PAPER_KEY, authorships, read_papers
 from colophon.sources.catalog import Source
-from colophon.sources.scratch import materialize
+from colophon.sources.scratch import frees_scratch, materialize
 
 # Per facet, how many observations a cluster needs before they outweigh the general background.
 # People keep to a decade or two and to some dozen venues, but use hundreds of words.
 _SMOOTHING = {"word": 400.0, "venue": 20.0, "decade": 2.0, "name": 1.0}
 
 
-def _coauthor_links(mentions: DataFrame) -> DataFrame:
-    """Each mention linked to its name's first mention alongside the same co-author."""
+def _teams(mentions: DataFrame) -> DataFrame:
+    return mentions.groupBy(*PAPER_KEY).agg(F.collect_list(F.struct("author", "id")).alias("team"))
+
+
+def _pair_links(teams: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links from the mentions of each pair of names to its first ones, and those first ones."""
     names = ["name_a", "name_b"]
-    teams = mentions.groupBy(*PAPER_KEY).agg(F.collect_list(F.struct("author", "id")).alias("team"))
     pairs = materialize(
         explode_pairs(teams.select("team"), "team", "a", "b")
         .select("a.author", "b.author", "a.id", "b.id")
         .toDF(*names, "a", "b")
     )
-    firsts = (
-        pairs.groupBy(*names)
-        .agg(F.min("a").alias("first_a"), F.min("b").alias("first_b"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
+    firsts = pairs.groupBy(*names).agg(
+        F.min("a").alias("first_a"), F.min("b").alias("first_b"), F.count("*").alias("n")
     )
-    both_links = F.stack(F.lit(2), "a", "first_a", "b", "first_b")
-    return lookup_join(pairs, firsts, names).select(both_links)
+    return lookup_join(pairs, firsts.where("n > 1"), names).select(_both_links()), firsts
+
+
+def _both_links() -> Column:
+    return F.stack(F.lit(2), "a", "first_a", "b", "first_b")
+
+
+def _coauthor_links(mentions: DataFrame) -> DataFrame:
+    """Links that connect the mentions of a name alongside the same co-author."""
+    teams = _teams(mentions)
+    links, firsts = _pair_links(teams.where(~is_long(teams, "team")))
+    crowded = materialize(teams.where(is_long(teams, "team")).select(*PAPER_KEY, F.inline("team")))
+    return links if crowded.isEmpty() else links.union(_crowd_links(crowded, materialize(firsts)))
+
+
+def _crowd_links(crowded: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The links of the mentions on huge teams, which are never expanded into their pairs.
+
+    The pairs of all other teams are looked up in them. Names on exactly the same huge teams form a
+    bloc: they vouch for each other there, and one of them meets the other blocs for all.
+    """
+    a, b = (crowded.toDF(*PAPER_KEY, f"name_{end}", end) for end in "ab")
+    met = lookup_join(firsts, a, ["name_a"]).join(b, [*PAPER_KEY, "name_b"])
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), *PAPER_KEY)) for half in (0, 1)))
+    names = crowded.groupBy("author").agg(digest.alias("bloc"), F.min("id").alias("first"))
+    blocs = with_group_totals(materialize(names), ["bloc"], head=F.min("author"), n=F.count("*"))
+    placed = materialize(lookup_join(crowded, blocs, ["author"]))
+    between, _ = _pair_links(_teams(placed.where("author = head")))
+    within = placed.where("n > 1").select("id", "first")
+    return met.select(_both_links()).union(between).union(within)
 
 
 def _merged(nodes: DataFrame, key: str, links: DataFrame, name: str) -> DataFrame:
@@ -167,6 +197,7 @@ def split_shared_names(papers: DataFrame, odds: float = 12.0) -> DataFrame:
     return persons.select(*key, "person", "n_persons")
 
 
+@frees_scratch
 def run_split_shared_names(spark: SparkSession, source: Source, odds: float = 12.0) -> DataFrame:
     """Split names that several people share, by co-authors, venues, years and titles."""
     return split_shared_names(read_papers(spark, source), odds)

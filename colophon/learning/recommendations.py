@@ -12,7 +12,7 @@ from colophon.plans.papers import authorships, read_conference_papers, with_venu
 from colophon.plans.venues import venue_overlaps
 from colophon.sources.catalog import Source
 from colophon.sources.output import Destination, Output
-from colophon.sources.scratch import materialize
+from colophon.sources.scratch import frees_scratch, materialize
 
 # Added to a venue's number of authors, so that a chance overlap of a tiny venue counts little.
 _SHRINKAGE = 10
@@ -85,6 +85,7 @@ def hit_rate(recommendations: DataFrame, history: DataFrame, later: DataFrame) -
     )
 
 
+@frees_scratch
 def run_recommend_venues(
     spark: SparkSession,
     source: Source,

@@ -6,19 +6,37 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from colophon.functions.lists import distinct_entries
 from colophon.learning.evaluation import LAST_TRAINING_YEAR, report_quality
+from colophon.operators.blocs import split_lists
 from colophon.operators.skew import lookup_ends
-from colophon.plans.papers import PAIR, authorships, coauthor_pairs, read_papers
+from colophon.operators.unnest import explode_pairs
+from colophon.plans.papers import PAIR, authorships, read_papers, teams_of
 from colophon.sources.catalog import Source
 from colophon.sources.output import Destination, Output
-from colophon.sources.scratch import materialize
+from colophon.sources.scratch import frees_scratch, materialize
 
 _FEATURES = ["recent", "earlier", "idle_years", "smallest_team", "less_active", "more_active"]
 # Probabilities keep this many decimals, which bounds the histogram behind the ranking quality.
 _DECIMALS = 6
 
 
+def _joint_papers(papers: DataFrame, first: int, last: int) -> DataFrame:
+    """The `n_papers` per `yr` and `team_size`, at least of all pairs that met from `first` to `last`.
+
+    A huge team of another year is not expanded: those pairs are looked up in its blocs.
+    """
+    teams = teams_of(papers, "yr").withColumn("team_size", F.size("authors"))
+    decisive = F.col("yr").between(first, last)
+    short, blocs = split_lists(teams.where(~decisive), "authors")
+    if blocs is None:
+        return explode_pairs(teams, "authors", *PAIR, "n_papers")
+    expanded = teams.where(decisive).union(short)
+    pairs = materialize(explode_pairs(expanded, "authors", "a", "b", "copies"))
+    met = blocs.meetings(materialize(pairs.where(decisive).select("a", "b").distinct()))
+    names = dict(zip(["a", "b", "copies"], [*PAIR, "n_papers"]))
+    return pairs.union(met.select(*pairs.columns)).withColumnsRenamed(names)
+
+
 def pair_examples(papers: DataFrame, cutoffs: list[int], span: int) -> DataFrame:
     """One row per `cutoff` year and pair that wrote together in the `span` years up to it.
 
@@ -28,10 +46,9 @@ def pair_examples(papers: DataFrame, cutoffs: list[int], span: int) -> DataFrame
     age = F.col("cutoff") - F.col("yr")
     known, recent = age >= 0, age.between(0, span - 1)
     cutoff = F.explode(F.lit(cutoffs))
-    team_size = F.size(distinct_entries(F.col("authors"))).alias("team_size")
     relevant = papers.where(F.col("yr") <= max(cutoffs) + span)
     pairs = (
-        coauthor_pairs(relevant, "yr", team_size, copies="n_papers")
+        _joint_papers(relevant, min(cutoffs) - span + 1, max(cutoffs))
         .withColumn("cutoff", cutoff)
         .where(age >= -span)
         .groupBy(*PAIR, "cutoff")
@@ -93,6 +110,7 @@ def ranking_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_predict_repeat_collaboration(
     spark: SparkSession,
     source: Source,

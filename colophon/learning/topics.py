@@ -16,7 +16,9 @@ from colophon.operators.ranking import top_k_per_group
 from colophon.operators.skew import lookup_join
 from colophon.plans.papers import NONE, read_conference_papers, read_papers, with_venue
 from colophon.sources.catalog import Source
-from colophon.sources.scratch import materialize
+from colophon.sources.scratch import frees_scratch, materialize
+
+NO_TOPIC = -1
 
 _VENUE = ["kind", "venue"]
 # Words are hashed, so models keep their size however large the vocabulary grows.
@@ -100,35 +102,47 @@ def cluster_venues(papers: DataFrame, k: int = 10) -> DataFrame:
     return clusters.select(F.col("venue").alias("booktitle"), "n_papers", "cluster")
 
 
+@frees_scratch
 def run_cluster_venues(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """Group conferences by the words in their titles."""
     return cluster_venues(read_conference_papers(spark, source), k)
 
 
+def _first_topics(profiles: DataFrame, k: int) -> DataFrame:
+    """A `topic` for each venue. Those with too few titles to speak for themselves are pooled."""
+    pool = F.when(F.col("n_papers") >= _MIN_TITLES, F.col("venue")).otherwise("")
+    placed = profiles.withColumns({"own": F.col("venue"), "venue": pool})
+    mean = Summarizer.mean(F.col("mean"), F.col("n_papers").cast("double")).alias("mean")
+    pools = placed.groupBy(*_VENUE).agg(F.sum("n_papers").alias("n_papers"), mean)
+    clusters = _clusters(materialize(pools.sortWithinPartitions(*_VENUE)), k)
+    seeds = placed.join(clusters, _VENUE).select("kind", "own", "cluster")
+    return materialize(seeds.toDF(*_VENUE, "topic"))
+
+
 def assign_topics(papers: DataFrame, k: int = 10, refinements: int = 2) -> DataFrame:
-    """`_id`, `kind`, `area`, `decade`, `terms` and one of `k` topics for each title with a word.
+    """`_id`, `kind`, `area`, `decade`, `terms` and one of `k` topics for each titled paper.
+
+    A title with no word but stop words has the topic `NO_TOPIC`.
 
     A title is too short to mix topics or to be clustered on its own. So titles are pooled by
     venue to find first topics (Mehrotra and others, 2013). A mixture of unigrams is then fitted
     by classification EM, in which every title moves to the topic that explains its words best.
     """
     columns = ["_id", *_VENUE, "area", "decade", "terms"]
-    titles = materialize(_with_terms(papers.fillna("", ["venue"])).select(*columns))
-    titles = titles.where(F.size("terms") > 0)
+    titled = materialize(_with_terms(papers.fillna("", ["venue"])).select(*columns))
+    titles = titled.where(F.size("terms") > 0)
+    wordless = titled.where(F.size("terms") == 0).withColumn("topic", F.lit(NO_TOPIC))
     if titles.isEmpty():
-        return titles.withColumn("topic", F.lit(0))
+        return wordless
 
-    profiles = _venue_profiles(titles)
-    telling = profiles.where(F.col("n_papers") >= _MIN_TITLES)
-    clusters = _clusters(telling if telling.count() >= k else profiles, k)
-    seeds = clusters.select(*_VENUE, F.col("cluster").alias("topic"))
+    seeds = _first_topics(_venue_profiles(titles), k)
     vectors = _hashed(titles, _TITLE_FEATURES)
     assigned = _hashed(lookup_join(titles, seeds, _VENUE), _TITLE_FEATURES)
     learner = NaiveBayes(labelCol="topic", smoothing=0.05, probabilityCol="", rawPredictionCol="")
     for _ in range(1 + refinements):
         predicted = learner.fit(assigned.select("features", "topic")).transform(vectors)
         assigned = predicted.withColumn("topic", F.col("prediction").cast("int"))
-    return materialize(assigned.select(*columns, "topic"))
+    return materialize(assigned.select(*columns, "topic").union(wordless))
 
 
 def topic_terms(assigned: DataFrame, n_terms: int = 8) -> DataFrame:
@@ -150,9 +164,11 @@ def title_topics(papers: DataFrame, k: int = 10) -> DataFrame:
     cell = ["decade", "area"]
     counts = count_by(assigned.fillna(NONE, cell), ["topic", *cell], "n_papers")
     share = F.col("n_papers") / F.sum("n_papers").over(Window.partitionBy(*cell))
-    return topic_terms(assigned).join(counts.withColumn("share", share), "topic")
+    described = topic_terms(assigned).join(counts.withColumn("share", share), "topic", "right")
+    return described.fillna("", ["top_terms"])
 
 
+@frees_scratch
 def run_title_topics(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """Discover research topics in all titles and trace their shares by decade and area."""
     return title_topics(read_papers(spark, source), k)

@@ -11,10 +11,13 @@ import pytest
 from colophon.functions.areas import AREA_RULE, NAMED_AREAS
 from colophon.jobs import all_jobs
 from colophon.learning import namesakes, paper_areas, recommendations, repeat_pairs, topics
+from colophon.operators.blocs import PAIRS_PER_ENTRY_SETTING
+from colophon.operators.ordering import with_ordered_ids
+from colophon.plans.papers import authorships, read_papers
 from colophon.sources.versioned import VersionedTable
 from tests import models
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import write_tables
+from tests.samples import at, write_tables
 
 LEARNERS = {n: job for n, job in all_jobs().items() if ".learning." in job.__module__}
 
@@ -170,12 +173,15 @@ def test_awkward_venues_all_get_a_cluster(spark, data, tmp_path):
     assert _checked_clusters(spark, write_tables(tmp_path, inproceedings=lone_venue))
 
 
-def test_every_title_with_a_word_counts_under_one_topic(spark, data, as_if_large):
+def test_every_titled_paper_counts_under_one_topic(spark, data, as_if_large):
     counted = Counter()
-    for _, _, decade, area, n, _ in rows_of(topics.run_title_topics(spark, data["awkward"])):
-        counted[decade, area] += n
-    worded = [p for p in models.papers_in(data["awkward"]) if p["title"] not in (None, "", "...")]
-    assert counted == Counter((p["decade"] or "none", p["area"] or "none") for p in worded)
+    for topic, _, decade, area, n, _ in rows_of(topics.run_title_topics(spark, data["awkward"])):
+        counted[decade, area, topic == topics.NO_TOPIC] += n
+    assert counted == Counter(
+        (p["decade"] or "none", p["area"] or "none", p["title"] in ("", "..."))
+        for p in models.papers_in(data["awkward"])
+        if p["title"] is not None
+    )
 
 
 def test_each_area_has_a_topic_of_its_own(spark, data):
@@ -224,3 +230,42 @@ def test_every_mention_gets_one_of_its_names_persons(spark, data, as_if_large):
     for _, _, name, person, n_persons in rows:
         persons[name, n_persons].add(person)
     assert all(found == set(range(1, n + 1)) for (_, n), found in persons.items())
+
+
+def _crowded_papers(spark, folder):
+    pick = random.Random(5)
+    teams = [pick.sample(range(60), pick.choice([2, 2, 3, 3, 4, 6])) for _ in range(70)]
+    teams += [range(20, 50), range(45, 70), range(45, 70), range(69, 80)]
+    years = ["1965", "2003", "2008", "2012", "2017"]
+    rows = [(f"p{n}", years[n % 5], [f"N{m}" for m in team]) for n, team in enumerate(teams)]
+    return read_papers(spark, write_tables(folder, article=rows))
+
+
+def test_pair_features_are_the_same_without_expanding_long_lists(spark, tmp_path, settings):
+    papers = _crowded_papers(spark, tmp_path)
+    expanded = rows_of(repeat_pairs.pair_examples(papers, [2009, 2014], 5))
+    settings({PAIRS_PER_ENTRY_SETTING: "1"})
+    assert_same_rows(repeat_pairs.pair_examples(papers, [2009, 2014], 5), expanded)
+
+
+def test_mentions_are_linked_alike_without_expanding_long_lists(spark, tmp_path, settings):
+    key = ["kind", "_id", "author"]
+    mentions = with_ordered_ids(authorships(_crowded_papers(spark, tmp_path)).select(key), *key)
+
+    def groups() -> list[list[int]]:
+        links = [{"names": set(link)} for link in rows_of(namesakes._coauthor_links(mentions))]
+        return sorted(map(sorted, models.components(models.linked(models.graph_of(links)))))
+
+    expanded = groups()
+    settings({PAIRS_PER_ENTRY_SETTING: "1"})
+    assert groups() == expanded
+
+
+@pytest.mark.parametrize(
+    "name", ["predict_repeat_collaboration", "split_shared_names", "stream_first_collaborations"]
+)
+def test_an_old_paper_with_450_million_pairs_is_no_obstacle(spark, tmp_path, name):
+    crowd, pair = [f"N{n}" for n in range(30_000)], ["N1", "Zed"]
+    event = (0, "insert", "article", "new", at(0), at(0), ("2025", ["N2", *pair], None, None, None))
+    articles = [("old", "1965", crowd), ("recent", "2012", pair)]
+    assert rows_of(all_jobs()[name](spark, write_tables(tmp_path, article=articles, paper_feed=[event])))

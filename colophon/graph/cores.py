@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colophon.graph.network import CoauthorNetwork
+from colophon.operators.chains import chain_ends
 from colophon.operators.counting import join_zero_fill
 from colophon.operators.messaging import Neighbours
 from colophon.plans.papers import read_papers
 from colophon.sources.catalog import Source
-from colophon.sources.scratch import Checkpoint
+from colophon.sources.scratch import Checkpoint, frees_scratch, materialize
 
 
 def _levels(above: Column, up_to: Column) -> Column:
@@ -59,16 +60,22 @@ def _claims(links: Neighbours, narrowed: DataFrame) -> DataFrame:
     return held.select("id", "level", (F.col("n") - F.col("level")).alias("spare")).union(lost)
 
 
-def _peeled(links: Neighbours, claims: DataFrame) -> DataFrame:
-    """The claims that are left when no more are lost."""
+def _peeled(links: Neighbours, claims: DataFrame, chains: DataFrame) -> DataFrame:
+    """The claims that are left when no more are lost.
+
+    `chains` gives the `chain` of each `id` with two links. If one of a chain's authors leaves the
+    second core then all will, so they do in one pass.
+    """
     spare = F.col("spare")
     state = Checkpoint(claims)
     while not (lost := state.rows.where(spare < 0)).isEmpty():
         losses = links.send(lost.withColumn("spare", F.lit(-1)), ["spare"])
+        broken = chains.join(lost.where("level = 2"), "id", "semi").select("chain").distinct()
+        falling = chains.join(broken, "chain").selectExpr("id", "2 AS level", "-1 AS spare")
         state = state.replace(
             state.rows.where(spare >= 0)
             .withColumn("held", F.lit(True))
-            .unionByName(losses, allowMissingColumns=True)
+            .unionByName(losses.unionByName(falling), allowMissingColumns=True)
             .groupBy("id", "level")
             .agg(F.sum(spare).alias("spare"), F.bool_or("held").alias("held"))
             .where("held")
@@ -82,14 +89,17 @@ def coauthor_core_numbers(papers: DataFrame) -> DataFrame:
     with CoauthorNetwork(papers) as network:
         links = network.collaborators
         linked = network.homes.select("id", "n_collab", (F.col("home_size") - 1).alias("floor"))
+        ends = chain_ends(network.thin_arcs)
+        chains = materialize(ends.groupBy("id").agg(F.min("last").alias("chain")))
         with _narrowed(links, linked) as narrowed:
-            kept = _peeled(links, _claims(links, narrowed))
+            kept = _peeled(links, _claims(links, narrowed), chains)
     highest = kept.groupBy("id").agg(F.max("level").alias("level"))
     core = F.coalesce("level", "floor").cast("int").alias("core")
     cores = linked.join(highest, "id", "left").select("id", "n_collab", core)
     return join_zero_fill(network.authors, cores, ["id"], "left").drop("id")
 
 
+@frees_scratch
 def run_coauthor_core_numbers(spark: SparkSession, source: Source) -> DataFrame:
     """Find how deep in the densely connected core of the network each author sits."""
     return coauthor_core_numbers(read_papers(spark, source))

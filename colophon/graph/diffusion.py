@@ -10,7 +10,7 @@ from colophon.graph.network import CoauthorNetwork
 from colophon.operators.messaging import Neighbours
 from colophon.plans.papers import authorships, count_per_area, credits_of, read_papers
 from colophon.sources.catalog import Source
-from colophon.sources.scratch import Checkpoint, materialize
+from colophon.sources.scratch import Checkpoint, frees_scratch, materialize
 
 
 def solve_neighbour_means(
@@ -62,6 +62,7 @@ def author_pagerank(
     return scored.select("author", "n_collab", (F.col("share") * F.col("n_collab")).alias("score"))
 
 
+@frees_scratch
 def run_author_pagerank(spark: SparkSession, source: Source, damping: float = 0.85) -> DataFrame:
     """Score every author's standing in the co-author network."""
     return author_pagerank(read_papers(spark, source), damping)
@@ -108,6 +109,7 @@ def spread_areas_to_venues(
     )
 
 
+@frees_scratch
 def run_spread_areas_to_venues(
     spark: SparkSession, source: Source, damping: float = 0.8
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from colophon.operators.partners import pair_groups
 from colophon.operators.skew import with_group_totals
 from colophon.plans.papers import credits_of, dated, read_papers
 from colophon.sources.catalog import Source
-from colophon.sources.scratch import Checkpoint, materialize
+from colophon.sources.scratch import Checkpoint, frees_scratch, materialize
 
 
 def _stars(teams: DataFrame) -> DataFrame:
@@ -34,6 +34,7 @@ def coauthor_components(papers: DataFrame) -> DataFrame:
         return linked.union(alone.select("author", "author", F.lit(1)))
 
 
+@frees_scratch
 def run_coauthor_components(spark: SparkSession, source: Source) -> DataFrame:
     """Split all authors into the groups that chains of co-authorship connect."""
     return coauthor_components(read_papers(spark, source))
@@ -92,6 +93,7 @@ def network_growth(papers: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_network_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Show decade by decade how the co-author network grows and merges."""
     return network_growth(read_papers(spark, source))
@@ -111,6 +113,7 @@ def research_communities(papers: DataFrame, iterations: int = 10) -> DataFrame:
         return _named_groups(network.authors.join(labels.rows, "id"), "community")
 
 
+@frees_scratch
 def run_research_communities(
     spark: SparkSession, source: Source, iterations: int = 10
 ) -> DataFrame:

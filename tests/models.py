@@ -90,6 +90,29 @@ def betweenness(graph: Graph) -> dict[str, float]:
     return shares
 
 
+def betweenness_by_search(graph: Graph) -> dict[str, float]:
+    """`betweenness` for thousands of authors, by one search and one sweep back from each."""
+    number, n = {name: place for place, name in enumerate(graph)}, len(graph)
+    src, dst = np.array([(number[a], number[b]) for a in graph for b in graph[a]]).T.copy()
+    degrees, loads = np.bincount(src), np.zeros(n)
+    ends = np.cumsum(degrees)
+    for origin in range(n):
+        chains, level, steps = np.zeros(n), np.array([origin]), []
+        chains[origin] = 1
+        while len(level):
+            sizes = degrees[level]
+            arcs = np.repeat(ends[level] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+            arcs = arcs[chains[dst[arcs]] == 0]
+            steps.append((src[arcs], dst[arcs]))
+            reached = np.bincount(dst[arcs], chains[src[arcs]], n)
+            chains, level = chains + reached, np.flatnonzero(reached)
+        load = np.zeros(n)
+        for a, b in reversed(steps[1:]):
+            load += np.bincount(a, chains[a] / chains[b] * (1 + load[b]), n)
+        loads += load
+    return dict(zip(graph, loads / ((n - 1) * (n - 2))))
+
+
 def modularity(graph: Graph, labels: dict[str, str]) -> float:
     ends = sum(map(len, graph.values()))
     inside = sum(labels[name] == labels[other] for name in graph for other in graph[name])

@@ -1,6 +1,7 @@
 """The network jobs against brute force."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from colophon.functions.areas import NAMED_AREAS
 from colophon.functions.years import DECADES
 from colophon.graph import cores, diffusion, groups, paths, separation, triangles
 from colophon.operators.blocs import PAIRS_PER_ENTRY_SETTING
+from colophon.sources.scratch import Checkpoint
 from tests import models
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.samples import teams_as_tables
@@ -35,7 +37,9 @@ def folder(request, data, settings, tmp_path) -> str:
         settings({PAIRS_PER_ENTRY_SETTING: "1"})
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
-    return data.get(request.param) or teams_as_tables(tmp_path, _shapes())
+    if request.param.startswith("shapes"):
+        return teams_as_tables(tmp_path, _shapes())
+    return data[request.param]
 
 
 @pytest.fixture
@@ -129,16 +133,35 @@ def test_degrees_of_separation_are_within_ten_percent(spark, folder, graph):
 
 def test_betweenness_from_every_origin_is_exact(spark, folder, graph):
     exact = models.betweenness(models.linked(graph))
-    rows = sorted(rows_of(paths.run_broker_authors(spark, folder, origins=len(graph) + 1)))
+    rows = sorted(rows_of(paths.run_broker_authors(spark, folder, error=0)))
     assert {name: share for _, name, _, share in rows} == pytest.approx(exact, abs=1e-10)
     assert [row[0] for row in rows] == list(range(1, len(exact) + 1))
     assert rows == sorted(rows, key=lambda row: (-row[3], row[1]))
 
 
 def test_sampled_betweenness_finds_the_leading_brokers(spark, data):
-    exact = models.betweenness(models.linked(models.graph_of(models.papers_in(data["tiny"]))))
-    ranked = [row[1] for row in sorted(rows_of(paths.run_broker_authors(spark, data["tiny"])))]
-    assert len(set(ranked[:20]) & set(sorted(exact, key=exact.get)[-20:])) >= 12
+    exact = models.betweenness_by_search(models.linked(models.graph_of(models.papers_in(data["small"]))))
+    found = {row[1]: row[3] for row in sorted(rows_of(paths.run_broker_authors(spark, data["small"])))}
+    leading = sorted(exact, key=exact.get)[-20:]
+    assert len(set(list(found)[:20]) & set(leading)) >= 16
+    assert np.sqrt(np.mean([(found[name] / exact[name] - 1) ** 2 for name in leading])) < 0.15
+
+
+def test_long_chains_take_few_passes(spark, tmp_path, monkeypatch):
+    ways = [["Hub", *(f"{name}{n}" for n in range(2000))] for name in ("tail", "loop")]
+    ways += [["loop1999", "Hub"], ["loop500", "side", "loop1200"]]
+    folder = teams_as_tables(tmp_path, [list(link) for way in ways for link in pairwise(way)])
+    graph = models.graph_of(models.papers_in(folder))
+    expected = {
+        paths.run_collaboration_distance: models.shortest_chains(graph, "Hub")[0].items(),
+        cores.run_coauthor_core_numbers: [(n, len(graph[n]), 2 - ("tail" in n)) for n in graph],
+    }
+    store, stored = Checkpoint.__init__, []
+    monkeypatch.setattr(Checkpoint, "__init__", lambda *given: stored.append(1) or store(*given))
+    for job, rows in expected.items():
+        stored.clear()
+        assert_same_rows(job(spark, folder), rows)
+        assert len(stored) < 40
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,7 @@ from colophon.operators.skew import lookup_ends, lookup_join
 from colophon.plans.papers import PAPER_KEY, authorships, read_papers
 from colophon.sources.catalog import Source, read_table
 from colophon.sources.output import Destination, Output
-from colophon.sources.scratch import materialize
+from colophon.sources.scratch import frees_scratch, materialize
 
 
 def linked_spellings(claims: DataFrame) -> DataFrame:
@@ -47,6 +47,7 @@ def resolve_author_aliases(papers: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_resolve_author_aliases(
     spark: SparkSession, source: Source, output: Destination = None
 ) -> DataFrame:

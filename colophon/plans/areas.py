@@ -21,6 +21,7 @@ from colophon.plans.papers import (
     read_labelled,
 )
 from colophon.sources.catalog import Source
+from colophon.sources.scratch import frees_scratch
 
 
 def top_authors_per_area_decade(papers: DataFrame, k: int = 20) -> DataFrame:
@@ -30,6 +31,7 @@ def top_authors_per_area_decade(papers: DataFrame, k: int = 20) -> DataFrame:
     return leaders.select("decade", "area", "rank", "author", "n_papers")
 
 
+@frees_scratch
 def run_top_authors_per_area_decade(spark: SparkSession, source: Source, k: int = 20) -> DataFrame:
     """Rank the leading authors of every area in every decade."""
     return top_authors_per_area_decade(read_conference_papers(spark, source, NAMED_AREAS), k)
@@ -50,6 +52,7 @@ def two_area_authors(papers: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_two_area_authors(spark: SparkSession, source: Source) -> DataFrame:
     """Name the authors who published in exactly two areas, and the two areas."""
     return two_area_authors(read_labelled(spark, source, NAMED_AREAS))
@@ -76,6 +79,7 @@ def area_overlap(papers: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_area_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how many authors each two research areas share."""
     return area_overlap(read_labelled(spark, source, NAMED_AREAS))
@@ -105,6 +109,7 @@ def area_migration(papers: DataFrame) -> DataFrame:
     return flows.withColumn("share", F.col("n_authors") / leaving)
 
 
+@frees_scratch
 def run_area_migration(spark: SparkSession, source: Source) -> DataFrame:
     """Trace how authors stay in, change or leave their area from one decade to the next."""
     return area_migration(read_conference_papers(spark, source, NAMED_AREAS))
@@ -140,6 +145,7 @@ def output_concentration(papers: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_output_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how unevenly each area's papers are spread over its authors, by decade."""
     return output_concentration(read_conference_papers(spark, source))

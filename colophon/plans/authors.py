@@ -18,6 +18,7 @@ from colophon.plans.papers import (
 from colophon.sources.catalog import Source
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import ARTICLE, INPROCEEDINGS
+from colophon.sources.scratch import frees_scratch
 
 
 def author_credits(papers: DataFrame) -> DataFrame:
@@ -29,6 +30,7 @@ def author_credits(papers: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_author_credits(spark: SparkSession, source: Source) -> DataFrame:
     """Unnest both collections into one row per author entry, with area and decade."""
     return author_credits(read_papers(spark, source))
@@ -42,6 +44,7 @@ def author_kind_totals(papers: DataFrame) -> DataFrame:
     return totals.withColumn("journal_heavy", F.col("n_journal") > F.col("n_conf"))
 
 
+@frees_scratch
 def run_author_kind_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Give each author's journal and conference totals side by side."""
     return author_kind_totals(read_papers(spark, source))
@@ -59,6 +62,7 @@ def cohort_recent_output(papers: DataFrame, since: int = 2000) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_cohort_recent_output(spark: SparkSession, source: Source, since: int = 2000) -> DataFrame:
     """List each area's authors with their recent output, keeping those who have none."""
     return cohort_recent_output(read_papers(spark, source), since)
@@ -74,6 +78,7 @@ def fractional_author_credit(papers: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_fractional_author_credit(spark: SparkSession, source: Source) -> DataFrame:
     """Measure output per area with each conference paper shared equally among its authors."""
     return fractional_author_credit(read_conference_papers(spark, source))
@@ -95,6 +100,7 @@ def author_index(papers: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_sorted_author_index(
     spark: SparkSession, source: Source, output: Destination = None
 ) -> DataFrame:
@@ -131,6 +137,7 @@ def author_careers(papers: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_author_careers(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise every author's career within the reporting period."""
     return author_careers(read_papers(spark, source))
@@ -154,6 +161,7 @@ def newcomer_retention(papers: DataFrame, horizon: int = 10) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_newcomer_retention(spark: SparkSession, source: Source, horizon: int = 10) -> DataFrame:
     """Follow each year's first-time authors and measure how many keep publishing."""
     return newcomer_retention(read_papers(spark, source), horizon)

@@ -11,7 +11,7 @@ from colophon.plans.quality import double_entered_papers
 from colophon.sources.catalog import Source, read_table
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import KINDS
-from colophon.sources.scratch import materialize
+from colophon.sources.scratch import frees_scratch, materialize
 
 
 def rename_authors(collection: DataFrame, renames: DataFrame) -> DataFrame:
@@ -24,6 +24,7 @@ def rename_authors(collection: DataFrame, renames: DataFrame) -> DataFrame:
     return joined.withColumn("authors", renamed).drop("_renames")
 
 
+@frees_scratch
 def run_clean_collections(
     spark: SparkSession, source: Source, output: Destination = None
 ) -> DataFrame:

@@ -29,7 +29,7 @@ from colophon.plans.papers import (
 )
 from colophon.sources.catalog import Source
 from colophon.sources.output import Destination, Output
-from colophon.sources.scratch import materialize
+from colophon.sources.scratch import frees_scratch, materialize
 
 
 def decade_links(papers: DataFrame) -> DataFrame:
@@ -42,6 +42,7 @@ def coauthor_edges(papers: DataFrame) -> DataFrame:
     return both_directions(decade_links(papers), *PAIR).toDF("author", "coauthor", "decade")
 
 
+@frees_scratch
 def run_coauthor_edges(
     spark: SparkSession, source: Source, output: Destination = None
 ) -> DataFrame:
@@ -55,6 +56,7 @@ def author_decade_degree(papers: DataFrame) -> DataFrame:
     return count_partners(teams_of(dated(papers), "decade"), "authors", "author", "n_collab")
 
 
+@frees_scratch
 def run_author_decade_degree(spark: SparkSession, source: Source) -> DataFrame:
     """Count each author's distinct collaborators in each decade."""
     return author_decade_degree(read_papers(spark, source))
@@ -76,6 +78,7 @@ def area_members(papers: DataFrame) -> DataFrame:
     return join_zero_fill(memberships(papers), degrees, ["author", "decade"], "left")
 
 
+@frees_scratch
 def run_area_members(spark: SparkSession, source: Source) -> DataFrame:
     """List who was active in each area and decade, with their number of collaborators."""
     return area_members(read_papers(spark, source))
@@ -100,6 +103,7 @@ def area_collaboration_totals(papers: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_area_collaboration_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Set papers, members and collaborators side by side for each decade and area."""
     return area_collaboration_totals(read_papers(spark, source))
@@ -122,6 +126,7 @@ def closest_collaborators(papers: DataFrame, k: int = 3) -> DataFrame:
     return closest.select("author", "rank", "coauthor", "n_papers", "first_year", "last_year")
 
 
+@frees_scratch
 def run_closest_collaborators(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """Give every author's most frequent co-authors and the years they worked together."""
     return closest_collaborators(read_papers(spark, source), k)
@@ -146,6 +151,7 @@ def new_and_repeat_collaborations(papers: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_new_and_repeat_collaborations(spark: SparkSession, source: Source) -> DataFrame:
     """Split each year's co-author pairs into first-time and returning ones."""
     return new_and_repeat_collaborations(read_papers(spark, source))
@@ -170,6 +176,7 @@ def cross_area_collaboration(papers: DataFrame) -> DataFrame:
     return sum_by(between, ["decade", "area_a", "area_b"], ["n_pairs"])
 
 
+@frees_scratch
 def run_cross_area_collaboration(spark: SparkSession, source: Source) -> DataFrame:
     """Count co-author pairs within and between research areas in each decade."""
     return cross_area_collaboration(read_papers(spark, source))

@@ -19,6 +19,7 @@ from colophon.plans.papers import (
 )
 from colophon.sources.catalog import Source
 from colophon.sources.output import Destination, Output
+from colophon.sources.scratch import frees_scratch
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8% and is near exact on small sets.
 _LG_REGISTERS = 14
@@ -54,6 +55,7 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_approx_distinct_authors(
     spark: SparkSession, source: Source, output: Destination = None
 ) -> DataFrame:
@@ -91,6 +93,7 @@ def approx_avg_collaborators(papers: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_approx_avg_collaborators(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate mean collaborators by decade and area in time linear in the credits."""
     return approx_avg_collaborators(read_papers(spark, source))
@@ -112,6 +115,7 @@ def approx_degree_quantiles(
     )
 
 
+@frees_scratch
 def run_approx_degree_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the median and upper quantiles of collaborators per author in each decade."""
     return approx_degree_quantiles(read_papers(spark, source))
@@ -147,6 +151,7 @@ def approx_frequent_authors(
     )
 
 
+@frees_scratch
 def run_approx_frequent_authors(spark: SparkSession, source: Source) -> DataFrame:
     """Find the very frequent names, which skew rankings and often stand for several people."""
     return approx_frequent_authors(read_papers(spark, source))

@@ -19,7 +19,7 @@ from colophon.plans.papers import PAPER_KEY, as_papers
 from colophon.sources.catalog import Source, as_catalog, read_table
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import ARTICLE, INPROCEEDINGS, KINDS, SCHEMAS
-from colophon.sources.scratch import materialize
+from colophon.sources.scratch import frees_scratch, materialize
 
 EXPORT = "paper_export"
 
@@ -102,6 +102,7 @@ def loaded_records(export: DataFrame, faults: DataFrame, kind: str) -> DataFrame
     return _with_document(accepted).select(*(value.alias(name) for name, value in values.items()))
 
 
+@frees_scratch
 def run_load_paper_export(
     spark: SparkSession, source: Source, output: Destination = None
 ) -> DataFrame:
@@ -118,6 +119,7 @@ def run_load_paper_export(
     )
 
 
+@frees_scratch
 def run_quarantine_export_lines(
     spark: SparkSession, source: Source, output: Destination = None
 ) -> DataFrame:
@@ -145,6 +147,7 @@ def export_field_profile(export: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_export_field_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Discover which fields and value types the schemaless records of an export hold."""
     return export_field_profile(read_export(spark, source))

@@ -12,7 +12,7 @@ from colophon.plans.papers import PAPER_KEY, as_papers, authorships, credits_of,
 from colophon.sources.catalog import Source, read_table
 from colophon.sources.output import Destination, Output
 from colophon.sources.schemas import ARTICLE, KINDS, VENUE_FIELD, require_columns
-from colophon.sources.scratch import materialize
+from colophon.sources.scratch import frees_scratch, materialize
 
 
 def _fatal_defects() -> dict[str, Column]:
@@ -48,6 +48,7 @@ def find_defects(papers: DataFrame) -> DataFrame:
     return papers.select(*PAPER_KEY, found).withColumn("fatal", F.col("defect").isin(*fatal))
 
 
+@frees_scratch
 def run_validate_collections(
     spark: SparkSession, source: Source, output: Destination = None
 ) -> DataFrame:
@@ -85,6 +86,7 @@ def double_entered_papers(papers: DataFrame) -> DataFrame:
     return lookup_join(digests, copies, ["digest"]).drop("digest")
 
 
+@frees_scratch
 def run_double_entered_papers(spark: SparkSession, source: Source) -> DataFrame:
     """Find papers entered more than once under different keys."""
     return double_entered_papers(read_papers(spark, source))
@@ -101,6 +103,7 @@ def author_name_variants(papers: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_author_name_variants(spark: SparkSession, source: Source) -> DataFrame:
     """Find different spellings of one name, which split a person's counts."""
     return author_name_variants(read_papers(spark, source))
@@ -144,6 +147,7 @@ def journal_versions(papers: DataFrame, max_lag: int = 5) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_journal_versions(spark: SparkSession, source: Source, max_lag: int = 5) -> DataFrame:
     """Link conference papers to their later journal versions and measure the delay."""
     return journal_versions(read_papers(spark, source), max_lag)

@@ -32,6 +32,7 @@ from colophon.plans.papers import (
 )
 from colophon.sources.catalog import Source, read_table
 from colophon.sources.schemas import ARTICLE, INPROCEEDINGS
+from colophon.sources.scratch import frees_scratch
 
 _CELL = ["decade", "area"]
 
@@ -158,17 +159,20 @@ def run_decade_links(spark: SparkSession, source: Source) -> DataFrame:
     return decade_links(read_papers(spark, source))
 
 
+@frees_scratch
 def run_connected_members(spark: SparkSession, source: Source) -> DataFrame:
     """List the members and collaborator counts behind the mean collaborators of each area."""
     return connected_members(read_papers(spark, source))
 
 
+@frees_scratch
 def run_collaborators_per_area(spark: SparkSession, source: Source) -> DataFrame:
     """Sum the collaborator counts of the members of each decade and area."""
     members = connected_members(read_papers(spark, source))
     return members.groupBy(*_CELL).agg(F.sum("n_collab").alias("total_collaborators"))
 
 
+@frees_scratch
 def run_collaborators_per_decade(spark: SparkSession, source: Source) -> DataFrame:
     """Give each decade's mean collaborators over all who have any, to compare the areas with."""
     degrees = author_decade_degree(read_papers(spark, source))

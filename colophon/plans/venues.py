@@ -18,7 +18,7 @@ from colophon.plans.papers import (
 )
 from colophon.sources.catalog import Source, read_table
 from colophon.sources.schemas import INPROCEEDINGS
-from colophon.sources.scratch import materialize
+from colophon.sources.scratch import frees_scratch, materialize
 
 
 def venue_profiles(papers: DataFrame) -> DataFrame:
@@ -46,6 +46,7 @@ def venue_profiles(papers: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_venue_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """Profile every journal and conference."""
     return venue_profiles(read_papers(spark, source))
@@ -89,6 +90,7 @@ def related_venues(papers: DataFrame, k: int = 5) -> DataFrame:
     return closest.select("venue", "rank", "related", "n_shared", "jaccard")
 
 
+@frees_scratch
 def run_related_venues(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     """Find for each conference those whose author communities overlap most with its own."""
     return related_venues(read_conference_papers(spark, source), k)
@@ -108,6 +110,7 @@ def missed_venue_spellings(inproceedings: DataFrame, rule: AreaRule = AREA_RULE)
     )
 
 
+@frees_scratch
 def run_missed_venue_spellings(spark: SparkSession, source: Source) -> DataFrame:
     """Find booktitles that look like a venue of the area rule but do not match it exactly."""
     return missed_venue_spellings(read_table(spark, source, INPROCEEDINGS))
@@ -134,6 +137,7 @@ def fit_venue_growth(papers: DataFrame, min_years: int = 5) -> DataFrame:
     )
 
 
+@frees_scratch
 def run_fit_venue_growth(spark: SparkSession, source: Source, min_years: int = 5) -> DataFrame:
     """Fit exponential growth to each venue's yearly output and forecast the next year."""
     return fit_venue_growth(read_papers(spark, source), min_years)

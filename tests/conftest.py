@@ -31,17 +31,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class _DataSets(dict):
+    def __missing__(self, name: str) -> str:
+        pytest.skip(f"set TEST_DATA_DIR to the folder of the generated tables to test on {name}")
+
+
 @pytest.fixture(scope="session")
 def data(tmp_path_factory) -> dict[str, str]:
-    """The folder of each data set, by name."""
-    generated = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "tiny": str(generated / "sf0.001"),
-        "small": str(generated / "sf0.01"),
-        "medium": str(generated / "sf0.1"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    """The folder of each data set, by name. Asking for one that is not there skips the test."""
+    folders = _DataSets(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
+    if generated := os.environ.get("TEST_DATA_DIR"):
+        scales = {"tiny": "sf0.001", "small": "sf0.01", "medium": "sf0.1"}
+        folders.update({name: str(Path(generated, scale)) for name, scale in scales.items()})
+    return folders
 
 
 @pytest.fixture

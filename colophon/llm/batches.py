@@ -1,5 +1,7 @@
 """Working on many texts at once inside a Python task, in bounded memory."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -11,6 +13,30 @@ from pyspark.sql.types import StructType
 
 _SLICE_SIZE = 2**21
 _ROW_SIZE = 64
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", 2_000_000
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_batches(
+    frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` that leaves as much as it can of an executor's memory to the JVM.
+
+    A session that has not chosen a size for Arrow batches is given a small one, since both sides
+    hold several copies of a batch.
+    """
+    if frame.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        frame.sparkSession.conf.set(_BATCH_SETTING, str(_BATCH_SIZE))
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker outlives its task, and would sit on all the memory that it has freed.
+        pa.default_memory_pool().release_unused()
+        if platform.libc_ver()[0] == "glibc":
+            ctypes.CDLL(None).malloc_trim(0)
+
+    return frame.mapInArrow(run, schema)
 
 
 def map_columns(
@@ -27,15 +53,13 @@ def map_columns(
     carried, added = numbered.drop(*read).schema, StructType.fromDDL(outputs)
     schema = StructType([*carried, *added])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for rows in slices(batch, read[0]):
                 made = function(*rows.select(read).columns)
                 yield pa.record_batch([*rows.select(carried.names).columns, *made], schema.names)
-        # The worker outlives its task, and would sit on this memory while the JVM needs its own.
-        pa.default_memory_pool().release_unused()
 
-    return numbered.mapInArrow(run, schema).toDF(*frame.drop(*inputs).columns, *added.names)
+    return map_batches(numbered, run, schema).toDF(*frame.drop(*inputs).columns, *added.names)
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:

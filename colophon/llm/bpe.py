@@ -9,7 +9,6 @@ of the others are shuffled.
 import json
 import os
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 from string import ascii_letters, whitespace
@@ -21,7 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from colophon.llm.batches import as_lists, bytes_of, map_columns, offsets_from, offsets_of, slices
+from colophon.llm.batches import (
+    Batches,
+    as_lists,
+    bytes_of,
+    map_batches,
+    map_columns,
+    offsets_from,
+    offsets_of,
+    slices,
+)
 from colophon.llm.documents import keyed_texts, unpacked, with_findings
 from colophon.llm.tables import read_corpus
 from colophon.llm.text import let
@@ -103,7 +111,7 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct `word` of the texts, the number `n` of its occurrences, and its token `ids`."""
     definition = docs.sparkSession.sparkContext.broadcast(vocabulary.definition)
 
-    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_words(batches: Batches) -> Batches:
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -112,12 +120,12 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
             yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
-    counted = docs.select("text").mapInArrow(_count_words, "word string, n long")
+    counted = map_batches(docs.select("text"), _count_words, "word string, n long")
     counts = sum_by(counted, ["word"], ["n"])
-    return counts.mapInArrow(encode_words, "word string, n long, ids array<int>")
+    return map_batches(counts, encode_words, "word string, n long, ids array<int>")
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Batches) -> Batches:
     for batch in batches:
         for rows in slices(batch, "text"):
             words, _ = _split(rows["text"])

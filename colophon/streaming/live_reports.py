@@ -64,7 +64,7 @@ def run_stream_papers_per_area(
     report.publish(papers_per_area(papers.read(0)), version=0)
 
     def refresh(batch: DataFrame, version: int) -> None:
-        moves = _exchange(papers, batch, version).where(F.col("area").isNotNull()).drop("_id")
+        moves = _exchange(papers, batch, version).select("area", "n_papers").dropna()
         report.publish(_net(report.read(version - 1).unionByName(moves), "area"), version=version)
 
     events = _paper_events(spark, source).drop("authors")

@@ -25,8 +25,12 @@ def is_small(frame: DataFrame) -> bool:
 
 
 def broadcast_if_few(frame: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a frame of a few numbers per row for broadcast, if its counted rows are few enough."""
-    return F.broadcast(frame) if n_rows <= _MAX_BROADCAST_ROWS else frame
+    """Mark a frame of a few numbers per row for broadcast, if its counted rows are few enough.
+
+    A session that has turned broadcasts off is obeyed.
+    """
+    allowed = frame.sparkSession._jconf.autoBroadcastJoinThreshold() >= 0
+    return F.broadcast(frame) if allowed and n_rows <= _MAX_BROADCAST_ROWS else frame
 
 
 def _estimated_bytes(frame: DataFrame) -> int:

@@ -11,8 +11,6 @@
    that the hub lacks, which rules most of them out. The others meet all members in bounded tiles.
 """
 
-from math import isqrt
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +21,12 @@ from colophon.llm.minhash import Similarity, differences, merge_lists
 from colophon.llm.tables import read_corpus
 from colophon.operators.components import connected_components
 from colophon.operators.counting import count_by
-from colophon.operators.sizing import shuffle_partitions, task_count
+from colophon.operators.sizing import task_count
 from colophon.operators.skew import HotKeys, lookup_join
 from colophon.sources.catalog import Source
 from colophon.sources.scratch import frees_scratch, materialize
 
-_BLOCK_MEMBERS = 64
+_BLOCK_MEMBERS, _STRIP_MEMBERS = 64, 1024
 # A task holds about so many shingles from each side. A signature weighs as much as a few of them.
 _BLOCK_SHINGLES = 500_000
 _SIGNATURE_SHINGLES = 100
@@ -65,9 +63,11 @@ def _earliest(doc: str) -> Column:
     return F.min_by(doc, F.struct(F.isnull(f"{doc}.doc_id"), doc))
 
 
-def _n_blocks_to_fit(among: Column) -> Column:
+def _n_parts(among: Column, members_per_part: int) -> Column:
+    """Into how many parts some members must be cut, by their number and by their shingles."""
     weight = F.when(among, F.least(F.col("n_shingles"), F.lit(_BLOCK_SHINGLES)))
-    return F.ceil(F.sum(weight + _SIGNATURE_SHINGLES) / _BLOCK_SHINGLES)
+    by_weight = F.sum(weight + _SIGNATURE_SHINGLES) / _BLOCK_SHINGLES
+    return F.ceil(F.greatest(F.count_if(among) / members_per_part, by_weight))
 
 
 def _nodes(sketches: DataFrame) -> DataFrame:
@@ -124,8 +124,7 @@ def _sets(docs: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataF
 
 def _blocks(members: DataFrame, hubs: HotKeys) -> DataFrame:
     """Seats for each member in one `block` of its hub, and for the hub in all of them."""
-    by_number = F.ceil(F.count("*") / _BLOCK_MEMBERS)
-    n_blocks = F.greatest(by_number, _n_blocks_to_fit(F.lit(True))).alias("n_blocks")
+    n_blocks = _n_parts(F.lit(True), _BLOCK_MEMBERS).alias("n_blocks")
     every = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     own = F.array(F.pmod(F.xxhash64("node"), "n_blocks"))
     return hubs.join(members, members.groupBy("hub").agg(n_blocks)).select(
@@ -211,15 +210,10 @@ def _open_members(joined: DataFrame, hubs: HotKeys) -> DataFrame:
 
 def _tiles(members: DataFrame, hubs: HotKeys) -> DataFrame:
     """Seats in which each stray probes all members of its hub."""
-    stray, side = F.col("family") != F.col("hub"), isqrt(shuffle_partitions(members))
-
-    def n_strips(among: Column) -> Column:
-        # As many as memory needs, and for fewer members still enough to keep the cluster busy.
-        busy = F.least(F.ceil(F.sqrt(F.count_if(among)) / 2), F.lit(side))
-        return F.greatest(_n_blocks_to_fit(among), busy)
-
+    stray = F.col("family") != F.col("hub")
     shapes = members.groupBy("hub").agg(
-        n_strips(stray).alias("n_rows"), n_strips(F.lit(True)).alias("n_columns")
+        _n_parts(stray, _STRIP_MEMBERS).alias("n_rows"),
+        _n_parts(F.lit(True), _STRIP_MEMBERS).alias("n_columns"),
     )
     sized = hubs.join(members, shapes.where("n_rows > 0"))
 

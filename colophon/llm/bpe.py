@@ -26,7 +26,6 @@ from colophon.llm.batches import (
     bytes_of,
     map_batches,
     map_columns,
-    offsets_from,
     offsets_of,
     slices,
 )

@@ -23,10 +23,10 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Each document's `doc_id`, `n_words`, `detections`, and the `labels` and `score` that stand.
 
     A rule runs on the `terms` of a whole text, and only if one of its keywords is among them. A
-    detection has its `first_word` and `last_word`, counted from 0, its `rule` as a place in `rules`,
-    and that rule's `label` and `confidence`. It is `suppressed` if it overlaps one of a higher
-    priority or lies within one of the same; of two with equal words, the earlier rule stands. The
-    score is the highest confidence that stands, or 0.
+    detection has its `first_word` and `last_word`, counted from 0, its `rule` as a place in
+    `rules`, and that rule's `label` and `confidence`. It is `suppressed` if it overlaps one of a
+    higher priority or lies within one of the same; of two with equal words, the earlier rule
+    stands. The score is the highest confidence that stands, or 0.
 
     A null or empty text has no words and no detections. Ids may be null, and repeated rows give one
     row. Only counts and places are shuffled, never texts.

@@ -68,7 +68,7 @@ def _link(call_id: str) -> Column:
 
 
 def _prepared(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    """Each message with its `place`, its ordered calls, and the `errors` that it shows by itself."""
+    """Each message with its `place`, its ordered calls, and the `errors` that it shows alone."""
     optional = {"tool_calls": TOOL_CALLS, "tool_call_id": "string"}
     absent = {name: F.lit(None).cast(optional[name]) for name in optional.keys() - messages.columns}
     content = ["role", "text", *optional]

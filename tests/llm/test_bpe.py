@@ -17,7 +17,8 @@ from tests.samples import read_rows
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no TOKENIZER_DIR")
 
 PIECES = [
-    *["the", "It", "'s", "'", "ll", "é", "e\u0301", "中", "😀", "𝐀", "\U00011f04", "7", "²", ".", ","],
+    *["the", "It", "'s", "'", "ll", "é", "e\u0301", "中", "😀", "𝐀", "\U00011f04", "7", "²"],
+    *[".", ","],
     *[" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\u00a0", "\u0085", "\u180e", "\u3000", "\x1c"],
     *["\x00", "\ufeff", "\ufffd", "<|endoftext|>", "<|", "!"],
 ]

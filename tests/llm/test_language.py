@@ -18,7 +18,9 @@ QUICK = Training(steps=6000)
 
 def _texts(seed: str, n_texts: int, n_words: int) -> list[tuple]:
     langs = [lang for lang in SYLLABLES for _ in range(n_texts)]
-    return [(n, prose(f"{seed}{n}", n_words, SYLLABLES[lang]), lang) for n, lang in enumerate(langs)]
+    return [
+        (n, prose(f"{seed}{n}", n_words, SYLLABLES[lang]), lang) for n, lang in enumerate(langs)
+    ]
 
 
 @pytest.fixture(scope="module")

@@ -49,7 +49,8 @@ def test_shingle_sets_have_the_true_sizes_and_overlaps(width):
     texts = [*(row[1] for row in ODD_ROWS), "a", "A b", "a b c d", "b a c d", "a " * 9, "a b c d e"]
     hashed = [set(one) for one in Similarity(width).shingle_sets(pa.array(texts)).to_pylist()]
     plain = [_shingles(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == overlaps
 
 
 def test_clouds_chains_and_ties_at_the_threshold(spark, as_if_large):

@@ -67,6 +67,6 @@ def test_empty_tables_give_no_tokens(spark, tmp_path):
 @pytest.mark.parametrize("job", [run_license_scan, run_benchmark_overlap, run_quality_rules])
 def test_rule_based_jobs_stay_in_the_jvm(spark, data, capsys, monkeypatch, job):
     store = Checkpoint.__init__
-    monkeypatch.setattr(Checkpoint, "__init__", lambda own, rows: rows.explain() or store(own, rows))
+    monkeypatch.setattr(Checkpoint, "__init__", lambda own, new: new.explain() or store(own, new))
     job(spark, data["tiny"]).explain()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)

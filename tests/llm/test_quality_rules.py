@@ -23,7 +23,8 @@ def _measures(text: str | None) -> tuple:
 
 def test_measures_of_odd_rows(spark):
     half = prose("half", 15)
-    texts = ["a a a", "a a a a", "a b\na b\n\n\na b \n<|>", "x " * 50_000, prose(1, 49), prose(1, 50)]
+    texts = ["a a a", "a a a a", "a b\na b\n\n\na b \n<|>", "x " * 50_000]
+    texts += [prose(1, 49), prose(1, 50)]
     rows = [*enumerate(texts), (7, f"{half} {half} {prose(2, 30)}"), *ODD_ROWS]
     judged = apply_quality_rules(with_clashes(table(spark, rows)), F.col("source"))
     expected = [(*row[:2], *_measures(row[1]), not _measures(row[1])[-1], "doc") for row in rows]
@@ -47,10 +48,11 @@ def test_lines_are_counted_per_host_and_distinct_text(spark, as_if_large):
 
 
 def test_the_share_of_a_host_is_a_limit_too(spark):
-    rows = [(n, f"Menu\n{prose(n, 9)}", None, host) for n in range(4) for host in ("small", "large")]
+    removed = {"small": 4, "large": 0}
+    rows = [(n, f"Menu\n{prose(n, 9)}", None, host) for n in range(4) for host in removed]
     rows += [(n, prose(n, 9), None, "large") for n in range(4, 80)]
     judged = apply_quality_rules(table(spark, rows), F.col("source"))
-    assert dict(rows_of(judged.groupBy("source").sum("n_removed_lines"))) == {"small": 4, "large": 0}
+    assert dict(rows_of(judged.groupBy("source").sum("n_removed_lines"))) == removed
 
 
 def test_every_document_is_measured(spark, data):

@@ -39,7 +39,8 @@ def test_sites_decide_doubtful_texts_and_sparse_sites_shrink(spark):
     rows = [(*site, float(pick.random() < p)) for site, p in rates.items() for _ in range(200)]
     sites = [*rates, ("good", "new"), ("bad", "new"), ("new", "a"), ("sparse", "a")]
     rows += [(*site, 0.5) for site in sites] + [("sparse", "a", 0.0), ("bad", "a", 0.999)]
-    scored = {row[:3]: row for row in with_site_posteriors(table(spark, rows, RATED), 0.5).collect()}
+    posteriors = with_site_posteriors(table(spark, rows, RATED), 0.5)
+    scored = {row[:3]: row for row in posteriors.collect()}
     score = {site: scored[(*site, 0.5)].score for site in sites}
 
     assert [score[site] for site in rates] == pytest.approx(list(rates.values()), abs=0.06)

@@ -118,13 +118,16 @@ def test_values_are_checked_against_a_nested_schema(spark):
         '{"n": 5.0, "s": "a😀", "e": 2.0, "p": [{"x": -1e3}]}': [],
         '{"n": null, "s": null}': ["$.s:type"],
         '{"n": "9", "e": 1}': ["$.n:type", "$.e:enum"],
-        '{"n": 0, "s": "bcd", "p": []}': ["$.n:minimum", "$.s:pattern", "$.s:maxLength", "$.p:minItems"],
+        '{"n": 0, "s": "bcd", "p": []}': [
+            *("$.n:minimum", "$.s:pattern", "$.s:maxLength", "$.p:minItems")
+        ],
         '{"p": [{"y": true}, 3]}': ["$.p[]:required:x", "$.p[].*:type", "$.p[]:type"],
         '{"other": 1}': ["$:additionalProperties"],
         "[]": ["$:type"],
         None: [],
     }
     values = table(spark, [(text,) for text in expected], "text string")
-    assert dict(rows_of(values.select("text", violations(F.parse_json("text"), schema)))) == expected
+    checked = values.select("text", violations(F.parse_json("text"), schema))
+    assert dict(rows_of(checked)) == expected
     with pytest.raises(ValueError, match="oneOf"):
         violations(F.col("value"), {"items": {"oneOf": []}})

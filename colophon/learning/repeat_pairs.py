@@ -21,7 +21,7 @@ _DECIMALS = 6
 
 
 def _joint_papers(papers: DataFrame, first: int, last: int) -> DataFrame:
-    """The `n_papers` per `yr` and `team_size`, at least of all pairs that met from `first` to `last`.
+    """The `n_papers` per `yr` and `team_size`, at least of the pairs from `first` to `last`.
 
     A huge team of another year is not expanded: those pairs are looked up in its blocs.
     """

@@ -41,10 +41,10 @@ def explode_pairs(
     entries, size = F.col(items), F.size(items)
     lists = frame.where(size > 1).withColumn(items, F.sort_array(entries))
     lists = count_by(lists, frame.columns, copies) if copies else lists.distinct()
-    width = F.col("_width")
+    width, last = F.col("_width"), F.greatest(size - 1, F.lit(1))
     strips = (
         lists.withColumn("_width", F.greatest(F.sqrt(size).cast("int"), F.lit(strip_width)))
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.greatest(size - 1, F.lit(1)), width)))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), last, width)))
         .withColumn(items, F.slice(entries, F.col("_start"), size))
         .repartition(task_count(frame), *frame.columns)
     )

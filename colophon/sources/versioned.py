@@ -47,7 +47,7 @@ class VersionedTable:
         self._files = Files(spark, location)
 
     def versions(self, among: Iterable[int] | None = None) -> dict[int, str]:
-        """The folder that each committed version, or each `among` the given ones, was written to."""
+        """Where each committed version, or each `among` the given ones, was written."""
         numbers = "*" if among is None else "{" + ",".join(f"{n:010d}" for n in among) + "}-*"
         markers = self._files.glob(f"{glob_literal(self._history)}/{_MARKERS}/{COMMIT}={numbers}")
         valid = filter(self._is_valid, markers)

@@ -140,8 +140,9 @@ def test_betweenness_from_every_origin_is_exact(spark, folder, graph):
 
 
 def test_sampled_betweenness_finds_the_leading_brokers(spark, data):
-    exact = models.betweenness_by_search(models.linked(models.graph_of(models.papers_in(data["small"]))))
-    found = {row[1]: row[3] for row in sorted(rows_of(paths.run_broker_authors(spark, data["small"])))}
+    folder = data["small"]
+    exact = models.betweenness_by_search(models.linked(models.graph_of(models.papers_in(folder))))
+    found = {row[1]: row[3] for row in sorted(rows_of(paths.run_broker_authors(spark, folder)))}
     leading = sorted(exact, key=exact.get)[-20:]
     assert len(set(list(found)[:20]) & set(leading)) >= 16
     assert np.sqrt(np.mean([(found[name] / exact[name] - 1) ** 2 for name in leading])) < 0.15

@@ -268,4 +268,5 @@ def test_an_old_paper_with_450_million_pairs_is_no_obstacle(spark, tmp_path, nam
     crowd, pair = [f"N{n}" for n in range(30_000)], ["N1", "Zed"]
     event = (0, "insert", "article", "new", at(0), at(0), ("2025", ["N2", *pair], None, None, None))
     articles = [("old", "1965", crowd), ("recent", "2012", pair)]
-    assert rows_of(all_jobs()[name](spark, write_tables(tmp_path, article=articles, paper_feed=[event])))
+    folder = write_tables(tmp_path, article=articles, paper_feed=[event])
+    assert rows_of(all_jobs()[name](spark, folder))

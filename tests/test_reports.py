@@ -154,7 +154,8 @@ def test_strict_years_stop_the_run_before_any_write(spark, tmp_path):
 @pytest.mark.parametrize("year", ["-1", "1999.5"])
 def test_only_the_reports_that_read_years_stop_at_a_bad_one(spark, tmp_path, year):
     added = [("z", year), ("y", year)]
-    folder = write_tables(tmp_path, article=ARTICLES + added, inproceedings=CONFERENCE_PAPERS + added)
+    tables = {"article": ARTICLES + added, "inproceedings": CONFERENCE_PAPERS + added}
+    folder = write_tables(tmp_path, **tables)
     by_year = (reports.top_cohort_authors, reports.papers_per_decade, reports.avg_collaborators)
     expected = [
         (name, "stopped", None, "article", "y", year)

@@ -237,7 +237,8 @@ def test_totals_follow_the_daily_cycle_of_refreshing_and_merging(spark, data, tm
     events, locations = read_rows(data["awkward"], "paper_feed"), {}
     for day, log in enumerate([events[::2], events[::2], events[1::2]]):
         write_table(tmp_path / f"log{day}", "paper_feed", log)
-        source = Catalog(data["awkward"], locations=locations | {"paper_feed": f"{tmp_path}/log{day}"})
+        locations["paper_feed"] = f"{tmp_path}/log{day}"
+        source = Catalog(data["awkward"], locations=locations)
         feed.run_refresh_author_totals(spark, source, tmp_path / "totals")
         feed.run_merge_paper_feed(spark, source, tmp_path / f"day{day}")
         locations = {kind: f"{tmp_path}/day{day}/{kind}" for kind in KINDS}

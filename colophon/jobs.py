@@ -37,6 +37,8 @@ def sql_definition(job: Job) -> str | None:
     and most iterative jobs have none.
     """
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     query = files(package) / "sql" / f"{job_name(job)}.sql"
     if not query.is_file():
         return None

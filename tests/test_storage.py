@@ -160,9 +160,10 @@ def test_reading_from_and_writing_back_to_a_connector(spark, tmp_path):
     assert json.loads((tmp_path / "Conference").read_text()) == [{"_id": "1", "area": "Unknown"}]
 
 
-def test_files_are_never_written_back_to(spark, data):
+@pytest.mark.parametrize("job", [labelling.run_assign_area, corrections.run_update_area_by_key])
+def test_files_are_never_written_back_to(spark, data, job):
     with pytest.raises(ValueError, match="in place"):
-        labelling.run_assign_area(spark, data["awkward"], write_back=True)
+        job(spark, data["awkward"], write_back=True)
 
 
 def test_any_report_can_run_on_stored_areas(spark, data, tmp_path):

@@ -124,7 +124,8 @@ class KeyedTable:
         rows = stored(_WHOLE, slice(1))
         if all(len(versions) == 1 for versions in made_of.values()):
             return rows
-        latest = latest_per_key(stored(_CHANGES, slice(1, None)), self._keys, self._order)
+        order = self._order or [_VERSION]
+        latest = latest_per_key(stored(_CHANGES, slice(1, None)), self._keys, order)
         return self._apply(rows, latest.drop(_VERSION))
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
@@ -135,11 +136,12 @@ class PatchedTable(KeyedTable):
     """A keyed table whose batches set some columns of existing rows, and never insert or delete.
 
     The patch that is last in the columns `order` holds, whenever it came. A batch is therefore
-    written without reading the table, and the stream needs no state.
+    written without reading the table, and the stream needs no state. Without such columns, the
+    patch that was written last holds.
     """
 
     def __init__(
-        self, table: VersionedTable, key: str, order: Sequence[str], snapshot_every: int = 50
+        self, table: VersionedTable, key: str, order: Sequence[str] = (), snapshot_every: int = 50
     ):
         super().__init__(table, [key], snapshot_every)
         self._order = list(order)

@@ -44,9 +44,14 @@ def _collection_changes(feed: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def with_text_keys(collection: DataFrame) -> DataFrame:
+    """A collection with ids and years as text, as the change log and the export give them."""
+    return collection.withColumns({name: F.col(name).cast("string") for name in ("_id", "year")})
+
+
 def merge_feed(collection: DataFrame, kind: str, feed: DataFrame) -> DataFrame:
     """One collection after all events of its `kind`, with ids and years as text like theirs."""
-    stored = collection.withColumns({name: F.col(name).cast("string") for name in ("_id", "year")})
+    stored = with_text_keys(collection)
     return replace_by_key(stored, _collection_changes(feed, kind), ["_id"], "deleted")
 
 

@@ -1,12 +1,15 @@
 """Acting on the quality findings, so that reports count papers once and authors as persons."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.functions.lists import author_list
 from colophon.operators.skew import lookup_join
 from colophon.plans.aliases import resolve_author_aliases
-from colophon.plans.papers import authorships, read_papers
+from colophon.plans.papers import as_papers, authorships
 from colophon.plans.quality import double_entered_papers
 from colophon.sources.catalog import Source, read_table
 from colophon.sources.output import Destination, Output
@@ -24,6 +27,25 @@ def rename_authors(collection: DataFrame, renames: DataFrame) -> DataFrame:
     return joined.withColumn("authors", renamed).drop("_renames")
 
 
+def clean_collections(
+    collections: Mapping[str, DataFrame], claims: DataFrame
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Each kind's collection after cleaning, and the `double_entered_papers` that were found.
+
+    Double entries and canonical names are both settled on the collections as they are given.
+    """
+    papers = reduce(DataFrame.union, (as_papers(rows, kind) for kind, rows in collections.items()))
+    doubles = materialize(double_entered_papers(papers))
+    names = resolve_author_aliases(papers, claims)
+    renames = materialize(names.where(F.col("author") != F.col("canonical")))
+
+    def cleaned(kind: str) -> DataFrame:
+        dropped = doubles.where((F.col("kind") == kind) & (F.col("_id") != F.col("kept_id")))
+        return rename_authors(collections[kind], renames).join(dropped, "_id", "anti")
+
+    return {kind: cleaned(kind) for kind in collections}, doubles
+
+
 @frees_scratch
 def run_clean_collections(
     spark: SparkSession, source: Source, output: Destination = None
@@ -34,16 +56,9 @@ def run_clean_collections(
     the input of any other job.
     """
     store = Output(spark, output, source)
-    papers = read_papers(spark, source)
-    surplus = materialize(double_entered_papers(papers).where(F.col("_id") != F.col("kept_id")))
-    names = resolve_author_aliases(papers, read_table(spark, source, "author_aliases"))
-    renames = materialize(names.where(F.col("author") != F.col("canonical")))
-
-    def cleaned(kind: str) -> DataFrame:
-        dropped = surplus.where(F.col("kind") == kind)
-        return rename_authors(read_table(spark, source, kind), renames).join(dropped, "_id", "anti")
-
-    stored = store.publish_together({kind: cleaned(kind) for kind in KINDS})
+    collections = {kind: read_table(spark, source, kind) for kind in KINDS}
+    cleaned, _ = clean_collections(collections, read_table(spark, source, "author_aliases"))
+    stored = store.publish_together(cleaned)
     articles, conference_papers = (
         stored[kind].select(F.lit(kind).alias("kind"), "_id", author_list()) for kind in KINDS
     )

@@ -9,6 +9,11 @@ def distinct_entries(items: Column) -> Column:
     return F.array_except(items, F.array(F.lit(None)))
 
 
+def set_digest(member: str) -> Column:
+    """An aggregate of 128 bits that tells sets of distinct values apart, and is built in parts."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), member)) for half in (0, 1)))
+
+
 def author_list() -> Column:
     """The column `author_list`: the non-null `authors` in printed order, joined with `|`."""
     return F.array_join("authors", "|").alias("author_list")

@@ -80,19 +80,22 @@ class Blocs:
         ones = self.members.select("id", *self._within, F.lit(1).alias(name))
         return self.handed_out(self.pooled(ones, [name]).withColumn(name, F.col(name) - 1))
 
-    def expanded(self, links: DataFrame) -> DataFrame:
+    def expanded(self, links: DataFrame, among: DataFrame | None = None) -> DataFrame:
         """The different entries `a` and `b` behind some `links`, for a job that needs each pair.
 
-        They meet in strips of `a_bloc`, so that two large blocs are expanded by many tasks.
+        They meet in strips of `a_bloc`, so that two large blocs are expanded by many tasks. With
+        `among`, only the entries that are an `id` of that table are paired.
         """
         keys = [*self._within, "a_bloc", "strip"]
         n_strips = F.ceil(F.col("size") / STRIP_WIDTH)
         members = self.members.withColumn("strip", F.pmod(F.xxhash64("id"), n_strips))
+        if among is not None:
+            members = materialize(members.join(among, "id", "semi"))
         firsts = members.withColumnsRenamed({"id": "a", "bloc": "a_bloc"})
         wanted = links.select(*self._within, "a_bloc", F.col("b_bloc").alias("bloc"))
         strips = lookup_join(wanted, firsts.select(*keys).distinct(), [*self._within, "a_bloc"])
-        seconds = self.handed_out(strips).withColumnRenamed("id", "b")
-        spread = seconds.repartition(shuffle_partitions(links), *keys)
+        seconds = self._largest.join(members.drop("size", "strip"), strips).drop("bloc")
+        spread = seconds.withColumnRenamed("id", "b").repartition(shuffle_partitions(links), *keys)
         pairs = spread.join(firsts, keys).where(F.col("a") != F.col("b"))
         return pairs.select(*self._within, "a", "b")
 

@@ -10,7 +10,9 @@ from colophon.llm.documents import keyed_texts
 from colophon.llm.license_rules import BASE_RULES, RULES, Rule
 from colophon.llm.tables import read_corpus
 from colophon.llm.text import let, terms
+from colophon.operators.skew import lookup_join
 from colophon.sources.catalog import Source
+from colophon.sources.scratch import materialize
 
 _CATALOGUE = """array<struct<
     keywords array<string>,
@@ -28,13 +30,25 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     higher priority or lies within one of the same; of two with equal words, the earlier rule
     stands. The score is the highest confidence that stands, or 0.
 
-    A null or empty text has no words and no detections. Ids may be null, and repeated rows give one
-    row. Only counts and places are shuffled, never texts.
+    A null or empty text has no words and no detections. Ids may be null, and each repeated row is
+    reported. Only counts and places are shuffled, never texts, and only matches are sorted.
     """
-    scanned = keyed_texts(docs).select(
-        "doc", F.inline(F.array(let(terms(F.col("text")), lambda words: _scan(words, rules))))
+    scan = F.inline(F.array(let(terms(F.col("text")), lambda words: _scan(words, rules))))
+    # A stored number tells the repeats of a row apart, so that the join can spread them.
+    serial = F.monotonically_increasing_id()
+    scanned = materialize(keyed_texts(docs).select("doc", scan).withColumn("serial", serial))
+    found = materialize(_resolved(scanned.select("doc", F.inline("matches")).distinct(), rules))
+    return lookup_join(scanned.drop("matches"), found, ["doc"], "left").select(
+        "doc.doc_id",
+        "n_words",
+        F.coalesce("detections", F.array()).alias("detections"),
+        F.coalesce("labels", F.array()).alias("labels"),
+        F.zeroifnull("score").alias("score"),
     )
-    matches = scanned.select("doc", "n_words", F.inline_outer("matches")).distinct()
+
+
+def _resolved(matches: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The `detections`, `labels` and `score` of each `doc` that has matches."""
     so_far = Window.partitionBy("doc", "rule.number").orderBy("ordinal")
     end = F.sum(F.col("gap") + F.col("length")).over(so_far)
     located = matches.repartition("doc").withColumns(
@@ -45,12 +59,11 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     described = [F.col("rule.number").alias("rule"), "rule.label", "rule.confidence"]
     detection = F.struct("first_word", "last_word", *described, "suppressed")
     standing = F.when(~F.col("suppressed"), F.col("rule"))
-    summed = resolved.groupBy("doc", "n_words").agg(
-        F.sort_array(F.collect_list(F.when(F.isnotnull("rule"), detection))).alias("detections"),
+    return resolved.groupBy("doc").agg(
+        F.sort_array(F.collect_list(detection)).alias("detections"),
         F.sort_array(F.collect_set(standing.label)).alias("labels"),
-        F.zeroifnull(F.max(standing.confidence)).alias("score"),
+        F.max(standing.confidence).alias("score"),
     )
-    return summed.select("doc.doc_id", *summed.drop("doc").columns)
 
 
 def _scan(words: Column, rules: Sequence[Rule]) -> Column:

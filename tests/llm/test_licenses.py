@@ -58,11 +58,17 @@ def test_known_notices(spark):
 
 def test_odd_rows_against_brute_force(spark):
     rows = [*enumerate(NOTICES), (50, "\n".join(NOTICES) * 3), *(row[:2] for row in ODD_ROWS)]
-    expected = [(doc_id, len(terms(text)), _detections(text)) for doc_id, text in set(rows)]
+    expected = [(doc_id, len(terms(text)), _detections(text)) for doc_id, text in rows * 2]
     assert _scanned(with_clashes(table(spark, rows * 2))) == ordered(expected)
     assert scan_licenses(table(spark, [])).isEmpty()
 
 
+def test_each_repeat_of_a_frequent_row_is_reported(spark, as_if_large):
+    rows = [(1, "the MIT license")] * 200 + [(2, "no notice")]
+    expected = [(doc_id, len(terms(text)), _detections(text)) for doc_id, text in rows]
+    assert _scanned(table(spark, rows)) == expected
+
+
 def test_priority_containment_and_ties(spark):
     patterns = [("a b c", 1), ("b c", 1), ("a b c", 1), ("c d", 2), ("d e", 1), ("a", 0)]
     rules = [Rule("x", tuple(pattern.split()), pattern, rank) for pattern, rank in patterns]

@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from colophon.operators.blocs import Blocs, split_lists
-from colophon.operators.counting import sum_by
+from colophon.functions.lists import set_digest
+from colophon.operators.blocs import Blocs, is_long, split_lists
+from colophon.operators.counting import count_by, sum_by
 from colophon.operators.ranking import top_k_per_group
 from colophon.operators.skew import lookup_ends, lookup_join
-from colophon.operators.unnest import explode_pairs
+from colophon.operators.unnest import both_directions, explode_pairs, explode_pairs_in_place
 from colophon.sources.scratch import materialize
 
 
@@ -24,19 +25,53 @@ def _in_order(first: str, second: str) -> list[Column]:
 def count_partners(lists: DataFrame, items: str, entry: str, name: str) -> DataFrame:
     """Each `entry` that has partners, with their distinct number as the column `name`.
 
-    They are counted separately for each value of the other columns, which must not be null.
+    They are counted separately for each value of the other columns, which must not be null. The
+    count is the partners in short lists, plus those in long lists, less those in both.
+
+    This is one lazy plan that reads `lists` once and stores nothing. Adaptive execution splits the
+    pairs of a hub in the joins, and drops the joins altogether if no list is long.
     """
     within = lists.drop(items).columns
-    short, blocs = split_lists(lists, items, within)
-    pairs = explode_pairs(short, items, "a", "b").distinct()
-    ends = F.explode(F.array("a", "b")).alias("id"), *within, F.lit(1).alias(name)
-    if blocs is None:
-        counts = pairs.select(*ends)
-    else:
-        counts = blocs.strangers(pairs).select(*ends).unionByName(blocs.partner_counts(name))
+    ordered = lists.where(F.size(items) > 1).withColumn(items, F.sort_array(items))
+    # A filter on an aggregate is not pushed down to the scan, so all branches share this shuffle.
+    merged = ordered.groupBy(*lists.columns).agg(F.max(is_long(lists, items)).alias("_long"))
+    short = merged.where("NOT _long").drop("_long")
+    pairs = explode_pairs_in_place(short, items, "a", "b").distinct()
+
+    members, links = _lazy_blocs(merged.where("_long"), items, within)
+    reach = links.groupBy("own.bloc").agg((F.max("own.size") - 1 + F.sum("other.size")).alias(name))
+    in_long = members.join(reach, "bloc").select("member.*", name)
+    placed = pairs
+    for end in ("a", "b"):
+        member = F.struct(F.col(end).alias("id"), *within)
+        placed = placed.withColumn("member", member)
+        placed = placed.join(members.toDF("member", f"{end}_bloc"), "member")
+    linked = links.select("own.bloc", "other.bloc", F.lit(True)).toDF("a_bloc", "b_bloc", "linked")
+    in_both = placed.join(linked, ["a_bloc", "b_bloc"], "left").where("linked OR a_bloc = b_bloc")
+
+    ends = F.explode(F.array("a", "b")), *within
+    counts = in_long.union(pairs.select(*ends, F.lit(1))).union(in_both.select(*ends, F.lit(-1)))
     return sum_by(counts, ["id", *within], [name]).withColumnRenamed("id", entry)
 
 
+def _lazy_blocs(lists: DataFrame, items: str, within: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The `bloc` of each `member` of distinct lists, and each `own` and `other` bloc that meet.
+
+    The ends of a link have a `bloc` and its `size`. Every bloc also meets an empty one, so that
+    one that fills its lists alone has a link too.
+    """
+    named = lists.withColumn("list", F.unhex(F.md5(F.to_json(F.struct(items, *within)))))
+    entries = named.withColumn("id", F.explode(items))
+    seats = entries.select("list", F.struct("id", *within).alias("member"))
+    members = seats.groupBy("member").agg(set_digest("list").alias("bloc"))
+    sized = count_by(seats.join(members, "member"), ["list", "bloc"], "size")
+    empty = F.struct(F.lit(None).alias("bloc"), F.lit(0).alias("size"))
+    blocs = F.concat(F.collect_list(F.struct("bloc", "size")), F.array(empty))
+    rosters = sized.groupBy("list").agg(blocs.alias("blocs")).drop("list")
+    links = explode_pairs(rosters, "blocs", "own", "other").distinct()
+    return members, both_directions(links, "own", "other")
+
+
 def pair_groups(lists: DataFrame, items: str, traits: Sequence[Column] = ()) -> DataFrame:
     """All pairs of partners, in groups, once for each value of the other columns they occur with.
 

@@ -55,6 +55,13 @@ def explode_pairs(
     )
 
 
+def explode_pairs_in_place(frame: DataFrame, items: str, first: str, second: str) -> DataFrame:
+    """`explode_pairs` without any shuffle, for lists that are sorted and known to be short."""
+    later = F.slice(items, F.col("_place") + 2, F.size(items))
+    firsts = frame.select("*", F.posexplode(items).alias("_place", first))
+    return firsts.withColumn(second, F.explode(later)).drop(items, "_place")
+
+
 def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
     """Each row of `pairs` and its mirror image, in one pass."""
     mirrored = F.struct(F.col(second).alias(first), F.col(first).alias(second))

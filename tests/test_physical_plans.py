@@ -6,6 +6,8 @@ import re
 import pytest
 
 from colophon.jobs import all_jobs
+from colophon.plans.papers import read_papers
+from colophon.plans.reports import avg_collaborators
 
 JOBS = all_jobs()
 BATCH_QUERIES = [
@@ -42,11 +44,24 @@ def test_no_python_no_cross_join_and_no_forced_broadcast(plan_of, as_if_large, n
         ("avg_collaborators", ["year authors", "year authors", "year authors booktitle"]),
     ],
 )
-def test_standard_reports_scan_only_what_they_need(plan_of, name, columns):
+def test_standard_reports_scan_only_what_they_need(plan_of, settings, name, columns):
+    # Before it has run, an adaptive plan prints a shared shuffle once for each of its readers.
+    settings({"spark.sql.adaptive.enabled": "false"})
     scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(name))
     assert sorted(" ".join(re.findall(r"(\w+):", scan)) for scan in scans) == columns
 
 
+def test_planning_the_collaborator_means_runs_no_job(spark, data):
+    papers, tracker = read_papers(spark, data["awkward"]), spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "planning")
+    try:
+        means = avg_collaborators(papers)
+        assert not tracker.getJobIdsForGroup("planning")
+        assert means.collect() and tracker.getJobIdsForGroup("planning")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_an_area_filter_reaches_the_source(plan_of):
     assert re.search(r"PushedFilters: .*In\(booktitle", plan_of("top_area_authors"))
 

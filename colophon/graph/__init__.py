@@ -1 +1,5 @@
 """Jobs on the co-author network as a whole, in which two names are linked if they share a paper."""
+
+from colophon.operators.arrays import travels_with_tasks
+
+travels_with_tasks(__name__)

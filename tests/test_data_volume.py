@@ -43,3 +43,10 @@ def test_searches_in_batches_store_no_row_per_origin(spark, dense, graph, stored
     rows = compare.rows_of(JOBS["broker_authors"](spark, dense, error=0))
     assert {row[1]: row[3] for row in rows} == pytest.approx(models.betweenness(graph), abs=1e-10)
     assert sum(stored) < 10 * N_AUTHORS
+
+
+def test_narrow_bands_of_registers_give_the_same_estimates(spark, dense, stored, monkeypatch):
+    whole = compare.rows_of(JOBS["approx_degrees_of_separation"](spark, dense, max_hops=3))
+    assert sum(stored) < 4 * N_AUTHORS
+    monkeypatch.setattr("colophon.graph.separation._BAND_BYTES_PER_SHARD", 3_000_000)
+    compare.assert_same_rows(JOBS["approx_degrees_of_separation"](spark, dense, max_hops=3), whole)

@@ -9,18 +9,26 @@ A *mention* is a name on a paper. The work has two stages:
    large explains it much better.
 
 Neither stage compares all mentions, or all clusters, of a name with each other.
+
+Names do not depend on each other. So a mention is shuffled once, to the task of its name, which
+takes it through both stages (`persons`). *Heavy* names, which are too frequent for a task or stand
+on a huge team, go through the same stages as joins that spread them over the cluster.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colophon.functions.lists import distinct_entries
 from colophon.functions.text import words
+from colophon.learning.persons import find_persons
 from colophon.operators.blocs import is_long
 from colophon.operators.components import connected_components
 from colophon.operators.counting import count_by
 from colophon.operators.ordering import sequence_rows, with_ordered_ids
 from colophon.operators.ranking import top_k_per_group
-from colophon.operators.skew import lookup_join, with_group_totals
+from colophon.operators.sizing import broadcast_if_few, tasks_for
+from colophon.operators.skew import lookup_join, rows_per_key, with_group_totals
 from colophon.operators.unnest import explode_pairs
 from colophon.plans.papers import PAPER_KEY, authorships, read_papers
 from colophon.sources.catalog import Source
@@ -29,6 +37,7 @@ from colophon.sources.scratch import frees_scratch, materialize
 # Per facet, how many observations a cluster needs before they outweigh the general background.
 # People keep to a decade or two and to some dozen venues, but use hundreds of words.
 _SMOOTHING = {"word": 400.0, "venue": 20.0, "decade": 2.0, "name": 1.0}
+_MENTIONS_PER_TASK = 200_000
 
 
 def _teams(mentions: DataFrame) -> DataFrame:
@@ -85,18 +94,25 @@ def _merged(nodes: DataFrame, key: str, links: DataFrame, name: str) -> DataFram
     return materialize(joined.withColumn(name, F.coalesce(name, key)))
 
 
-def _tokens(papers: DataFrame) -> DataFrame:
-    """One row per title word, venue and decade of a row: a hashed `token` and its `smoothing`."""
-    facets = {
+def _facets() -> dict[str, Column]:
+    return {
         "word": F.array_distinct(words(F.col("title"))),
         "venue": F.array("venue"),
         "decade": F.array(F.floor(F.col("yr") / 10).cast("string")),
         # Proves nothing, but makes sure that every cluster is weighed against its name's largest.
         "name": F.array(F.lit("")),
     }
+
+
+def _token_list(facet: int, values: Column) -> Column:
+    return F.transform(F.array_compact(values), lambda value: F.xxhash64(F.lit(facet), value))
+
+
+def _tokens(papers: DataFrame) -> DataFrame:
+    """One row per title word, venue and decade of a row: a hashed `token` and its `smoothing`."""
     lists = [
         F.struct(F.lit(_SMOOTHING[facet]).alias("smoothing"), values.alias("values"))
-        for facet, values in facets.items()
+        for facet, values in _facets().items()
     ]
     return (
         papers.select("*", F.posexplode(F.array(*lists)).alias("facet", "list"))
@@ -115,10 +131,10 @@ def _profiles(mentions: DataFrame, clusters: DataFrame, papers: DataFrame) -> Da
 
 
 def _token_rates(papers: DataFrame) -> DataFrame:
-    """Each token's share of its facet's tokens in the whole bibliography."""
+    """Each token's `uses` in the whole bibliography, and their share of its facet's as `rate`."""
     uses = materialize(count_by(_tokens(papers), ["facet", "token"], "uses"))
     totalled = with_group_totals(uses, ["facet"], total=F.sum("uses"))
-    return materialize(totalled.select("token", (F.col("uses") / F.col("total")).alias("rate")))
+    return materialize(totalled.selectExpr("token", "uses", "uses / total AS rate"))
 
 
 def _trials(profiles: DataFrame, rates: DataFrame) -> DataFrame:
@@ -178,25 +194,71 @@ def _numbered_persons(careers: DataFrame) -> DataFrame:
     return materialize(lookup_join(careers, counted, ["career"]).drop("author"))
 
 
-def split_shared_names(papers: DataFrame, odds: float = 12.0) -> DataFrame:
-    """Every paper and name on it, with a `person` from 1 to the name's `n_persons`.
-
-    `odds` are the prior odds that a stray paper belongs to the dominant bearer of its name.
-    Higher odds split fewer names.
-    """
+def _split_heavy(papers: DataFrame, heavy: DataFrame, rates: DataFrame, odds: float) -> DataFrame:
     key = [*PAPER_KEY, "author"]
-    numbered = with_ordered_ids(authorships(papers).select(*key), *key)
-    mentions = _merged(numbered, "id", _coauthor_links(numbered), "cluster")
+    signed = lookup_join(authorships(papers).select(*key), heavy, ["author"], "semi")
+    wanted = materialize(signed.select(*PAPER_KEY).distinct())
+    own = materialize(papers.join(broadcast_if_few(wanted, wanted.count()), PAPER_KEY, "semi"))
+    numbered = with_ordered_ids(authorships(own).select(*key), *key)
+    linked = _merged(numbered, "id", _coauthor_links(numbered), "cluster")
+    mentions = materialize(lookup_join(linked, heavy, ["author"], "semi"))
     clusters = materialize(count_by(mentions, ["author", "cluster"], "size"))
 
-    profiles = _profiles(mentions, clusters, papers)
-    trials = _trials(profiles, _token_rates(papers))
+    profiles = _profiles(mentions, clusters, own)
+    trials = _trials(profiles, rates.drop("uses"))
     names = count_by(mentions, ["author"], "name_size")
     careers = _merged(clusters, "cluster", _likely_hosts(trials, profiles, names, odds), "career")
     persons = lookup_join(mentions, _numbered_persons(careers), ["cluster"])
     return persons.select(*key, "person", "n_persons")
 
 
+def _split_in_tasks(mentions: DataFrame, n_tasks: int, rates: DataFrame, odds: float) -> DataFrame:
+    placed = mentions.withColumn("task", F.pmod(F.xxhash64("author"), F.lit(n_tasks)).cast("int"))
+
+    # A common token's rate goes to every task, and a rare one's only to those that meet it.
+    common = materialize(rates.where(F.col("uses") >= n_tasks).drop("uses"))
+    everywhere = common.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
+    known = broadcast_if_few(common.select("token"), common.count())
+    met = _tokens(placed).select("task", "token").join(known, "token", "anti").distinct()
+    rare = met.join(rates.where(F.col("uses").between(2, n_tasks - 1)).drop("uses"), "token")
+    needed = everywhere.unionByName(rare).repartitionById(n_tasks, "task")
+
+    def split(own: pa.Table, own_rates: pa.Table) -> pa.Table:
+        return find_persons(own, own_rates, _SMOOTHING, odds)
+
+    # Tokens outweigh their text, so they are made after the shuffle.
+    tokens = [_token_list(n, one).alias(facet) for n, (facet, one) in enumerate(_facets().items())]
+    schema = "kind string, _id string, author string, person long, n_persons long"
+    return (
+        placed.repartitionById(n_tasks, "task")
+        .select("task", *PAPER_KEY, "author", "coauthors", *tokens)
+        .groupBy("task")
+        .cogroup(needed.groupBy("task"))
+        .applyInArrow(split, schema)
+    )
+
+
+def split_shared_names(papers: DataFrame, odds: float = 12.0) -> DataFrame:
+    """Every paper and name on it, with a `person` from 1 to the name's `n_persons`.
+
+    `odds` are the prior odds that a stray paper belongs to the dominant bearer of its name.
+    Higher odds split fewer names.
+    """
+    papers = papers.select(*PAPER_KEY, "authors", "title", "venue", "yr")
+    signed = authorships(papers.withColumn("team", distinct_entries(F.col("authors"))))
+    crowded, n = is_long(signed, "team"), F.count("*")
+    sizes = signed.groupBy("author").agg(F.bool_or(crowded) | (n > rows_per_key(papers)))
+    heavy = materialize(sizes.toDF("author", "heavy").where("heavy").select("author"))
+    rates, n_heavy = _token_rates(papers), heavy.count()
+    heavy = broadcast_if_few(heavy, n_heavy)
+
+    light = signed.where(~crowded).join(heavy, "author", "anti") if n_heavy else signed
+    coauthors = F.transform(F.array_remove("team", F.col("author")), lambda name: F.xxhash64(name))
+    n_tasks = tasks_for(papers, signed.count(), _MENTIONS_PER_TASK)
+    persons = _split_in_tasks(light.withColumn("coauthors", coauthors), n_tasks, rates, odds)
+    return persons.union(_split_heavy(papers, heavy, rates, odds)) if n_heavy else persons
+
+
 @frees_scratch
 def run_split_shared_names(spark: SparkSession, source: Source, odds: float = 12.0) -> DataFrame:
     """Split names that several people share, by co-authors, venues, years and titles."""

@@ -50,3 +50,10 @@ def test_narrow_bands_of_registers_give_the_same_estimates(spark, dense, stored,
     assert sum(stored) < 4 * N_AUTHORS
     monkeypatch.setattr("colophon.graph.separation._BAND_BYTES_PER_SHARD", 3_000_000)
     compare.assert_same_rows(JOBS["approx_degrees_of_separation"](spark, dense, max_hops=3), whole)
+
+
+def test_names_are_split_in_tasks_as_they_are_by_joins(spark, data, stored, monkeypatch):
+    in_tasks = compare.rows_of(JOBS["split_shared_names"](spark, data["awkward"]))
+    assert sum(stored) < len(in_tasks)
+    monkeypatch.setattr("colophon.learning.namesakes.rows_per_key", lambda _: 2)
+    compare.assert_same_rows(JOBS["split_shared_names"](spark, data["awkward"]), in_tasks)

@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.functions.areas import NAMED_AREAS, UNKNOWN
 from colophon.graph.network import CoauthorNetwork
-from colophon.operators.messaging import Neighbours
+from colophon.graph.shard import Inbox, Outbox, Shard
+from colophon.graph.shards import Shards
 from colophon.plans.papers import authorships, count_per_area, credits_of, read_papers
 from colophon.sources.catalog import Source
-from colophon.sources.scratch import Checkpoint, frees_scratch, materialize
+from colophon.sources.scratch import frees_scratch, materialize
 
 
 def solve_neighbour_means(
-    links: Neighbours, terms: DataFrame, scores: Sequence[str], damping: float
+    shards: Shards, terms: DataFrame, scores: Sequence[str], damping: float
 ) -> DataFrame:
     """Solve `score = base + damping * mean(collaborators' scores)` for all linked authors.
 
@@ -24,27 +26,43 @@ def solve_neighbour_means(
 
     Links are symmetric, so Chebyshev acceleration applies (Golub and Varga, 1961). At a damping
     of 0.85 it takes less than a third of the passes of plain iteration.
+
+    Authors send only the step that their scores take, so fixed ones fall silent after one pass.
+    Steps are rounded to single precision before they are taken, and the next one makes up for it.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and less than 1")
-    inflow = F.when(F.col("fixed"), 0.0).otherwise(damping / F.col("n_collab"))
-    target = {s: F.col(f"base_{s}") + inflow * F.col(f"heard_{s}") for s in scores}
-    residual = F.array_max(F.array(*(F.abs(target[s] - F.col(s)) for s in scores)))
-    previous = {f"previous_{s}": F.col(s) for s in scores}
-    # The step's weight is a column, not a literal, so that all passes run the same compiled code.
-    weight = F.col("weight")
-    step = {s: weight * target[s] + (1 - weight) * F.col(f"previous_{s}") for s in scores}
-    step["weight"] = 1 / (1 - damping**2 * F.when(weight == 1, 2).otherwise(weight) / 4)
-    step["unsettled"] = residual > F.col("tolerance")
-
-    start = {**previous, "weight": F.lit(1.0), "unsettled": F.lit(True)}
-    state = Checkpoint(terms.withColumns(start))
-    while not state.rows.where("unsettled").isEmpty():
-        totals = links.totals(state.rows.select("id", *scores), scores)
-        heard = totals.withColumnsRenamed({s: f"heard_{s}" for s in scores})
-        updated = state.rows.join(heard, "id").withColumns(step | previous)
-        state = state.replace(updated.select(*state.rows.columns))
-    return state.rows.select("id", *previous).toDF("id", *scores)
+
+    def start(_: Shard, rows: np.ndarray, *columns: np.ndarray) -> dict:
+        inflow, tolerance, *values = np.array(columns, np.float64)[:, np.argsort(rows)]
+        guess, base = np.split(np.array(values), 2)
+        known = {"inflow": inflow, "tolerance": tolerance, "weight": 1.0}
+        return known | {"scores": np.zeros_like(guess), "step": guess, "residual": base}
+
+    def send(shard: Shard, state: dict) -> Outbox:
+        return shard.offer(state["step"].any(0), *state["step"])
+
+    def receive(shard: Shard, inbox: Inbox, state: dict) -> dict:
+        (places, *heard), step, weight = shard.heard(inbox), state["step"], state["weight"]
+        residual, around = state["residual"] - step, np.zeros(shard.n_places)
+        for lack, steps in zip(residual, heard):
+            around[places] = steps
+            lack += state["inflow"] * shard.totals(around)
+        return state | {
+            "scores": state["scores"] + step,
+            "residual": residual,
+            "step": (weight * residual + (weight - 1) * step.astype(np.float64)).astype(np.float32),
+            "weight": 1 / (1 - damping**2 * (2 if weight == 1 else weight) / 4),
+        }
+
+    def unsettled(state: dict) -> int:
+        return int((np.abs(state["residual"]) > state["tolerance"]).any())
+
+    inflow = F.when(F.col("fixed"), 0.0).otherwise(damping / F.col("n_collab")).alias("inflow")
+    given = terms.select("id", inflow, "tolerance", *scores, *(f"base_{s}" for s in scores))
+    solved = shards.iterate(shards.load(given, start), send, receive, unsettled)
+    schema = ", ".join(["id long", *(f"`{s}` double" for s in scores)])
+    return shards.table(schema, lambda shard, state: (shard.ids, *state["scores"]), solved)
 
 
 def author_pagerank(
@@ -57,7 +75,7 @@ def author_pagerank(
     with CoauthorNetwork(papers) as network:
         terms = network.degrees.withColumns({"share": share, "base_share": base})
         terms = terms.withColumns({"fixed": F.lit(False), "tolerance": max_error * base})
-        shares = solve_neighbour_means(network.collaborators, terms, ["share"], damping)
+        shares = solve_neighbour_means(network.shards, terms, ["share"], damping)
         scored = network.authors.join(network.degrees, "id").join(shares, "id")
     return scored.select("author", "n_collab", (F.col("share") * F.col("n_collab")).alias("score"))
 
@@ -88,7 +106,7 @@ def author_area_scores(papers: DataFrame, damping: float, max_error: float) -> D
         bases = {f"base_{area}": F.col(area) for area in NAMED_AREAS}
         terms = start.where(F.col("n_collab") > 0).drop("author")
         terms = terms.withColumns({**bases, "tolerance": F.lit(max_error * (1 - damping))})
-        solved = solve_neighbour_means(network.collaborators, terms, NAMED_AREAS, damping)
+        solved = solve_neighbour_means(network.shards, terms, NAMED_AREAS, damping)
         alone = start.where(F.col("n_collab") == 0).select("author", *NAMED_AREAS)
         return network.authors.join(solved, "id").drop("id").unionByName(alone)
 

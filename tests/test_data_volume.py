@@ -57,3 +57,10 @@ def test_names_are_split_in_tasks_as_they_are_by_joins(spark, data, stored, monk
     assert sum(stored) < len(in_tasks)
     monkeypatch.setattr("colophon.learning.namesakes.rows_per_key", lambda _: 2)
     compare.assert_same_rows(JOBS["split_shared_names"](spark, data["awkward"]), in_tasks)
+
+
+def test_pagerank_stores_nothing_per_pass(spark, dense, graph, stored):
+    scores = {row[0]: row[2] for row in compare.rows_of(JOBS["author_pagerank"](spark, dense))}
+    inflow = {name: sum(scores[m] / len(graph[m]) for m in graph[name]) for name in graph}
+    assert scores == pytest.approx({name: 0.15 + 0.85 * inflow[name] for name in graph}, abs=0.0015)
+    assert sum(stored) < 4 * N_AUTHORS

@@ -118,8 +118,10 @@ def spread_areas_to_venues(
     unlabelled = papers.where((F.col("area") == UNKNOWN) & F.col("venue").isNotNull())
     attendance = credits_of(unlabelled).select(F.col("venue").alias("booktitle"), "author")
     return (
-        attendance.distinct()
+        attendance.groupBy("author")
+        .agg(F.collect_set("booktitle").alias("booktitles"))
         .join(author_area_scores(papers, damping, max_error), "author")
+        .withColumn("booktitle", F.explode("booktitles"))
         .groupBy("booktitle")
         .agg(F.count("*").alias("n_authors"), *(F.avg(area).alias(area) for area in NAMED_AREAS))
         .unpivot(["booktitle", "n_authors"], list(NAMED_AREAS), "area", "score")

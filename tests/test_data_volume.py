@@ -64,3 +64,10 @@ def test_pagerank_stores_nothing_per_pass(spark, dense, graph, stored):
     inflow = {name: sum(scores[m] / len(graph[m]) for m in graph[name]) for name in graph}
     assert scores == pytest.approx({name: 0.15 + 0.85 * inflow[name] for name in graph}, abs=0.0015)
     assert sum(stored) < 4 * N_AUTHORS
+
+
+def test_spreading_areas_shuffles_each_author_once(spark, dense, stored):
+    scores = JOBS["spread_areas_to_venues"](spark, dense)
+    assert len(scores.collect()) == 4
+    assert "collect_set(booktitle" in scores._jdf.queryExecution().executedPlan().toString()
+    assert sum(stored) < 5 * N_AUTHORS

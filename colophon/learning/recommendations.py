@@ -1,5 +1,7 @@
 """Recommending conferences from who publishes where."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from colophon.learning.evaluation import LAST_TRAINING_YEAR, report_quality
 from colophon.operators.counting import count_by
 from colophon.operators.ordering import sequence_rows
 from colophon.operators.ranking import top_k_per_group
+from colophon.operators.sizing import tasks_for
 from colophon.operators.skew import lookup_join
 from colophon.plans.papers import authorships, read_conference_papers, with_venue
 from colophon.plans.venues import venue_overlaps
@@ -16,6 +19,7 @@ from colophon.sources.scratch import frees_scratch, materialize
 
 # Added to a venue's number of authors, so that a chance overlap of a tiny venue counts little.
 _SHRINKAGE = 10
+_CANDIDATES_PER_TASK = 1_000_000
 
 
 def _visits(papers: DataFrame) -> DataFrame:
@@ -47,21 +51,33 @@ def recommend_venues(history: DataFrame, k: int = 5) -> DataFrame:
 
     This is the exact best of all venues, although few are looked at: for an author with n venues,
     any ranked list has `k` new ones among its first n + `k`, and these outrank the rest of it.
+    The number of tasks follows that of these candidates, so that a task's memory does not.
     """
-    n_venues = F.count("*").over(Window.partitionBy("author"))
-    visits = materialize(_visits(history).withColumn("depth", n_venues + k))
+    own = Window.partitionBy("author")
+    depth, is_first = F.count("*").over(own) + k, F.col("venue") == F.min("venue").over(own)
+    visits = _visits(history).withColumns({"depth": depth, "stands_for_author": is_first})
+    visits = materialize(visits)
     places = F.explode(F.sequence(F.lit(1), "depth"))
 
-    model = materialize(venue_affinities(history))
-    kindred = lookup_join(visits.withColumn("place", places), model, ["venue", "place"])
-    kindred = kindred.withColumn("score", F.col("n_papers") * F.col("affinity"))
-    authors = visits.select("author", "depth").distinct().withColumn("place", places)
+    ranking = F.sort_array(F.collect_list(F.struct("place", "related", "affinity")))
+    model = materialize(venue_affinities(history).groupBy("venue").agg(ranking.alias("ranking")))
+    kindred = (
+        lookup_join(visits, model, ["venue"])
+        .select("author", "n_papers", F.inline(F.slice("ranking", 1, F.col("depth").cast("int"))))
+        .select("author", "related", F.col("n_papers") * F.col("affinity"))
+    )
+    authors = visits.where("stands_for_author").withColumn("place", places)
     large = lookup_join(authors, materialize(_largest_venues(history)), ["place"])
+    offers = kindred.union(large.select("author", "related", "score"))
+    n_offers = visits.agg(F.sum("depth")).first()[0] or 0
+    # An author's own venues take part with a score that no other reaches, and drop out by it.
     candidates = (
-        kindred.unionByName(large, allowMissingColumns=True)
-        .groupBy("author", F.col("related").alias("venue"))
+        offers.union(visits.select("author", "venue", F.lit(math.inf)))
+        .toDF("author", "venue", "score")
+        .repartition(tasks_for(visits, n_offers, _CANDIDATES_PER_TASK), "author")
+        .groupBy("author", "venue")
         .agg(F.max("score").alias("score"))
-        .join(visits, ["author", "venue"], "anti")
+        .where(F.col("score") < math.inf)
     )
     best = top_k_per_group(candidates, ["author"], [F.desc("score"), "venue"], k)
     return best.select("author", "rank", F.col("venue").alias("booktitle"))

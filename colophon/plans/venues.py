@@ -1,6 +1,6 @@
 """Journals and conferences: their profiles, their growth, their kin and their misspellings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.functions.areas import AREA_RULE, UNKNOWN, AreaRule, area_of
@@ -8,7 +8,8 @@ from colophon.functions.text import lead_word
 from colophon.functions.years import LAST_YEAR, in_period
 from colophon.operators.counting import count_by
 from colophon.operators.ranking import top_k_per_group
-from colophon.operators.unnest import both_directions, explode_pairs
+from colophon.operators.sizing import tasks_for
+from colophon.operators.unnest import both_directions
 from colophon.plans.papers import (
     authorships_or_paper,
     credits_of,
@@ -20,6 +21,10 @@ from colophon.sources.catalog import Source, read_table
 from colophon.sources.schemas import INPROCEEDINGS
 from colophon.sources.scratch import frees_scratch, materialize
 
+# The different pairs of venues that a task holds, and all those that it goes through.
+_PAIRS_PER_BAND = 500_000
+_PAIRS_PER_TASK = 20_000_000
+
 
 def venue_profiles(papers: DataFrame) -> DataFrame:
     """Each venue's size, years, number of authors and of returning ones, and leading author."""
@@ -56,7 +61,8 @@ def venue_overlaps(papers: DataFrame) -> DataFrame:
     """Every `venue` and `related` venue with `n_shared` authors, and the authors of each.
 
     An author's list of venues is bounded by the number of venues, however many papers they have.
-    Authors with the same list are counted together before it is expanded into pairs.
+    Authors with the same list are counted together before it is expanded into pairs. A task counts
+    the pairs of one *band* of venues, which is narrow enough for all of them to fit its memory.
     """
     lists = materialize(
         credits_of(with_venue(papers))
@@ -65,15 +71,29 @@ def venue_overlaps(papers: DataFrame) -> DataFrame:
         .groupBy("venues")
         .agg(F.count("*").alias("n_authors"))
     )
-    sizes = (
+    sizes = materialize(
         lists.select(F.explode("venues").alias("venue"), "n_authors")
         .groupBy("venue")
         .agg(F.sum("n_authors"))
     )
+    size = F.size("venues")
+    n_pairs = lists.agg(F.sum(size.cast("long") * (size - 1))).first()[0] or 0
+    n_bands = min(n_pairs, sizes.count() ** 2) // (2 * _PAIRS_PER_BAND) + 1
+    n_parts = -(-tasks_for(lists, n_pairs // 2, _PAIRS_PER_TASK) // n_bands)
+
+    def band(venue: Column) -> Column:
+        return F.pmod(F.hash(venue), F.lit(n_bands))
+
+    task = F.col("band") * n_parts + F.pmod(F.hash("venues"), F.lit(n_parts))
     shared = (
-        explode_pairs(lists, "venues", "venue", "related", "copies")
+        lists.withColumn("band", F.transform(F.slice("venues", 1, size - 1), band))
+        .withColumn("band", F.explode(F.array_distinct("band")))
+        .repartitionById(n_bands * n_parts, task)
+        .select("*", F.posexplode("venues").alias("place", "venue"))
+        .where(band(F.col("venue")) == F.col("band"))
+        .withColumn("related", F.explode(F.slice("venues", F.col("place") + 2, size)))
         .groupBy("venue", "related")
-        .agg(F.sum(F.col("n_authors") * F.col("copies")).alias("n_shared"))
+        .agg(F.sum("n_authors").alias("n_shared"))
     )
     return (
         both_directions(shared, "venue", "related")

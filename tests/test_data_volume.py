@@ -71,3 +71,17 @@ def test_spreading_areas_shuffles_each_author_once(spark, dense, stored):
     assert len(scores.collect()) == 4
     assert "collect_set(booktitle" in scores._jdf.queryExecution().executedPlan().toString()
     assert sum(stored) < 5 * N_AUTHORS
+
+
+def test_more_candidate_venues_get_more_tasks(spark, data, monkeypatch):
+    expected = compare.rows_of(JOBS["recommend_venues"](spark, data["awkward"]))
+    frames, widths = type(spark.range(0)), []
+    for name in ("repartition", "repartitionById"):
+        deal = getattr(frames, name)
+        monkeypatch.setattr(
+            frames, name, lambda rows, n, *by, deal=deal: widths.append(n) or deal(rows, n, *by)
+        )
+    monkeypatch.setattr("colophon.learning.recommendations._CANDIDATES_PER_TASK", 30)
+    monkeypatch.setattr("colophon.plans.venues._PAIRS_PER_BAND", 5)
+    compare.assert_same_rows(JOBS["recommend_venues"](spark, data["awkward"]), expected)
+    assert sum(width > 20 for width in widths) == 2

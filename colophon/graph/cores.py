@@ -1,102 +1,56 @@
 """How deep in the densely linked core of the network each author sits.
 
-An author's core number is at least their `floor`, the size of their largest team less one, and at
-most their degree. Two methods close the gap, and the result is exact:
-
-1. Everyone lowers their bound to the h-index of their collaborators' bounds (Montresor,
-   De Pellegrini and Miorandi, 2013). That takes long strides, but sends along every link.
-2. Once the strides are short, all cores are peeled at the same time. An author holds one *claim*
-   per level between floor and bound, and loses it when too few collaborators are left on that
-   level. Only lost claims are sent, and authors who are down to their floor drop out.
+An author's core number is at most their degree. Everyone lowers that bound to the h-index of their
+collaborators' bounds until none falls, which leaves the exact core numbers (Montresor,
+De Pellegrini and Miorandi, 2013).
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colophon.graph.lowering import lowest_values
 from colophon.graph.network import CoauthorNetwork
+from colophon.graph.shard import Shard
+from colophon.operators.arrays import ranges, starts_of
 from colophon.operators.chains import chain_ends
 from colophon.operators.counting import join_zero_fill
-from colophon.operators.messaging import Neighbours
 from colophon.plans.papers import read_papers
 from colophon.sources.catalog import Source
-from colophon.sources.scratch import Checkpoint, frees_scratch, materialize
-
-
-def _levels(above: Column, up_to: Column) -> Column:
-    return F.explode(F.when(above < up_to, F.sequence(above + 1, up_to))).alias("level")
-
-
-def _support(links: Neighbours, bounds: DataFrame) -> DataFrame:
-    """Per `id`, the runs of levels from above `low` to `high` that `n` neighbours reach.
-
-    `high` is at most `n`. The window runs over a histogram, so a hub has one row per distinct
-    bound, not per link.
-    """
-    heard = links.totals(bounds.toDF("id", "bound").withColumn("n", F.lit(1)), ["n"])
-    downward = Window.partitionBy("id").orderBy(F.desc("bound"))
-    n = F.sum("n").over(downward)
-    low = F.lead("bound", default=0).over(downward)
-    return heard.select("id", n.alias("n"), low.alias("low"), F.least("bound", n).alias("high"))
-
-
-def _narrowed(links: Neighbours, authors: DataFrame) -> Checkpoint:
-    """Each author's `bound` and the one `before`, once bounds fall by less than 1 per link."""
-    state = Checkpoint(authors.withColumn("bound", F.col("n_collab")))
-    fall = (F.col("before") - F.col("bound")).cast("double")
-    while True:
-        indexes = _support(links, state.rows.select("id", "bound")).groupBy("id").max("high")
-        earlier = state.rows.withColumn("before", F.col("bound")).drop("bound")
-        state = state.replace(earlier.join(indexes.toDF("id", "bound"), "id"))
-        if not state.rows.agg(F.sum(F.col("n_collab") * (fall - 1)) >= 0).first()[0]:
-            return state
-
+from colophon.sources.scratch import frees_scratch
 
-def _claims(links: Neighbours, narrowed: DataFrame) -> DataFrame:
-    """Each `id` and `level` with the supporters it can `spare`; negative if it was just lost."""
-    floor = F.col("floor")
-    runs = _support(links, narrowed.select("id", "before")).join(narrowed, "id")
-    held = runs.select("id", "n", _levels(F.greatest("low", floor), F.col("high")))
-    lost = narrowed.select("id", _levels(F.col("bound"), F.col("before")), F.lit(-1))
-    return held.select("id", "level", (F.col("n") - F.col("level")).alias("spare")).union(lost)
 
+def _h_indexes(shard: Shard, bounds: np.ndarray, news: np.ndarray) -> np.ndarray:
+    """The highest level up to each author's bound that as many collaborators' bounds reach."""
+    is_new, stirred = np.zeros(shard.n_places, bool), np.zeros(len(shard.sizes), bool)
+    is_new[news] = True
+    stirred[shard.rows[is_new.take(shard.ends)]] = True
+    authors = np.flatnonzero(shard.per_author(stirred, np.logical_or))
+    blocs = shard.bloc.astype(np.int64)
+    stirred[authors] = stirred[blocs[authors][blocs[authors] >= 0]] = True
+    links = ranges(starts_of(shard.sizes)[stirred], shard.sizes[stirred])
+    keys = np.sort((shard.rows[links] << 32) + bounds[shard.ends[links]])
 
-def _peeled(links: Neighbours, claims: DataFrame, chains: DataFrame) -> DataFrame:
-    """The claims that are left when no more are lost.
+    def support(rows: np.ndarray, level: np.ndarray) -> np.ndarray:
+        return np.searchsorted(keys, (rows + 1) << 32) - np.searchsorted(keys, (rows << 32) + level)
 
-    `chains` gives the `chain` of each `id` with two links. If one of a chain's authors leaves the
-    second core then all will, so they do in one pass.
-    """
-    spare = F.col("spare")
-    state = Checkpoint(claims)
-    while not (lost := state.rows.where(spare < 0)).isEmpty():
-        losses = links.send(lost.withColumn("spare", F.lit(-1)), ["spare"])
-        broken = chains.join(lost.where("level = 2"), "id", "semi").select("chain").distinct()
-        falling = chains.join(broken, "chain").selectExpr("id", "2 AS level", "-1 AS spare")
-        state = state.replace(
-            state.rows.where(spare >= 0)
-            .withColumn("held", F.lit(True))
-            .unionByName(losses.unionByName(falling), allowMissingColumns=True)
-            .groupBy("id", "level")
-            .agg(F.sum(spare).alias("spare"), F.bool_or("held").alias("held"))
-            .where("held")
-            .drop("held")
-        )
-    return state.rows
+    low, high = np.ones(len(shard.ids), np.int64), bounds[shard.own].astype(np.int64)
+    while len(authors := authors[low[authors] < high[authors]]):
+        level, bloc = (low[authors] + high[authors] + 1) // 2, blocs[authors]
+        holds = support(authors, level) + support(bloc, level) - (bloc >= 0) >= level
+        low[authors[holds]], high[authors[~holds]] = level[holds], level[~holds] - 1
+    return high
 
 
 def coauthor_core_numbers(papers: DataFrame) -> DataFrame:
     """Every author's number of collaborators and exact core number."""
     with CoauthorNetwork(papers) as network:
-        links = network.collaborators
-        linked = network.homes.select("id", "n_collab", (F.col("home_size") - 1).alias("floor"))
-        ends = chain_ends(network.thin_arcs)
-        chains = materialize(ends.groupBy("id").agg(F.min("last").alias("chain")))
-        with _narrowed(links, linked) as narrowed:
-            kept = _peeled(links, _claims(links, narrowed), chains)
-    highest = kept.groupBy("id").agg(F.max("level").alias("level"))
-    core = F.coalesce("level", "floor").cast("int").alias("core")
-    cores = linked.join(highest, "id", "left").select("id", "n_collab", core)
-    return join_zero_fill(network.authors, cores, ["id"], "left").drop("id")
+        # If an end of a thin chain leaves the second core then all will, so they do in one pass.
+        chains = chain_ends(network.thin_arcs).where("last != id").select("last", "id", F.lit(0))
+        bounds = network.shards.map(lambda shard: shard.degrees)
+        cores = lowest_values(network.shards, bounds, _h_indexes, chains).toDF("id", "core")
+        linked = network.degrees.join(cores, "id")
+    return join_zero_fill(network.authors, linked, ["id"], "left").drop("id")
 
 
 @frees_scratch

@@ -85,3 +85,9 @@ def test_more_candidate_venues_get_more_tasks(spark, data, monkeypatch):
     monkeypatch.setattr("colophon.plans.venues._PAIRS_PER_BAND", 5)
     compare.assert_same_rows(JOBS["recommend_venues"](spark, data["awkward"]), expected)
     assert sum(width > 20 for width in widths) == 2
+
+
+def test_core_numbers_store_no_row_per_level(spark, dense, graph, stored):
+    expected = [(name, len(graph[name]), k) for name, k in models.core_numbers(graph).items()]
+    compare.assert_same_rows(JOBS["coauthor_core_numbers"](spark, dense), expected)
+    assert sum(stored) < 5 * N_AUTHORS

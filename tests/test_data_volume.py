@@ -91,3 +91,9 @@ def test_core_numbers_store_no_row_per_level(spark, dense, graph, stored):
     expected = [(name, len(graph[name]), k) for name, k in models.core_numbers(graph).items()]
     compare.assert_same_rows(JOBS["coauthor_core_numbers"](spark, dense), expected)
     assert sum(stored) < 5 * N_AUTHORS
+
+
+def test_suggestions_store_no_row_per_link(spark, dense, stored):
+    found = JOBS["collaborator_suggestions"](spark, dense)
+    compare.assert_matches_definition(found, JOBS["collaborator_suggestions"], dense)
+    assert sum(stored) < found.count() + 6 * N_AUTHORS

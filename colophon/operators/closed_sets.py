@@ -2,26 +2,40 @@
 
 A set is *closed* if no further entry is in all the lists that hold it. Each closed set is reached
 along exactly one `path`: add its smallest missing entry, then all that the remaining lists have in
-common, and so on (prefix-preserving closure extension; Uno, Kiyomi and Arimura, FIMI 2004). All
-paths take a step together, so the passes follow the depth of nesting and not the size of the sets.
+common, and so on (prefix-preserving closure extension; Uno, Kiyomi and Arimura, FIMI 2004).
 
-The search is kept as *cells*, one per path, list and entry. They are counted in parts, so no task
-has to hold the lists of a frequent entry.
+Paths are dealt to tasks by their first step, as in parallel FP-growth. A list is shuffled once to
+each task where a path through it begins, and no later step moves any data. The largest entries of
+a list begin no path, so the lists of the most frequent entries do not meet in one task.
 """
 
-from functools import reduce
+from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colophon.functions.lists import set_digest
-from colophon.operators.sizing import task_count
-from colophon.operators.skew import lookup_join, with_group_totals
-from colophon.operators.unnest import STRIP_WIDTH
-from colophon.sources.scratch import Checkpoint, frees_scratch, materialize
+from colophon.operators import arrays
+from colophon.operators.sizing import tasks_for
+
+arrays.travels_with_tasks(__name__)
+
+_SEATS_PER_TASK = 500_000
+
+
+class _Paths(NamedTuple):
+    """Paths of one length. Each has a *row* per list, and each row a *cell* per entry, in order."""
+
+    steps: np.ndarray
+    path_of_row: np.ndarray
+    list_of_row: np.ndarray
+    sizes: np.ndarray
+    entries: np.ndarray
+    was_member: np.ndarray
 
 
-@frees_scratch
 def closed_sets(seats: DataFrame, min_size: int, min_support: int) -> DataFrame:
     """The closed sets of `min_size` entries or more whose lists weigh at least `min_support`.
 
@@ -32,78 +46,95 @@ def closed_sets(seats: DataFrame, min_size: int, min_support: int) -> DataFrame:
     The result has a row for each member `id` of each set `path`, with the total `weight`, the
     least `low` and the greatest `high` of the lists that hold the set.
     """
-    start = {"path": F.array().cast("array<bigint>"), "member": F.lit(False)}
-    cells = seats.withColumns(start)
-    entries = materialize(_tally(cells, min_support))
-    found = []
-    while True:
-        forks = _forks(cells, entries)
-        cells = _next_cells(forks)
-        found.append(entries.where("member"))
-        if forks.isEmpty():
-            break
-        with Checkpoint(_tally(cells, min_support)) as tallies:
-            entries = materialize(_closed(tallies, min_size))
-    members = materialize(reduce(DataFrame.unionByName, found).drop("member", "lists"))
-    sized = with_group_totals(members, ["path"], size=F.count("*"))
-    return sized.where(F.col("size") >= min_size).drop("size")
-
-
-def _tally(cells: DataFrame, min_support: int) -> DataFrame:
-    """The entries that are frequent enough on each path, with a digest of their `lists` there."""
-    totals = cells.groupBy("path", "id", "member").agg(
-        F.sum("weight").alias("weight"),
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
-        set_digest("list").alias("lists"),
+    n_tasks, totals = tasks_for(seats, seats.count(), _SEATS_PER_TASK), ["weight", "low", "high"]
+    firsts = F.slice("ids", 1, F.size("ids") - min_size + 1)
+    tasks = F.array_distinct(F.transform(firsts, lambda entry: F.pmod(entry, F.lit(n_tasks))))
+    lists = (
+        seats.groupBy("list", *totals)
+        .agg(F.sort_array(F.collect_list(F.col("id").cast("long"))).alias("ids"))
+        .where(F.size("ids") >= min_size)
+        .select("ids", *totals, F.explode(tasks.cast("array<int>")).alias("task"))
     )
-    return totals.where(F.col("weight") >= min_support)
-
-
-def _closed(tallies: DataFrame, min_size: int) -> DataFrame:
-    """Make a `member` of each entry that is in all lists of a path.
-
-    A path ends if that takes in an entry below its last step, since another path leads there.
-    """
-    rank = F.struct((-F.col("weight")).alias("lack"), "id")
-    leader = F.min(F.when(~F.col("member"), rank))
+    weight = F.sum("weight").alias("weight")
+    shape = lists.groupBy(F.col("ids").alias("path"), "ids", "low", "high").agg(weight)
+    schema = shape.select("path", "ids", *totals).schema
     return (
-        with_group_totals(tallies, ["path"], leader=leader, n_entries=F.count("*"))
-        .where((F.col("leader.id") == F.element_at("path", -1)) & (F.col("n_entries") >= min_size))
-        .withColumn("member", F.col("weight") == -F.col("leader.lack"))
-        .select(*tallies.columns)
+        lists.repartitionById(n_tasks, "task")
+        .groupBy("task")
+        .applyInArrow(lambda own: _search(own, n_tasks, min_size, min_support), schema.toNullable())
+        .select("path", F.explode("ids").alias("id"), *totals)
     )
 
 
-def _forks(cells: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each path's lists, cut to the `entries` that still count, with the `steps` open to them.
-
-    Of entries that have the same lists only the smallest is a step, as it brings in the others.
-    """
-    ahead = F.coalesce(F.col("id") > F.try_element_at("path", F.lit(-1)), F.lit(True))
-    is_step = ~F.col("member") & ahead & (F.col("id") == F.col("head"))
-    headed = with_group_totals(entries, ["path", "lists"], head=F.min("id"))
-    with Checkpoint(headed.select("path", "id", "member", is_step.alias("is_step"))) as marks:
-        return materialize(
-            lookup_join(cells.drop("member"), marks, ["path", "id"])
-            .groupBy("path", "list", "weight", "low", "high")
-            .agg(
-                F.collect_list(F.struct("id", "member")).alias("entries"),
-                F.collect_list(F.when(F.col("is_step"), F.col("id"))).alias("steps"),
-            )
-            .where(F.size("steps") > 0)
-        )
-
-
-def _next_cells(forks: DataFrame) -> DataFrame:
-    """The cells after each step. The steps of a long list are dealt out in strips."""
-    n_steps = F.size("steps")
-    width = F.greatest(F.sqrt(n_steps).cast("int"), F.lit(STRIP_WIDTH))
-    return (
-        forks.withColumn("start", F.explode(F.sequence(F.lit(1), n_steps, width)))
-        .withColumn("steps", F.slice("steps", F.col("start"), width))
-        .repartition(task_count(forks), "path", "list", "start")
-        .withColumn("step", F.explode("steps"))
-        .withColumn("path", F.array_append("path", F.col("step")))
-        .select("path", "list", "weight", "low", "high", F.inline("entries"))
-    )
+def _search(lists: pa.Table, n_tasks: int, min_size: int, min_support: int) -> pa.Table:
+    """The sets whose smallest entry belongs to this task, depth first and many paths at a time."""
+    sizes, listed = arrays.unnested(lists["ids"])
+    (ids, codes), weights, found = np.unique_inverse(listed), lists["weight"].to_numpy(), []
+    may_begin = ids % n_tasks == lists["task"][0].as_py()
+
+    def extended(paths: _Paths) -> Iterator[_Paths]:
+        (n_paths, depth), row = paths.steps.shape, arrays.run_of(paths.sizes)
+        keys, tally = np.unique_inverse(paths.path_of_row[row] * len(ids) + paths.entries)
+        (path, entry), row_weight = np.divmod(keys, len(ids)), weights[paths.list_of_row]
+        n_rows = np.bincount(paths.path_of_row, minlength=n_paths)
+        member = (np.bincount(tally) == n_rows[path]) & (depth > 0)
+        ahead = entry >= paths.steps[path, -1] if depth else may_begin[entry]
+
+        # A path ends if it takes in an entry below its last step, since another path leads there.
+        alive = np.ones(n_paths, bool)
+        alive[path[tally[(member & ~ahead)[tally] & ~paths.was_member]]] = False
+        n_members = np.bincount(path[member], minlength=n_paths)
+        members = _as_lists(n_members, ids[entry[member]])
+        found.append(_described(lists, paths, ids, members).filter(alive & (n_members >= min_size)))
+
+        counts = alive[path] & (arrays.totals_at(tally, row_weight[row], len(keys)) >= min_support)
+        is_step = ~member & ahead & _heads(tally, row, len(keys))
+        row, tally = row[counts[tally]], tally[counts[tally]]
+        kept, open_so_far = np.bincount(row), np.cumsum(~member[tally])
+        n_open_from_here = open_so_far[np.cumsum(kept)[row] - 1] - open_so_far + 1
+        forks = is_step[tally] & (n_members[path[tally]] + n_open_from_here >= min_size)
+        support = arrays.totals_at(tally[forks], row_weight[row[forks]], len(keys))
+        forks = np.flatnonzero(forks & (support[tally] >= min_support))
+        forks = forks[np.argsort(tally[forks], kind="stable")]
+
+        (steps, child), starts = np.unique_inverse(tally[forks]), arrays.starts_of(kept)
+        for part in arrays.chunks(arrays.totals_at(child, kept[row[forks]], len(steps))):
+            taken = slice(*np.searchsorted(child, [part.start, part.stop]))
+            rows = row[forks[taken]]
+            cells = tally[arrays.ranges(starts[rows], kept[rows])]
+            longer = np.column_stack([paths.steps[path[steps[part]]], entry[steps[part]]])
+            placed = child[taken] - part.start, paths.list_of_row[rows], kept[rows]
+            yield _Paths(longer, *placed, entry[cells], member[cells])
+
+    placed = np.zeros_like(sizes), np.arange(len(sizes)), sizes
+    waiting = [extended(_Paths(np.zeros((1, 0), int), *placed, codes, np.zeros(len(codes), bool)))]
+    while waiting:
+        if (following := next(waiting[-1], None)) is None:
+            waiting.pop()
+        else:
+            waiting.append(extended(following))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _heads(tally: np.ndarray, row: np.ndarray, n_tallies: int) -> np.ndarray:
+    """Of entries with the same rows only the smallest is a step, as it brings in the others."""
+    marks = np.random.PCG64(0).random_raw((2, row[-1] + 1))
+    digest = [arrays.totals_at(tally, half[row], n_tallies) for half in marks]
+    order, is_head = np.lexsort(digest), np.empty(n_tallies, bool)
+    is_head[order] = arrays.opens_run(digest[0][order]) | arrays.opens_run(digest[1][order])
+    return is_head
+
+
+def _as_lists(sizes: np.ndarray, entries: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), entries)
+
+
+def _described(lists: pa.Table, paths: _Paths, ids: np.ndarray, members: pa.Array) -> pa.Table:
+    """Each path with its `members` and the totals of its lists."""
+    totals = {"weight": "sum", "low": "min", "high": "max"}
+    rows = lists.select(list(totals)).take(paths.list_of_row)
+    grouped = rows.append_column("path", [paths.path_of_row]).group_by("path", use_threads=False)
+    summed = grouped.aggregate(list(totals.items())).sort_by("path")
+    steps = _as_lists(np.full(*paths.steps.shape), ids[paths.steps].ravel())
+    columns = {name: summed[f"{name}_{total}"] for name, total in totals.items()}
+    return pa.table({"path": steps, "ids": members, **columns})

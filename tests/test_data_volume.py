@@ -97,3 +97,11 @@ def test_suggestions_store_no_row_per_link(spark, dense, stored):
     found = JOBS["collaborator_suggestions"](spark, dense)
     compare.assert_matches_definition(found, JOBS["collaborator_suggestions"], dense)
     assert sum(stored) < found.count() + 6 * N_AUTHORS
+
+
+def test_nested_teams_store_nothing_per_level(spark, tmp_path, stored):
+    names = [f"N{n:02}" for n in range(20)]
+    folder = samples.teams_as_tables(tmp_path, [names[:n] for n in range(3, 21)])
+    expected = [("|".join(names[:n]), n, 21 - n, 2001, 2001) for n in range(3, 19)]
+    compare.assert_same_rows(JOBS["recurring_teams"](spark, folder), expected)
+    assert len(stored) <= 5

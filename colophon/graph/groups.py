@@ -1,17 +1,20 @@
 """Groups of authors: connected components, their growth, and research communities."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colophon.functions.years import DECADES
 from colophon.graph.network import CoauthorNetwork
+from colophon.graph.shard import Inbox, Outbox, Shard
+from colophon.operators.arrays import find
 from colophon.operators.components import connected_components
 from colophon.operators.counting import domain_cells, join_zero_fill, sum_by
 from colophon.operators.partners import pair_groups
 from colophon.operators.skew import with_group_totals
 from colophon.plans.papers import credits_of, dated, read_papers
 from colophon.sources.catalog import Source
-from colophon.sources.scratch import Checkpoint, frees_scratch, materialize
+from colophon.sources.scratch import frees_scratch, materialize
 
 
 def _stars(teams: DataFrame) -> DataFrame:
@@ -99,6 +102,35 @@ def run_network_growth(spark: SparkSession, source: Source) -> DataFrame:
     return network_growth(read_papers(spark, source))
 
 
+def _own_labels(shard: Shard) -> dict:
+    around = np.zeros(shard.n_places, np.int64)
+    return {"labels": shard.ids, "changed": np.ones(len(shard.ids), bool), "around": around}
+
+
+def _send_changes(shard: Shard, state: dict) -> Outbox:
+    return shard.offer(state["changed"], state["labels"])
+
+
+def _commonest(shard: Shard, inbox: Inbox, state: dict) -> dict:
+    """The commonest label among each author and their collaborators, the smallest on ties."""
+    (places, heard), around = shard.heard(inbox), state["around"].copy()
+    around[places] = heard
+    names, codes = np.unique_inverse(around)
+    n, outside = len(names), np.flatnonzero(shard.bloc < 0)
+    ballots = np.append(shard.rows * n + codes[shard.ends], outside * n + codes[shard.own][outside])
+    keys, votes = np.unique(ballots, return_counts=True)
+    rows, codes = np.divmod(keys, n)
+
+    # A member takes the label that leads around their bloc, or one that also comes by a link.
+    blocs = np.append(shard.bloc, np.full(len(shard.sizes) - len(shard.ids), -1))
+    pooled, at = find(keys, blocs[rows] * n + codes)
+    votes[pooled] += votes[at]
+    best = np.zeros(len(shard.sizes), np.int64)
+    np.maximum.at(best, rows, votes * n + n - 1 - codes)
+    labels = names[n - 1 - shard.per_author(best, np.maximum) % n]
+    return {"labels": labels, "changed": labels != state["labels"], "around": around}
+
+
 def research_communities(papers: DataFrame, iterations: int = 10) -> DataFrame:
     """Each linked author's `community`, named after its smallest member, and `community_size`.
 
@@ -107,10 +139,14 @@ def research_communities(papers: DataFrame, iterations: int = 10) -> DataFrame:
     The result depends on nothing but the network.
     """
     with CoauthorNetwork(papers) as network:
-        labels = Checkpoint(network.degrees.select("id", F.col("id").alias("label")))
+        shards = network.shards
+        state = shards.map(_own_labels)
         for _ in range(iterations):
-            labels = labels.replace(network.collaborators.commonest(labels.rows))
-        return _named_groups(network.authors.join(labels.rows, "id"), "community")
+            state = shards.exchange(state, _send_changes, _commonest)
+        labels = shards.table(
+            "id long, label long", lambda shard, own: (shard.ids, own["labels"]), state
+        )
+        return _named_groups(network.authors.join(labels, "id"), "community")
 
 
 @frees_scratch

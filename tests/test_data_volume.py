@@ -105,3 +105,8 @@ def test_nested_teams_store_nothing_per_level(spark, tmp_path, stored):
     expected = [("|".join(names[:n]), n, 21 - n, 2001, 2001) for n in range(3, 19)]
     compare.assert_same_rows(JOBS["recurring_teams"](spark, folder), expected)
     assert len(stored) <= 5
+
+
+def test_communities_store_nothing_per_pass(spark, dense, graph, stored):
+    assert JOBS["research_communities"](spark, dense).count() == len(graph)
+    assert sum(stored) < 5 * N_AUTHORS

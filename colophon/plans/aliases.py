@@ -36,11 +36,12 @@ def resolve_author_aliases(papers: DataFrame, claims: DataFrame) -> DataFrame:
     known = names.where(F.col("person").isNotNull())
 
     commonest = F.min_by("author", F.struct(-F.col("n_papers"), "author"))
-    canonical = known.groupBy("person").agg(commonest.alias("canonical"))
+    canonical = materialize(known.groupBy("person").agg(commonest.alias("canonical")))
     written = lookup_join(signed, linked, ["author"]).drop("author").distinct()
-    persons = materialize(canonical.join(count_by(written, ["person"], "person_papers"), "person"))
 
-    merged = lookup_join(known, persons, ["person"])
+    # Spark drops this outer join, and the recount with it, for a caller who only wants the names.
+    totals = count_by(written, ["person"], "person_papers")
+    merged = lookup_join(known, canonical, ["person"]).join(totals, "person", "left")
     unlinked = names.where(F.col("person").isNull())
     return merged.select("author", "canonical", "n_papers", "person_papers").union(
         unlinked.select("author", "author", "n_papers", "n_papers")

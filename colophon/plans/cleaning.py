@@ -36,7 +36,7 @@ def clean_collections(
     """
     papers = reduce(DataFrame.union, (as_papers(rows, kind) for kind, rows in collections.items()))
     doubles = materialize(double_entered_papers(papers))
-    names = resolve_author_aliases(papers, claims)
+    names = resolve_author_aliases(papers, claims).select("author", "canonical")
     renames = materialize(names.where(F.col("author") != F.col("canonical")))
 
     def cleaned(kind: str) -> DataFrame:

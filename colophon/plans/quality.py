@@ -7,6 +7,7 @@ from colophon.functions.lists import distinct_entries
 from colophon.functions.text import has_word, name_key, title_key
 from colophon.functions.years import in_period, parse_year
 from colophon.operators.counting import count_by
+from colophon.operators.sizing import broadcast_if_few
 from colophon.operators.skew import lookup_join
 from colophon.plans.papers import PAPER_KEY, as_papers, authorships, credits_of, read_papers
 from colophon.sources.catalog import Source, read_table
@@ -73,11 +74,15 @@ def double_entered_papers(papers: DataFrame) -> DataFrame:
     a title or without authors say too little to be compared.
     """
     # Papers are shuffled as a SHA-256 digest of their content, not as the content itself.
-    content = F.to_json(F.struct("kind", "year", "venue", "title", "page_range", "authors"))
+    fields = ["kind", "year", "venue", "title", "page_range", "authors"]
+    content = F.to_json(F.struct(*fields))
     comparable = (F.col("title") != "") & (F.size(distinct_entries(F.col("authors"))) > 0)
-    digests = materialize(
-        papers.where(comparable).select(*PAPER_KEY, F.unhex(F.sha2(content, 256)).alias("digest"))
-    )
+    marked = papers.where(comparable).withColumn("mark", F.xxhash64(*fields))
+    # A short hash rules out nearly all papers before any key or digest is moved.
+    repeated = materialize(count_by(marked, ["mark"], "n").where(F.col("n") > 1).drop("n"))
+    signed = marked.select(*PAPER_KEY, "mark", F.unhex(F.sha2(content, 256)).alias("digest"))
+    suspects = signed.join(broadcast_if_few(repeated, repeated.count()), "mark", "semi")
+    digests = materialize(suspects.drop("mark"))
     copies = (
         digests.groupBy("digest")
         .agg(F.min("_id").alias("kept_id"), F.count("*").alias("n_copies"))

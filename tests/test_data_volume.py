@@ -110,3 +110,10 @@ def test_nested_teams_store_nothing_per_level(spark, tmp_path, stored):
 def test_communities_store_nothing_per_pass(spark, dense, graph, stored):
     assert JOBS["research_communities"](spark, dense).count() == len(graph)
     assert sum(stored) < 5 * N_AUTHORS
+
+
+def test_only_suspected_double_entries_are_stored(spark, tmp_path, stored):
+    papers = [(f"p{n:03}", "2001", ["Ann"], "X", f"Title {n % 500}") for n in range(501)]
+    found = JOBS["double_entered_papers"](spark, samples.write_tables(tmp_path, article=papers))
+    compare.assert_same_rows(found, [("article", key, "p000", 2) for key in ("p000", "p500")])
+    assert sum(stored) < 10

@@ -117,3 +117,9 @@ def test_only_suspected_double_entries_are_stored(spark, tmp_path, stored):
     found = JOBS["double_entered_papers"](spark, samples.write_tables(tmp_path, article=papers))
     compare.assert_same_rows(found, [("article", key, "p000", 2) for key in ("p000", "p500")])
     assert sum(stored) < 10
+
+
+def test_clustering_stores_no_row_per_link(spark, dense, stored):
+    job = JOBS["coauthor_clustering"]
+    compare.assert_matches_definition(job(spark, dense), job, dense)
+    assert sum(stored) < 6 * N_AUTHORS

@@ -48,6 +48,12 @@ def _logged_records(stored: DataFrame, kind: str, feed: DataFrame) -> DataFrame:
     )
 
 
+def _originals(stored: DataFrame) -> DataFrame:
+    """Each stored `record`, with an order of nulls that puts it before all events."""
+    order = F.struct(*(F.lit(None).alias(name) for name in EVENT_ORDER))
+    return stored.select("_id", order.alias("event"), F.struct("*").alias("record"))
+
+
 def collection_history(
     collection: DataFrame, kind: str, feed: DataFrame, changes: DataFrame
 ) -> DataFrame:
@@ -66,24 +72,24 @@ def collection_history(
             F.struct(*CHANGE_ORDER, "new_area").alias("correction"),
         ),
     )
-    # An order of nulls puts a stored record before all events.
-    originals = stored.select(
-        "_id",
-        F.struct(*(F.lit(None).alias(name) for name in EVENT_ORDER)).alias("event"),
-        F.struct("*").alias("record"),
-    )
     latest = {
         "event": F.max("event"),
         "record": F.max_by("record", "event"),
         "correction": F.max("correction"),
     }
     daily = log.groupBy("_id", "day").agg(*(value.alias(name) for name, value in latest.items()))
-    touched = log.select("_id").distinct()
+
+    # Both joins read one shuffle of the collection, and neither sorts it.
+    touched, has_key = log.select("_id").distinct().hint("shuffle_hash"), F.col("_id").isNotNull()
+    changed, unchanged = (
+        stored.where(has_key).join(touched, "_id", how).select(stored["*"])
+        for how in ("semi", "anti")
+    )
 
     # However long a paper's log is, it has one row per day here.
     by_day, deciding = Window.partitionBy("_id").orderBy("day"), F.struct("event", "correction")
     versions = (
-        _stacked(daily, originals.join(touched, "_id", "semi"))
+        _stacked(daily, _originals(changed))
         .withColumns({name: value.over(by_day) for name, value in latest.items()})
         .withColumn("is_news", ~deciding.eqNullSafe(F.lag(deciding).over(by_day)))
         .where("is_news")
@@ -94,7 +100,7 @@ def collection_history(
     if kind == INPROCEEDINGS:
         corrected = F.when(F.col("correction").isNotNull(), F.col("correction.new_area"))
         record = record.withField("area", corrected.otherwise(area_of(record.booktitle)))
-    return _stacked(versions, originals.join(touched, "_id", "anti")).select(
+    return _stacked(versions, _originals(unchanged.union(stored.where(~has_key)))).select(
         record.alias("record"), F.col("day").alias("known_from"), "known_until"
     )
 

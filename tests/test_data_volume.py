@@ -5,6 +5,8 @@ import random
 import pytest
 
 from colophon.jobs import all_jobs
+from colophon.plans.history import collection_history
+from colophon.sources.catalog import read_table
 from colophon.sources.scratch import Checkpoint
 from tests import compare, models, samples
 
@@ -123,3 +125,12 @@ def test_clustering_stores_no_row_per_link(spark, dense, stored):
     job = JOBS["coauthor_clustering"]
     compare.assert_matches_definition(job(spark, dense), job, dense)
     assert sum(stored) < 6 * N_AUTHORS
+
+
+def test_a_history_shuffles_the_collection_once(spark, data, as_if_large):
+    names = "article", "paper_feed", "area_changes"
+    articles, feed, changes = (read_table(spark, data["awkward"], name) for name in names)
+    history = collection_history(articles, "article", feed, changes)
+    assert history.collect()
+    plan = history._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("ReusedExchange" in line and "journal" in line for line in plan)

@@ -134,3 +134,10 @@ def test_a_history_shuffles_the_collection_once(spark, data, as_if_large):
     assert history.collect()
     plan = history._jdf.queryExecution().executedPlan().toString().splitlines()
     assert any("ReusedExchange" in line and "journal" in line for line in plan)
+
+
+def test_distances_store_no_row_per_link(spark, dense, graph, stored):
+    leader = min(models.papers_in(dense)[0]["names"])
+    found = JOBS["collaboration_distance"](spark, dense)
+    compare.assert_same_rows(found, models.shortest_chains(graph, leader)[0].items())
+    assert sum(stored) < 5 * N_AUTHORS

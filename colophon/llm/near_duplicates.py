@@ -7,10 +7,14 @@
    task, which counts collisions and confirms links on the full sets (`minhash.merge_lists`).
 4. A hub with many members is worked in small blocks that each hold the hub. This connects near
    copies in linear time, without their pairs.
-5. *Strays*, which do not reach their hub, may still link across blocks. That takes shared shingles
-   that the hub lacks, which rules most of them out. The others meet all members in bounded tiles.
+5. *Strays*, which do not reach their hub, may still link across blocks. Loosely alike texts stray
+   under many hubs at once, so hubs with much the same members are pooled into one *crowd*.
+6. A stray's link takes shared shingles that the crowd's hub lacks, which rules many strays out.
+   The others meet all members in bounded tiles.
 """
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +26,7 @@ from colophon.llm.tables import read_corpus
 from colophon.operators.components import connected_components
 from colophon.operators.counting import count_by
 from colophon.operators.sizing import task_count
-from colophon.operators.skew import HotKeys, lookup_join
+from colophon.operators.skew import HotKeys, lookup_join, with_group_totals
 from colophon.sources.catalog import Source
 from colophon.sources.scratch import frees_scratch, materialize
 
@@ -30,6 +34,8 @@ _BLOCK_MEMBERS, _STRIP_MEMBERS = 64, 1024
 # A task holds about so many shingles from each side. A signature weighs as much as a few of them.
 _BLOCK_SHINGLES = 500_000
 _SIGNATURE_SHINGLES = 100
+# A hub is pooled with a larger one only if that holds at least this share of its members.
+_POOLED_SHARE = 0.25
 _POSTING = ["coordinate", "value"]
 
 
@@ -51,7 +57,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     hubs = HotKeys.of(members, ["hub"])
     joined = materialize(_merged(_blocks(members, hubs), sets, similarity))
-    tiles = materialize(_tiles(materialize(_unsettled(joined, hubs, similarity)), hubs))
+    crowds = materialize(_crowds(joined, hubs))
+    leaders = HotKeys.of(crowds, ["hub"])
+    mixed = materialize(_with_families(crowds, joined, leaders))
+    tiles = materialize(_tiles(materialize(_unsettled(mixed, sets, leaders, similarity)), leaders))
     links = joined.unionByName(_merged(tiles, sets, similarity)).select("node", "family")
 
     keepers = materialize(_keepers(nodes, connected_components(links)))
@@ -133,40 +142,99 @@ def _blocks(members: DataFrame, hubs: HotKeys) -> DataFrame:
         "node",
         F.col("node").alias("family"),
         F.lit(True).alias("probes"),
-        (F.col("n_blocks") > 1).alias("split"),
     )
 
 
-def _merged(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `family` of each node in each block: a node that it reaches, if possible the hub.
+def _map_blocks(
+    seats: DataFrame, sets: DataFrame, function: Callable[[pa.Table], pa.Table], outputs: str
+) -> DataFrame:
+    """What `function` makes of the seats of each block, given the sets of their nodes."""
+    return (
+        lookup_join(seats, sets, ["node"])
+        .repartition(task_count(sets), "hub", "block")
+        .groupBy("hub", "block")
+        .applyInArrow(function, outputs)
+    )
 
-    Where the hub is `split` into several blocks, `novel` holds the node's shingles that it lacks.
-    """
+
+def _merged(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `family` of each node in each block: a node that it reaches, if possible the hub."""
 
     def merge(members: pa.Table) -> pa.Table:
         families, hub = merge_lists(members, similarity), members["hub"][0].as_py()
         is_hub, shingles = members["node"].to_numpy() == hub, members["shingles"].combine_chunks()
         for family in families[is_hub]:
             families[families == family] = hub
-        novel = pa.nulls(len(members), pa.list_(pa.int64()))
-        if members["split"][0].as_py():
-            novel = differences(shingles, is_hub.argmax())
         found = {"family": families, "n_shingles": shingles.value_lengths().cast(pa.int64())}
         seat = {name: members[name] for name in ("hub", "block", "node")}
-        return pa.table({**seat, **found, "novel": novel})
+        return pa.table({**seat, **found})
 
-    outputs = "hub long, block long, node long, family long, n_shingles long, novel array<long>"
-    return (
-        lookup_join(seats, sets, ["node"])
-        .repartition(task_count(sets), "hub", "block")
-        .groupBy("hub", "block")
-        .applyInArrow(merge, outputs)
+    outputs = "hub long, block long, node long, family long, n_shingles long"
+    return _map_blocks(seats, sets, merge, outputs)
+
+
+def _crowds(joined: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The members of split hubs with strays, each once under the `hub` that leads its crowd.
+
+    Each node votes for the largest of its hubs. A hub moves with all its members to the one that
+    they favour, so nodes that shared a hub still share one. It follows that one's own move too,
+    but no further, lest a long chain of hubs pool texts that have nothing in common.
+    """
+    seated = joined.where("node != hub OR block = 0")
+    totals = seated.groupBy("hub").agg(
+        F.count("*").alias("n_members"),
+        ((F.max("block") > 0) & F.bool_or(F.col("family") != F.col("hub"))).alias("open"),
+    )
+    members = materialize(hubs.join(seated, totals.where("open")).drop("block", "family", "open"))
+    largest = F.max_by("hub", F.struct("n_members", "hub")).alias("leader")
+    votes = members.join(members.groupBy("node").agg(largest), "node")
+    moves = materialize(
+        count_by(votes, ["hub", "n_members", "leader"], "n_votes")
+        .where(F.col("n_votes") >= _POOLED_SHARE * F.col("n_members"))
+        .groupBy("hub")
+        .agg(F.max_by("leader", F.struct("n_votes", "leader")).alias("leader"))
     )
+    followed = lookup_join(moves, moves.toDF("leader", "onward"), ["leader"], "left")
+    leader = F.coalesce("onward", "leader", "hub")
+    moved = hubs.join(members, followed, "left").withColumn("hub", leader)
+    # A leader stays in its own crowd even if its members have moved on.
+    seat = ["hub", "node", "n_shingles"]
+    return moved.select(*seat).union(members.where("node = hub").select(*seat)).distinct()
+
+
+def _with_families(crowds: DataFrame, joined: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The crowds that still have strays, with each member's `family` by the links of all blocks."""
+    links = joined.join(crowds.select("node"), "node", "semi").select("node", "family")
+    families = with_group_totals(connected_components(links), ["component"], first=F.min("id"))
+    linked = crowds.join(families.withColumnRenamed("id", "node"), "node", "left")
+    labelled = materialize(linked.withColumn("family", F.coalesce("first", "node")))
+    totals = labelled.groupBy("hub").agg(
+        F.max(F.when(F.col("node") == F.col("hub"), F.col("family"))).alias("reached"),
+        (F.min("family") < F.max("family")).alias("open"),
+    )
+    family = F.when(F.col("family") == F.col("reached"), F.col("hub")).otherwise(F.col("family"))
+    mixed = hubs.join(labelled, totals.where("open"))
+    return mixed.select("hub", "node", family.alias("family"), "n_shingles")
+
+
+def _with_novel(members: DataFrame, sets: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Each member with its `novel` shingles, those that its hub lacks."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        hub = block["node"].index(block["hub"][0]).as_py()
+        novel = differences(block["shingles"].combine_chunks(), hub)
+        return block.select(["hub", "block", "node"]).append_column("novel", novel)
 
+    seats, outputs = _blocks(members, hubs), "hub long, block long, node long, novel array<long>"
+    compared = _map_blocks(seats, sets.select("node", "shingles"), compare, outputs)
+    return members.join(compared.where("node != hub OR block = 0").drop("block"), ["hub", "node"])
 
-def _unsettled(joined: DataFrame, hubs: HotKeys, similarity: Similarity) -> DataFrame:
-    """The members of split hubs with strays, less the strays that can link with no other family."""
-    members = materialize(_open_members(joined, hubs))
+
+def _unsettled(
+    crowds: DataFrame, sets: DataFrame, hubs: HotKeys, similarity: Similarity
+) -> DataFrame:
+    """The members of the crowds, less the strays that can link with no other family."""
+    members = materialize(_with_novel(crowds, sets, hubs))
     stray, seat = F.col("family") != F.col("hub"), ["hub", "node"]
 
     def held(rows: DataFrame) -> DataFrame:
@@ -181,33 +249,20 @@ def _unsettled(joined: DataFrame, hubs: HotKeys, similarity: Similarity) -> Data
         .groupBy(*seat)
         .agg(F.count_if(in_hub).alias("in_hub"), F.count_if(in_strays).alias("in_strays"))
     )
+    sized = members.withColumn("n_novel", F.size("novel")).drop("novel")
+    extremes = sized.groupBy("hub").agg(
+        F.min("n_shingles").alias("smallest"),
+        F.max(F.when(~stray, F.col("n_novel"))).alias("most_novel"),
+    )
     # Beside the hub's shingles, a stray can share the novel ones that the hub's family holds, as
     # far as one member has room for them, or those that another family of strays holds.
     beside = F.greatest(F.least(F.zeroifnull(in_hub), "most_novel"), in_strays)
-    at_most = F.col("n_shingles") - F.size("novel") + beside
+    at_most = F.col("n_shingles") - F.col("n_novel") + beside
     hopeful = similarity.reached(at_most, F.col("n_shingles"), F.greatest("smallest", at_most))
-    bounded = members.join(shared, seat, "left")
+    bounded = hubs.join(sized, extremes).join(shared, seat, "left")
     return bounded.where(~stray | hopeful).select(*seat, "family", "n_shingles")
 
 
-def _open_members(joined: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Once, each member of a split hub with strays, and the extremes among that hub's members."""
-    reached = F.col("family") == F.col("hub")
-    totals = joined.groupBy("hub").agg(
-        F.count_if(reached).alias("n_reached"),
-        F.min("n_shingles").alias("smallest"),
-        F.max(F.when(reached, F.size("novel"))).alias("most_novel"),
-        ((F.max("block") > 0) & F.bool_or(~reached)).alias("open"),
-    )
-    rated = hubs.join(joined, totals)
-    # A node that misses this hub counts to the largest family that it has found elsewhere.
-    size = F.struct(F.when(reached, F.col("n_reached")), "family")
-    homes = rated.groupBy("node").agg(F.max_by("family", size).alias("home"))
-    family = F.when(reached, F.col("hub")).otherwise(F.col("home")).alias("family")
-    seated = rated.where("open AND (node != hub OR block = 0)").join(homes, "node")
-    return seated.select("hub", "node", family, "n_shingles", "novel", "smallest", "most_novel")
-
-
 def _tiles(members: DataFrame, hubs: HotKeys) -> DataFrame:
     """Seats in which each stray probes all members of its hub."""
     stray = F.col("family") != F.col("hub")
@@ -221,8 +276,7 @@ def _tiles(members: DataFrame, hubs: HotKeys) -> DataFrame:
         placed = frame.withColumn(own, F.pmod(F.xxhash64("node", "hub"), f"n_{own}s"))
         spread = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)))
         block = (F.col("row") * F.col("n_columns") + F.col("column")).alias("block")
-        roles = F.lit(probes).alias("probes"), F.lit(False).alias("split")
-        return spread.select("hub", block, "node", "family", *roles)
+        return spread.select("hub", block, "node", "family", F.lit(probes).alias("probes"))
 
     return seats(sized.where(stray), "row", "column", True).union(
         seats(sized, "column", "row", False)

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from colophon.llm import near_duplicates
 from colophon.llm.minhash import Similarity
@@ -80,6 +81,26 @@ def test_near_copies_cost_work_in_proportion_to_their_number(spark, monkeypatch)
     assert sum(seats) < 4 * len(rows) and max(seats) < 200
 
 
+@pytest.mark.parametrize("n_texts", [200, 1000])
+def test_loosely_alike_texts_do_not_repeat_their_shingles_for_each_hub(spark, monkeypatch, n_texts):
+    store, n_novel = near_duplicates.materialize, []
+
+    def counted(frame):
+        stored = store(frame)
+        if "novel" in stored.columns:
+            n_novel.append(stored.select(F.explode("novel")).count())
+        return stored
+
+    monkeypatch.setattr(near_duplicates, "materialize", counted)
+    # Made up for the test: copies of one text, most of them edited too much to be linked.
+    pick, base = random.Random(2), prose("loose", 200)
+    rows = [(n, _edited(pick, base, pick.randrange(4, 9))) for n in range(n_texts)]
+    rows += [(n_texts + n, _edited(pick, text, 4)) for n, text in rows[::10]]
+    expected = _brute_force(rows, 5)
+    assert_same_rows(_groups(spark, rows, 5), expected)
+    assert 0 < max(n_novel) < sum(n_shingles for _, n_shingles, _ in expected) / 3
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     long, short = ODD_ROWS[-1][1], prose("pair", 60)
     later = [(1, long + " more"), (None, short), (8, "A b")]
